@@ -3,8 +3,10 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import PCA
+from pyspark.ml.feature import PCA, VectorSlicer
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.functions.sql import add_up, literal, named, sigmoid
@@ -16,6 +18,9 @@ from holdfast.sources.constants import constant_table
 
 INTERCEPT = "intercept"
 
+# A direction whose variance is this small a part of the penalty can move the log-odds by about as much.
+_NEGLIGIBLE = 1e-6
+
 
 @dataclass(frozen=True)
 class LinearModel(Model):
@@ -84,16 +89,33 @@ class LogisticLearner:
         scaler = self.fit_scaler(train.select(*named(**inputs)), features)
         rows, users = training_set(train, {name: scaler.scaled(name, value) for name, value in inputs.items()})
 
-        # Near-collinear features, such as stake, payout and net result, cost the optimiser hundreds of passes.
-        # Along their principal axes it needs few, and a rotation changes neither the loss nor the penalty.
-        rotation = PCA(k=len(features), inputCol="features", outputCol="rotated").fit(rows)
+        penalty = 1 / (self.c * users)
+        axes, rotated = _principal_axes(rows, len(features), min_variance=_NEGLIGIBLE * penalty)
+        if not axes.size:
+            return LinearModel(scaler, dict.fromkeys(features, 0.0), 0.0)
         fitted = LogisticRegression(
-            featuresCol="rotated",
+            featuresCol="coordinates",
             weightCol="weight",
-            regParam=1 / (self.c * users),
+            regParam=penalty,
             standardization=False,
             maxIter=self.max_iterations,
             tol=self.tolerance,
-        ).fit(rotation.transform(rows))
-        weights = rotation.pc.toArray() @ fitted.coefficients.toArray()
+        ).fit(rotated)
+        weights = axes @ fitted.coefficients.toArray()
         return LinearModel(scaler, dict(zip(features, weights.tolist(), strict=True)), fitted.intercept)
+
+
+def _principal_axes(rows: DataFrame, width: int, min_variance: float) -> tuple[np.ndarray, DataFrame]:
+    """The axes along which the features vary, as matrix columns, and the rows with their `coordinates`.
+
+    Near-collinear features, such as stake, payout and net result, cost the optimiser hundreds of passes.
+    Along their principal axes it needs few, and a rotation changes neither the loss nor the penalty. An
+    axis without variance has a best weight of 0, and is left out because it would stall the line search.
+    """
+    rotation = PCA(k=width, inputCol="features", outputCol="rotated").fit(rows)
+    rotated = rotation.transform(rows)
+    variances = rotated.select(Summarizer.variance(rotated["rotated"])).first()[0].toArray()
+    kept = np.flatnonzero(variances > min_variance).tolist()
+    if kept:
+        rotated = VectorSlicer(inputCol="rotated", outputCol="coordinates", indices=kept).transform(rotated)
+    return rotation.pc.toArray()[:, kept], rotated

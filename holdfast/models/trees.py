@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from holdfast.functions.sql import add_up, literal, named, sigmoid
 from holdfast.models.base import Model
 from holdfast.operators.features import model_inputs
+from holdfast.sources.constants import constant_table
 
 
 class Node(NamedTuple):
@@ -26,10 +27,8 @@ class Node(NamedTuple):
     leaf_value: float
 
 
-NODE_SCHEMA = (
-    "node_id long, tree_id long, is_leaf boolean, feature string, threshold double, "
-    "left_id long, right_id long, cover long, leaf_value double"
-)
+_SPARK_TYPES = {int: "bigint", bool: "boolean", str: "string", float: "double"}
+NODE_COLUMNS = {name: _SPARK_TYPES[kind] for name, kind in Node.__annotations__.items()}
 
 
 @dataclass(frozen=True)
@@ -82,7 +81,7 @@ class BoostedTrees(Model):
         return summed.select("*", *named(probability=sigmoid("margin"))).drop(*inputs)
 
     def save(self, spark: SparkSession, path: str) -> None:
-        spark.createDataFrame(list(self.trees.nodes.values()), NODE_SCHEMA).write.parquet(path)
+        constant_table(spark, self.trees.nodes.values(), **NODE_COLUMNS).coalesce(1).write.parquet(path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "BoostedTrees":

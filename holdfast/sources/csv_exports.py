@@ -20,12 +20,12 @@ logger = logging.getLogger(__name__)
 
 EXPORT_FOLDER = "session_exports"
 
-# What a field must look like. Casts alone would also take spaces, exponents and partial dates.
+# What a field must look like. Casts alone would also take spaces, exponents, infinities and partial dates.
 _DAY = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _HOUR_MINUTE = "([01][0-9]|2[0-3]):[0-5][0-9]"
 _FORMATS = {
     "int": "-?[0-9]+",
-    "double": "-?([0-9]+[.]?[0-9]*|[.][0-9]+)",
+    "double": "-?([0-9]{1,308}([.][0-9]*)?|[.][0-9]+)",
     "date": _DAY,
     "timestamp_ntz": f"{_DAY}[ T]{_HOUR_MINUTE}:[0-5][0-9](Z|[+-]{_HOUR_MINUTE})?",
 }

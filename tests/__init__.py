@@ -1,0 +1,5 @@
+"""Tests of the library. All users, sessions and scores that they build are made up."""
+
+import pytest
+
+pytest.register_assert_rewrite("tests.comparing")
