@@ -56,6 +56,15 @@ def add_up(terms: Sequence[str]) -> str:
     return f"({add_up(terms[:middle])} + {add_up(terms[middle:])})"
 
 
+def in_small_methods(number: str) -> str:
+    """The same double, but the projection that holds it is compiled into many small methods.
+
+    Whole-stage code generation puts a wide projection into one method, and the JVM never optimises a method
+    of over 8 KB, which makes it five times slower. A lambda keeps the projection out of the whole stage.
+    """
+    return f"({number}) * transform(array(1D), one -> one)[0]"
+
+
 def first_match(cases: Mapping[str, Scalar], default: Scalar = None) -> str:
     """The constant of the first condition in `cases` that holds, else `default`."""
     if not cases:

@@ -29,7 +29,6 @@ def explore_sessions(spark: SparkSession, data_dir: str, output_dir: str | None
         "rfm_segments": lambda: rfm.segment_users(rfm.rfm_values(users, sessions)),
         "user_stats": lambda: users,
         "first_sessions": lambda: firsts.drop("total_sessions"),
-        "key_findings": lambda: _key_findings(sessions, firsts),
         "numeric_describe": lambda: distributions.describe(sessions, profiling.numeric_columns(sessions)),
         "missing_values": lambda: profiling.missing_values(sessions),
         "category_counts": lambda: profiling.level_counts(sessions, CATEGORY_COLUMNS),
@@ -48,7 +47,7 @@ def explore_sessions(spark: SparkSession, data_dir: str, output_dir: str | None
         "kaplan_meier_by_tier": lambda: survival.survival_by_tier(users),
     }
     output = OutputFolder(spark, output_dir)
-    written = output.write_reports(reports)
+    written = output.write_reports(reports, summaries={"key_findings": lambda: _key_findings(sessions, firsts)})
     output.write_csv("rfm_segment_summary", rfm.segment_summary(written["rfm_segments"]))
     return written["key_findings"]
 

@@ -15,6 +15,8 @@ from holdfast.sources.scratch import materialize
 
 logger = logging.getLogger(__name__)
 
+_VERSION = "(source_file, source_line)"
+
 
 def _read_records(spark: SparkSession, data_dir: str) -> DataFrame:
     exports = SessionExports(read_export_lines(spark, data_dir))
@@ -44,7 +46,7 @@ def load_and_label(spark: SparkSession, data_dir: str, output_dir: str | None =
     labelled = output.write_table("churn_labels", labels.label_report(records, ["file_name", "line_no"]))
     sessions = records.drop("file_name", "line_no")
     output.write_reports(
-        {
+        summaries={
             "dataset_summary": lambda: profiling.summarise_sessions(sessions),
             "missing_values": lambda: profiling.missing_values(sessions),
             "churn_overview": lambda: labels.churn_overview(labelled),
@@ -61,15 +63,15 @@ def merge_session_exports(spark: SparkSession, data_dir: str, output_dir: str |
     twice or out of order. Returns the table, with the `source_file` of each changed session.
     """
     stored = KeyedTable(spark, OutputFolder(spark, output_dir).path("merged_sessions"), "session_id")
-    changes = _latest_records(accepted(_read_records(spark, data_dir)))
+    records = accepted(_read_records(spark, data_dir))
+    changes = _latest_versions(records, source_file="file_name", source_line="line_no")
     if not stored.applied_batches():
-        sessions = tables.read_sessions(spark, data_dir).selectExpr(*SESSION_COLUMNS).dropDuplicates(["session_id"])
-        stored.upsert(sessions.select("*", *named(source_file="string(NULL)", source_line="bigint(NULL)")), "start")
+        sessions = tables.read_sessions(spark, data_dir)
+        stored.upsert(_latest_versions(sessions, source_file="string(NULL)", source_line="bigint(NULL)"), "start")
 
-    versions = stored.read().where("source_file IS NOT NULL").selectExpr("session_id", "(source_file, source_line) AS held")
-    newer = materialize(
-        changes.join(versions, "session_id", "left").where("held IS NULL OR (source_file, source_line) > held").drop("held")
-    )
+    held = stored.read().where("source_file IS NOT NULL").selectExpr("session_id", f"{_VERSION} AS held")
+    compared = changes.join(held, "session_id", "left")
+    newer = materialize(compared.where(f"held IS NULL OR {_VERSION} > held").drop("held"))
     if newer.isEmpty():
         logger.info("The exports hold nothing new")
     else:
@@ -77,8 +79,8 @@ def merge_session_exports(spark: SparkSession, data_dir: str, output_dir: str |
     return stored.read().drop("source_line")
 
 
-def _latest_records(records: DataFrame) -> DataFrame:
-    """Each session's last record. The rank filter also applies before the shuffle, so resends cannot pile up."""
-    age = "row_number() OVER (PARTITION BY session_id ORDER BY file_name DESC, line_no DESC)"
-    latest = records.where("session_id IS NOT NULL").select("*", *named(age=age)).where("age = 1")
-    return latest.selectExpr(*SESSION_COLUMNS, "file_name AS source_file", "line_no AS source_line")
+def _latest_versions(sessions: DataFrame, **origin: str) -> DataFrame:
+    """One row per session. The rank filter is applied before the shuffle too, so copies cannot pile up."""
+    age = "row_number() OVER (PARTITION BY session_id ORDER BY source_file DESC, source_line DESC)"
+    versions = sessions.where("session_id IS NOT NULL").select(*SESSION_COLUMNS, *named(**origin))
+    return versions.select("*", *named(age=age)).where("age = 1").drop("age")

@@ -25,11 +25,8 @@ def engineer_features(spark: SparkSession, data_dir: str, output_dir: str | None
     preprocessor = Preprocessor.fit(matrix)
     table = preprocessor.transform(matrix).selectExpr("* EXCEPT (churn)", "churn")
     OutputFolder(spark, output_dir).write_reports(
-        {
-            tables.FEATURES: lambda: table,
-            "feature_names": lambda: _manifest(table, preprocessor.one_hot),
-            "feature_quality": lambda: _quality(table),
-        }
+        {tables.FEATURES: lambda: table, "feature_names": lambda: _manifest(table, preprocessor.one_hot)},
+        summaries={"feature_quality": lambda: _quality(table)},
     )
     return fold_flags(table, preprocessor.one_hot)
 

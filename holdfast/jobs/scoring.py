@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from holdfast.functions.risk import ATTENTION_BANDS
 from holdfast.jobs.training import in_sample_quality
 from holdfast.models.base import Model
-from holdfast.models.package import BEST_MODEL, ModelPackage, read_stored_model
+from holdfast.models.package import BEST_MODEL, SESSION_MODEL, ModelPackage, read_stored_model
 from holdfast.models.preprocessing import ServingPreprocessor
 from holdfast.models.scenarios import evaluate_scenarios
 from holdfast.models.training import fit_default_model
 from holdfast.operators import risk
-from holdfast.operators.features import serving_matrix
+from holdfast.operators.features import first_session_matrix, serving_matrix
 from holdfast.sources import tables
 from holdfast.sources.outputs import OutputFolder
 from holdfast.sources.scratch import materialize
@@ -47,7 +47,18 @@ def score_from_scratch(spark: SparkSession, data_dir: str, output_dir: str | Non
         package = ModelPackage.load(spark, output.path(BEST_MODEL))
     else:
         package = fit_default_model(table)
-        output.write_figures("default_model_quality", in_sample_quality(spark, package))
+        output.write_summary("default_model_quality", in_sample_quality(spark, package))
+    return _publish_risk(package.model, table, output)
+
+
+def score_sessions(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
+    """Produce the risk list straight from sessions, by the `session_model` that was trained into `output_dir`.
+
+    The users are prepared exactly as the model's training users were. Writes what `score_users` writes.
+    """
+    output = OutputFolder(spark, output_dir)
+    package = ModelPackage.load(spark, output.path(SESSION_MODEL))
+    table = package.preprocessor.transform(first_session_matrix(tables.read_sessions(spark, data_dir)))
     return _publish_risk(package.model, table, output)
 
 
@@ -83,10 +94,10 @@ def _publish_risk(model: Model, table: DataFrame, output: OutputFolder) -> DataF
         logger.warning("The table lacks these features of the model, which count as 0: %s", ", ".join(absent))
     scores = materialize(model.predict(table))
     output.write_reports(
-        {
-            "high_risk_users": lambda: risk.risk_list(scores, ATTENTION_BANDS),
+        {"high_risk_users": lambda: risk.risk_list(scores, ATTENTION_BANDS)},
+        summaries={
             "risk_bands": lambda: risk.band_distribution(scores),
             "value_at_risk": lambda: risk.exposure(scores),
-        }
+        },
     )
     return risk.risk_list(scores)

@@ -1,5 +1,7 @@
 SELECT user_id,
-    coalesce(COLUMNS('^first_session.*_(hour|week|weekend|holiday|used|amount|result|won|length|played|deposited|withdrew)$'), 0),
+    coalesce(COLUMNS(
+        '^first_session.*_(hour|week|weekend|holiday|used|amount|result|won|length|played|deposited|withdrew)$'
+    ), 0),
     coalesce(user_age, median(user_age) OVER (), 0) AS first_session_user_age,
     coalesce(list_position(['silver', 'gold', 'platinum', 'diamond'], vip_tier), 0) AS first_session_vip_tier_encoded,
     device_type AS device_flag, game_type AS game_type_flag, coalesce(campaign_type, 'none') AS campaign_flag,

@@ -4,7 +4,8 @@ WITH forms AS (
     FROM what_if_requests
 ),
 answers AS (
-    UNPIVOT (SELECT request_id, COLUMNS('^first_')::DOUBLE FROM forms) ON COLUMNS('^first_') INTO NAME feature VALUE answer
+    UNPIVOT (SELECT request_id, COLUMNS('^first_')::DOUBLE FROM forms)
+        ON COLUMNS('^first_') INTO NAME feature VALUE answer
 ),
 template AS (SELECT feature, input FROM $feature_cells WHERE user_id = (SELECT min(user_id) FROM stored_features)),
 terms AS (
@@ -18,7 +19,8 @@ SELECT request_id,
         WHEN churn_probability >= 0.3 THEN 'Medium' ELSE 'Low' END AS risk_category,
     (CASE vip_tier WHEN 'silver' THEN 1750 WHEN 'gold' THEN 4000 WHEN 'platinum' THEN 8000 WHEN 'diamond' THEN 15250
         ELSE 750 END)::DOUBLE AS clv,
-    (CASE campaign_type WHEN 'email' THEN 25 WHEN 'phone' THEN 137.5 WHEN 'vip_manager' THEN 375 ELSE 100 END)::DOUBLE AS cost,
+    (CASE campaign_type WHEN 'email' THEN 25 WHEN 'phone' THEN 137.5 WHEN 'vip_manager' THEN 375
+        ELSE 100 END)::DOUBLE AS cost,
     churn_probability * 0.25 * clv - cost AS expected_value, 100 * expected_value / cost AS roi_pct,
     expected_value > 0 AS worth_intervening
 FROM terms LEFT JOIN answers USING (request_id, feature) LEFT JOIN template USING (feature)

@@ -1,5 +1,6 @@
 WITH terms AS (
-    SELECT user_id, target, unnest((SELECT list(linear_model) FROM linear_model), recursive := true) FROM stored_features
+    SELECT user_id, target, unnest((SELECT list(linear_model) FROM linear_model), recursive := true)
+    FROM stored_features
 )
 SELECT user_id, if(target = 1, 'Churned', 'Retained') AS actual_outcome,
     1 / (1 + exp(-sum(if(feature = 'intercept', weight, weight * (coalesce(input, 0) - center) / spread))))

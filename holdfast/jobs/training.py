@@ -12,7 +12,7 @@ from holdfast.functions.sql import literal, lookup, named
 from holdfast.models import splits
 from holdfast.models.base import Learner
 from holdfast.models.importance import ranked_importances
-from holdfast.models.package import BEST_MODEL, ModelPackage
+from holdfast.models.package import BEST_MODEL, SESSION_MODEL, ModelPackage
 from holdfast.models.preprocessing import Preprocessor
 from holdfast.models.training import BASELINES, CLASSIFIERS, TrainedModels, cross_validate, fit_default_model, measure
 from holdfast.operators import campaigns, evaluation, labels, thresholds
@@ -33,7 +33,7 @@ def split_users(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     output = OutputFolder(spark, output_dir)
     users = read_features(spark, data_dir).select("user_id", "churn")
     assigned = output.write_table("user_splits", splits.assign_splits(users))
-    output.write_csv("split_sizes", splits.split_sizes(assigned))
+    output.write_summary("split_sizes", splits.split_sizes(assigned))
     return assigned
 
 
@@ -74,17 +74,19 @@ def train_models(
     )
     output = OutputFolder(spark, output_dir)
     output.publish(BEST_MODEL, partial(package.save, spark))
-    reports = {
+    tables = {
+        "test_predictions": lambda: tested,
+        "feature_importance": lambda: ranked_importances(spark, package.model).coalesce(1),
+    }
+    summaries = {
         "model_results": lambda: summary,
         "cross_validation": lambda: folds,
         "split_sizes": lambda: splits.split_sizes(users),
-        "test_predictions": lambda: tested,
         "test_metrics": lambda: _metric_table(spark, package),
         "threshold_sweep": lambda: thresholds.sweep(tested),
         "campaign_returns": lambda: campaigns.compare_campaigns(tested),
-        "feature_importance": lambda: ranked_importances(spark, package.model),
     }
-    return output.write_reports(reports)["model_results"]
+    return output.write_reports(tables, summaries)["model_results"]
 
 
 def train_from_sessions(
@@ -116,8 +118,9 @@ def train_from_sessions(
         "roc_auc",
     )
     output = OutputFolder(spark, output_dir)
-    output.publish("session_model", partial(package.save, spark))
-    return output.write_reports({"test_results": lambda: results, "test_predictions": lambda: tested})["test_results"]
+    output.publish(SESSION_MODEL, partial(package.save, spark))
+    output.write_csv("test_predictions", tested)
+    return output.write_summary("test_results", results)
 
 
 def train_default_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

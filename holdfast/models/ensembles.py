@@ -1,9 +1,12 @@
 """Random forests and gradient-boosted trees, fitted by MLlib."""
 
 import json
+from abc import abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
+import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import (
     GBTClassificationModel,
@@ -14,52 +17,61 @@ from pyspark.ml.classification import (
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 
-from holdfast.functions.sql import array, literal, named
-from holdfast.models.base import Model
+from holdfast.concurrency import run_concurrently
+from holdfast.functions.sql import add_up, array, literal, named, sigmoid
 from holdfast.models.splits import SEED
-from holdfast.models.trees import Trees
+from holdfast.models.trees import TreeModel, Trees
 from holdfast.models.vectors import feature_vector, training_set
-from holdfast.operators.features import model_inputs
 from holdfast.sources import files
 from holdfast.sources.scratch import scratch_path
 
-_COLUMNS = {"weightCol": "weight", "predictionCol": ""}
+Member = RandomForestClassificationModel | GBTClassificationModel
+
+# MLlib ships all of a forest's trees to every task on every pass, from one thread. The trees are
+# independent, so growing them side by side in groves of this size gives the same forest much sooner.
+_GROVE_TREES = 25
 
 
 @dataclass(frozen=True)
-class EnsembleModel(Model):
-    """A fitted MLlib ensemble, with the names of the features in its vectors."""
+class EnsembleModel(TreeModel):
+    """The trees of one or more fitted MLlib ensembles, with the names of the features in their vectors."""
 
-    fitted: RandomForestClassificationModel | GBTClassificationModel
+    members: Sequence[Member]
     features: Sequence[str]
 
-    @property
-    def is_boosted(self) -> bool:
-        """Whether the margin is in log-odds. A forest's margin is its probability."""
-        return isinstance(self.fitted, GBTClassificationModel)
+    @abstractmethod
+    def _outputs(self, votes: str) -> dict[str, str]:
+        """`margin` and `probability`, from the sum of the members' raw predictions for churn."""
+
+    @abstractmethod
+    def _leaf_votes(self, member: Member) -> str:
+        """What a leaf adds to that sum, over the columns of MLlib's saved nodes."""
 
     def score(self, table: DataFrame) -> DataFrame:
-        vectors = table.withColumn("features", feature_vector(model_inputs(table, self.features)))
-        probability = vector_to_array("probability")[1]
-        # MLlib's boosted trees add up to half the log-odds.
-        margin = 2 * vector_to_array("rawPrediction")[1] if self.is_boosted else probability
-        scored = self.fitted.transform(vectors).withColumns({"margin": margin, "probability": probability})
-        return scored.drop("features", "rawPrediction")
+        scored = table.select("*", feature_vector(table, self.features))
+        votes = [f"_votes_{number}" for number in range(len(self.members))]
+        for member, name in zip(self.members, votes, strict=True):
+            scored = member.transform(scored).withColumn(name, vector_to_array("_votes")[1]).drop("_votes")
+        return scored.select("*", *named(**self._outputs(add_up(votes)))).drop("features", *votes)
 
     def importances(self) -> dict[str, float]:
-        return dict(zip(self.features, self.fitted.featureImportances.toArray().tolist(), strict=True))
-
-    def export_trees(self, spark: SparkSession) -> Trees:
-        """The ensemble as trees that add up to its margin. MLlib shows nodes only in its saved form."""
+        shares = [member.featureImportances.toArray() for member in self.members]
+        mean = np.average(shares, axis=0, weights=[member.getNumTrees for member in self.members])
+        return dict(zip(self.features, mean.tolist(), strict=True))
+
+    def as_trees(self, spark: SparkSession) -> Trees:
+        nodes, first_tree = {}, 0
+        for member in self.members:
+            nodes |= Trees.from_table(self._node_table(spark, member, first_tree)).nodes
+            first_tree += member.getNumTrees
+        return Trees(nodes)
+
+    def _node_table(self, spark: SparkSession, member: Member, first_tree: int) -> DataFrame:
+        """MLlib shows a model's nodes only in its saved form."""
         path = scratch_path(spark, "trees")
-        self.fitted.save(path)
-        if self.is_boosted:
-            leaf_value = f"2 * {array(map(literal, self.fitted.treeWeights))}[treeID] * prediction"
-        else:
-            leaf_value = f"impurityStats[1] / (impurityStats[0] + impurityStats[1]) / {self.fitted.getNumTrees}"
-        nodes = spark.read.parquet(f"{path}/data").select("treeID", "nodeData.*")
+        member.save(path)
         columns = named(
-            tree_id="bigint(treeID)",
+            tree_id=f"bigint({first_tree} + treeID)",
             node_id="shiftleft(tree_id, 32) + id",
             is_leaf="leftChild < 0",
             feature=f"if(is_leaf, '', {array(map(literal, self.features))}[split.featureIndex])",
@@ -67,18 +79,38 @@ class EnsembleModel(Model):
             left_id="if(is_leaf, node_id, shiftleft(tree_id, 32) + leftChild)",
             right_id="if(is_leaf, node_id, shiftleft(tree_id, 32) + rightChild)",
             cover="rawCount",
-            leaf_value=f"if(is_leaf, {leaf_value}, 0D)",
+            leaf_value=f"if(is_leaf, {self._outputs(self._leaf_votes(member))['margin']}, 0D)",
         )
-        return Trees.from_table(nodes.select(*columns))
+        return spark.read.parquet(f"{path}/data").select("treeID", "nodeData.*").select(*columns)
 
     def save(self, spark: SparkSession, path: str) -> None:
-        PipelineModel([self.fitted]).save(f"{path}/mllib")
+        PipelineModel(list(self.members)).save(f"{path}/mllib")
         files.write_text(spark, f"{path}/features.json", json.dumps(list(self.features)))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "EnsembleModel":
         features = json.loads(files.read_text(spark, f"{path}/features.json"))
-        return cls(PipelineModel.load(f"{path}/mllib").stages[0], features)
+        return cls(PipelineModel.load(f"{path}/mllib").stages, features)
+
+
+class ForestModel(EnsembleModel):
+    """The probability, which is also the margin, is the mean churn share of the leaves that a user reaches."""
+
+    def _outputs(self, votes: str) -> dict[str, str]:
+        return {"margin": f"{votes} / {sum(grove.getNumTrees for grove in self.members)}", "probability": "margin"}
+
+    def _leaf_votes(self, member: Member) -> str:
+        return "impurityStats[1] / (impurityStats[0] + impurityStats[1])"
+
+
+class BoostingModel(EnsembleModel):
+    """The margin is in log-odds. MLlib's boosted trees add up to half of that."""
+
+    def _outputs(self, votes: str) -> dict[str, str]:
+        return {"margin": f"2 * {votes}", "probability": sigmoid("margin")}
+
+    def _leaf_votes(self, member: Member) -> str:
+        return f"{array(map(literal, member.treeWeights))}[treeID] * prediction"
 
 
 @dataclass(frozen=True)
@@ -90,23 +122,33 @@ class ForestLearner:
     min_leaf_rows: int = 5
     seed: int = SEED
 
-    def fit(self, train: DataFrame, features: Sequence[str]) -> EnsembleModel:
+    def fit(self, train: DataFrame, features: Sequence[str]) -> ForestModel:
         """Fit on the unscaled features."""
-        forest = RandomForestClassifier(
-            numTrees=self.trees,
+        rows = training_set(train, features).rows
+        starts = range(0, self.trees, _GROVE_TREES)
+        # MLlib adds the partition number to a seed, so consecutive seeds would repeat each other's draws.
+        seeds = np.random.SeedSequence(self.seed).generate_state(len(starts)).tolist()
+        groves = {
+            start: partial(self._grow, rows, min(_GROVE_TREES, self.trees - start), seed)
+            for start, seed in zip(starts, seeds, strict=True)
+        }
+        return ForestModel(list(run_concurrently(train.sparkSession, groves).values()), features)
+
+    def _grow(self, rows: DataFrame, trees: int, seed: int) -> Member:
+        grove = RandomForestClassifier(
+            numTrees=trees,
             maxDepth=self.max_depth,
             minInstancesPerNode=self.min_leaf_rows,
             featureSubsetStrategy="sqrt",
-            seed=self.seed,
+            seed=seed,
             cacheNodeIds=True,
-            **_COLUMNS,
         )
-        return EnsembleModel(forest.fit(training_set(train, model_inputs(train, features)).rows), features)
+        return _fit(grove, rows)
 
 
 @dataclass(frozen=True)
 class BoostingLearner:
-    """Class-balanced gradient-boosted trees, each grown on a share of the rows and features."""
+    """Class-balanced gradient-boosted trees. Each tree samples the rows, and each split the features."""
 
     trees: int = 200
     max_depth: int = 5
@@ -115,8 +157,8 @@ class BoostingLearner:
     feature_share: float = 0.8
     seed: int = SEED
 
-    def fit(self, train: DataFrame, features: Sequence[str]) -> EnsembleModel:
-        """Fit on the unscaled features."""
+    def fit(self, train: DataFrame, features: Sequence[str]) -> BoostingModel:
+        """Fit on the unscaled features. MLlib checkpoints its residuals, so lost executors cost few trees."""
         booster = GBTClassifier(
             maxIter=self.trees,
             maxDepth=self.max_depth,
@@ -124,6 +166,11 @@ class BoostingLearner:
             subsamplingRate=self.row_share,
             featureSubsetStrategy=str(float(self.feature_share)),
             seed=self.seed,
-            **_COLUMNS,
         )
-        return EnsembleModel(booster.fit(training_set(train, model_inputs(train, features)).rows), features)
+        return BoostingModel([_fit(booster, training_set(train, features).rows)], features)
+
+
+def _fit(classifier: RandomForestClassifier | GBTClassifier, rows: DataFrame) -> Member:
+    """Fit on a `training_set`. The result adds only its raw prediction, as `_votes`."""
+    classifier.setWeightCol("weight").setRawPredictionCol("_votes").setProbabilityCol("").setPredictionCol("")
+    return classifier.fit(rows)

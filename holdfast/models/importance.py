@@ -1,13 +1,17 @@
 """Which features a model depends on."""
 
+import math
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from holdfast.functions.sql import array, literal, named
+from holdfast.functions.sql import array, literal, named, quoted, struct
 from holdfast.models.base import Model
 from holdfast.models.splits import SEED
-from holdfast.operators.evaluation import roc_auc
+from holdfast.operators.evaluation import MAX_BINS, approximate_areas, roc_auc
 from holdfast.operators.features import model_inputs
 from holdfast.operators.ordering import shuffled_rank
+from holdfast.operators.skew import shuffle_partitions
 from holdfast.sources.constants import constant_table
 
 
@@ -19,28 +23,49 @@ def ranked_importances(spark: SparkSession, model: Model) -> DataFrame:
 
 
 def permutation_importance(model: Model, table: DataFrame, repeats: int = 10, seed: int = SEED) -> DataFrame:
-    """Per feature: the exact ROC-AUC that the model loses when that feature alone is shuffled over all users.
+    """Per feature: the ROC-AUC that the model loses when that feature alone is shuffled over all users.
+
+    `baseline_auc` is exact. Sorting all users again for each of the hundreds of shuffles would not scale, so
+    the losses come from binned scores. Their error is held to a tenth of the shuffles' own noise of
+    1 / sqrt(users), or to 0.0001 beyond a million users.
+    """
+    users, baseline = roc_auc(model.score(table).withColumnRenamed("churn", "actual"), score="margin").first()
+    if baseline is None:
+        raise ValueError("Permutation importance needs both churned and retained users")
+    error = max(0.1 / math.sqrt(users), 1e-4)
+    bins = min(math.ceil(2 / error), MAX_BINS)
+
+    width = len(model.features) + 1
+    scored = model.score(_shuffled_copies(table, model.features, repeats, seed))
+    trials = scored.selectExpr(f"repeat * {width} + shuffled AS trial", "actual", "probability", "margin")
+    areas = approximate_areas(trials, "trial", bins, roc_error=error, pr_error=1, score="margin")
+    losses = areas.selectExpr(f"mod(trial, {width}) AS shuffled", "roc_auc").selectExpr(
+        "shuffled", "max(if(shuffled = 0, roc_auc, NULL)) OVER () - roc_auc AS loss"
+    )
+    return (
+        losses.where("shuffled > 0")
+        .groupBy(*named(feature=f"element_at({array(map(literal, model.features))}, shuffled)"))
+        .agg(*named(baseline_auc=literal(baseline), importance_mean="avg(loss)", importance_std="stddev_pop(loss)"))
+    )
+
+
+def _shuffled_copies(table: DataFrame, features: Sequence[str], repeats: int, seed: int) -> DataFrame:
+    """Every user once per `repeat` and `shuffled` feature, which counts from 1; 0 leaves the user as they are.
 
     Each repeat lines the users up in a new pseudo-random order. The user at each place of a fixed line-up
     then borrows, one feature at a time, the value of whoever stands at the same place of the new one.
     """
-    inputs = model_inputs(table, model.features)
-    users = table.select("user_id", *named(actual="churn", own=array(inputs.values())))
+    users = table.select("user_id", *named(actual="churn", own=struct(**model_inputs(table, features))))
     borrowers = shuffled_rank(users, [], ["user_id"], seed, "borrow").select("rank", "actual", "own")
     line_ups = users.selectExpr("user_id", "own AS lent", f"explode(sequence(1, {repeats})) AS repeat")
     lenders = shuffled_rank(line_ups, ["repeat"], ["repeat", "user_id"], seed, "lend").select("rank", "repeat", "lent")
 
-    trials = borrowers.join(lenders, "rank").selectExpr("*", f"explode(sequence(0, {len(inputs) - 1})) AS shuffled")
-    mixed = {name: f"if(shuffled = {no}, lent[{no}], own[{no}])" for no, name in enumerate(inputs)}
-    scored = model.score(trials.select("shuffled", "repeat", "actual", *named(**mixed)))
-    areas = roc_auc(scored, ["shuffled", "repeat"], "margin")
-
-    unshuffled = model.score(table).withColumnRenamed("churn", "actual")
-    baseline = f"double({literal(roc_auc(unshuffled, score='margin').first().roc_auc)})"
-    return areas.groupBy(*named(feature=f"{array(map(literal, inputs))}[shuffled]")).agg(
-        *named(
-            baseline_auc=baseline,
-            importance_mean=f"avg({baseline} - roc_auc)",
-            importance_std=f"stddev_pop({baseline} - roc_auc)",
-        )
-    )
+    # The join's partition count is explicit because Spark would size it for the rows before they multiply.
+    partitions = shuffle_partitions(table)
+    pairs = borrowers.repartition(partitions, "rank").join(lenders.repartition(partitions, "rank"), "rank")
+    mixed = {
+        name: f"if(shuffled = {number}, lent.{quoted(name)}, own.{quoted(name)})"
+        for number, name in enumerate(features, start=1)
+    }
+    copies = pairs.selectExpr("*", f"explode(sequence(0, {len(features)})) AS shuffled")
+    return copies.select("repeat", "shuffled", "actual", *named(**mixed))

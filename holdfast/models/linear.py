@@ -9,11 +9,11 @@ from pyspark.ml.feature import PCA, VectorSlicer
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 
-from holdfast.functions.sql import add_up, literal, named, sigmoid
+from holdfast.functions.sql import add_up, in_small_methods, literal, named, sigmoid
 from holdfast.models.base import Model
 from holdfast.models.scaling import Scaler
 from holdfast.models.vectors import training_set
-from holdfast.operators.features import model_inputs
+from holdfast.operators.features import align, model_inputs
 from holdfast.sources.constants import constant_table
 
 INTERCEPT = "intercept"
@@ -40,7 +40,7 @@ class LinearModel(Model):
             f"{literal(self.weights[name])} * {self.scaler.scaled(name, value)}"
             for name, value in model_inputs(table, self.features).items()
         ]
-        margin = add_up([literal(self.intercept), *terms])
+        margin = in_small_methods(add_up([literal(self.intercept), *terms]))
         return table.select("*", *named(margin=margin, probability=sigmoid("margin")))
 
     def importances(self) -> dict[str, float]:
@@ -85,9 +85,9 @@ class LogisticLearner:
 
     def fit(self, train: DataFrame, features: Sequence[str]) -> LinearModel:
         """Fit the scaler and the weights."""
-        inputs = model_inputs(train, features)
-        scaler = self.fit_scaler(train.select(*named(**inputs)), features)
-        rows, users = training_set(train, {name: scaler.scaled(name, value) for name, value in inputs.items()})
+        aligned = align(train, features)
+        scaler = self.fit_scaler(aligned, features)
+        rows, users = training_set(scaler.transform(aligned), features)
 
         penalty = 1 / (self.c * users)
         axes, rotated = _principal_axes(rows, len(features), min_variance=_NEGLIGIBLE * penalty)

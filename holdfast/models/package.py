@@ -3,22 +3,22 @@
 import json
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from holdfast.models.base import Model
 from holdfast.models.baselines import CoinModel
-from holdfast.models.ensembles import EnsembleModel
+from holdfast.models.ensembles import BoostingModel, ForestModel
 from holdfast.models.linear import LinearModel
 from holdfast.models.preprocessing import Preprocessor
-from holdfast.models.trees import BoostedTrees
-from holdfast.operators.features import first_session_matrix
+from holdfast.models.trees import StoredTrees
 from holdfast.sources import files, tables
 
-# The name under which training jobs save their winner, and scoring jobs look for it.
+# The names under which training jobs save their winner, and scoring jobs look for it.
 BEST_MODEL = "best_model"
+SESSION_MODEL = "session_model"
 
 _MANIFEST = "package.json"
-_MODEL_TYPES = {kind.__name__: kind for kind in (CoinModel, LinearModel, EnsembleModel, BoostedTrees)}
+_MODEL_TYPES = {kind.__name__: kind for kind in (CoinModel, LinearModel, ForestModel, BoostingModel, StoredTrees)}
 
 
 @dataclass(frozen=True)
@@ -33,12 +33,6 @@ class ModelPackage:
     metrics: dict[str, float | None] = field(default_factory=dict)
     preprocessor: Preprocessor | None = None
 
-    def predict_from_sessions(self, sessions: DataFrame) -> DataFrame:
-        """`Model.predict` for the users in a session table, prepared exactly as the training users were."""
-        if self.preprocessor is None:
-            raise ValueError(f"The model {self.name!r} was trained on saved features and needs a feature table")
-        return self.model.predict(self.preprocessor.transform(first_session_matrix(sessions)))
-
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the package to a new folder. The manifest goes last, so an unfinished one is never loaded."""
         self.model.save(spark, f"{path}/model")
@@ -74,6 +68,6 @@ def read_stored_model(spark: SparkSession, data_dir: str) -> Model:
     return LinearModel.load(spark, tables.table_path(data_dir, tables.LINEAR_MODEL))
 
 
-def read_stored_trees(spark: SparkSession, data_dir: str) -> BoostedTrees:
+def read_stored_trees(spark: SparkSession, data_dir: str) -> StoredTrees:
     """The boosted trees in a data folder's table of nodes."""
-    return BoostedTrees.load(spark, tables.table_path(data_dir, tables.TREE_MODEL))
+    return StoredTrees.load(spark, tables.table_path(data_dir, tables.TREE_MODEL))

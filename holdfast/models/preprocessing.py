@@ -66,7 +66,9 @@ class Preprocessor:
         """Read what `save` wrote."""
         fitted = json.loads(files.read_text(spark, f"{path}/fitted.json"))
         means = {name: Lookup(spark.read.parquet(f"{path}/{name}.parquet"), name) for name in MEAN_ENCODED_COLUMNS}
-        return cls(MedianImputer(fitted["medians"]), OneHotEncoder(fitted["levels"]), MeanEncoder(means, fitted["churn"]))
+        return cls(
+            MedianImputer(fitted["medians"]), OneHotEncoder(fitted["levels"]), MeanEncoder(means, fitted["churn"])
+        )
 
 
 @dataclass(frozen=True)

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from holdfast.functions.sql import array, finite_or_null, finite_or_zero, literal, named, parsed, quoted
+from holdfast.functions.sql import array, finite_or_null, in_small_methods, literal, named, parsed, quoted
 from holdfast.operators.distributions import QUARTILES, quantiles, value_counts
 
 
@@ -51,9 +51,4 @@ class Scaler:
     def transform(self, table: DataFrame) -> DataFrame:
         """Scale the fitted features in place. Missing and infinite values come out null."""
         scaled = {name: self.scaled(name, finite_or_null(quoted(name))) for name in self.centers}
-        return table.withColumns(parsed(scaled))
-
-
-def zero_non_finite(table: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Replace null, NaN and infinite values of the features with 0."""
-    return table.withColumns(parsed({name: finite_or_zero(quoted(name)) for name in features}))
+        return table.withColumns(parsed({name: in_small_methods(value) for name, value in scaled.items()}))

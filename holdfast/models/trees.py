@@ -1,5 +1,6 @@
 """Tree ensembles as a table of nodes: the portable form in which they are stored and explained."""
 
+from abc import abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -7,7 +8,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from holdfast.functions.sql import add_up, literal, named, sigmoid
+from holdfast.functions.sql import add_up, in_small_methods, literal, named, sigmoid
 from holdfast.models.base import Model
 from holdfast.operators.features import model_inputs
 from holdfast.sources.constants import constant_table
@@ -55,8 +56,16 @@ class Trees:
         return sorted({node.feature for node in self.nodes.values() if not node.is_leaf})
 
 
+class TreeModel(Model):
+    """A model that is made of trees, and so can be explained by Shapley values."""
+
+    @abstractmethod
+    def as_trees(self, spark: SparkSession) -> Trees:
+        """Trees that add up to the model's margin."""
+
+
 @dataclass(frozen=True)
-class BoostedTrees(Model):
+class StoredTrees(TreeModel):
     """A stored model whose trees add up to the log-odds of churn. It is scored as a column expression."""
 
     trees: Trees
@@ -76,13 +85,16 @@ class BoostedTrees(Model):
             left, right = self.trees.nodes[node.left_id], self.trees.nodes[node.right_id]
             return f"if({column_of[node.feature]} <= {literal(node.threshold)}, {descend(left)}, {descend(right)})"
 
-        margin = add_up(["0D", *map(descend, self.trees.roots)])
+        margin = in_small_methods(add_up(["0D", *map(descend, self.trees.roots)]))
         summed = table.select("*", *named(**inputs)).select("*", *named(margin=margin))
         return summed.select("*", *named(probability=sigmoid("margin"))).drop(*inputs)
 
+    def as_trees(self, spark: SparkSession) -> Trees:
+        return self.trees
+
     def save(self, spark: SparkSession, path: str) -> None:
         constant_table(spark, self.trees.nodes.values(), **NODE_COLUMNS).coalesce(1).write.parquet(path)
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "BoostedTrees":
+    def load(cls, spark: SparkSession, path: str) -> "StoredTrees":
         return cls(Trees.from_table(spark.read.parquet(path)))

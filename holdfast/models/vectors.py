@@ -1,7 +1,7 @@
 """The boundary to MLlib: feature vectors and weighted training sets."""
 
 import math
-from collections.abc import Mapping
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.ml.functions import array_to_vector
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.sql import array, lookup, named
 from holdfast.models.splits import class_weights
+from holdfast.operators.features import model_inputs
 from holdfast.sources.scratch import materialize
 
 # A fit makes hundreds of passes, so tasks must be long enough to be worth scheduling. They start at the
@@ -24,12 +25,12 @@ class TrainingSet(NamedTuple):
     users: int
 
 
-def feature_vector(inputs: Mapping[str, str]) -> Column:
-    """The MLlib vector of the given feature expressions."""
-    return array_to_vector(F.expr(array(inputs.values())))
+def feature_vector(table: DataFrame, features: Sequence[str]) -> Column:
+    """The column `features`, an MLlib vector of the table's `model_inputs`."""
+    return array_to_vector(F.expr(array(model_inputs(table, features).values()))).alias("features")
 
 
-def training_set(train: DataFrame, inputs: Mapping[str, str]) -> TrainingSet:
+def training_set(train: DataFrame, features: Sequence[str]) -> TrainingSet:
     """The users as vectors, weighted so that both classes count the same.
 
     MLlib draws its samples per partition and in row order. Both are fixed here by the user ids alone, so
@@ -42,4 +43,4 @@ def training_set(train: DataFrame, inputs: Mapping[str, str]) -> TrainingSet:
     partitions = max(min(math.ceil(users / _MIN_TASK_ROWS), _SMALL_TASKS), math.ceil(users / _MAX_TASK_ROWS))
     targets = named(label="double(churn)", weight=lookup("churn", {row.churn: row.weight for row in classes}))
     arranged = train.repartition(partitions, "user_id").sortWithinPartitions("user_id")
-    return TrainingSet(materialize(arranged.select(feature_vector(inputs).alias("features"), *targets)), users)
+    return TrainingSet(materialize(arranged.select(feature_vector(train, features), *targets)), users)

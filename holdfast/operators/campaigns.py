@@ -70,15 +70,11 @@ def tiered_budget(
 ) -> DataFrame:
     """Cost and expected gain of a plan over `with_lifetime_value`, contacting only users on whom it pays."""
     campaign = lookup("risk_level", {level.name: level.campaign for level in plan})
-    success_rate = lookup("risk_level", {level.name: level.success_rate for level in plan})
+    gain = expected_value("probability", lookup("risk_level", {level.name: level.success_rate for level in plan}))
     planned = (
         valued.select("*", *named(risk_level=first_match({level.condition: level.name for level in plan})))
         .where("risk_level IS NOT NULL")
-        .select(
-            *by,
-            "risk_level",
-            *named(campaign=campaign, cost=economics.cost_of("campaign"), gain=expected_value("probability", success_rate)),
-        )
+        .select(*by, "risk_level", *named(campaign=campaign, cost=economics.cost_of("campaign"), gain=gain))
     )
     return planned.groupBy(*by, "risk_level", "campaign").agg(
         *named(

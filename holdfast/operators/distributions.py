@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.sql import array, is_finite, literal, named, quoted, struct, total
 from holdfast.operators.ordering import running_totals
-from holdfast.operators.skew import Lookup, overall
+from holdfast.operators.skew import SKETCH_SHARD, Lookup, overall
 from holdfast.sources.constants import constant_table
 
 MEDIAN = {"median": Fraction(1, 2)}
@@ -62,25 +62,39 @@ def describe(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
             max_value="max(value)",
         )
     )
-    names = constant_table(rows.sparkSession, [[name] for name in columns], column_name="string")
+    return _with_empty_columns(described, columns)
+
+
+def _with_empty_columns(described: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Add a row with `n` 0 for each column that has no values."""
+    names = constant_table(described.sparkSession, [[name] for name in columns], column_name="string")
     return names.join(described, "column_name", "left").fillna({"n": 0})
 
 
-def approximate_quartiles(rows: DataFrame, columns: Sequence[str], accuracy: int = 10_000) -> DataFrame:
-    """Exact count and extremes, and quartiles with a rank error of 1 / `accuracy`, from sketches alone."""
+def approximate_quartiles(rows: DataFrame, columns: Sequence[str], sketch_size: int = 8192) -> DataFrame:
+    """Exact count and extremes, and quartiles from KLL sketches, which are all that is shuffled.
+
+    At the default size, the rank error has a standard deviation of about 0.015%.
+    """
     summaries = [
         struct(
             column_name=literal(name),
             n=f"count({quoted(name)})",
-            min_value=f"double(min({quoted(name)}))",
-            quartiles=f"percentile_approx(double({quoted(name)}), array(0.25, 0.5, 0.75), {accuracy})",
-            max_value=f"double(max({quoted(name)}))",
+            low=f"double(min({quoted(name)}))",
+            high=f"double(max({quoted(name)}))",
+            sketch=f"kll_sketch_agg_double(double({quoted(name)}), {sketch_size})",
         )
         for name in columns
     ]
-    per_column = rows.agg(*named(summaries=array(summaries))).selectExpr("inline(summaries)")
-    estimates = named(q1="quartiles[0]", median="quartiles[1]", q3="quartiles[2]")
-    return per_column.select("column_name", "n", "min_value", *estimates, "max_value")
+    shards = rows.select("*", *named(_shard=SKETCH_SHARD)).groupBy("_shard").agg(*named(summaries=array(summaries)))
+    merged = f"kll_merge_agg_double(sketch, {sketch_size})"
+    estimates = {
+        name: f"if(sum(n) = 0, NULL, kll_sketch_get_quantile_double({merged}, {literal(float(level))}))"
+        for name, level in QUARTILES.items()
+    }
+    per_column = shards.selectExpr("inline(summaries)").groupBy("column_name")
+    described = per_column.agg(*named(n="sum(n)", min_value="min(low)", **estimates, max_value="max(high)"))
+    return _with_empty_columns(described, columns)
 
 
 def box_stats_by_churn(users: DataFrame, columns: Sequence[str]) -> DataFrame:

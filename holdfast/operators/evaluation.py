@@ -22,6 +22,9 @@ CONFUSION = {
 }
 LABEL_METRICS = ("accuracy", "precision", "recall", "f1", "f2")
 
+# Few enough bins for every task to count them all in memory, so that little is left to shuffle.
+MAX_BINS = 16_384
+
 _CLASS_COUNTS = {"positives": "count_if(actual = 1)", "negatives": "count_if(actual = 0)"}
 _RUNNING_COUNTS = {"caught": "positives", "alarms": "negatives"}
 
@@ -146,15 +149,20 @@ def leaderboard(results: DataFrame, score: str = "roc_auc", tie_break: str = "mo
 
 
 def approximate_areas(
-    predictions: DataFrame, by: str, bins: int = 16_384, roc_error: float = 0.002, pr_error: float = 0.01
+    predictions: DataFrame,
+    by: str,
+    bins: int = MAX_BINS,
+    roc_error: float = 0.002,
+    pr_error: float = 0.01,
+    score: str = "probability",
 ) -> DataFrame:
     """ROC-AUC and average precision from binned probabilities, guaranteed to be within the given errors.
 
     Only the order inside a bin is unknown, which bounds the error. A model whose scores crowd into so few
-    bins that the bound is too wide is evaluated exactly instead.
+    bins that the bound is too wide is evaluated exactly instead. `score` must rise with the probability.
     """
     binned = predictions.groupBy(by, *named(bin_no=f"int(probability * {bins})")).agg(
-        *named(**_CLASS_COUNTS, is_mixed="min(probability) < max(probability)")
+        *named(**_CLASS_COUNTS, is_mixed=f"min({score}) < max({score})")
     )
     # In a bin of several scores, a positive's precision lies between these two.
     ladder = window_totals(binned, [by], [F.desc("bin_no")], _RUNNING_COUNTS).select(
@@ -183,5 +191,5 @@ def approximate_areas(
     crowded = [row[by] for row in estimates.where("NOT is_close").collect()]
     if not crowded:
         return close
-    exact = _score_ladder(predictions.where(F.col(by).isin(crowded)), [by])
+    exact = _score_ladder(predictions.where(F.col(by).isin(crowded)), [by], score)
     return close.unionByName(exact.groupBy(by).agg(*named(**sizes, roc_auc=_ROC_AUC, pr_auc=_PR_AUC)))

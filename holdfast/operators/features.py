@@ -126,6 +126,12 @@ def feature_names(table: DataFrame) -> list[str]:
 
 
 def model_inputs(table: DataFrame, features: Sequence[str]) -> dict[str, str]:
-    """Align a table to a model: each feature as a double, with absent, missing and infinite values as 0."""
+    """How a model reads each feature from a table: as a double, with absent, missing and infinite values as 0."""
     present = set(table.columns)
     return {name: finite_or_zero(quoted(name)) if name in present else "0D" for name in features}
+
+
+def align(table: DataFrame, features: Sequence[str]) -> DataFrame:
+    """The key, the label if there is one, and exactly the given features in their order, as `model_inputs`."""
+    identity = [name for name in ("user_id", "churn") if name in table.columns]
+    return table.select(*identity, *named(**model_inputs(table, features)))

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from holdfast.functions.sql import add_up, array, flag, literal, named, quoted, struct, total
+from holdfast.operators.skew import SKETCH_SHARD
+from holdfast.sources.scratch import materialize
 
 # 2^14 registers give distinct counts a standard error of 0.8%.
 SKETCH_BITS = 14
@@ -75,24 +77,21 @@ def level_counts(sessions: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def approximate_reach(sessions: DataFrame) -> DataFrame:
     """Estimated distinct users and sessions per game type and overall. Only sketches are shuffled."""
-    sketches = sessions.groupBy("game_type").agg(
-        *named(
-            n_rows="count(*)",
-            users=f"hll_sketch_agg(user_id, {SKETCH_BITS})",
-            sessions=f"hll_sketch_agg(session_id, {SKETCH_BITS})",
-        )
-    )
-    overall = sketches.agg(
-        *named(n_rows=total("n_rows"), users="hll_union_agg(users)", sessions="hll_union_agg(sessions)")
+    shards = sessions.select("*", *named(shard=SKETCH_SHARD)).groupBy("game_type", "shard")
+    sketching = named(
+        n_rows="count(*)",
+        users=f"hll_sketch_agg(user_id, {SKETCH_BITS})",
+        sessions=f"hll_sketch_agg(session_id, {SKETCH_BITS})",
     )
-    scopes = (
-        sketches.where("game_type IS NOT NULL")
-        .selectExpr("'game' AS scope", "*")
-        .unionByName(overall.selectExpr("'all' AS scope", "'all' AS game_type", "*"))
-    )
-    # The estimate of a sketch that was never merged depends on the order of its rows; a merged one's doesn't.
-    estimates = {f"approx_{name}": f"hll_sketch_estimate(hll_union({name}, {name}))" for name in ("users", "sessions")}
-    return scopes.select("scope", "game_type", "n_rows", *named(**estimates))
+    sketches = materialize(shards.agg(*sketching))
+
+    def estimate(sketch: str) -> str:
+        # A sketch that was never merged with another gives an estimate that depends on the order of its rows.
+        return f"hll_sketch_estimate(hll_union(hll_union_agg({sketch}), hll_union_agg({sketch})))"
+
+    merged = named(n_rows=total("n_rows"), approx_users=estimate("users"), approx_sessions=estimate("sessions"))
+    games = sketches.groupBy("game_type").agg(*merged).where("game_type IS NOT NULL").selectExpr("'game' AS scope", "*")
+    return games.unionByName(sketches.agg(*merged).selectExpr("'all' AS scope", "'all' AS game_type", "*"))
 
 
 def summarise_features(table: DataFrame, features: Sequence[str]) -> DataFrame:

@@ -1,14 +1,14 @@
 """Marketing segments by recency, frequency and monetary value (RFM)."""
 
-from fractions import Fraction
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from holdfast.concurrency import run_concurrently
-from holdfast.functions.sql import add_up, array, first_match, flag, literal, named, struct, whole_days
-from holdfast.operators.distributions import quantiles, value_counts
+from holdfast.functions.sql import first_match, named, whole_days
+from holdfast.operators.binning import bins_by_rank, bins_by_sketch, bins_by_value
 from holdfast.operators.labels import CHURN_MEASURES
-from holdfast.operators.ordering import running_totals
 from holdfast.operators.skew import overall
 from holdfast.sources.scratch import materialize
 
@@ -23,8 +23,6 @@ SEGMENTS = {
     "Need Attention": "true",
 }
 
-_QUINTILES = {f"edge_{k}": Fraction(k, 5) for k in range(1, 5)}
-
 
 def rfm_values(users: DataFrame, sessions: DataFrame) -> DataFrame:
     """Add `recency`, `frequency` and `monetary` to the user statistics of users who have a timestamp.
@@ -41,40 +39,23 @@ def rfm_values(users: DataFrame, sessions: DataFrame) -> DataFrame:
 def segment_users(values: DataFrame) -> DataFrame:
     """Add exact scores from 1 to 5, their three-digit code and the segment to `rfm_values`.
 
-    Recency is cut by value, so equal users share a score. Frequency and monetary value tie too heavily
-    for that and are cut by rank, with ties in `user_id` order. Only the four edges of each are worked
-    out; the scores are then plain comparisons.
+    Recency is cut by value. Frequency and monetary value tie too heavily for that, and are cut by rank.
     """
-    users = materialize(values)
-    edges = run_concurrently(
-        users.sparkSession,
-        {
-            "recency": lambda: _value_edges(users, "recency"),
-            "frequency": lambda: _rank_edges(users, "frequency"),
-            "monetary": lambda: _rank_edges(users, "monetary"),
-        },
-    )
-    scores = named(
-        r_score=f"6 - {_quintile('recency', edges['recency'])}",
-        f_score=_quintile(_rank_key("frequency", "user_id"), edges["frequency"]),
-        m_score=_quintile(_rank_key("monetary", "user_id"), edges["monetary"]),
-        rfm_score="concat(r_score, f_score, m_score)",
-        segment=first_match({condition: name for name, condition in SEGMENTS.items()}),
-    )
-    return users.select("*", *scores)
+    scored = _score(values, recency=bins_by_value, frequency=bins_by_rank, monetary=bins_by_rank)
+    segment = first_match({condition: name for name, condition in SEGMENTS.items()})
+    return scored.select("*", *named(rfm_score="concat(r_score, f_score, m_score)", segment=segment))
 
 
-def approximate_scores(values: DataFrame, accuracy: int = 1000) -> DataFrame:
-    """Add scores cut at sketched quintiles, with a rank error of 1 / `accuracy`. Nothing is sorted."""
+def approximate_scores(values: DataFrame) -> DataFrame:
+    """Add scores to `rfm_values` that are all cut by value, at sketched quintiles. Nothing is sorted."""
+    return _score(values, recency=bins_by_sketch, frequency=bins_by_sketch, monetary=bins_by_sketch)
+
+
+def _score(values: DataFrame, **cuts: Callable[[DataFrame, str, int], str]) -> DataFrame:
     users = materialize(values)
-    levels = array(literal(float(level)) for level in _QUINTILES.values())
-    sketches = {name: f"percentile_approx({name}, {levels}, {accuracy})" for name in ("recency", "frequency", "monetary")}
-    edges = users.agg(*named(**sketches)).first()
-    quintiles = {name: _quintile(name, [literal(edge) for edge in edges[name] or []]) for name in sketches}
-    return users.select(
-        "*",
-        *named(r_score=f"6 - {quintiles['recency']}", f_score=quintiles["frequency"], m_score=quintiles["monetary"]),
-    )
+    fifth = run_concurrently(users.sparkSession, {name: partial(cut, users, name, 5) for name, cut in cuts.items()})
+    scores = named(r_score=f"6 - {fifth['recency']}", f_score=fifth["frequency"], m_score=fifth["monetary"])
+    return users.select("*", *scores)
 
 
 def segment_summary(segmented: DataFrame) -> DataFrame:
@@ -84,25 +65,3 @@ def segment_summary(segmented: DataFrame) -> DataFrame:
     return segments.selectExpr(
         "segment", "users", "100 * users / sum(users) OVER () AS users_pct", "churn_rate", "retention_rate", *means
     )
-
-
-def _quintile(value: str, edges: list[str]) -> str:
-    """1 plus the number of edges strictly below the value."""
-    return add_up(["1", *(flag(f"{value} > {edge}") for edge in edges)])
-
-
-def _value_edges(users: DataFrame, column: str) -> list[str]:
-    edges = quantiles(value_counts(users, [column]), _QUINTILES).select(*_QUINTILES).first()
-    return [literal(edge) for edge in edges or []]
-
-
-def _rank_key(value: str, user_id: str) -> str:
-    return struct(value=f"double({value})", user_id=user_id)
-
-
-def _rank_edges(users: DataFrame, column: str) -> list[str]:
-    """The `_rank_key` of the last user in each of the four lower fifths of the ranking."""
-    ranked = running_totals(users.select(column, "user_id"), [], [column, "user_id"], {"rank": "1"})
-    last_ranks = array(f"1 + {k} * (rank_total - 1) DIV 5" for k in range(1, 5))
-    edges = ranked.selectExpr("*", f"explode({last_ranks}) AS last_rank").where("rank = last_rank")
-    return [_rank_key(literal(edge[column]), literal(edge.user_id)) for edge in edges.collect()]

@@ -10,6 +10,9 @@ HOT_KEY_ROWS = 50_000
 MAX_HOT_KEYS = 10_000
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 
+# Every task yields a sketch. Grouping by this first shares out their merging, which one task would do alone.
+SKETCH_SHARD = "mod(spark_partition_id(), 512)"
+
 
 def hot_keys(rows: DataFrame, key: str, min_rows: int = 0) -> list:
     """The non-null keys that are too large to leave to one task and have at least `min_rows` rows.
@@ -57,12 +60,17 @@ def fan_out(rows: DataFrame, table: DataFrame, key: str, spread_by: str) -> Data
     """
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), key)
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = shuffle_partitions(rows)
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(salts)))
     copies = table.selectExpr("*", f"explode(sequence(0L, {salts - 1}L)) AS _salt")
     return salted.join(copies.hint("merge"), [key, "_salt"]).drop("_salt")
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of partitions that the session gives a shuffle."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def overall(rows: DataFrame, aggregate: str) -> Column:
     """One aggregate over all rows as a scalar subquery, which any row can use without a join."""
     return rows.agg(F.expr(aggregate)).scalar()

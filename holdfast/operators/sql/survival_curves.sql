@@ -20,6 +20,7 @@ curves AS (
     FROM days WINDOW so_far AS (PARTITION BY vip_tier ORDER BY duration_days)
 ),
 bands AS (
-    SELECT *, CASE WHEN survival IN (0, 1) THEN 1 ELSE exp(1.959964 * sqrt(variance) / -ln(survival)) END AS k FROM curves
+    SELECT *, CASE WHEN survival IN (0, 1) THEN 1 ELSE exp(1.959964 * sqrt(variance) / -ln(survival)) END AS k
+    FROM curves
 )
 SELECT * EXCLUDE (variance, k), pow(survival, k) AS ci_lower, pow(survival, 1 / k) AS ci_upper FROM bands

@@ -34,10 +34,11 @@ def confusion_by_threshold(predictions: DataFrame, grid: Sequence[int], by: Sequ
 
 def sweep(predictions: DataFrame, by: Sequence[str] = (), grid: Sequence[int] = SWEEP_GRID) -> DataFrame:
     """Precision, recall, F1 and F2 at each threshold, marking the lowest one with the best F1 and F2."""
-    marks = {
-        f"is_best_{name}": f"row_number() OVER ({partition_by(by)} ORDER BY {exact_order(name)} DESC, threshold_pct) = 1"
-        for name in ("f1", "f2")
-    }
+
+    def is_best(name: str) -> str:
+        return f"row_number() OVER ({partition_by(by)} ORDER BY {exact_order(name)} DESC, threshold_pct) = 1"
+
+    marks = {f"is_best_{name}": is_best(name) for name in ("f1", "f2")}
     return confusion_by_threshold(predictions, grid, by).select(
         *by, "threshold_pct", "tp", "fp", "fn", *named(**metrics("precision", "recall", "f1", "f2"), **marks)
     )

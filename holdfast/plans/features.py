@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.models.encoding import MeanEncoder, MedianImputer, fill_unknown, one_hot_rows
 from holdfast.models.preprocessing import MEAN_ENCODED_COLUMNS, ONE_HOT_COLUMNS, encode_tier
-from holdfast.models.scaling import Scaler, zero_non_finite
+from holdfast.models.scaling import Scaler
 from holdfast.operators import correlation, profiling, sequences
-from holdfast.operators.features import add_cycles, feature_names, first_session_matrix, full_history_matrix
+from holdfast.operators.features import add_cycles, align, feature_names, first_session_matrix, full_history_matrix
 from holdfast.operators.users import BEHAVIOUR, ENGAGEMENT, FINANCES, describe_users
 from holdfast.sources.scratch import materialize
 from holdfast.sources.tables import read_features, read_sessions
@@ -83,7 +83,7 @@ def robust_scale(spark: SparkSession, data_dir: str) -> DataFrame:
 def standard_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved features, with non-finite values as 0, scaled to mean 0 and variance 1."""
     table = read_features(spark, data_dir).drop("churn")
-    filled = zero_non_finite(table, feature_names(table))
+    filled = align(table, feature_names(table))
     return Scaler.fit_standard(filled, feature_names(table)).transform(filled)
 
 

@@ -9,7 +9,7 @@ from holdfast.models.baselines import StratifiedLearner
 from holdfast.models.ensembles import BoostingLearner, ForestLearner
 from holdfast.models.linear import INTERCEPT, LogisticLearner
 from holdfast.models.package import read_stored_model, read_stored_trees
-from holdfast.operators.features import feature_names, model_inputs
+from holdfast.operators.features import align, feature_names
 from holdfast.sources.scratch import materialize
 from holdfast.sources.tables import read_features
 
@@ -88,8 +88,7 @@ def model_importance(spark: SparkSession, data_dir: str, learner: ForestLearner
 
 def align_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved features as the stored model sees them: in its order, absent and non-finite ones as 0."""
-    table = read_features(spark, data_dir)
-    return table.select("user_id", *named(**model_inputs(table, read_stored_model(spark, data_dir).features)))
+    return align(read_features(spark, data_dir), read_stored_model(spark, data_dir).features).drop("churn")
 
 
 def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,5 +119,5 @@ def explain_trained_model(
     """Fit boosted trees on all users, and give every user's log-odds as one contribution per feature."""
     table = read_features(spark, data_dir)
     model = learner.fit(table, feature_names(table))
-    explained = shapley.shapley_values(model.export_trees(spark), table, model.features)
+    explained = shapley.shapley_values(model.as_trees(spark), table, model.features)
     return explained.drop("feature_value").withColumnRenamed("margin", "log_odds")

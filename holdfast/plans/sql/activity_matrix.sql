@@ -1,4 +1,5 @@
-WITH timed AS (SELECT day_of_week, hour, session_id FROM bet_sessions WHERE day_of_week IS NOT NULL AND hour IS NOT NULL),
+WITH timed AS (SELECT day_of_week, hour, session_id
+    FROM bet_sessions WHERE day_of_week IS NOT NULL AND hour IS NOT NULL),
 grid AS (
     SELECT day_of_week, unnest((SELECT list(DISTINCT hour) FROM timed)) AS hour
     FROM (SELECT DISTINCT day_of_week FROM timed)

@@ -1,5 +1,6 @@
 WITH cells AS (
-    UNPIVOT (SELECT churn, total_sessions::DOUBLE AS total_sessions, net_result AS first_net_result FROM $first_sessions)
+    UNPIVOT (SELECT churn, total_sessions::DOUBLE AS total_sessions, net_result AS first_net_result
+    FROM $first_sessions)
     ON total_sessions, first_net_result INTO NAME measure VALUE value
 ),
 boxes AS (

@@ -4,7 +4,8 @@ sides AS (
     UNION ALL SELECT model_name, 'retained', tn, fn, fp, tp FROM counts
 ),
 classes AS (
-    SELECT model_name, row_name, hits / greatest(hits + alarms, 1) AS precision, hits / greatest(hits + misses, 1) AS recall,
+    SELECT model_name, row_name, hits / greatest(hits + alarms, 1) AS precision,
+        hits / greatest(hits + misses, 1) AS recall,
         2 * hits / greatest(2 * hits + alarms + misses, 1) AS f1, hits + misses AS support,
         (hits + others) / (hits + alarms + misses + others) AS accuracy
     FROM sides

@@ -9,5 +9,6 @@ SELECT column_name,
     100 * missing_count / n_rows AS missing_pct,
     CASE WHEN missing_pct > 50 THEN 'high' WHEN missing_pct > 10 THEN 'medium' ELSE 'low' END AS severity,
     (row_number() OVER (ORDER BY missing_count DESC, column_name))::INTEGER AS worst_rank
-FROM (SELECT *, (SELECT count(*) FROM bet_sessions) AS n_rows FROM gaps) JOIN (DESCRIBE bet_sessions) USING (column_name)
+FROM (SELECT *, (SELECT count(*) FROM bet_sessions) AS n_rows FROM gaps)
+JOIN (DESCRIBE bet_sessions) USING (column_name)
 WHERE missing_count > 0

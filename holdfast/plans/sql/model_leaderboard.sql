@@ -4,5 +4,6 @@ WITH ranked AS (
         starts_with(model_name, 'baseline') AS is_baseline
     FROM $confusion_counts
 )
-SELECT *, auc_rank IS NOT DISTINCT FROM (SELECT min(auc_rank) FROM ranked WHERE NOT is_baseline AND roc_auc > 0) AS is_best
+SELECT *, auc_rank IS NOT DISTINCT FROM (SELECT min(auc_rank)
+    FROM ranked WHERE NOT is_baseline AND roc_auc > 0) AS is_best
 FROM ranked

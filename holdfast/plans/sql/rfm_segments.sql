@@ -1,13 +1,15 @@
 WITH users AS (
     SELECT user_id,
-        floor((epoch_us((SELECT max(date) FROM bet_sessions)::TIMESTAMP) - epoch_us(max("timestamp"))) / 86400e6)::BIGINT
+        floor((epoch_us((SELECT max(date) FROM bet_sessions)::TIMESTAMP) - epoch_us(max("timestamp")))
+            / 86400e6)::BIGINT
             AS recency,
         count(*) AS frequency, round(coalesce(sum(deposit_amount), 0), 2) AS monetary
     FROM $numbered_sessions GROUP BY user_id
 ),
 ranked AS (
     SELECT *, count(*) OVER () AS n, rank() OVER (ORDER BY recency) - 1 AS more_recent,
-        row_number() OVER (ORDER BY frequency, user_id) AS f_rank, row_number() OVER (ORDER BY monetary, user_id) AS m_rank
+        row_number() OVER (ORDER BY frequency, user_id) AS f_rank,
+        row_number() OVER (ORDER BY monetary, user_id) AS m_rank
     FROM users WHERE recency IS NOT NULL
 ),
 scored AS (

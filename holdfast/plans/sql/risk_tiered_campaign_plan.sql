@@ -9,6 +9,7 @@ users AS (
         WHEN probability >= 0.3 THEN 'early_intervention' END
 )
 SELECT model_name, risk_level, campaign, count(*) AS users, count(*) FILTER (gain > 0) AS users_contacted,
-    coalesce(sum(cost) FILTER (gain > 0), 0) AS total_cost, coalesce(sum(gain) FILTER (gain > 0), 0) AS expected_net_value
+    coalesce(sum(cost) FILTER (gain > 0), 0) AS total_cost,
+    coalesce(sum(gain) FILTER (gain > 0), 0) AS expected_net_value
 FROM users
 GROUP BY ALL

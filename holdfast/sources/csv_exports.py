@@ -10,7 +10,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.functions.sql import array, first_match, literal, lookup, named
+from holdfast.functions.sql import array, first_match, in_small_methods, literal, lookup, named
 from holdfast.operators.ordering import running_totals
 from holdfast.operators.skew import Lookup
 from holdfast.schemas import FLAG_COLUMNS, SESSION_COLUMNS
@@ -149,7 +149,8 @@ def _parse(name: str, kind: str, text: str) -> str:
     if name in FLAG_COLUMNS:
         return lookup(text, _FLAG_SPELLINGS)
     value = _utc_time(text) if kind == "timestamp_ntz" else f"try_cast({text} AS {kind})"
-    return f"if({text} RLIKE r'\\A{_FORMATS[kind]}\\z', {value}, NULL)"
+    checked = f"if({text} RLIKE r'\\A{_FORMATS[kind]}\\z', {value}, NULL)"
+    return in_small_methods(checked) if kind == "double" else checked
 
 
 def _utc_time(text: str) -> str:

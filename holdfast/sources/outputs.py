@@ -14,6 +14,10 @@ from holdfast.sources.scratch import scratch_path
 
 logger = logging.getLogger(__name__)
 
+# A report is given as a function, because building it can already run Spark jobs.
+Report = Callable[[], DataFrame]
+Reports = Mapping[str, Report]
+
 # RFC 4180 with nothing lost: by default Spark trims text, escapes by backslash and drops microseconds.
 CSV_OPTIONS = {
     "header": True,
@@ -69,17 +73,23 @@ class OutputFolder:
         path = self.publish(f"{name}.parquet", rows.write.parquet)
         return self.spark.read.schema(rows.schema).parquet(path)
 
-    def write_figures(self, name: str, figures: DataFrame) -> DataFrame:
-        """Write a one-row summary as CSV and repeat it in the log."""
-        written = self.write_csv(name, figures)
+    def write_summary(self, name: str, summary: DataFrame) -> DataFrame:
+        """Write a report of a few rows like `write_csv`, and repeat it in the log."""
+        written = self.write_csv(name, summary)
         if logger.isEnabledFor(logging.INFO):
-            logger.info("%s: %s", name, written.first())
+            for row in written.collect():
+                logger.info("%s: %s", name, row.asDict())
         return written
 
-    def write_reports(self, reports: Mapping[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
-        """Build independent reports side by side and write each as CSV."""
+    def write_reports(self, tables: Reports | None = None, summaries: Reports | None = None) -> dict[str, DataFrame]:
+        """Build independent reports side by side, and write each by `write_csv` or by `write_summary`."""
 
-        def write(name: str) -> DataFrame:
-            return self.write_csv(name, reports[name]())
+        def deliver(write: Callable[[str, DataFrame], DataFrame], name: str, build: Report) -> DataFrame:
+            return write(name, build())
 
-        return run_concurrently(self.spark, {name: partial(write, name) for name in reports})
+        deliveries = {
+            name: partial(deliver, write, name, build)
+            for write, reports in ((self.write_csv, tables or {}), (self.write_summary, summaries or {}))
+            for name, build in reports.items()
+        }
+        return run_concurrently(self.spark, deliveries)

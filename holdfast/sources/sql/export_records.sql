@@ -17,7 +17,8 @@ checked AS (
         WHEN column_type = 'DOUBLE' THEN regexp_full_match(text, '-?(\d+\.?\d*|\.\d+)')
         WHEN column_type = 'DATE' THEN regexp_full_match(text, '\d{4}-\d\d-\d\d') AND try_cast(text AS DATE) IS NOT NULL
         WHEN column_type = 'TIMESTAMP' THEN try_cast(text[:10] AS DATE) IS NOT NULL
-            AND regexp_full_match(text, '\d{4}-\d\d-\d\d[ T]([01]\d|2[0-3])(:[0-5]\d){2}(Z|[+-]([01]\d|2[0-3]):[0-5]\d)?')
+            AND regexp_full_match(text,
+                '\d{4}-\d\d-\d\d[ T]([01]\d|2[0-3])(:[0-5]\d){2}(Z|[+-]([01]\d|2[0-3]):[0-5]\d)?')
         ELSE true
     END AS is_readable
     FROM cells LEFT JOIN declared USING (column_name)

@@ -35,7 +35,7 @@ def upsert_stream(
             changed.write.format("noop").mode("append").save()
 
     _run(aggregate.writeStream.outputMode("update").foreachBatch(upsert), output, name, every)
-    return table.read()
+    return table.read() if table.applied_batches() else output.spark.createDataFrame([], aggregate.schema)
 
 
 def append_stream(rows: DataFrame, output: OutputFolder, name: str, every: str | None) -> DataFrame:

@@ -15,6 +15,7 @@ from holdfast.sources.tables import clean_sessions
 
 START = datetime(2024, 3, 1, 12)
 NAN, INF = float("nan"), float("inf")
+SCORE_TYPES = dict(user_id="string", model_name="string", actual="int", predicted="int", probability="double")
 
 _ARROW_TYPES = {
     "string": pa.string(),
@@ -65,7 +66,7 @@ def predictions_frame(spark, actuals, probabilities, model_name="m"):
     """One model's scores, with churn predicted above 0.5."""
     pairs = enumerate(zip(actuals, probabilities, strict=True))
     rows = [(f"u{no:05d}", model_name, int(actual), int(score > 0.5), float(score)) for no, (actual, score) in pairs]
-    return frame(spark, rows, user_id="string", model_name="string", actual="int", predicted="int", probability="double")
+    return frame(spark, rows, **SCORE_TYPES)
 
 
 def features_frame(spark, values, labels):

@@ -7,7 +7,7 @@ from datetime import timedelta
 
 from holdfast.models.trees import NODE_COLUMNS
 from holdfast.schemas import FLAG_COLUMNS, SESSION_COLUMNS, TIER_LEVELS
-from tests.builders import INF, NAN, START, add_file
+from tests.builders import INF, NAN, SCORE_TYPES, START, add_file
 
 STRAYS = ["unknown", " padded ", 'say "hi", twice', "café", "café", "\U0001f3b2", "～", "a.b`c'${d}\\"]
 LEVELS = {
@@ -133,8 +133,9 @@ def _features(rng):
         "first_session_hour_sin": [-1.0, 0.25, 0.5],
         "first_session_constant": [0.0],
     }
+    broken = [None, NAN, INF, -INF]
     rows = [
-        (f"u{no}", *(rng.choice([None, NAN, INF, -INF] if rng.random() < 0.15 else usual) for usual in choices.values()))
+        (f"u{no}", *(rng.choice(broken if rng.random() < 0.15 else usual) for usual in choices.values()))
         for no in range(10, 70)
     ]
     types = {"user_id": "string", **dict.fromkeys(choices, "double"), "target": "int"}
@@ -157,11 +158,12 @@ def _scores(rng):
             actual = 1 if model == "churners_only" else rng.choice([0, 0, 1, 1, 1, None])
             rows.append((f"u{no}", model, actual, int(probability > 0.5), probability))
     rows += [*rng.sample(rows, 20), ("u1", "failed", 1, None, None)]
-    return rows, {"user_id": "string", "model_name": "string", "actual": "int", "predicted": "int", "probability": "double"}
+    return rows, SCORE_TYPES
 
 
 def _requests(rng):
-    answers = [[0, 1], [5.0, 15.0, 45.0, 60.0], [10, 11], [0, 1], [0, 13], [*TIER_LEVELS, "Gold"], ["email", "phone", "fax"]]
+    answers = [[0, 1], [5.0, 15.0, 45.0, 60.0], [10, 11], [0, 1], [0, 13]]
+    answers += [[*TIER_LEVELS, "Gold"], ["email", "phone", "fax"]]
     rows = [(7 * no, *(rng.choice([*usual, None]) for usual in answers)) for no in range(60)]
     return rows + rows[:5], {"request_id": "bigint", **FORM_FIELDS, "vip_tier": "string", "campaign_type": "string"}
 

@@ -33,7 +33,8 @@ def test_sketched_quartiles_keep_their_rank_error(spark):
     rows = numbers(spark, values).repartition(4)
     sketched = keyed(distributions.approximate_quartiles(rows, ["x", "empty"]), "column_name")
     x = sketched["x"]
-    assert [np.mean(values <= estimate) for estimate in (x.q1, x.median, x.q3)] == pytest.approx([0.25, 0.5, 0.75], abs=1e-3)
+    ranks = [np.mean(values <= estimate) for estimate in (x.q1, x.median, x.q3)]
+    assert ranks == pytest.approx([0.25, 0.5, 0.75], abs=1e-3)
     assert (x.n, x.min_value, x.max_value) == (len(values), values.min(), values.max())
     assert tuple(sketched["empty"]) == ("empty", 0, *[None] * 5)
 

@@ -83,7 +83,8 @@ def test_estimated_areas_keep_their_error_bounds(spark, squeeze):
     rng = np.random.default_rng(5)
     scores = rng.random(2000)
     labels = (rng.random(2000) < scores**2).astype(int)
-    found = evaluation.approximate_areas(predictions_frame(spark, labels, 0.3 + squeeze * scores / 2), "model_name").first()
+    predictions = predictions_frame(spark, labels, 0.3 + squeeze * scores / 2)
+    found = evaluation.approximate_areas(predictions, "model_name").first()
     assert (found.positives, found.negatives) == (labels.sum(), 2000 - labels.sum())
     assert found.roc_auc == pytest.approx(brute_force.pairwise_auc(labels, scores), abs=0.002)
     assert found.pr_auc == pytest.approx(brute_force.average_precision(labels, scores), abs=0.01)

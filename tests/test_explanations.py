@@ -36,13 +36,13 @@ def test_shapley_values_with_repeated_tests_absent_features_and_odd_values(spark
     assert_exact_shapley_values(trees, explained)
 
 
-@pytest.mark.parametrize("learner", [BoostingLearner(trees=3, max_depth=4), ForestLearner(trees=3, max_depth=6)])
+@pytest.mark.parametrize("learner", [BoostingLearner(trees=3, max_depth=4), ForestLearner(trees=27, max_depth=5)])
 def test_fitted_ensembles_are_explained_down_to_their_own_margin(spark, learner):
     rng = np.random.default_rng(3)
     values = rng.normal(size=(200, 4)).round(1)
     table = features_frame(spark, values, values[:, 0] * values[:, 1] + values[:, 2] > 0.3)
     model = learner.fit(table, ["x0", "x1", "x2", "x3"])
-    trees = model.export_trees(spark)
+    trees = model.as_trees(spark)
     explained = shapley.shapley_values(trees, table, model.features).toArrow().to_pandas()
     totals = explained.groupby("user_id").contribution.sum() + explained.base_value[0]
     assert totals.to_dict() == pytest.approx(column(model.score(table), "margin"))

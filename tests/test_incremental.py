@@ -91,7 +91,8 @@ def test_a_merge_resumes_repeats_and_never_goes_back_to_an_older_record(spark, t
         add_file(data_dir / "bet_sessions.parquet", [session("u", session_id=name, country="old") for name in "aab"])
         (data_dir / "session_exports").mkdir(exist_ok=True)
         (data_dir / "session_exports" / file_name).write_text("\n".join(["session_id,country", *records]))
-        return column(ingest.merge_session_exports(spark, str(data_dir), str(tmp_path / "out")), "country", "session_id")
+        merged = ingest.merge_session_exports(spark, str(data_dir), str(tmp_path / "out"))
+        return column(merged, "country", "session_id")
 
     stop_after_next_upsert(monkeypatch)
     with pytest.raises(RuntimeError, match="made-up stop"):

@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 
 from holdfast import cli
-from holdfast.jobs import exploration, model_tables, scoring, training
+from holdfast.jobs import diagnostics, exploration, model_tables, scoring, training
 from holdfast.models.ensembles import ForestLearner
 from holdfast.models.package import ModelPackage
 from holdfast.models.splits import assign_splits
@@ -76,6 +76,17 @@ def test_scoring_uses_what_training_saved(spark, workspace, tmp_path):
     assert keyed(scoring.score_from_scratch(spark, "no sessions are needed", workspace)) == users
 
 
+def test_diagnostics_examine_the_saved_model_on_the_users_that_it_never_saw(spark, workspace, tmp_path):
+    features = diagnostics.diagnose_model(spark, workspace, str(tmp_path)).toArrow().to_pandas()
+    package = ModelPackage.load(spark, f"{workspace}/best_model")
+    curve = read_output(tmp_path, "roc_curve").sort_values("point_no")
+    assert np.trapezoid(curve.tpr, curve.fpr) == pytest.approx(package.metrics["roc_auc"])
+    assert sorted(features.feature) == sorted(package.model.features)
+    assert (features[features.importance == 0].auc_loss_mean == 0).all()
+    assert features.auc_loss_mean.max() > 0.005
+    assert set(read_output(tmp_path, "shap_importance").feature) <= set(features[features.importance > 0].feature)
+
+
 def test_a_cold_start_fits_the_optimal_default_model(spark, sample_dir, tmp_path):
     found = column(scoring.score_from_scratch(spark, sample_dir, str(tmp_path)), "churn_probability")
     model_tables.derive_serving_features(spark, sample_dir, str(tmp_path))
@@ -109,10 +120,11 @@ def test_training_from_sessions_learns_from_the_training_users_alone(spark, trai
     sessions = read_sessions(spark, training_dir)
     train = assign_splits(first_session_matrix(sessions)).where("split = 'train'").toArrow().to_pandas()
     means = train.groupby(train.first_session_country.fillna("unknown")).churn.mean().to_dict()
-    assert dict(package.preprocessor.mean_encoder.means["first_session_country"].table.collect()) == pytest.approx(means)
+    encoded = package.preprocessor.mean_encoder.means["first_session_country"].table
+    assert dict(encoded.collect()) == pytest.approx(means)
     assert package.preprocessor.imputer.medians["first_session_length"] == train.first_session_length.median()
 
-    scores = column(package.predict_from_sessions(sessions), "probability")
+    scores = column(scoring.score_sessions(spark, training_dir, str(tmp_path)), "churn_probability")
     tested = read_output(tmp_path, "test_predictions").query("model_name == @package.name")
     np.testing.assert_allclose(tested.user_id.map(scores), tested.probability)
 
@@ -136,6 +148,7 @@ def test_the_command_line_loads_exports_and_reports_on_them(spark, tmp_path, mon
     cli.main(["load_sessions", "--data", str(tmp_path), "--output", str(tmp_path)])
     cli.main(["churn_by_campaign", "--data", str(tmp_path), "--output", str(tmp_path)])
     cli.main(["churn_overview", "--data", str(tmp_path)])
-    assert read_output(tmp_path, "rejected_records").iloc[0].tolist()[:3] == ["march.csv", 5, "unreadable deposit_amount"]
+    rejected = read_output(tmp_path, "rejected_records")
+    assert rejected.iloc[0].tolist()[:3] == ["march.csv", 5, "unreadable deposit_amount"]
     assert read_output(tmp_path, "churn_by_campaign").iloc[0].tolist()[:5] == ["spins", 2, 1, 1, 0.5]
     assert "retention_rate" in capsys.readouterr().out

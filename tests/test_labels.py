@@ -4,7 +4,7 @@ from datetime import timedelta
 
 from holdfast.operators import labels, sequences
 from holdfast.operators.features import first_session_matrix
-from tests.builders import NAN, START, column, history, keyed, session, sessions_frame
+from tests.builders import NAN, START, column, history, session, sessions_frame
 
 
 def test_only_a_positive_deposit_after_the_first_session_retains(spark):
@@ -50,6 +50,7 @@ def test_the_horizon_includes_its_last_moment(spark):
 def test_later_sessions_change_nothing_but_the_label(spark):
     first = session("u", bet_amount=10.0)
     later = session("u", 3, country="BR", bet_amount=99.0, deposit_amount=20.0, net_result=5.0)
-    alone, followed = (keyed(first_session_matrix(sessions_frame(spark, rows)))["u"] for rows in ([first], [later, first]))
+    alone = first_session_matrix(sessions_frame(spark, [first])).first()
+    followed = first_session_matrix(sessions_frame(spark, [later, first])).first()
     assert followed.asDict() == alone.asDict() | {"churn": 0}
     assert followed.first_session_country is None

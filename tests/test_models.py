@@ -19,7 +19,7 @@ FEATURES = ["x0", "x1", "x2"]
 SMALL_LEARNERS = {
     "coin": StratifiedLearner(),
     "logistic": LogisticLearner(),
-    "forest": ForestLearner(trees=5, max_depth=3),
+    "forest": ForestLearner(trees=30, max_depth=3),
     "boosted": BoostingLearner(trees=3, max_depth=2),
 }
 
@@ -92,7 +92,10 @@ def test_the_majority_baseline_prefers_retained_on_a_tie(spark, labels, expected
 
 @pytest.mark.parametrize(
     ("report", "learner"),
-    [(modelling.random_forest, ForestLearner(trees=16, max_depth=6)), (modelling.gradient_boosting, BoostingLearner(8, 3))],
+    [
+        (modelling.random_forest, ForestLearner(trees=16, max_depth=6)),
+        (modelling.gradient_boosting, BoostingLearner(trees=8, max_depth=3)),
+    ],
 )
 def test_ensembles_beat_chance_on_held_out_users(spark, training_dir, report, learner):
     users = report(spark, training_dir, learner).toArrow().to_pandas()

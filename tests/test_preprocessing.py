@@ -66,7 +66,9 @@ def test_serving_features_cope_with_absent_and_extra_columns(spark):
     assert user.first_session_campaign_none == 1
 
 
-@pytest.mark.parametrize(("fit", "center", "spread"), [(Scaler.fit_robust, 2.5, 3), (Scaler.fit_standard, 4, 12.5**0.5)])
+@pytest.mark.parametrize(
+    ("fit", "center", "spread"), [(Scaler.fit_robust, 2.5, 3), (Scaler.fit_standard, 4, 12.5**0.5)]
+)
 def test_a_fitted_scaler_applies_to_other_rows(spark, fit, center, spread):
     values = [(value, 0.1, None) for value in (1.0, 2.0, 3.0, 10.0, NAN, INF)]
     scaler = fit(features_frame(spark, values, [0] * 6).repartition(3), ["x0", "x1", "x2"])

@@ -13,7 +13,8 @@ from tests.builders import START, column, frame, session, sessions_frame
 
 def lifetimes(spark, rows):
     users = [(START, START + timedelta(days=days, hours=23), churn, tier) for days, churn, tier in rows]
-    return frame(spark, users, first_session="timestamp_ntz", last_session="timestamp_ntz", churn="int", vip_tier="string")
+    times = {"first_session": "timestamp_ntz", "last_session": "timestamp_ntz"}
+    return frame(spark, users, **times, churn="int", vip_tier="string")
 
 
 def rfm_frame(spark, rows):
