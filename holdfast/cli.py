@@ -23,6 +23,7 @@ def _parser() -> argparse.ArgumentParser:
         )
         command.add_argument("--data", required=True, help="the folder that holds the input tables")
         command.add_argument("--output", required=name not in REPORTS, help="the folder to write results to")
+        command.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
         if name in REPORTS:
             command.add_argument("--format", choices=("csv", "parquet"), default="csv")
         if name in STREAMS:
@@ -35,7 +36,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("holdfast").setLevel(logging.INFO)
-    spark = build_session()
+    spark = build_session(settings=dict(setting.split("=", 1) for setting in args.conf))
     if args.name in JOBS:
         JOBS[args.name](spark, args.data, args.output)
     elif args.name in STREAMS:

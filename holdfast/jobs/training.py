@@ -141,7 +141,8 @@ def save_and_reload(
     Returns every user's probability by the fitted model and by the one that was loaded again.
     """
     table = read_features(spark, data_dir)
-    models = TrainedModels.fit(table, feature_names(table), {name: CLASSIFIERS[name]})
+    chosen = {known: learner for known, learner in CLASSIFIERS.items() if known == name}
+    models = TrainedModels.fit(table, feature_names(table), chosen)
     package = models.package(name, measure(models[name].predict(table)))
     loaded = ModelPackage.load(spark, OutputFolder(spark, output_dir).publish(name, partial(package.save, spark)))
 

@@ -87,7 +87,8 @@ def refresh_user_stats(spark: SparkSession, data_dir: str, output_dir: str | Non
     """
     table = UserTable(spark, output_dir)
     inbox = f"{data_dir}/{BATCH_FOLDER}"
-    pending = sorted(set(files.folders_holding(spark, inbox, "_SUCCESS")) - set(table.applied_batches()))
+    new = sorted(set(files.list_names(spark, inbox)) - set(table.applied_batches()))
+    complete = [name for name in new if files.exists(spark, f"{inbox}/{name}/_SUCCESS")]
     reader = spark.read.schema(SESSION_SCHEMA)
-    table.apply({name: clean_sessions(reader.parquet(f"{inbox}/{name}")) for name in pending})
+    table.apply({name: clean_sessions(reader.parquet(f"{inbox}/{name}")) for name in complete})
     return table.read()

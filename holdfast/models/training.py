@@ -50,7 +50,7 @@ class TrainedModels:
 
     def __getitem__(self, name: str) -> Model:
         if name not in self.models:
-            raise UntrainedModelError(f"No model was trained as {name!r}; there are: {', '.join(self.models)}")
+            raise UntrainedModelError(f"No model was trained as {name!r}; trained are {list(self.models)}")
         return self.models[name]
 
     def package(self, name: str, metrics: dict[str, float], preprocessor: Preprocessor | None = None) -> ModelPackage:

@@ -6,8 +6,7 @@ from pyspark.sql import SparkSession
 
 # No result depends on these settings, so any other session works too.
 RECOMMENDED_SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
+    # Lets Spark drop an intermediate result as soon as nothing refers to it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streaming state has a row per user, which outgrows the JVM heap.
     "spark.sql.streaming.stateStore.providerClass": (
@@ -21,7 +20,7 @@ RECOMMENDED_SETTINGS = {
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or reuse a session. Leave `master` unset under spark-submit, which supplies it."""
+    """Start or reuse a session. `settings` override the recommended ones; spark-submit supplies `master`."""
     builder = SparkSession.builder.appName("holdfast")
     if master:
         builder = builder.master(master)

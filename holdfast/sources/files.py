@@ -22,10 +22,15 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
-def folders_holding(spark: SparkSession, parent: str, marker: str) -> list[str]:
-    """The sorted names of the folders in `parent` that hold a file called `marker`."""
-    file_system, pattern = _locate(spark, f"{parent}/*/{marker}")
-    return sorted(found.getPath().getParent().getName() for found in file_system.globStatus(pattern) or [])
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names of a folder's entries; none if the folder is missing."""
+    file_system, location = _locate(spark, folder)
+    if not file_system.exists(location):
+        return []
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(location))
+    # Joined in the JVM, so that a long listing is fetched in one call and not entry by entry.
+    listing = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
+    return sorted(map(posixpath.basename, listing.splitlines()))
 
 
 def rename(spark: SparkSession, source: str, target: str) -> None:

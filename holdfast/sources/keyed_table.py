@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from holdfast.sources import files
 
-_MARKER = "_COMMITTED"
+_LOG = "_commits"
 _SNAPSHOT, _CHANGES = "snapshot", "changes"
 
 
@@ -23,9 +23,10 @@ class _Commit(NamedTuple):
 class KeyedTable:
     """A stored table with one row per `key`, changed batch by batch by a single writer.
 
-    A batch writes only the rows that it changes, into a folder of its own, which counts once it holds a
-    marker file. A job that is stopped half way therefore leaves the table as it was. Readers lay the
-    changes over the latest snapshot, and every `snapshot_every`-th batch writes a new snapshot.
+    A batch writes only the rows that it changes, into a folder of its own, which counts once `_commits/`
+    has an empty file of its name. A job that is stopped half way therefore leaves the table as it was.
+    Readers lay the changes over the latest snapshot, and every `snapshot_every`-th batch writes a new one.
+    Folders from before the latest snapshot are never read again, and may be expired.
     """
 
     def __init__(self, spark: SparkSession, path: str, key: str, snapshot_every: int = 16):
@@ -58,14 +59,14 @@ class KeyedTable:
             kind, content = _SNAPSHOT, _surviving(content)
         elif len(commits) % self.snapshot_every == 0:
             kind, content = _SNAPSHOT, self._overlay(*self._layers(commits), content)
-        folder = f"{self.path}/{len(commits):010d}-{kind}-{uuid.uuid4().hex}-{quote(batch_id, safe='')}"
-        content.write.parquet(folder)
-        files.write_text(self.spark, f"{folder}/{_MARKER}", "")
+        name = f"{len(commits):010d}-{kind}-{uuid.uuid4().hex}-{quote(batch_id, safe='')}"
+        content.write.parquet(f"{self.path}/{name}")
+        files.write_text(self.spark, f"{self.path}/{_LOG}/{name}", "")
         return True
 
     def _commits(self) -> list[_Commit]:
         commits = []
-        for name in files.folders_holding(self.spark, self.path, _MARKER):
+        for name in files.list_names(self.spark, f"{self.path}/{_LOG}"):
             _number, kind, _attempt, batch_id = name.split("-", 3)
             commits.append(_Commit(f"{self.path}/{name}", kind, unquote(batch_id)))
         return commits

@@ -98,5 +98,5 @@ def test_a_merge_resumes_repeats_and_never_goes_back_to_an_older_record(spark, t
     with pytest.raises(RuntimeError, match="made-up stop"):
         merge("2.csv", "a,first", "a,second")
     assert merge("2.csv", "a,first", "a,second") == merge("2.csv", "a,first", "a,second") == {"a": "second", "b": "old"}
-    assert len(list((tmp_path / "out/merged_sessions").iterdir())) == 2
+    assert len(list((tmp_path / "out/merged_sessions").glob("0*"))) == 2
     assert merge("1.csv", "a,stale", "c,new") == {"a": "second", "b": "old", "c": "new"}

@@ -139,7 +139,7 @@ def test_exploration_writes_its_tables_and_reports(spark, sample_dir, tmp_path):
 
 
 def test_the_command_line_loads_exports_and_reports_on_them(spark, tmp_path, monkeypatch, capsys):
-    monkeypatch.setattr(cli, "build_session", lambda: spark)
+    monkeypatch.setattr(cli, "build_session", lambda settings: spark)
     (tmp_path / "session_exports").mkdir()
     # The last line is corrupted on purpose.
     lines = ["user_id,session_id,deposit_amount,campaign_type", "a,1,,spins", "a,2,5,", "b,3,5,spins", "c,4,lots,"]
