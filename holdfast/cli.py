@@ -10,6 +10,13 @@ from holdfast.session import build_session
 from holdfast.sources.outputs import OutputFolder
 
 
+def _setting(text: str) -> tuple[str, str]:
+    key, separator, value = text.partition("=")
+    if not separator:
+        raise argparse.ArgumentTypeError(f"expected KEY=VALUE, got {text!r}")
+    return key, value
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="holdfast", description="Churn and retention analytics on Spark.")
     commands = parser.add_subparsers(dest="name", required=True, metavar="NAME")
@@ -23,7 +30,7 @@ def _parser() -> argparse.ArgumentParser:
         )
         command.add_argument("--data", required=True, help="the folder that holds the input tables")
         command.add_argument("--output", required=name not in REPORTS, help="the folder to write results to")
-        command.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
+        command.add_argument("--conf", action="append", type=_setting, default=[], help="a Spark setting, KEY=VALUE")
         if name in REPORTS:
             command.add_argument("--format", choices=("csv", "parquet"), default="csv")
         if name in STREAMS:
@@ -36,7 +43,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("holdfast").setLevel(logging.INFO)
-    spark = build_session(settings=dict(setting.split("=", 1) for setting in args.conf))
+    spark = build_session(settings=dict(args.conf))
     if args.name in JOBS:
         JOBS[args.name](spark, args.data, args.output)
     elif args.name in STREAMS:

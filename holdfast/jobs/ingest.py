@@ -27,11 +27,13 @@ def _read_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_sessions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the CSV exports into one typed session table, and set unreadable records aside.
 
-    Writes `bet_sessions.parquet`, which it returns, and `rejected_records.csv`.
+    Writes `bet_sessions.parquet`, which it returns, `rejected_records.csv`, and `load_summary.csv`, which
+    counts the records that were accepted and those that had each problem.
     """
     records = materialize(_read_records(spark, data_dir))
     output = OutputFolder(spark, output_dir)
-    output.write_csv("rejected_records", rejected(records))
+    outcomes = records.groupBy(*named(outcome="coalesce(problem, 'accepted')")).agg(*named(records="count(*)"))
+    output.write_reports({"rejected_records": lambda: rejected(records)}, summaries={"load_summary": lambda: outcomes})
     return output.write_table(tables.SESSIONS, accepted(records))
 
 

@@ -5,9 +5,9 @@ from abc import abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
+from typing import ClassVar
 
 import numpy as np
-from pyspark.ml import PipelineModel
 from pyspark.ml.classification import (
     GBTClassificationModel,
     GBTClassifier,
@@ -36,6 +36,7 @@ _GROVE_TREES = 25
 class EnsembleModel(TreeModel):
     """The trees of one or more fitted MLlib ensembles, with the names of the features in their vectors."""
 
+    member_type: ClassVar[type[Member]]
     members: Sequence[Member]
     features: Sequence[str]
 
@@ -84,18 +85,22 @@ class EnsembleModel(TreeModel):
         return spark.read.parquet(f"{path}/data").select("treeID", "nodeData.*").select(*columns)
 
     def save(self, spark: SparkSession, path: str) -> None:
-        PipelineModel(list(self.members)).save(f"{path}/mllib")
-        files.write_text(spark, f"{path}/features.json", json.dumps(list(self.features)))
+        run_concurrently(spark, {no: partial(member.save, f"{path}/{no}") for no, member in enumerate(self.members)})
+        contents = {"members": len(self.members), "features": list(self.features)}
+        files.write_text(spark, f"{path}/ensemble.json", json.dumps(contents))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "EnsembleModel":
-        features = json.loads(files.read_text(spark, f"{path}/features.json"))
-        return cls(PipelineModel.load(f"{path}/mllib").stages, features)
+        contents = json.loads(files.read_text(spark, f"{path}/ensemble.json"))
+        loads = {no: partial(cls.member_type.load, f"{path}/{no}") for no in range(contents["members"])}
+        return cls(list(run_concurrently(spark, loads).values()), contents["features"])
 
 
 class ForestModel(EnsembleModel):
     """The probability, which is also the margin, is the mean churn share of the leaves that a user reaches."""
 
+    member_type = RandomForestClassificationModel
+
     def _outputs(self, votes: str) -> dict[str, str]:
         return {"margin": f"{votes} / {sum(grove.getNumTrees for grove in self.members)}", "probability": "margin"}
 
@@ -106,6 +111,8 @@ class ForestModel(EnsembleModel):
 class BoostingModel(EnsembleModel):
     """The margin is in log-odds. MLlib's boosted trees add up to half of that."""
 
+    member_type = GBTClassificationModel
+
     def _outputs(self, votes: str) -> dict[str, str]:
         return {"margin": f"2 * {votes}", "probability": sigmoid("margin")}
 

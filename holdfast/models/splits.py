@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from holdfast.functions.sql import literal, named
 from holdfast.operators.labels import CHURN_MEASURES
 from holdfast.operators.ordering import shuffled_rank
+from holdfast.operators.skew import overall
 
 SEED = 42
 
@@ -38,4 +39,4 @@ def split_sizes(table: DataFrame) -> DataFrame:
 def class_weights(table: DataFrame) -> DataFrame:
     """Per label: its `users`, and the `weight` that gives both classes the same total."""
     classes = table.groupBy("churn").agg(*named(users="count(*)"))
-    return classes.select("*", *named(weight="sum(users) OVER () / (2 * users)"))
+    return classes.withColumn("weight", overall(classes, "sum(users)") / (2 * classes["users"]))

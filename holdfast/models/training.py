@@ -83,7 +83,7 @@ def cross_validate(
     # The slowest learners are listed last, and should start first.
     runs = {(name, fold): partial(hold_out, name, fold) for name in reversed(learners) for fold in range(folds)}
     areas = roc_auc(_union(run_concurrently(table.sparkSession, runs).values()), ["model_name", "fold"])
-    return areas.withColumnRenamed("users", "fold_users").selectExpr(
+    summarised = areas.withColumnRenamed("users", "fold_users").selectExpr(
         "model_name",
         "fold",
         "sum(fold_users) OVER (PARTITION BY model_name) AS users",
@@ -92,6 +92,7 @@ def cross_validate(
         "avg(roc_auc) OVER (PARTITION BY model_name) AS mean_roc_auc",
         "stddev_pop(roc_auc) OVER (PARTITION BY model_name) AS std_roc_auc",
     )
+    return summarised.orderBy("model_name", "fold")
 
 
 def measure(predictions: DataFrame) -> dict[str, float | None]:

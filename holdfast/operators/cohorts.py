@@ -22,14 +22,15 @@ def churn_by(firsts: DataFrame, dimension: str, **measures: str) -> DataFrame:
 
 
 def by_campaign(firsts: DataFrame) -> DataFrame:
-    """Churn per marketing campaign, as rates and as percentages."""
+    """Churn per marketing campaign, as rates and as percentages, lowest churn first."""
     percentages = named(churn_pct="100 * churn_rate", retention_pct="100 * retention_rate")
-    return churn_by(firsts, "campaign_type").select("*", *percentages)
+    return churn_by(firsts, "campaign_type").select("*", *percentages).orderBy("churn_rate", "campaign_type")
 
 
 def by_country(firsts: DataFrame) -> DataFrame:
-    """Churn, stake and net result per country."""
-    return churn_by(firsts, "country", **_AVG_BET, avg_net_result="avg(net_result)").drop("churned", "retained")
+    """Churn, stake and net result per country, largest first."""
+    countries = churn_by(firsts, "country", **_AVG_BET, avg_net_result="avg(net_result)")
+    return countries.drop("churned", "retained").orderBy(F.desc("users"), "country")
 
 
 def by_device(firsts: DataFrame) -> DataFrame:
@@ -42,7 +43,7 @@ def by_vip_tier(firsts: DataFrame) -> DataFrame:
     tiers = constant_table(firsts.sparkSession, TIER_LEVELS.items(), vip_tier="string", tier_no="int")
     members = firsts.where(F.col("vip_tier").isin(list(TIER_LEVELS)))
     measures = churn_by(members, "vip_tier", **_AVG_BET, **_AVG_LENGTH).drop("churned", "retained")
-    return tiers.join(measures, "vip_tier", "left")
+    return tiers.join(measures, "vip_tier", "left").orderBy("tier_no")
 
 
 def churn_reduction_pct(won_rate: str, lost_rate: str) -> str:

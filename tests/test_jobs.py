@@ -148,6 +148,7 @@ def test_the_command_line_loads_exports_and_reports_on_them(spark, tmp_path, mon
     cli.main(["load_sessions", "--data", str(tmp_path), "--output", str(tmp_path)])
     cli.main(["churn_by_campaign", "--data", str(tmp_path), "--output", str(tmp_path)])
     cli.main(["churn_overview", "--data", str(tmp_path)])
+    assert dict(read_output(tmp_path, "load_summary").to_numpy()) == {"accepted": 3, "unreadable deposit_amount": 1}
     rejected = read_output(tmp_path, "rejected_records")
     assert rejected.iloc[0].tolist()[:3] == ["march.csv", 5, "unreadable deposit_amount"]
     assert read_output(tmp_path, "churn_by_campaign").iloc[0].tolist()[:5] == ["spins", 2, 1, 1, 0.5]
