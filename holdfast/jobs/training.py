@@ -62,16 +62,6 @@ def train_models(
     results, best = _compare(models, validation)
     tested = materialize(models[best].predict(test))
     package = models.package(best, measure(tested))
-    summary = results.select(
-        "model_name",
-        *named(users=f"bigint({users.count()})"),
-        *evaluation.LABEL_METRICS,
-        "roc_auc",
-        "pr_auc",
-        "brier",
-        "is_best",
-        *named(test_roc_auc=f"if(is_best, double({literal(package.metrics['roc_auc'])}), NULL)"),
-    )
     output = OutputFolder(spark, output_dir)
     output.publish(BEST_MODEL, partial(package.save, spark))
     tables = {
@@ -79,7 +69,7 @@ def train_models(
         "feature_importance": lambda: ranked_importances(spark, package.model).coalesce(1),
     }
     summaries = {
-        "model_results": lambda: summary,
+        "model_results": lambda: _model_results(results, users.count(), package),
         "cross_validation": lambda: folds,
         "split_sizes": lambda: splits.split_sizes(users),
         "test_metrics": lambda: _metric_table(spark, package),
@@ -179,6 +169,13 @@ def _compare(models: TrainedModels, validation: DataFrame) -> tuple[DataFrame, s
     return results, best.model_name
 
 
+def _model_results(validated: DataFrame, users: int, best: ModelPackage) -> DataFrame:
+    """Every model's validation metrics, with the test ROC-AUC of the best."""
+    test_roc_auc = f"if(is_best, double({literal(best.metrics['roc_auc'])}), NULL) AS test_roc_auc"
+    metrics = [*evaluation.LABEL_METRICS, "roc_auc", "pr_auc", "brier"]
+    return validated.selectExpr("model_name", f"bigint({users}) AS users", *metrics, "is_best", test_roc_auc)
+
+
 def _metric_table(spark: SparkSession, package: ModelPackage) -> DataFrame:
     rows = [(package.name, metric, value) for metric, value in package.metrics.items()]
     return constant_table(spark, rows, model_name="string", metric="string", value="double").coalesce(1)

@@ -14,6 +14,8 @@ from holdfast.operators.ordering import shuffled_rank
 from holdfast.operators.skew import shuffle_partitions
 from holdfast.sources.constants import constant_table
 
+_MIN_TASK_USERS = 1000
+
 
 def ranked_importances(spark: SparkSession, model: Model) -> DataFrame:
     """The model's own importances (impurity decrease, or absolute weight), ranked from the largest."""
@@ -36,7 +38,9 @@ def permutation_importance(model: Model, table: DataFrame, repeats: int = 10, se
     bins = min(math.ceil(2 / error), MAX_BINS)
 
     width = len(model.features) + 1
-    scored = model.score(_shuffled_copies(table, model.features, repeats, seed))
+    # Left to itself, Spark would size the tasks for the users before each becomes hundreds of copies.
+    tasks = min(shuffle_partitions(table), math.ceil(users / _MIN_TASK_USERS))
+    scored = model.score(_shuffled_copies(table, model.features, repeats, seed, tasks))
     trials = scored.selectExpr(f"repeat * {width} + shuffled AS trial", "actual", "probability", "margin")
     areas = approximate_areas(trials, "trial", bins, roc_error=error, pr_error=1, score="margin")
     losses = areas.selectExpr(f"mod(trial, {width}) AS shuffled", "roc_auc").selectExpr(
@@ -49,7 +53,7 @@ def permutation_importance(model: Model, table: DataFrame, repeats: int = 10, se
     )
 
 
-def _shuffled_copies(table: DataFrame, features: Sequence[str], repeats: int, seed: int) -> DataFrame:
+def _shuffled_copies(table: DataFrame, features: Sequence[str], repeats: int, seed: int, tasks: int) -> DataFrame:
     """Every user once per `repeat` and `shuffled` feature, which counts from 1; 0 leaves the user as they are.
 
     Each repeat lines the users up in a new pseudo-random order. The user at each place of a fixed line-up
@@ -60,9 +64,7 @@ def _shuffled_copies(table: DataFrame, features: Sequence[str], repeats: int, se
     line_ups = users.selectExpr("user_id", "own AS lent", f"explode(sequence(1, {repeats})) AS repeat")
     lenders = shuffled_rank(line_ups, ["repeat"], ["repeat", "user_id"], seed, "lend").select("rank", "repeat", "lent")
 
-    # The join's partition count is explicit because Spark would size it for the rows before they multiply.
-    partitions = shuffle_partitions(table)
-    pairs = borrowers.repartition(partitions, "rank").join(lenders.repartition(partitions, "rank"), "rank")
+    pairs = borrowers.repartition(tasks, "rank").join(lenders.repartition(tasks, "rank"), "rank")
     mixed = {
         name: f"if(shuffled = {number}, lent.{quoted(name)}, own.{quoted(name)})"
         for number, name in enumerate(features, start=1)

@@ -5,7 +5,8 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import PCA, VectorSlicer
+from pyspark.ml.feature import PCA, ElementwiseProduct, VectorSlicer
+from pyspark.ml.linalg import Vectors
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 
@@ -85,12 +86,15 @@ class LogisticLearner:
 
     def fit(self, train: DataFrame, features: Sequence[str]) -> LinearModel:
         """Fit the scaler and the weights."""
-        aligned = align(train, features)
-        scaler = self.fit_scaler(aligned, features)
-        rows, users = training_set(scaler.transform(aligned), features)
-
+        rows, users = training_set(train, features)
+        scaler = self.fit_scaler(align(train, features), features)
+        centers = np.array([scaler.centers[name] for name in features])
+        spreads = np.array([scaler.spreads[name] for name in features])
         penalty = 1 / (self.c * users)
-        axes, rotated = _principal_axes(rows, len(features), min_variance=_NEGLIGIBLE * penalty)
+
+        # Centering only moves the intercept, which has no penalty, so it is applied after the fit.
+        scaling = ElementwiseProduct(scalingVec=Vectors.dense(1 / spreads), inputCol="features", outputCol="scaled")
+        axes, rotated = _principal_axes(scaling.transform(rows), len(features), min_variance=_NEGLIGIBLE * penalty)
         if not axes.size:
             return LinearModel(scaler, dict.fromkeys(features, 0.0), 0.0)
         fitted = LogisticRegression(
@@ -102,17 +106,18 @@ class LogisticLearner:
             tol=self.tolerance,
         ).fit(rotated)
         weights = axes @ fitted.coefficients.toArray()
-        return LinearModel(scaler, dict(zip(features, weights.tolist(), strict=True)), fitted.intercept)
+        intercept = float(fitted.intercept + weights @ (centers / spreads))
+        return LinearModel(scaler, dict(zip(features, weights.tolist(), strict=True)), intercept)
 
 
 def _principal_axes(rows: DataFrame, width: int, min_variance: float) -> tuple[np.ndarray, DataFrame]:
-    """The axes along which the features vary, as matrix columns, and the rows with their `coordinates`.
+    """The axes along which the `scaled` features vary, as matrix columns, and the rows with their `coordinates`.
 
     Near-collinear features, such as stake, payout and net result, cost the optimiser hundreds of passes.
     Along their principal axes it needs few, and a rotation changes neither the loss nor the penalty. An
     axis without variance has a best weight of 0, and is left out because it would stall the line search.
     """
-    rotation = PCA(k=width, inputCol="features", outputCol="rotated").fit(rows)
+    rotation = PCA(k=width, inputCol="scaled", outputCol="rotated").fit(rows)
     rotated = rotation.transform(rows)
     variances = rotated.select(Summarizer.variance(rotated["rotated"])).first()[0].toArray()
     kept = np.flatnonzero(variances > min_variance).tolist()

@@ -34,7 +34,7 @@ def training_set(train: DataFrame, features: Sequence[str]) -> TrainingSet:
     """The users as vectors, weighted so that both classes count the same.
 
     MLlib draws its samples per partition and in row order. Both are fixed here by the user ids alone, so
-    that a rerun fits the same model however the input was laid out.
+    that a rerun draws the same samples however the input was laid out.
     """
     classes = class_weights(train).collect()
     if {row.churn for row in classes} != {0, 1}:

@@ -29,14 +29,17 @@ def running_totals(
     "1" gives the rank. By default the blocks are range partitions, which adapt to any distribution.
     `block` can name an expression that cuts the order evenly instead, which saves a shuffle.
     """
+    keys = [*group, "_block"]
     if block is None:
         # Range bounds come from a sample, so they are pinned down before the rows are read twice.
         ranged = rows.repartitionByRange(*group, *order)
         blocks = materialize(ranged.withColumn("_block", F.spark_partition_id()))
+        if blocks.rdd.getNumPartitions() == 1:
+            # Spark measured the rows and found them few enough for one task, so there are no earlier blocks.
+            return window_totals(blocks, keys, order, amounts).drop("_block")
     else:
         blocks = rows.withColumn("_block", F.expr(block))
 
-    keys = [*group, "_block"]
     so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     running = {
         name: F.expr(f"sum({amount})").over(so_far) + F.col(f"_{name}_before")

@@ -89,6 +89,10 @@ def column(result, name, key="user_id"):
     return {found: row[name] for found, row in keyed(result, key).items()}
 
 
+def physical_plan(result):
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
 @contextmanager
 def large_table_paths(spark):
     """Make small tables take the paths of very large ones: hot keys, no broadcasts and several blocks."""

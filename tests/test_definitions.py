@@ -6,7 +6,7 @@ import pytest
 
 from holdfast.catalog import JOBS, REPORTS, STREAMS
 from holdfast.definitions import has_definition
-from tests.builders import large_table_paths
+from tests.builders import large_table_paths, physical_plan
 from tests.comparing import assert_same_rows, run_definition
 from tests.odd_tables import write_odd_tables
 
@@ -18,7 +18,7 @@ def run_all(spark, data_dir):
 
     def run(function):
         result = function(spark, data_dir)
-        return result.toArrow(), result._jdf.queryExecution().executedPlan().toString()
+        return result.toArrow(), physical_plan(result)
 
     with ThreadPoolExecutor(4) as pool:
         return {name: pool.submit(run, function) for name, function in DEFINED.items()}

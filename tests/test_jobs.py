@@ -106,6 +106,13 @@ def test_the_default_model_reports_its_in_sample_quality(spark, sample_dir, tmp_
     assert ModelPackage.load(spark, f"{tmp_path}/default_model").metrics["f1"] == quality.f1
 
 
+def test_splitting_reports_each_split(spark, sample_dir, tmp_path):
+    users = training.split_users(spark, sample_dir, str(tmp_path)).toArrow().to_pandas()
+    sizes = read_output(tmp_path, "split_sizes").set_index("split")
+    assert sizes.users.to_dict() == users.split.value_counts().to_dict()
+    assert list(sizes.churn_rate) == pytest.approx([users.churn.mean()] * 3, abs=0.02)
+
+
 def test_a_reloaded_model_scores_the_same(spark, sample_dir):
     users = training.save_and_reload(spark, sample_dir).toArrow().to_pandas()
     assert users.probability_before.equals(users.probability_after) and users.probability_after.nunique() > 200
