@@ -11,7 +11,7 @@ from holdfast.models.splits import SEED
 from holdfast.operators.evaluation import MAX_BINS, approximate_areas, roc_auc
 from holdfast.operators.features import model_inputs
 from holdfast.operators.ordering import shuffled_rank
-from holdfast.operators.skew import shuffle_partitions
+from holdfast.operators.skew import tasks_for
 from holdfast.sources.constants import constant_table
 
 _MIN_TASK_USERS = 1000
@@ -39,7 +39,7 @@ def permutation_importance(model: Model, table: DataFrame, repeats: int = 10, se
 
     width = len(model.features) + 1
     # Left to itself, Spark would size the tasks for the users before each becomes hundreds of copies.
-    tasks = min(shuffle_partitions(table), math.ceil(users / _MIN_TASK_USERS))
+    tasks = tasks_for(table, users, _MIN_TASK_USERS)
     scored = model.score(_shuffled_copies(table, model.features, repeats, seed, tasks))
     trials = scored.selectExpr(f"repeat * {width} + shuffled AS trial", "actual", "probability", "margin")
     areas = approximate_areas(trials, "trial", bins, roc_error=error, pr_error=1, score="margin")

@@ -82,7 +82,7 @@ class LogisticLearner:
     fit_scaler: Callable[[DataFrame, Sequence[str]], Scaler] = Scaler.fit_robust
     c: float = 1.0
     max_iterations: int = 1000
-    tolerance: float = 1e-9
+    tolerance: float = 1e-7
 
     def fit(self, train: DataFrame, features: Sequence[str]) -> LinearModel:
         """Fit the scaler and the weights."""

@@ -54,6 +54,7 @@ def churn_reduction_pct(won_rate: str, lost_rate: str) -> str:
 def by_first_result(firsts: DataFrame) -> DataFrame:
     """Churn of the users who won their first session against all others."""
     results = churn_by(firsts.selectExpr(f"if({WON}, 'won', 'lost') AS first_result", "churn"), "first_result")
+    # The window spans the two result rows.
     won, lost = (f"max(if(first_result = '{name}', churn_rate, NULL)) OVER ()" for name in ("won", "lost"))
     return results.select("*", *named(churn_reduction_pct=churn_reduction_pct(won, lost)))
 

@@ -22,17 +22,19 @@ def running_totals(
     order: Sequence[str | Column],
     amounts: Mapping[str, str],
     block: str | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Add, per entry of `amounts`, its sum up to each row as `<name>` and over the group as `<name>_total`.
 
     Group keys and amounts must not be null, and `order` must be unique within a group. An amount of
     "1" gives the rank. By default the blocks are range partitions, which adapt to any distribution.
-    `block` can name an expression that cuts the order evenly instead, which saves a shuffle.
+    `block` can name an expression that cuts the order evenly instead, which saves a shuffle. `tasks` fixes
+    the parallelism, which Spark otherwise derives from the compressed size of the rows.
     """
     keys = [*group, "_block"]
     if block is None:
         # Range bounds come from a sample, so they are pinned down before the rows are read twice.
-        ranged = rows.repartitionByRange(*group, *order)
+        ranged = rows.repartitionByRange(tasks, *group, *order) if tasks else rows.repartitionByRange(*group, *order)
         blocks = materialize(ranged.withColumn("_block", F.spark_partition_id()))
         if blocks.rdd.getNumPartitions() == 1:
             # Spark measured the rows and found them few enough for one task, so there are no earlier blocks.
@@ -45,7 +47,8 @@ def running_totals(
         name: F.expr(f"sum({amount})").over(so_far) + F.col(f"_{name}_before")
         for name, amount in amounts.items()
     }
-    joined = blocks.join(_block_offsets(blocks, group, amounts), keys)
+    spread = blocks.repartition(tasks, *keys) if tasks else blocks
+    joined = spread.join(_block_offsets(blocks, group, amounts), keys)
     return joined.withColumns(running).drop("_block", *(f"_{name}_before" for name in amounts))
 
 

@@ -38,7 +38,7 @@ def summarise_sessions(sessions: DataFrame) -> DataFrame:
 
 
 def missing_values(rows: DataFrame) -> DataFrame:
-    """One row per column that has nulls, ranked from the worst."""
+    """One row per column that has nulls, ranked from the worst. One aggregate counts all columns."""
     tallies = [
         struct(column_name=literal(name), data_type=literal(kind), missing_count=f"count(*) - count({quoted(name)})")
         for name, kind in rows.dtypes

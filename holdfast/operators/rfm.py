@@ -59,7 +59,7 @@ def _score(values: DataFrame, **cuts: Callable[[DataFrame, str, int], str]) -> D
 
 
 def segment_summary(segmented: DataFrame) -> DataFrame:
-    """Size, churn and mean values of each segment of labelled users."""
+    """Size, churn and mean values of each of the seven segments of labelled users."""
     means = {f"avg_{name}": f"avg({name})" for name in ("recency", "frequency", "monetary")}
     segments = segmented.groupBy("segment").agg(*named(**CHURN_MEASURES, **means))
     return segments.selectExpr(

@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 from holdfast.functions.sql import flag, named
 from holdfast.operators.labels import with_user
 from holdfast.operators.ordering import running_totals, window_totals
-from holdfast.operators.skew import hot_keys
+from holdfast.operators.skew import hot_keys, tasks_for
 from holdfast.sources.scratch import materialize
 
 MIN_TREND_SESSIONS = 3
 
+_MIN_TASK_SESSIONS = 5000
+
 
 def _along_history(
     sessions: DataFrame, amounts: Mapping[str, str], finish: Callable[[DataFrame], DataFrame]
@@ -32,7 +34,10 @@ def _along_history(
     ordinary = window_totals(rows.where(~is_hot), ["user_id"], order, amounts)
     # A stored row number orders exact copies, so that even one much-repeated session can be split up.
     hot = materialize(rows.where(is_hot).withColumn("_copy", F.monotonically_increasing_id()))
-    return finish(ordinary).unionByName(finish(running_totals(hot, ["user_id"], [*order, "_copy"], amounts)))
+    # Copies compress to almost nothing, so the tasks are sized by rows and not by bytes.
+    tasks = tasks_for(hot, hot.count(), _MIN_TASK_SESSIONS)
+    split_up = running_totals(hot, ["user_id"], [*order, "_copy"], amounts, tasks=tasks)
+    return finish(ordinary).unionByName(finish(split_up))
 
 
 def number_sessions(sessions: DataFrame) -> DataFrame:

@@ -60,17 +60,22 @@ def fan_out(rows: DataFrame, table: DataFrame, key: str, spread_by: str) -> Data
     """
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), key)
-    salts = shuffle_partitions(rows)
+    salts = _shuffle_partitions(rows)
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(salts)))
     copies = table.selectExpr("*", f"explode(sequence(0L, {salts - 1}L)) AS _salt")
     return salted.join(copies.hint("merge"), [key, "_salt"]).drop("_salt")
 
 
-def shuffle_partitions(rows: DataFrame) -> int:
+def _shuffle_partitions(rows: DataFrame) -> int:
     """The number of partitions that the session gives a shuffle."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(rows: DataFrame, count: int, min_task_rows: int) -> int:
+    """How many tasks `count` rows deserve: at least two, and at most the session's shuffle partitions."""
+    return max(2, min(_shuffle_partitions(rows), count // min_task_rows))
+
+
 def overall(rows: DataFrame, aggregate: str) -> Column:
     """One aggregate over all rows as a scalar subquery, which any row can use without a join."""
     return rows.agg(F.expr(aggregate)).scalar()

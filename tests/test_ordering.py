@@ -40,11 +40,13 @@ def test_a_shuffled_rank_is_a_permutation_that_depends_on_the_seed_alone(spark):
     assert first != ranks(users, 2)
 
 
-def test_copies_of_one_session_are_numbered_across_several_tasks(spark, as_if_large):
-    numbered = sequences.number_sessions(sessions_frame(spark, [session("shared")] * 400))
-    rows = numbered.select("session_no", F.spark_partition_id().alias("task")).collect()
-    assert sorted(row.session_no for row in rows) == list(range(1, 401))
-    assert len({row.task for row in rows}) > 1
+def test_copies_of_one_session_are_numbered_across_several_tasks(spark):
+    copies = sessions_frame(spark, [session("shared")]).selectExpr(
+        "user_id", "session_id", "timestamp", "explode(array_repeat(0, 60000))"
+    )
+    numbered = sequences.number_sessions(copies).withColumn("task", F.spark_partition_id()).toArrow().to_pandas()
+    assert sorted(numbered.session_no) == list(range(1, 60_001))
+    assert numbered.task.nunique() > 1
 
 
 def test_hot_keys_are_the_large_non_null_ones(spark, as_if_large):

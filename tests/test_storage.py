@@ -1,6 +1,7 @@
 """Outputs, keyed tables, scratch space and constants."""
 
 from datetime import date, datetime
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -76,6 +77,17 @@ def test_scratch_paths_lie_in_the_configured_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in scratch.scratch_path(spark, "anything")
 
 
+def test_materialized_rows_are_files_in_the_shared_folder_and_need_no_source(spark, tmp_path):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    source = tmp_path / "lines.txt"
+    source.write_text("before")
+    earlier = set(shared.glob("*/rdd-*"))
+    rows = scratch.materialize(spark.read.text(str(source)))
+    source.write_text("after!")
+    assert rows.first().value == "before"
+    assert set(shared.glob("*/rdd-*")) - earlier
+
+
 def test_constants_survive_the_sql_parser(spark):
     rows = [(text, number) for text in AWKWARD_TEXT for number in (-0.1, 5e-324, 1.7e308, -INF, None)]
     assert list(map(tuple, constant_table(spark, rows, text="string", number="double").collect())) == rows
