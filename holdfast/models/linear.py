@@ -1,5 +1,6 @@
 """Logistic regression: fitted by MLlib, stored as a table of terms, and scored as a column expression."""
 
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -17,10 +18,14 @@ from holdfast.models.vectors import training_set
 from holdfast.operators.features import align, model_inputs
 from holdfast.sources.constants import constant_table
 
+logger = logging.getLogger(__name__)
+
 INTERCEPT = "intercept"
 
 # A direction whose variance is this small a part of the penalty can move the log-odds by about as much.
 _NEGLIGIBLE = 1e-6
+# Scaled features have a variance near 1. One as large as this comes from a value such as 999999999.
+_EXTREME_VARIANCE = 1e12
 
 
 @dataclass(frozen=True)
@@ -120,6 +125,8 @@ def _principal_axes(rows: DataFrame, width: int, min_variance: float) -> tuple[n
     rotation = PCA(k=width, inputCol="scaled", outputCol="rotated").fit(rows)
     rotated = rotation.transform(rows)
     variances = rotated.select(Summarizer.variance(rotated["rotated"])).first()[0].toArray()
+    if variances.max() > _EXTREME_VARIANCE:
+        logger.warning("A feature has outliers so extreme that the logistic fit may stop short of its optimum")
     kept = np.flatnonzero(variances > min_variance).tolist()
     if kept:
         rotated = VectorSlicer(inputCol="rotated", outputCol="coordinates", indices=kept).transform(rotated)

@@ -82,6 +82,6 @@ def overall(rows: DataFrame, aggregate: str) -> Column:
 
 
 def use_all_cores(rows: DataFrame, *keys: str) -> DataFrame:
-    """Spread a table of few partitions before costly per-row work. Larger tables are left alone."""
+    """Spread a stored or materialized table of few partitions before costly per-row work. Others are left alone."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(cores, *keys) if rows.rdd.getNumPartitions() < cores else rows

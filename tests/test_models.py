@@ -68,6 +68,12 @@ def test_collinear_features_do_not_stall_the_logistic_fit(spark, noise):
     np.testing.assert_allclose(probabilities(model, table), optimum, atol=5e-4)
 
 
+def test_an_extreme_outlier_is_warned_of(spark, caplog):
+    table = features_frame(spark, [(1.0,), (2.0,), (3.0,), (4.0,), (999_999_999.0,)], [0, 1, 0, 1, 1])
+    LogisticLearner().fit(table, ["x0"])
+    assert "outliers so extreme" in caplog.text
+
+
 def test_constant_features_alone_give_even_odds(table):
     assert set(probabilities(LogisticLearner().fit(table, ["x2"]), table)) == {0.5}
 
