@@ -8,6 +8,7 @@ from pyspark.sql.types import NumericType
 
 from holdfast.functions.sql import add_up, array, flag, literal, named, quoted, struct, total
 from holdfast.operators.skew import SKETCH_SHARD
+from holdfast.sources.constants import constant_table
 from holdfast.sources.scratch import materialize
 
 # 2^14 registers give distinct counts a standard error of 0.8%.
@@ -101,10 +102,7 @@ def summarise_features(table: DataFrame, features: Sequence[str]) -> DataFrame:
     summary = counts.groupBy("place").agg(
         *named(users="sum(count)", missing_count="sum(if(value IS NULL, count, 0))", distinct_values="count(value)")
     )
-    return summary.select(
-        *named(feature=f"{array(map(literal, features))}[place]", feature_no="place + 1"),
-        "users",
-        "missing_count",
-        "distinct_values",
-        *named(is_binary="distinct_values = 2"),
-    )
+    listed = [(place, name, place + 1) for place, name in enumerate(features)]
+    names = constant_table(table.sparkSession, listed, place="int", feature="string", feature_no="int")
+    described = names.join(summary, "place", "left").drop("place").fillna(0)
+    return described.select("*", *named(is_binary="distinct_values = 2"))
