@@ -22,6 +22,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stage(rows: DataFrame, purpose: str) -> DataFrame:
+    """Like `materialize`, but as a Parquet table, which stays until the checkpoint folder expires.
+
+    Later steps read only the columns that they need and know the table's true size. Partitions are not kept.
+    """
+    path = scratch_path(rows.sparkSession, purpose)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A path in shared storage that nothing has used yet."""
     return f"{checkpoint_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
