@@ -137,9 +137,9 @@ def _word_starts(content: np.ndarray) -> np.ndarray:
 
 def _works_word_by_word(definition: dict) -> bool:
     steps = []
-    for kind in ("normalizer", "pre_tokenizer"):
+    for kind, sequence in (("normalizer", "normalizers"), ("pre_tokenizer", "pretokenizers")):
         if step := definition.get(kind):
-            steps += step.get(f"{kind}s", [step])
+            steps += step.get(sequence, [step])
     has_known_steps = any(
         len(steps) == len(pipeline) and all(step | settings == step for step, settings in zip(steps, pipeline))
         for pipeline in _WORD_BY_WORD_PIPELINES
