@@ -1,6 +1,6 @@
 """What the compression classifiers share: sampling labelled texts, cross-fitting and calibration.
 
-A *measure* turns texts into one bounded number each. It is trained on a bounded sample. To calibrate it, every
+A *measure* gives each text a row of bounded numbers. It is trained on a bounded sample. To calibrate it, every
 labelled text is measured by a copy that was trained without the text's fold, since a dictionary flatters the texts
 that it was built from. A logistic curve through those numbers (Platt, 1999) then gives probabilities.
 """
@@ -27,7 +27,9 @@ EXCERPT_CHARS = 50_000
 
 Measure = Callable[[Sequence[str]], np.ndarray]
 
-_MEASURED = pa.schema({"label": pa.int32(), "value": pa.float64()})
+_MEASURED = pa.schema({"label": pa.int32(), "values": pa.list_(pa.float64())})
+# Measures are counted in bins of this many decimals, so the counts are few however many texts there are.
+_BIN_DIGITS = 3
 _NEWTON_STEPS = 100
 
 
@@ -48,12 +50,12 @@ class TextClassifier:
     """A fitted measure with the logistic curve that turns it into the probability of label 1."""
 
     measure: Measure
-    slope: float
+    slopes: np.ndarray
     intercept: float
 
     def probabilities(self, batch: Sequence[str]) -> np.ndarray:
         """The score of each text, which depends on nothing but the text."""
-        return _sigmoid(self.slope * self.measure(batch) + self.intercept)
+        return _sigmoid((self.measure(batch) * self.slopes).sum(axis=1) + self.intercept)
 
     def score(self, docs: DataFrame) -> DataFrame:
         """One row per row of `docs`: `doc_id` and `score`. Empty texts are scored too, and equal texts alike."""
@@ -92,31 +94,31 @@ def fit_classifier(
         for batch in sliced(batches, "text", FOLDS * MEGABYTE):
             for fold, blind_measure in enumerate(blind_measures):
                 unseen = batch.filter(batch["fold"].to_numpy() == fold)
-                yield pa.record_batch([unseen["label"], blind_measure(unseen["text"].to_pylist())], schema=_MEASURED)
+                values = blind_measure(unseen["text"].to_pylist()).round(_BIN_DIGITS)
+                yield pa.record_batch([unseen["label"], values.tolist()], schema=_MEASURED)
 
     measured = map_batches(use_all_cores(examples), measure_blindly, _MEASURED)
-    bins = measured.groupBy(F.round("value", 3)).agg(*named(texts="count(*)", positives="sum(label)")).collect()
-    values, totals, positives = np.array(sorted(bins), float).reshape(-1, 3).T
-    if 0 < positives.sum() < totals.sum():
-        return TextClassifier(measure, *logistic_curve(values, totals, positives))
-    is_positive = positives.any() if bins else default_label
-    return TextClassifier(measure, 0.0, np.inf if is_positive else -np.inf)
+    bins = sorted(measured.groupBy("values").agg(*named(texts="count(*)", positives="sum(label)")).collect())
+    if 0 < sum(row.positives for row in bins) < sum(row.texts for row in bins):
+        return TextClassifier(measure, *logistic_curve(*map(np.array, zip(*bins, strict=True))))
+    is_positive = bins[0].positives if bins else default_label
+    return TextClassifier(measure, np.zeros(1), np.inf if is_positive else -np.inf)
 
 
-def logistic_curve(values: np.ndarray, totals: np.ndarray, positives: np.ndarray) -> tuple[float, float]:
-    """The slope and intercept that fit the share of positives at each value best.
+def logistic_curve(values: np.ndarray, totals: np.ndarray, positives: np.ndarray) -> tuple[np.ndarray, float]:
+    """The slopes and intercept that fit the share of positives at each row of values best.
 
-    Labels are drawn slightly towards the middle, as Platt proposes, so that separable ones give a finite slope.
+    Labels are drawn slightly towards the middle, as Platt proposes, so that separable ones give finite slopes.
     """
     negatives = totals - positives
     targets = positives * (positives.sum() + 1) / (positives.sum() + 2) + negatives / (negatives.sum() + 2)
-    centre = np.average(values, weights=totals)
-    inputs = np.column_stack([values - centre, np.ones_like(values)])
+    centre = np.average(values, axis=0, weights=totals)
+    inputs = np.column_stack([values - centre, np.ones(len(values))])
 
     def loss(curve: np.ndarray) -> float:
         return totals @ np.logaddexp(0, inputs @ curve) - targets @ (inputs @ curve)
 
-    curve = np.zeros(2)
+    curve = np.zeros(inputs.shape[1])
     for _ in range(_NEWTON_STEPS):
         fitted = _sigmoid(inputs @ curve)
         hessian = inputs.T @ (inputs * (totals * fitted * (1 - fitted))[:, None])
@@ -125,7 +127,7 @@ def logistic_curve(values: np.ndarray, totals: np.ndarray, positives: np.ndarray
         if loss(best) >= loss(curve):
             break
         curve = best
-    return float(curve[0]), float(curve[1] - curve[0] * centre)
+    return curve[:-1], float(curve[-1] - curve[:-1] @ centre)
 
 
 def _sample(examples: DataFrame, max_bytes: int) -> list[Example]:

@@ -7,6 +7,7 @@ Windows are compressed one by one, so that a long text cannot serve as its own d
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import cycle
 from string import ascii_lowercase, ascii_uppercase, digits
 
 import numpy as np
@@ -28,8 +29,9 @@ _STRETCH_BYTES = 1 << 18
 # Added to the size that a difference is divided by, so that a few bytes of a tiny text weigh little.
 _PRIOR_BYTES = 64
 
-# Stands for a word that repeats the one before it. No dictionary could hold every word that might be stuttered.
-_DITTO = b"<ditto:=^=>"
+# No dictionary could hold every word that might be stuttered, so a word that repeats the one before it becomes a
+# ditto mark of control characters. The marks take turns, so that only a dictionary that knows them shortens a run.
+_DITTO_MARKS = [bytes(number * step % 31 for step in (1, 2, 3, 4)) for number in range(1, 31)]
 _BEYOND_ASCII = bytes(range(0x80, 0x100))
 _CHARACTER_CLASSES = bytes.maketrans(
     (ascii_lowercase + ascii_uppercase + digits).encode() + _BEYOND_ASCII,
@@ -54,7 +56,7 @@ class SizeDifference:
                 for view, parts in enumerate(_views(stretch)):
                     totals[view] += [compressed_sizes(compressor, parts).sum() for compressor in compressors[view]]
         bad, good = sizes[:, :, 0], sizes[:, :, 1]
-        return ((bad - good) / (bad + good + _PRIOR_BYTES)).mean(axis=1)
+        return ((bad - good) / (bad + good + _PRIOR_BYTES)).mean(axis=1, keepdims=True)
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, sample_bytes: int = SAMPLE_BYTES) -> TextClassifier:
@@ -87,7 +89,8 @@ def _train(sample: list[Example]) -> list[Measure]:
 def _views(text: bytes) -> list[list[bytes]]:
     """The windows of the wording and of the outline."""
     words = text.split(b" ")
-    wording = b" ".join([_DITTO if word and word == before else word for before, word in zip([None, *words], words)])
+    neighbours = zip([None, *words], words, cycle(_DITTO_MARKS))
+    wording = b" ".join([mark if word and word == before else word for before, word, mark in neighbours])
     classes = np.frombuffer(wording.translate(_CHARACTER_CLASSES), np.uint8)
     continues_word = np.zeros(len(classes), bool)
     continues_word[1:] = (classes[1:] == ord("a")) & (classes[:-1] == ord("a"))

@@ -2,10 +2,10 @@
 
 Toxic text is mostly ordinary words, so two dictionaries that are trained for size alone differ by little but chance.
 Here each zstandard dictionary holds the words and stems that are typical of its label, followed by the commonest
-words of all, which cost the same in both. Words are compressed as hashes of fixed width, so that an insult cannot
+of the others, which cost the same in both. Words are compressed as hashes of fixed width, so that an insult cannot
 match inside a harmless word, and a short one counts as much as a long one.
 
-A text is judged by its worst passage. Abuse at the end of a long, polite document therefore weighs as much as alone.
+A text is judged by its worst passage, so abuse at the end of a long, polite document is not averaged away.
 """
 
 from collections.abc import Sequence
@@ -22,6 +22,8 @@ from holdfast.llm.words import combined, split_words
 
 WINDOW_WORDS = 16
 PASSAGE_WINDOWS = 16
+# A longer text has more chances of a stray match, and gets a higher threshold. All from this length on get the same.
+LONG_TEXT_WINDOWS = 64
 
 _WORD_BYTES = 16
 _COMMON_ENTRIES = 256
@@ -45,18 +47,19 @@ _SETTINGS = {
 
 @dataclass(frozen=True)
 class PassageSaving:
-    """The measure log(1 + b), where the toxic dictionary saves b bytes over the ordinary one in the worst passage.
+    """Measures the root of the bytes that the toxic dictionary saves in a text's worst passage, and its log length.
 
-    A passage is `PASSAGE_WINDOWS` consecutive windows of `WINDOW_WORDS` words. A text without words measures 0.
+    A passage is `PASSAGE_WINDOWS` consecutive windows of `WINDOW_WORDS` words. A text without words saves nothing.
     """
 
     ordinary: bytes
     toxic: bytes
 
     def __call__(self, texts: Sequence[str]) -> np.ndarray:
-        passage = np.ones(PASSAGE_WINDOWS, np.int64)
-        worst = [np.convolve(savings, passage).max() if len(savings) else 0 for savings in self.window_savings(texts)]
-        return np.log1p(np.maximum(worst, 0))
+        passage, savings = np.ones(PASSAGE_WINDOWS, np.int64), self.window_savings(texts)
+        worst = [np.convolve(saved, passage).max(initial=0) if len(saved) else 0 for saved in savings]
+        lengths = [min(len(saved), LONG_TEXT_WINDOWS) for saved in savings]
+        return np.column_stack([np.sqrt(worst), np.log1p(lengths)])
 
     def window_savings(self, texts: Sequence[str]) -> list[np.ndarray]:
         """For each text and window: its size with the ordinary dictionary less that with the toxic one."""
@@ -91,12 +94,14 @@ def _spellings(texts: Sequence[str]) -> list[np.ndarray]:
 
 def _train(sample: list[Example]) -> list[Measure]:
     entries, holders, texts = _count_entries(sample)
-    common = entries[np.argsort(holders.sum(axis=(0, 1)), kind="stable")[-_COMMON_ENTRIES:]]
+    frequent = np.argsort(holders.sum(axis=(0, 1)), kind="stable")[-_COMMON_ENTRIES:]
     measures = []
     for left_out in (*range(FOLDS), None):
         folds = [fold for fold in range(FOLDS) if fold != left_out]
         counts, totals = holders[folds].sum(axis=0), texts[folds].sum(axis=0)
-        contents = (np.concatenate([entries[_typical(counts, totals, label)], common]) for label in (0, 1))
+        typical = [_typical(counts, totals, label) for label in (0, 1)]
+        common = frequent[~np.isin(frequent, np.concatenate(typical))]
+        contents = (entries[np.concatenate([own, common])] for own in typical)
         measures.append(PassageSaving(*(content.astype("<u8").tobytes() for content in contents)))
     return measures
 
@@ -141,4 +146,5 @@ def _typical(holders: np.ndarray, texts: np.ndarray, label: int) -> np.ndarray:
 def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
     # zstandard cannot match a dictionary's very first bytes.
     content = zstandard.ZstdCompressionDict(b"\xff" * 8 + dictionary, zstandard.DICT_TYPE_RAWCONTENT)
-    return zstandard.ZstdCompressor(dict_data=content, compression_params=zstandard.ZstdCompressionParameters(**_SETTINGS))
+    settings = zstandard.ZstdCompressionParameters(**_SETTINGS)
+    return zstandard.ZstdCompressor(dict_data=content, compression_params=settings)
