@@ -7,7 +7,7 @@ from operator import attrgetter
 
 from holdfast.llm.html_tree import CONTENT, FURNITURE, HEADER, NAMED_FURNITURE, PROSE, Element, Page, Run
 
-# What a character of recurring and of site-wide text counts in the search for the article, against one of the page's own.
+# What a character of recurring and of site-wide text counts in the search for the article. Others count 1.
 _RECURRING_WEIGHT = 0.02
 _SITE_WIDE_WEIGHT = 0.0001
 # The share of the page's own text that an element must hold to be the article: with a headline or a tag that says so,
@@ -24,7 +24,7 @@ def article_text(page: Page, recurring: Collection[int], site_wide: Collection[i
 
     The article is where the text that does not recur lies. Everything around it goes. So do, within it, site-wide
     subtrees, recurring boxes, and what the markup calls furniture. A paragraph that only some pages share, such as a
-    quotation or a licence, stays. If that leaves nothing, the site has only this article, and it stays whole.
+    quotation or a licence, stays. If that leaves nothing of a clear article, the site has no other, and it stays.
     """
     is_furniture = _furniture(page)
     is_recurring = _inherited(page, lambda element: element.number in recurring)
@@ -59,7 +59,8 @@ def article_text(page: Page, recurring: Collection[int], site_wide: Collection[i
         and not (in_header[run.element.number] and (is_page or run.element.tag != "h1"))
     ]
     own_text = _lines([run for run in runs if not in_template[run.element.number]])
-    return own_text or (_lines(runs) if article.role == CONTENT else "")
+    is_clear_article = article.role == CONTENT or (not is_page and any(run.element.tag == "h1" for run in runs))
+    return own_text or (_lines(runs) if is_clear_article else "")
 
 
 def _furniture(page: Page) -> list[bool]:
