@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.concurrency import run_concurrently
-from holdfast.functions.sql import named, struct
+from holdfast.functions import history
+from holdfast.functions.sql import named, quoted, struct, total
 from holdfast.operators import activity, cohorts, correlation, distributions, labels, profiling, rfm, survival
 from holdfast.operators.skew import overall
 from holdfast.operators.users import USER_STATS, describe_users
@@ -17,24 +18,29 @@ def explore_sessions(spark: SparkSession, data_dir: str, output_dir: str | None
     """Write the quality, activity, cohort, correlation and survival reports, and return the key findings.
 
     Also writes three user-level tables as CSV: `user_stats`, `first_sessions` and `rfm_segments`. The
-    sessions are reduced to users once, and all reports about users start from that.
+    sessions are reduced once to users and once to calendar hours, and most reports start from those.
     """
     sessions = read_sessions(spark, data_dir)
+    columns = [name for name in sessions.columns if name != "user_id"]
+    first = history.first_row(columns)
+    measures = USER_STATS | {"first": first, "churn": history.churn(first, history.DEPOSIT_COUNT)}
     reductions = {
-        "users": lambda: materialize(describe_users(sessions, USER_STATS)),
-        "firsts": lambda: materialize(labels.first_sessions(sessions, total_sessions="count(*)")),
+        "users": lambda: materialize(describe_users(sessions, measures)),
+        "hours": lambda: materialize(activity.calendar_rollup(sessions, **profiling.gap_counts(sessions))),
     }
-    users, firsts = run_concurrently(spark, reductions).values()
+    described, hours = run_concurrently(spark, reductions).values()
+    users = described.drop("first")
+    firsts = described.selectExpr("user_id", *(f"first.{quoted(name)}" for name in columns), "total_sessions", "churn")
     reports = {
-        "rfm_segments": lambda: rfm.segment_users(rfm.rfm_values(users, sessions)),
+        "rfm_segments": lambda: rfm.segment_users(rfm.rfm_values(users, hours)),
         "user_stats": lambda: users,
         "first_sessions": lambda: firsts.drop("total_sessions"),
         "numeric_describe": lambda: distributions.describe(sessions, profiling.numeric_columns(sessions)),
-        "missing_values": lambda: profiling.missing_values(sessions),
+        "missing_values": lambda: profiling.missing_values(sessions, hours),
         "category_counts": lambda: profiling.level_counts(sessions, CATEGORY_COLUMNS),
-        "activity_matrix": lambda: activity.weekly_heat_map(sessions),
-        "daily_sessions_trend": lambda: activity.daily_trend(sessions),
-        "weekend_stats": lambda: activity.weekend_comparison(sessions),
+        "activity_matrix": lambda: activity.weekly_heat_map(hours),
+        "daily_sessions_trend": lambda: activity.daily_trend(hours),
+        "weekend_stats": lambda: activity.weekend_comparison(hours),
         "game_stats": lambda: activity.game_performance(sessions),
         "churn_box_stats": lambda: cohorts.box_plots(firsts),
         "churn_by_campaign": lambda: cohorts.by_campaign(firsts),
@@ -47,12 +53,12 @@ def explore_sessions(spark: SparkSession, data_dir: str, output_dir: str | None
         "kaplan_meier_by_tier": lambda: survival.survival_by_tier(users),
     }
     output = OutputFolder(spark, output_dir)
-    written = output.write_reports(reports, summaries={"key_findings": lambda: _key_findings(sessions, firsts)})
+    written = output.write_reports(reports, summaries={"key_findings": lambda: _key_findings(hours, firsts)})
     output.write_csv("rfm_segment_summary", rfm.segment_summary(written["rfm_segments"]))
     return written["key_findings"]
 
 
-def _key_findings(sessions: DataFrame, firsts: DataFrame) -> DataFrame:
+def _key_findings(hours: DataFrame, firsts: DataFrame) -> DataFrame:
     churn = firsts.agg(
         *named(
             **labels.CHURN_MEASURES,
@@ -60,13 +66,13 @@ def _key_findings(sessions: DataFrame, firsts: DataFrame) -> DataFrame:
             lost_churn_rate=f"avg(if({cohorts.WON}, NULL, churn))",
         )
     )
-    volume = struct(sessions="count(*)", first_date="min(date)", last_date="max(date)")
+    volume = struct(sessions=total("sessions"), first_date="min(date)", last_date="max(date)")
     leaders = struct(
         best_campaign="max(if(dimension = 'campaign', cohort, NULL))",
         top_country="max(if(dimension = 'country', cohort, NULL))",
     )
     gathered = churn.withColumns(
-        {"volume": overall(sessions, volume), "leaders": overall(cohorts.leading_cohorts(firsts, places=1), leaders)}
+        {"volume": overall(hours, volume), "leaders": overall(cohorts.leading_cohorts(firsts, places=1), leaders)}
     )
     return gathered.selectExpr(
         "volume.sessions",

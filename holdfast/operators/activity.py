@@ -1,15 +1,30 @@
 """When and what people play."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.sql import lookup, named, total
 from holdfast.operators.ordering import running_totals
 
+CALENDAR = ("date", "day_of_week", "hour", "is_weekend")
+
+# The means that the weekend comparison reports, with their session columns.
+_WEEKEND_MEANS = {"avg_bet": "bet_amount", "avg_session_length": "session_length_minutes", "avg_games": "games_played"}
+
+
+def calendar_rollup(sessions: DataFrame, by: Sequence[str] = CALENDAR, **measures: str) -> DataFrame:
+    """Sums and counts per combination of calendar columns: a few rows per hour, from which several reports follow."""
+    for column in _WEEKEND_MEANS.values():
+        measures |= {f"sum_{column}": f"sum({column})", f"count_{column}": f"count({column})"}
+    return sessions.groupBy(*by).agg(*named(sessions="count(*)", **measures))
 
-def weekly_heat_map(sessions: DataFrame) -> DataFrame:
+
+def weekly_heat_map(rollup: DataFrame) -> DataFrame:
     """Sessions for every observed day of the week and every observed hour, 0 where they never meet."""
-    cells = sessions.dropna(subset=["day_of_week", "hour"]).groupBy("day_of_week", "hour").count()
+    known = rollup.dropna(subset=["day_of_week", "hour"])
+    cells = known.groupBy("day_of_week", "hour").agg(*named(count="sum(sessions)"))
     # From here on there are at most 7 x 24 cells.
     days = cells.groupBy("day_of_week").agg(*named(by_hour="map_from_entries(collect_list(struct(hour, count)))"))
     return (
@@ -24,30 +39,22 @@ def daily_sessions(sessions: DataFrame) -> DataFrame:
     return sessions.where("date IS NOT NULL").groupBy("date").agg(*named(sessions="count(*)"))
 
 
-def daily_trend(sessions: DataFrame) -> DataFrame:
+def daily_trend(rollup: DataFrame) -> DataFrame:
     """The daily counts and their least-squares line. The windows see one row per calendar day."""
-    days = daily_sessions(sessions).selectExpr("*", "row_number() OVER (ORDER BY date) - 1 AS day_index")
+    counts = rollup.where("date IS NOT NULL").groupBy("date").agg(*named(sessions="sum(sessions)"))
+    days = counts.selectExpr("*", "row_number() OVER (ORDER BY date) - 1 AS day_index")
     line = named(
         slope="regr_slope(sessions, day_index) OVER ()", intercept="regr_intercept(sessions, day_index) OVER ()"
     )
     return days.select("*", *line).selectExpr("*", "intercept + slope * day_index AS fitted")
 
 
-def weekend_comparison(sessions: DataFrame) -> DataFrame:
+def weekend_comparison(rollup: DataFrame) -> DataFrame:
     """Volume, stake, length and games of weekday against weekend sessions."""
     day_type = lookup("is_weekend", {0: "Weekday", 1: "Weekend"})
-    return (
-        sessions.where("is_weekend IS NOT NULL")
-        .groupBy(*named(day_type=day_type))
-        .agg(
-            *named(
-                sessions="count(*)",
-                avg_bet="avg(bet_amount)",
-                avg_session_length="avg(session_length_minutes)",
-                avg_games="avg(games_played)",
-            )
-        )
-    )
+    means = {name: f"try_divide(sum(sum_{column}), sum(count_{column}))" for name, column in _WEEKEND_MEANS.items()}
+    day_types = rollup.where("is_weekend IS NOT NULL").groupBy(*named(day_type=day_type))
+    return day_types.agg(*named(sessions="sum(sessions)", **means))
 
 
 def game_performance(sessions: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from holdfast.functions.sql import array, is_finite, literal, named, quoted, str
 from holdfast.operators.ordering import running_totals
 from holdfast.operators.skew import SKETCH_SHARD, Lookup, overall
 from holdfast.sources.constants import constant_table
+from holdfast.sources.scratch import materialize
 
 MEDIAN = {"median": Fraction(1, 2)}
 QUARTILES = {"q1": Fraction(1, 4), "median": Fraction(1, 2), "q3": Fraction(3, 4)}
@@ -99,7 +100,7 @@ def approximate_quartiles(rows: DataFrame, columns: Sequence[str], sketch_size:
 
 def box_stats_by_churn(users: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Quartiles, whiskers at 1.5 interquartile ranges and the outlier count, per column and label."""
-    counts = value_counts(users, columns, by=["churn"])
+    counts = materialize(value_counts(users, columns, by=["churn"]))
     # Two labels per column, whatever the size of the data.
     quartiles = F.broadcast(quantiles(counts, QUARTILES, by=["churn"]))
     inside = "value BETWEEN q1 - 1.5 * (q3 - q1) AND q3 + 1.5 * (q3 - q1)"

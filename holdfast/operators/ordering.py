@@ -1,15 +1,20 @@
 """Ranks and running totals within groups of any size.
 
-A plain window sends each group to one task. Here the order is cut into consecutive blocks: a window
+A plain window sends each group to one task. Here the order is cut into consecutive blocks: a sum
 runs inside each block, and the totals of the group's earlier blocks are added to it.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.functions.sql import named, seeded_hash
+from holdfast.operators.skew import fits_broadcast
+from holdfast.shipping import ship_library
 from holdfast.sources.scratch import materialize
 
 # A pseudo-random order is cut by the leading bits of its hash, into 16,384 blocks of even size.
@@ -28,28 +33,50 @@ def running_totals(
 
     Group keys and amounts must not be null, and `order` must be unique within a group. An amount of
     "1" gives the rank. By default the blocks are range partitions, which adapt to any distribution.
-    `block` can name an expression that cuts the order evenly instead, which saves a shuffle. `tasks` fixes
-    the parallelism, which Spark otherwise derives from the compressed size of the rows.
+    `block` can name an expression that cuts the order evenly instead, which saves storing the rows. Either way they
+    are shuffled once. `tasks` fixes the number of range partitions, which Spark otherwise derives from their bytes.
     """
     keys = [*group, "_block"]
     if block is None:
         # Range bounds come from a sample, so they are pinned down before the rows are read twice.
         ranged = rows.repartitionByRange(tasks, *group, *order) if tasks else rows.repartitionByRange(*group, *order)
-        blocks = materialize(ranged.withColumn("_block", F.spark_partition_id()))
-        if blocks.rdd.getNumPartitions() == 1:
+        blocks = materialize(ranged.sortWithinPartitions(*group, *order).withColumn("_block", F.spark_partition_id()))
+        if blocks.rdd.getNumPartitions() <= 1:
             # Spark measured the rows and found them few enough for one task, so there are no earlier blocks.
-            return window_totals(blocks, keys, order, amounts).drop("_block")
+            return window_totals(blocks.coalesce(1), keys, order, amounts).drop("_block")
+        summed = _sum_in_place(blocks, group, amounts)
+        offsets = materialize(_block_offsets(blocks, group, amounts))
+        offsets = F.broadcast(offsets) if fits_broadcast(offsets) else offsets.hint("merge")
     else:
         blocks = rows.withColumn("_block", F.expr(block))
-
-    so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    running = {
-        name: F.expr(f"sum({amount})").over(so_far) + F.col(f"_{name}_before")
-        for name, amount in amounts.items()
-    }
-    spread = blocks.repartition(tasks, *keys) if tasks else blocks
-    joined = spread.join(_block_offsets(blocks, group, amounts), keys)
-    return joined.withColumns(running).drop("_block", *(f"_{name}_before" for name in amounts))
+        so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+        summed = blocks.withColumns({name: F.expr(f"sum({amount})").over(so_far) for name, amount in amounts.items()})
+        # The window leaves the rows partitioned and sorted as a merge join needs them.
+        offsets = _block_offsets(blocks, group, amounts).hint("merge")
+    running = {name: F.col(name) + F.col(f"_{name}_before") for name in amounts}
+    return summed.join(offsets, keys).withColumns(running).drop("_block", *(f"_{name}_before" for name in amounts))
+
+
+def _sum_in_place(blocks: DataFrame, group: Sequence[str], amounts: Mapping[str, str]) -> DataFrame:
+    """The running sums within each group of sorted partitions. A window would shuffle and sort the rows again."""
+
+    def accumulate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last_row = None
+        for batch in batches:
+            changes = np.zeros(batch.num_rows - 1, bool)
+            for name in group:
+                changes |= pc.not_equal(batch[name][1:], batch[name][:-1]).fill_null(True).to_numpy(False)
+            goes_on = last_row and all(last_row[name] == batch[name][:1] for name in group)
+            for name in amounts:
+                sums = [np.cumsum(part) for part in np.split(batch[name].to_numpy(), np.flatnonzero(changes) + 1)]
+                sums[0] += last_row[name][0].as_py() if goes_on else 0
+                batch = batch.set_column(batch.schema.get_field_index(name), name, pa.array(np.concatenate(sums)))
+            last_row = batch[-1:]
+            yield batch
+
+    ship_library(blocks.sparkSession)
+    widened = blocks.withColumns({name: F.expr(f"({amount}) + 0L") for name, amount in amounts.items()})
+    return widened.mapInArrow(accumulate, widened.schema.toNullable())
 
 
 def _block_offsets(blocks: DataFrame, group: Sequence[str], amounts: Mapping[str, str]) -> DataFrame:

@@ -38,14 +38,24 @@ def summarise_sessions(sessions: DataFrame) -> DataFrame:
     )
 
 
-def missing_values(rows: DataFrame) -> DataFrame:
-    """One row per column that has nulls, ranked from the worst. One aggregate counts all columns."""
+def gap_counts(rows: DataFrame) -> dict[str, str]:
+    """Aggregates, by name, that count the nulls in each column."""
+    return {f"_gaps_{place}": f"count(*) - count({quoted(name)})" for place, name in enumerate(rows.columns)}
+
+
+def missing_values(rows: DataFrame, rollup: DataFrame | None = None) -> DataFrame:
+    """One row per column that has nulls, ranked from the worst. One aggregate counts all columns.
+
+    With a `rollup` that has the rows' `gap_counts` and their number as `sessions`, they are not read again.
+    """
+    if rollup is None:
+        rollup = rows.agg(*named(sessions="count(*)", **gap_counts(rows)))
     tallies = [
-        struct(column_name=literal(name), data_type=literal(kind), missing_count=f"count(*) - count({quoted(name)})")
-        for name, kind in rows.dtypes
+        struct(column_name=literal(name), data_type=literal(kind), missing_count=f"sum({gaps})")
+        for (name, kind), gaps in zip(rows.dtypes, gap_counts(rows), strict=True)
     ]
     return (
-        rows.agg(*named(n_rows="count(*)", tallies=array(tallies)))
+        rollup.agg(*named(n_rows="sum(sessions)", tallies=array(tallies)))
         .selectExpr("inline(tallies)", "n_rows")
         .where("missing_count > 0")
         .select(
@@ -63,7 +73,7 @@ def missing_values(rows: DataFrame) -> DataFrame:
 
 def level_counts(sessions: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per text column and level: its sessions, its share of the column, and the column's number of levels."""
-    counts = (
+    counts = materialize(
         sessions.unpivot([], list(columns), "column_name", "level")
         .where("level IS NOT NULL")
         .groupBy("column_name", "level")

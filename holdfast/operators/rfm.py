@@ -27,7 +27,7 @@ SEGMENTS = {
 def rfm_values(users: DataFrame, sessions: DataFrame) -> DataFrame:
     """Add `recency`, `frequency` and `monetary` to the user statistics of users who have a timestamp.
 
-    Recency runs to the midnight that starts the last date in `sessions`, so it can be negative.
+    Recency runs to the midnight that starts the last date in `sessions`, or in a rollup of them, so it can be negative.
     """
     dated = users.withColumn("_today", overall(sessions, "CAST(max(date) AS TIMESTAMP_NTZ)"))
     values = named(

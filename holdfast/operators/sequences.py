@@ -21,12 +21,16 @@ _MIN_TASK_SESSIONS = 5000
 
 
 def _along_history(
-    sessions: DataFrame, amounts: Mapping[str, str], finish: Callable[[DataFrame], DataFrame]
+    sessions: DataFrame,
+    amounts: Mapping[str, str],
+    finish: Callable[[DataFrame], DataFrame],
+    hot_users: list | None = None,
 ) -> DataFrame:
     """Apply `finish` to the sessions with running totals of `amounts`, taken per user in session order."""
     rows = with_user(sessions)
     order = [F.asc_nulls_last("timestamp"), "session_id"]
-    hot_users = hot_keys(rows, "user_id")
+    if hot_users is None:
+        hot_users = hot_keys(rows, "user_id")
     if not hot_users:
         return finish(window_totals(rows, ["user_id"], order, amounts))
 
@@ -62,11 +66,12 @@ def _decay(column: str) -> str:
     END"""
 
 
-def trend_features(sessions: DataFrame) -> DataFrame:
+def trend_features(sessions: DataFrame, hot_users: list | None = None) -> DataFrame:
     """Per user: whether stakes, session length, games and gaps rise or fade over their history.
 
     A trend is the least-squares slope per session, and 0 for short or incomplete histories. A decay is
-    the mean of the later half over that of the earlier half. Gaps are counted among themselves.
+    the mean of the later half over that of the earlier half. Gaps are counted among themselves. A caller that
+    knows the `hot_keys` among the users can pass them, which saves a scan.
     """
     gap = "previous_session_gap_hours"
     measures = named(
@@ -82,6 +87,7 @@ def trend_features(sessions: DataFrame) -> DataFrame:
         sessions.select(*needed),
         {"session_no": "1", "gap_no": flag(f"{gap} IS NOT NULL")},
         lambda numbered: numbered.groupBy("user_id").agg(*measures),
+        hot_users,
     )
 
 

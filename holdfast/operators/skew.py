@@ -20,9 +20,14 @@ def hot_keys(rows: DataFrame, key: str, min_rows: int = 0) -> list:
     The list only chooses between two exact ways to compute a result. Where more keys qualify than
     it can hold, each of those left out has under 1 / `MAX_HOT_KEYS` of the rows.
     """
-    sizes = rows.where(F.col(key).isNotNull()).groupBy(key).count()
-    large = sizes.where(F.col("count") >= max(HOT_KEY_ROWS, min_rows))
-    return [row[key] for row in large.orderBy(F.desc("count"), key).take(MAX_HOT_KEYS)]
+    sizes = rows.select(key).where(F.col(key).isNotNull()).groupBy(key).count()
+    return largest_keys(sizes, key, "count", min_rows)
+
+
+def largest_keys(sizes: DataFrame, key: str, size: str, min_rows: int = 0) -> list:
+    """`hot_keys`, from a table that already has each key's number of rows in the column `size`."""
+    large = sizes.select(key, size).where(F.col(size) >= max(HOT_KEY_ROWS, min_rows))
+    return [row[key] for row in large.orderBy(F.desc(size), key).take(MAX_HOT_KEYS)]
 
 
 def fits_broadcast(table: DataFrame) -> bool:

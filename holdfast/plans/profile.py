@@ -58,17 +58,17 @@ def category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def activity_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions by day of the week and hour, for a heat map."""
-    return activity.weekly_heat_map(read_sessions(spark, data_dir))
+    return activity.weekly_heat_map(activity.calendar_rollup(read_sessions(spark, data_dir), ["day_of_week", "hour"]))
 
 
 def daily_sessions_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions per day, with a straight trend line."""
-    return activity.daily_trend(read_sessions(spark, data_dir))
+    return activity.daily_trend(activity.calendar_rollup(read_sessions(spark, data_dir), ["date"]))
 
 
 def weekend_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekday against weekend sessions."""
-    return activity.weekend_comparison(read_sessions(spark, data_dir))
+    return activity.weekend_comparison(activity.calendar_rollup(read_sessions(spark, data_dir), ["is_weekend"]))
 
 
 def game_stats(spark: SparkSession, data_dir: str) -> DataFrame:
