@@ -41,20 +41,18 @@ class UserTable:
     def __init__(self, spark: SparkSession, output_dir: str | None = None):
         self._stored = KeyedTable(spark, OutputFolder(spark, output_dir).path("user_table"), "user_id")
 
-    def applied_batches(self) -> list[str]:
-        """The ids of the batches that the table includes."""
-        return self._stored.applied_batches()
+    def has_batch(self, batch_id: str) -> bool:
+        """Whether the table includes a batch."""
+        return self._stored.has_batch(batch_id)
 
     def apply(self, batches: Mapping[str, DataFrame]) -> None:
         """Fold in the batches of sessions, by id, one commit each. Those applied before are skipped unread."""
-        applied = set(self.applied_batches())
         for batch_id, sessions in batches.items():
-            if batch_id in applied:
+            if self.has_batch(batch_id):
                 logger.info("Batch %s is already applied", batch_id)
                 continue
             users = per_user(sessions).agg(*named(**{name: take for name, (take, _) in _STATE.items()}))
-            self._stored.upsert(self._merged(users) if applied else users, batch_id)
-            applied.add(batch_id)
+            self._stored.upsert(self._merged(users) if self._stored.batch_count() else users, batch_id)
 
     def _merged(self, users: DataFrame) -> DataFrame:
         """The new state of just those users who appear in a batch."""
@@ -87,7 +85,7 @@ def refresh_user_stats(spark: SparkSession, data_dir: str, output_dir: str | Non
     """
     table = UserTable(spark, output_dir)
     inbox = f"{data_dir}/{BATCH_FOLDER}"
-    new = sorted(set(files.list_names(spark, inbox)) - set(table.applied_batches()))
+    new = [name for name in files.list_names(spark, inbox) if not table.has_batch(name)]
     complete = [name for name in new if files.exists(spark, f"{inbox}/{name}/_SUCCESS")]
     reader = spark.read.schema(SESSION_SCHEMA)
     table.apply({name: clean_sessions(reader.parquet(f"{inbox}/{name}")) for name in complete})

@@ -1,93 +1,108 @@
 """Upserts into plain Parquet, for jobs that keep a table up to date."""
 
+import hashlib
+import json
 import uuid
+from bisect import bisect_left
 from functools import reduce
-from typing import NamedTuple
-from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from holdfast.sources import files
 
-_LOG = "_commits"
-_SNAPSHOT, _CHANGES = "snapshot", "changes"
-
-
-class _Commit(NamedTuple):
-    path: str
-    kind: str
-    batch_id: str
-
 
 class KeyedTable:
     """A stored table with one row per `key`, changed batch by batch by a single writer.
 
-    A batch writes only the rows that it changes, into a folder of its own, which counts once `_commits/`
-    has an empty file of its name. A job that is stopped half way therefore leaves the table as it was.
-    Readers lay the changes over the latest snapshot, and every `snapshot_every`-th batch writes a new one.
-    Folders from before the latest snapshot are never read again, and may be expired.
+    The table is a stack of layers, in which a key's newest row counts. A batch writes its changes as a new layer,
+    and merges it with those below only while they are at most `growth` times as large. So the layers stay few, and a
+    large table is not rewritten until its changes are of comparable size.
+
+    A batch counts once its numbered file is in `_commits/`, so a job that is stopped half way leaves the table as it
+    was. That file lists the layers in use; other folders are never read again, and may be expired.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: str, snapshot_every: int = 16):
+    def __init__(self, spark: SparkSession, path: str, key: str, growth: float = 2):
         self.spark = spark
         self.path = path
         self.key = key
-        self.snapshot_every = snapshot_every
+        self.growth = growth
+
+    def batch_count(self) -> int:
+        """How many batches are in the table. It is found by bisection, without listing them."""
+
+        def is_free(number: int) -> bool:
+            return not files.exists(self.spark, self._commit_path(number))
+
+        bound = 1
+        while not is_free(bound - 1):
+            bound *= 2
+        return bisect_left(range(bound - 1), True, lo=bound // 2, key=is_free)
+
+    def has_batch(self, batch_id: str) -> bool:
+        """Whether a batch is in the table. Before it commits, a batch notes the number under which it will."""
+        numbers = map(int, files.list_names(self.spark, self._attempts_path(batch_id)))
+        committed = (number for number in numbers if files.exists(self.spark, self._commit_path(number)))
+        return any(self._commit(number)["batch_id"] == batch_id for number in committed)
 
     def applied_batches(self) -> list[str]:
-        """The ids of the batches that are in the table, oldest first."""
-        return [commit.batch_id for commit in self._commits()]
+        """The ids of all batches in the table, oldest first."""
+        return [self._commit(number)["batch_id"] for number in range(self.batch_count())]
 
     def read(self) -> DataFrame:
         """The current rows."""
-        commits = self._commits()
-        if not commits:
+        if not (count := self.batch_count()):
             raise FileNotFoundError(f"No batch has been applied to {self.path}")
-        return self._overlay(*self._layers(commits))
+        return self._overlay(self._commit(count - 1)["layers"]).where("NOT _deleted").drop("_deleted")
 
     def upsert(self, rows: DataFrame, batch_id: str, delete_where: str = "false") -> bool:
         """Insert or replace rows with distinct keys; those that meet `delete_where` remove their key.
 
         Returns False, and does nothing, if the batch was applied before.
         """
-        commits = self._commits()
-        if any(commit.batch_id == batch_id for commit in commits):
+        if self.has_batch(batch_id):
             return False
-        kind, content = _CHANGES, rows.selectExpr("*", f"({delete_where}) IS TRUE AS _deleted")
-        if not commits:
-            kind, content = _SNAPSHOT, _surviving(content)
-        elif len(commits) % self.snapshot_every == 0:
-            kind, content = _SNAPSHOT, self._overlay(*self._layers(commits), content)
-        name = f"{len(commits):010d}-{kind}-{uuid.uuid4().hex}-{quote(batch_id, safe='')}"
-        content.write.parquet(f"{self.path}/{name}")
-        files.write_text(self.spark, f"{self.path}/{_LOG}/{name}", "")
+        number = self.batch_count()
+        folder = f"{number:010d}-{uuid.uuid4().hex}"
+        below = self._commit(number - 1)["layers"] if number else []
+        top = [self._write(f"{folder}/changes", rows.selectExpr("*", f"({delete_where}) IS TRUE AS _deleted"))]
+        while below and below[-1]["rows"] <= self.growth * sum(layer["rows"] for layer in top):
+            top.insert(0, below.pop())
+        if len(top) > 1:
+            merged = self._overlay(top)
+            top = [self._write(f"{folder}/merged", merged if below else merged.where("NOT _deleted"))]
+
+        if not files.exists(self.spark, attempt := f"{self._attempts_path(batch_id)}/{number}"):
+            files.write_text(self.spark, attempt, "")
+        draft = f"{self.path}/{folder}/commit.json"
+        files.write_text(self.spark, draft, json.dumps({"batch_id": batch_id, "layers": below + top}))
+        files.rename(self.spark, draft, self._commit_path(number))
         return True
 
-    def _commits(self) -> list[_Commit]:
-        commits = []
-        for name in files.list_names(self.spark, f"{self.path}/{_LOG}"):
-            _number, kind, _attempt, batch_id = name.split("-", 3)
-            commits.append(_Commit(f"{self.path}/{name}", kind, unquote(batch_id)))
-        return commits
+    def _commit_path(self, number: int) -> str:
+        return f"{self.path}/_commits/{number:010d}.json"
+
+    def _attempts_path(self, batch_id: str) -> str:
+        return f"{self.path}/_attempts/{hashlib.sha256(batch_id.encode()).hexdigest()}"
 
-    def _layers(self, commits: list[_Commit]) -> list[DataFrame]:
-        """The latest snapshot and the changes since."""
-        start = max(index for index, commit in enumerate(commits) if commit.kind == _SNAPSHOT)
-        return [self.spark.read.parquet(commit.path) for commit in commits[start:]]
+    def _commit(self, number: int) -> dict:
+        return json.loads(files.read_text(self.spark, self._commit_path(number)))
 
-    def _overlay(self, snapshot: DataFrame, *changes: DataFrame) -> DataFrame:
+    def _write(self, folder: str, rows: DataFrame) -> dict:
+        rows.write.parquet(f"{self.path}/{folder}")
+        return {"folder": folder, "rows": self.spark.read.schema(rows.schema).parquet(f"{self.path}/{folder}").count()}
+
+    def _overlay(self, layers: list[dict]) -> DataFrame:
+        """Each key's newest row. The lowest layer is the largest, and is only anti-joined, never sorted by age."""
+        lowest, *changes = (self.spark.read.parquet(f"{self.path}/{layer['folder']}") for layer in layers)
         if not changes:
-            return snapshot
+            return lowest
         stacked = reduce(
             DataFrame.unionByName, (rows.withColumn("_layer", F.lit(no)) for no, rows in enumerate(changes))
         )
-        untouched = snapshot.join(stacked, self.key, "left_anti").select(*snapshot.columns)
+        untouched = lowest.join(stacked, self.key, "left_anti").select(*lowest.columns)
         if len(changes) > 1:
             age = F.row_number().over(Window.partitionBy(self.key).orderBy(F.desc("_layer")))
             stacked = stacked.withColumn("_age", age).where("_age = 1")
-        return untouched.unionByName(_surviving(stacked.drop("_layer", "_age")))
-
-
-def _surviving(changes: DataFrame) -> DataFrame:
-    return changes.where("NOT _deleted").drop("_deleted")
+        return untouched.unionByName(stacked.drop("_layer", "_age"))

@@ -37,7 +37,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 class OutputFolder:
     """The named outputs of a job, under `root` or, without one, in a fresh scratch folder.
 
-    A rerun replaces an output only once its successor is complete. Nothing is deleted: the earlier
+    An output appears, or replaces its predecessor, only once it is complete. Nothing is deleted: the earlier
     version moves to `_replaced/`, where the storage's retention rules can expire it.
     """
 
@@ -51,15 +51,12 @@ class OutputFolder:
 
     def publish(self, name: str, write: Callable[[str], None]) -> str:
         """Have `write` fill a new path, make that the output called `name` and return its location."""
-        target = self.path(name)
+        target, version = self.path(name), f"{name}-{uuid.uuid4().hex}"
+        staged = self.path(f"_staging/{version}")
+        write(staged)
         if files.exists(self.spark, target):
-            version = f"{name}-{uuid.uuid4().hex}"
-            staged = self.path(f"_staging/{version}")
-            write(staged)
             files.rename(self.spark, target, self.path(f"_replaced/{version}"))
-            files.rename(self.spark, staged, target)
-        else:
-            write(target)
+        files.rename(self.spark, staged, target)
         logger.info("Wrote %s", target)
         return target
 

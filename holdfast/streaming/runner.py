@@ -1,9 +1,11 @@
 """Reading a table's files as a stream, and running a stream into a stored table."""
 
 import posixpath
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from holdfast.sources import files, tables
 from holdfast.sources.keyed_table import KeyedTable
@@ -12,8 +14,14 @@ from holdfast.sources.outputs import OutputFolder
 # A long backlog is worked off in several micro-batches, so that a failure loses little work.
 MAX_BATCH_BYTES = 256 * 1024**3
 
+_STREAM_ID = "_stream_id"
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, schema: str) -> DataFrame:
+
+class ProgressMismatchError(RuntimeError):
+    """A stream's table and its record of progress do not belong together."""
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str, schema: StructType | str) -> DataFrame:
     """The rows of a table's Parquet files as they arrive."""
     path = tables.table_path(data_dir, name)
     if files.is_file(spark, path):
@@ -35,7 +43,7 @@ def upsert_stream(
             changed.write.format("noop").mode("append").save()
 
     _run(aggregate.writeStream.outputMode("update").foreachBatch(upsert), output, name, every)
-    return table.read() if table.applied_batches() else output.spark.createDataFrame([], aggregate.schema)
+    return table.read() if table.batch_count() else output.spark.createDataFrame([], aggregate.schema)
 
 
 def append_stream(rows: DataFrame, output: OutputFolder, name: str, every: str | None) -> DataFrame:
@@ -45,9 +53,31 @@ def append_stream(rows: DataFrame, output: OutputFolder, name: str, every: str |
 
 
 def _run(writer: DataStreamWriter, output: OutputFolder, name: str, every: str | None) -> None:
+    progress = output.path(f"_progress/{name}")
+    _pair(output.spark, output.path(name), progress)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    query = writer.option("checkpointLocation", output.path(f"_progress/{name}")).start()
+    query = writer.option("checkpointLocation", progress).start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
+
+
+def _pair(spark: SparkSession, table: str, progress: str) -> None:
+    """Mark a new table and its progress folder with one id, and refuse old ones that do not belong together.
+
+    A stream that has lost its progress numbers its batches from 0 again, and the table would skip them as replays.
+    One that has lost its table would never read the earlier files again.
+    """
+    table_ids, progress_ids = (set(files.list_names(spark, f"{folder}/{_STREAM_ID}")) for folder in (table, progress))
+    has_rows = any(not entry.startswith("_") for entry in files.list_names(spark, table))
+    has_progress = any(entry.isdigit() for entry in files.list_names(spark, f"{progress}/offsets"))
+    if not has_rows and not has_progress:
+        stream_id = uuid.uuid4().hex
+        for folder in (table, progress):
+            files.write_text(spark, f"{folder}/{_STREAM_ID}/{stream_id}", "")
+    elif not (has_progress and table_ids & progress_ids):
+        raise ProgressMismatchError(
+            f"{table} and {progress} do not belong to the same stream. Restore the one that was lost, "
+            "or move both away to rebuild the table from the start"
+        )

@@ -1,5 +1,6 @@
 """Outputs, keyed tables, scratch space and constants."""
 
+import json
 from datetime import date, datetime
 from pathlib import Path
 from types import SimpleNamespace
@@ -10,7 +11,7 @@ from holdfast.sources import scratch
 from holdfast.sources.constants import constant_table
 from holdfast.sources.keyed_table import KeyedTable
 from holdfast.sources.outputs import OutputFolder
-from holdfast.sources.tables import read_features
+from holdfast.sources.tables import has_features, read_features
 from tests.builders import INF, column, frame
 from tests.odd_tables import STRAYS
 
@@ -46,9 +47,9 @@ def test_a_rerun_replaces_its_output_and_a_failed_one_leaves_it(spark, tmp_path)
     assert (tmp_path / "unrelated.txt").exists()
 
 
-@pytest.mark.parametrize("snapshot_every", [2, 16])
-def test_a_keyed_table_inserts_replaces_and_deletes(spark, tmp_path, snapshot_every):
-    table = KeyedTable(spark, str(tmp_path), "key", snapshot_every)
+@pytest.mark.parametrize("growth", [0, 0.5, 2])
+def test_a_keyed_table_inserts_replaces_and_deletes(spark, tmp_path, growth):
+    table = KeyedTable(spark, str(tmp_path), "key", growth)
     batches = {"a/1": dict(a=1, b=1, c=-1), "a-2": dict(b=-1, d=2), "a 3": dict(d=3, a=-1), "a:4": dict(b=4)}
     for batch_id, changes in batches.items():
         assert table.upsert(amounts(spark, **changes), batch_id, delete_where="amount < 0")
@@ -57,6 +58,25 @@ def test_a_keyed_table_inserts_replaces_and_deletes(spark, tmp_path, snapshot_ev
     assert column(table.read(), "amount", "key") == {"b": 4, "d": 3}
 
 
+def test_small_batches_cost_a_large_keyed_table_little_however_many_came_before(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "key")
+    table.upsert(spark.range(5000).selectExpr("string(id) AS key", "0 AS amount"), "start")
+    for number in range(1, 101):
+        table.upsert(spark.sql(f"SELECT '{number}' AS key, {number} AS amount"), str(number))
+
+    stacks = [json.loads(commit.read_text())["layers"] for commit in tmp_path.glob("_commits/*.json")]
+    written = {layer["folder"]: layer["rows"] for layers in stacks for layer in layers}
+    assert table.batch_count() == len(stacks) == 101
+    assert max(map(len, stacks)) <= 7 and sum(written.values()) < 5000 + 100 * 7
+    assert table.read().selectExpr("count(*)", "sum(amount)").first() == (5000, 5050)
+
+
+def test_a_failed_first_write_leaves_no_output(spark, tmp_path):
+    with pytest.raises(Exception, match="made-up failure"):
+        OutputFolder(spark, str(tmp_path)).write_csv("stored_features", failing(spark))
+    assert not has_features(spark, str(tmp_path))
+
+
 def test_a_stopped_batch_leaves_a_keyed_table_whole(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), "key")
     table.upsert(amounts(spark, a=1), "first")
