@@ -6,7 +6,17 @@ from types import ModuleType
 
 from pyspark.sql import DataFrame
 
-from holdfast.jobs import diagnostics, exploration, ingest, model_tables, scoring, training, user_table
+from holdfast.jobs import (
+    diagnostics,
+    exploration,
+    ingest,
+    model_tables,
+    new_users,
+    retention_campaigns,
+    scoring,
+    training,
+    user_table,
+)
 from holdfast.plans import evaluation, features, modelling, profile, retention, targeting
 from holdfast.streaming import live_scores, sessions
 
@@ -27,5 +37,7 @@ def _runnables(*modules: ModuleType) -> dict[str, Runnable]:
 
 
 REPORTS = _runnables(profile, retention, features, modelling, evaluation, targeting)
-JOBS = _runnables(ingest, user_table, exploration, model_tables, training, diagnostics, scoring)
+JOBS = _runnables(
+    ingest, user_table, exploration, model_tables, training, diagnostics, scoring, new_users, retention_campaigns
+)
 STREAMS = _runnables(sessions, live_scores)

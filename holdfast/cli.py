@@ -4,19 +4,14 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
+from functools import partial
 
 from holdfast.catalog import JOBS, REPORTS, STREAMS
+from holdfast.options import add_options, chosen_options, key_and_value
 from holdfast.session import build_session
 from holdfast.sources.outputs import OutputFolder
 
 
-def _setting(text: str) -> tuple[str, str]:
-    key, separator, value = text.partition("=")
-    if not separator:
-        raise argparse.ArgumentTypeError(f"expected KEY=VALUE, got {text!r}")
-    return key, value
-
-
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="holdfast", description="Churn and retention analytics on Spark.")
     commands = parser.add_subparsers(dest="name", required=True, metavar="NAME")
@@ -30,7 +25,8 @@ def _parser() -> argparse.ArgumentParser:
         )
         command.add_argument("--data", required=True, help="the folder that holds the input tables")
         command.add_argument("--output", required=name not in REPORTS, help="the folder to write results to")
-        command.add_argument("--conf", action="append", type=_setting, default=[], help="a Spark setting, KEY=VALUE")
+        command.add_argument("--conf", action="append", type=key_and_value, default=[], help="a Spark KEY=VALUE")
+        add_options(command, function)
         if name in REPORTS:
             command.add_argument("--format", choices=("csv", "parquet"), default="csv")
         if name in STREAMS:
@@ -44,13 +40,15 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("holdfast").setLevel(logging.INFO)
     spark = build_session(settings=dict(args.conf))
+    function = (JOBS | STREAMS | REPORTS)[args.name]
+    run = partial(function, spark, args.data, **chosen_options(args, function))
     if args.name in JOBS:
-        JOBS[args.name](spark, args.data, args.output)
+        run(args.output)
     elif args.name in STREAMS:
-        STREAMS[args.name](spark, args.data, args.output, args.every)
+        run(args.output, args.every)
     elif args.output:
         output = OutputFolder(spark, args.output)
         write = output.write_csv if args.format == "csv" else output.write_table
-        write(args.name, REPORTS[args.name](spark, args.data))
+        write(args.name, run())
     else:
-        REPORTS[args.name](spark, args.data).show(truncate=40)
+        run().show(truncate=40)

@@ -1,7 +1,9 @@
 """Submitting independent Spark actions side by side."""
 
-from collections.abc import Callable, Hashable, Mapping
+import threading
+from collections.abc import Callable, Hashable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -11,6 +13,10 @@ Key = TypeVar("Key", bound=Hashable)
 Result = TypeVar("Result")
 
 MAX_CONCURRENT_ACTIONS = 8
+MAX_CONCURRENT_FITS = 8
+
+_fit_ended = threading.Condition()
+_tasks_of_running_fits: list[int] = []
 
 
 def run_concurrently(spark: SparkSession, actions: Mapping[Key, Callable[[], Result]]) -> dict[Key, Result]:
@@ -27,3 +33,26 @@ def run_concurrently(spark: SparkSession, actions: Mapping[Key, Callable[[], Res
         return {key: future.result() for key, future in futures.items()}
     finally:
         pool.shutdown(cancel_futures=True)
+
+
+@contextmanager
+def fitting_turn(spark: SparkSession, tasks: int) -> Iterator[None]:
+    """Hold back a fit of `tasks` parallel tasks until the fits that are running leave cores idle.
+
+    The limit holds for the whole process, however calls of `run_concurrently` nest. Each MLlib fit caches its own
+    binned copy of the rows, so fits that are large enough to fill the cluster run one at a time.
+    """
+
+    def has_room() -> bool:
+        is_idle = sum(_tasks_of_running_fits) < spark.sparkContext.defaultParallelism
+        return is_idle and len(_tasks_of_running_fits) < MAX_CONCURRENT_FITS
+
+    with _fit_ended:
+        _fit_ended.wait_for(has_room)
+        _tasks_of_running_fits.append(tasks)
+    try:
+        yield
+    finally:
+        with _fit_ended:
+            _tasks_of_running_fits.remove(tasks)
+            _fit_ended.notify_all()

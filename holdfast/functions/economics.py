@@ -59,8 +59,8 @@ class Economics:
         return {
             "users_targeted": "tp + fp",
             "total_cost": f"users_targeted * {cost_per_user}",
-            "users_saved": f"tp * {literal(self.success_rate)}",
-            "value_saved": f"users_saved * {literal(self.average_clv)}",
+            "users_saved": f"tp * {literal(float(self.success_rate))}",
+            "value_saved": f"users_saved * {literal(float(self.average_clv))}",
             "net_value": "value_saved - total_cost",
             "roi_pct": ratio_or_zero("100 * net_value", "total_cost"),
         }
@@ -68,7 +68,7 @@ class Economics:
     def intervention(self, probability: str) -> dict[str, str]:
         """The prospects of spending `cost` on one user who is worth `clv`."""
         return {
-            "expected_value": expected_value(probability, literal(self.success_rate)),
+            "expected_value": expected_value(probability, literal(float(self.success_rate))),
             "roi_pct": ratio_or_zero("100 * expected_value", "cost"),
             "worth_intervening": "expected_value > 0",
         }

@@ -10,6 +10,7 @@ from collections.abc import Iterable, Sequence
 from holdfast.functions.sql import flag, quoted, whole_days
 
 BY_SESSION_ID = ("session_id",)
+BY_EXPORT_LINE = ("file_name", "line_no")
 
 HAS_DEPOSIT = "deposit_amount > 0"
 DEPOSIT_COUNT = f"count_if({HAS_DEPOSIT})"

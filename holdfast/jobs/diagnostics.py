@@ -4,25 +4,29 @@ from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.models import shapley
 from holdfast.models.base import Model
+from holdfast.models.explanations import explain
 from holdfast.models.importance import permutation_importance, ranked_importances
 from holdfast.models.package import read_stored_model
-from holdfast.models.splits import assign_splits
-from holdfast.models.trees import TreeModel
+from holdfast.models.splits import SplitSizes, assign_splits
 from holdfast.operators import evaluation, thresholds
 from holdfast.sources.outputs import OutputFolder
 from holdfast.sources.scratch import materialize
 from holdfast.sources.tables import read_features
 
 
-def diagnose_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Examine the stored model on the test split of the saved features, which training holds out.
+def diagnose_model(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, sizes: SplitSizes = SplitSizes()
+) -> DataFrame:
+    """Examine the stored model on the test split of the saved features, which training with these `sizes` holds out.
 
-    Writes its ROC, precision-recall and calibration curves, its per-class report, its best thresholds and, for
-    a tree model, `shap_importance`. Returns `feature_diagnostics`: each feature's weight in the model next to
-    the ROC-AUC that is lost when the feature is shuffled.
+    Writes its ROC, precision-recall and calibration curves, its per-class report, its best thresholds, each test
+    user's `test_contributions.parquet` and their means in `shap_importance`. Returns `feature_diagnostics`: each
+    feature's weight in the model next to the ROC-AUC that is lost when the feature is shuffled.
     """
-    model = read_stored_model(spark, data_dir)
-    test = materialize(assign_splits(read_features(spark, data_dir)).where("split = 'test'"))
+    model, output = read_stored_model(spark, data_dir), OutputFolder(spark, output_dir)
+    users = materialize(assign_splits(read_features(spark, data_dir), sizes))
+    test = users.where("split = 'test'")
+    explained = output.write_table("test_contributions", explain(model, test, users.where("split = 'train'")))
     predictions = materialize(model.predict(test))
     reports = {
         "feature_diagnostics": lambda: _feature_diagnostics(model, test),
@@ -31,11 +35,9 @@ def diagnose_model(spark: SparkSession, data_dir: str, output_dir: str | None =
         "calibration_curve": lambda: evaluation.calibration(predictions),
         "classification_report": lambda: evaluation.per_class_report(predictions),
         "optimal_threshold": lambda: thresholds.best_thresholds(predictions),
+        "shap_importance": lambda: shapley.mean_contributions(explained),
     }
-    if isinstance(model, TreeModel):
-        explained = shapley.shapley_values(model.as_trees(spark), test)
-        reports["shap_importance"] = lambda: shapley.mean_contributions(explained)
-    return OutputFolder(spark, output_dir).write_reports(reports)["feature_diagnostics"]
+    return output.write_reports(reports)["feature_diagnostics"]
 
 
 def _feature_diagnostics(model: Model, test: DataFrame) -> DataFrame:

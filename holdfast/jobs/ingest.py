@@ -4,6 +4,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from holdfast.functions.history import BY_EXPORT_LINE
 from holdfast.functions.sql import named
 from holdfast.operators import labels, profiling
 from holdfast.schemas import SESSION_COLUMNS
@@ -11,7 +12,7 @@ from holdfast.sources import tables
 from holdfast.sources.csv_exports import SessionExports, accepted, read_export_lines, rejected
 from holdfast.sources.keyed_table import KeyedTable
 from holdfast.sources.outputs import OutputFolder
-from holdfast.sources.scratch import materialize
+from holdfast.sources.scratch import materialize, stage
 
 logger = logging.getLogger(__name__)
 
@@ -30,7 +31,7 @@ def load_sessions(spark: SparkSession, data_dir: str, output_dir: str | None = N
     Writes `bet_sessions.parquet`, which it returns, `rejected_records.csv`, and `load_summary.csv`, which
     counts the records that were accepted and those that had each problem.
     """
-    records = materialize(_read_records(spark, data_dir))
+    records = stage(_read_records(spark, data_dir), "records")
     output = OutputFolder(spark, output_dir)
     outcomes = records.groupBy(*named(outcome="coalesce(problem, 'accepted')")).agg(*named(records="count(*)"))
     output.write_reports({"rejected_records": lambda: rejected(records)}, summaries={"load_summary": lambda: outcomes})
@@ -43,9 +44,9 @@ def load_and_label(spark: SparkSession, data_dir: str, output_dir: str | None =
     Sessions at the same time keep the order of their files and lines. Writes `churn_labels.parquet`,
     which it returns, and the reports `dataset_summary`, `missing_values` and `churn_overview`.
     """
-    records = materialize(accepted(_read_records(spark, data_dir)))
+    records = stage(accepted(_read_records(spark, data_dir)), "records")
     output = OutputFolder(spark, output_dir)
-    labelled = output.write_table("churn_labels", labels.label_report(records, ["file_name", "line_no"]))
+    labelled = output.write_table("churn_labels", labels.label_report(records, BY_EXPORT_LINE))
     sessions = records.drop("file_name", "line_no")
     output.write_reports(
         summaries={
@@ -67,7 +68,7 @@ def merge_session_exports(spark: SparkSession, data_dir: str, output_dir: str |
     stored = KeyedTable(spark, OutputFolder(spark, output_dir).path("merged_sessions"), "session_id")
     records = accepted(_read_records(spark, data_dir))
     changes = _latest_versions(records, source_file="file_name", source_line="line_no")
-    if not stored.applied_batches():
+    if not stored.batch_count():
         sessions = tables.read_sessions(spark, data_dir)
         stored.upsert(_latest_versions(sessions, source_file="string(NULL)", source_line="bigint(NULL)"), "start")
 
@@ -77,7 +78,7 @@ def merge_session_exports(spark: SparkSession, data_dir: str, output_dir: str |
     if newer.isEmpty():
         logger.info("The exports hold nothing new")
     else:
-        stored.upsert(newer, f"merge_{len(stored.applied_batches())}")
+        stored.upsert(newer, f"merge_{stored.batch_count()}")
     return stored.read().drop("source_line")
 
 

@@ -1,13 +1,18 @@
 """Turning sessions into all-numeric model tables."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from holdfast.concurrency import run_concurrently
+from holdfast.functions.history import BY_EXPORT_LINE
 from holdfast.functions.sql import add_up, flag, literal, named, quoted, total
 from holdfast.models.encoding import OneHotEncoder
-from holdfast.models.preprocessing import Preprocessor, ServingPreprocessor, fold_flags
+from holdfast.models.preprocessing import PREPROCESSOR, Preprocessor, ServingPreprocessor, name_levels
 from holdfast.operators.features import feature_names, first_session_matrix, serving_matrix
 from holdfast.sources import tables
 from holdfast.sources.constants import constant_table
+from holdfast.sources.csv_exports import SessionExports, accepted, read_export_lines
 from holdfast.sources.outputs import OutputFolder
 from holdfast.sources.scratch import materialize
 
@@ -15,44 +20,61 @@ from holdfast.sources.scratch import materialize
 def engineer_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build the model table: first-session features, imputed and encoded, with the churn label.
 
-    Writes `stored_features.csv`, the ordered `feature_names.csv` and `feature_quality.csv`, which says how
-    many values are still missing. Returns the table with its one-hot columns folded by `fold_flags`.
+    Writes `stored_features` as CSV and Parquet, the fitted `preprocessor`, the ordered `feature_names.csv`, and
+    `feature_quality.csv`, which says how many values are still missing. Returns the table with each group of one-hot
+    columns as the name of its level.
 
     Everything is fitted on all users, so the level means carry some of every label. For unbiased test
     scores use `training.train_from_sessions`, which fits them on the training users alone.
     """
     matrix = materialize(first_session_matrix(tables.read_sessions(spark, data_dir)))
     preprocessor = Preprocessor.fit(matrix)
-    table = preprocessor.transform(matrix).selectExpr("* EXCEPT (churn)", "churn")
-    OutputFolder(spark, output_dir).write_reports(
-        {tables.FEATURES: lambda: table, "feature_names": lambda: _manifest(table, preprocessor.one_hot)},
-        summaries={"feature_quality": lambda: _quality(table)},
-    )
-    return fold_flags(table, preprocessor.one_hot)
+    table = preprocessor.encode(matrix).selectExpr("* EXCEPT (churn)", "churn")
+    wide, features = preprocessor.one_hot.expand(table), preprocessor.one_hot.feature_names(table)
+    output = OutputFolder(spark, output_dir)
+    writes = [
+        partial(output.write_table, tables.FEATURES, wide),
+        partial(output.write_csv, tables.FEATURES, wide),
+        partial(output.publish, PREPROCESSOR, partial(preprocessor.save, spark)),
+        partial(output.write_csv, "feature_names", _manifest(spark, features, preprocessor.one_hot)),
+        partial(output.write_summary, "feature_quality", _quality(table, len(features))),
+    ]
+    run_concurrently(spark, dict(enumerate(writes)))
+    return name_levels(table)
 
 
 def derive_serving_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build the dashboard's lighter feature table straight from sessions.
 
-    Writes `serving_features.parquet`, and returns it with its one-hot columns folded by `fold_flags`.
+    Writes `serving_features.parquet`, and returns it with each group of one-hot columns as the name of its level.
     """
-    matrix = materialize(serving_matrix(tables.read_sessions(spark, data_dir)))
+    return _serve(serving_matrix(tables.read_sessions(spark, data_dir)), OutputFolder(spark, output_dir))
+
+
+def serve_features_from_exports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Build the dashboard's feature table straight from the CSV exports, with each user's account age.
+
+    The age runs from the first record's `account_created_at`, and is 0 where that is absent or unreadable. Records
+    at the same time keep the order of their files and lines. Writes and returns what `derive_serving_features` does.
+    """
+    exports = SessionExports(read_export_lines(spark, data_dir), optional_times=["account_created_at"])
+    return _serve(serving_matrix(accepted(exports.records()), BY_EXPORT_LINE), OutputFolder(spark, output_dir))
+
+
+def _serve(matrix: DataFrame, output: OutputFolder) -> DataFrame:
+    matrix = materialize(matrix)
     preprocessor = ServingPreprocessor.fit(matrix)
-    table = OutputFolder(spark, output_dir).write_table("serving_features", preprocessor.transform(matrix))
-    return fold_flags(table, preprocessor.one_hot)
+    output.write_table("serving_features", preprocessor.transform(matrix))
+    return name_levels(preprocessor.encode(matrix))
 
 
-def _manifest(table: DataFrame, one_hot: OneHotEncoder) -> DataFrame:
+def _manifest(spark: SparkSession, features: list[str], one_hot: OneHotEncoder) -> DataFrame:
     """The features in order, in one file. A one-hot column comes with the exact level that it stands for."""
-    flags = one_hot.flags()
-    rows = [
-        (number, name, flags[name].level if name in flags else None)
-        for number, name in enumerate(feature_names(table), start=1)
-    ]
-    return constant_table(table.sparkSession, rows, feature_no="int", feature="string", level="string").coalesce(1)
+    numbered = constant_table(spark, enumerate(features, start=1), feature_no="int", feature="string")
+    described = numbered.join(one_hot.flag_levels(), "feature", "left").select("feature_no", "feature", "level")
+    return described.repartition(1).sortWithinPartitions("feature_no")
 
 
-def _quality(table: DataFrame) -> DataFrame:
-    features = feature_names(table)
-    gaps = add_up([flag(f"{quoted(name)} IS NULL") for name in features])
-    return table.agg(*named(users="count(*)", n_features=literal(len(features)), missing_values=total(gaps)))
+def _quality(table: DataFrame, width: int) -> DataFrame:
+    gaps = add_up([flag(f"{quoted(name)} IS NULL") for name in feature_names(table)])
+    return table.agg(*named(users="count(*)", n_features=literal(width), missing_values=total(gaps)))

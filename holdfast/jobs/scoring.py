@@ -5,6 +5,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from holdfast.functions.economics import Economics
 from holdfast.functions.risk import ATTENTION_BANDS
 from holdfast.jobs.training import in_sample_quality
 from holdfast.models.base import Model
@@ -13,7 +14,7 @@ from holdfast.models.preprocessing import ServingPreprocessor
 from holdfast.models.scenarios import evaluate_scenarios
 from holdfast.models.training import fit_default_model
 from holdfast.operators import risk
-from holdfast.operators.features import first_session_matrix, serving_matrix
+from holdfast.operators.features import first_session_matrix, folded_flags, serving_matrix
 from holdfast.sources import tables
 from holdfast.sources.outputs import OutputFolder
 from holdfast.sources.scratch import materialize
@@ -21,54 +22,80 @@ from holdfast.sources.scratch import materialize
 logger = logging.getLogger(__name__)
 
 
-def score_users(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def score_users(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    bands: Sequence[str] = ATTENTION_BANDS,
+    economics: Economics = Economics(),
+) -> DataFrame:
     """Score all saved users with the stored model, and return their risk list.
 
-    Writes the Critical and High users to `high_risk_users.csv`, and the reports `risk_bands` and `value_at_risk`.
+    Writes the users in `bands` to `high_risk_users.csv`, and the reports `risk_bands` and `value_at_risk`.
     """
-    output = OutputFolder(spark, output_dir)
-    return _publish_risk(read_stored_model(spark, data_dir), tables.read_features(spark, data_dir), output)
+    model, table = read_stored_model(spark, data_dir), tables.read_features(spark, data_dir)
+    return _publish_risk(model, table, OutputFolder(spark, output_dir), bands, economics)
 
 
-def score_from_scratch(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def score_from_scratch(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    bands: Sequence[str] = ATTENTION_BANDS,
+    economics: Economics = Economics(),
+) -> DataFrame:
     """Produce the risk list even if no features and no model have been saved yet.
 
-    Uses the feature table and the model that earlier jobs left in `output_dir`. Missing features are derived
-    from the sessions, and a missing model is replaced by the default one. Writes what `score_users` writes.
+    Uses the feature table and the model that earlier jobs left in `output_dir`. A missing model is replaced by the
+    default one. Missing features are derived from the sessions: by a saved model's own preprocessing, without which
+    it is refused, or else as the dashboard's. Writes what `score_users` writes.
     """
     output = OutputFolder(spark, output_dir)
+    saved_model = output.path(BEST_MODEL)
+    package = ModelPackage.load(spark, saved_model) if ModelPackage.exists(spark, saved_model) else None
+    features = None
     if tables.has_features(spark, output.root):
         table = tables.read_features(spark, output.root)
+    elif package:
+        table = package.prepare(materialize(first_session_matrix(tables.read_sessions(spark, data_dir))))
     else:
         matrix = materialize(serving_matrix(tables.read_sessions(spark, data_dir)))
-        table = ServingPreprocessor.fit(matrix).transform(matrix)
+        preprocessor = ServingPreprocessor.fit(matrix)
+        table = materialize(preprocessor.encode(matrix))
+        features = preprocessor.one_hot.feature_names(table)
 
-    if ModelPackage.exists(spark, output.path(BEST_MODEL)):
-        package = ModelPackage.load(spark, output.path(BEST_MODEL))
-    else:
-        package = fit_default_model(table)
+    if package is None:
+        package = fit_default_model(table, features)
         output.write_summary("default_model_quality", in_sample_quality(spark, package))
-    return _publish_risk(package.model, table, output)
+    return _publish_risk(package.model, table, output, bands, economics)
 
 
-def score_sessions(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
+def score_sessions(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str,
+    bands: Sequence[str] = ATTENTION_BANDS,
+    economics: Economics = Economics(),
+) -> DataFrame:
     """Produce the risk list straight from sessions, by the `session_model` that was trained into `output_dir`.
 
     The users are prepared exactly as the model's training users were. Writes what `score_users` writes.
     """
     output = OutputFolder(spark, output_dir)
     package = ModelPackage.load(spark, output.path(SESSION_MODEL))
-    table = package.preprocessor.transform(first_session_matrix(tables.read_sessions(spark, data_dir)))
-    return _publish_risk(package.model, table, output)
+    table = package.prepare(materialize(first_session_matrix(tables.read_sessions(spark, data_dir))))
+    return _publish_risk(package.model, table, output, bands, economics)
 
 
-def score_scenarios(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def score_scenarios(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, economics: Economics = Economics()
+) -> DataFrame:
     """Score the what-if forms with the stored model, and say whether each chosen retention action pays.
 
     Writes `scenario_scores.parquet`, which it returns.
     """
-    model = read_stored_model(spark, data_dir)
-    scenarios = evaluate_scenarios(model, tables.read_requests(spark, data_dir), tables.read_features(spark, data_dir))
+    requests, users = tables.read_requests(spark, data_dir), tables.read_features(spark, data_dir)
+    scenarios = evaluate_scenarios(read_stored_model(spark, data_dir), requests, users, economics)
     return OutputFolder(spark, output_dir).write_table("scenario_scores", scenarios)
 
 
@@ -77,8 +104,8 @@ def export_audience(
     data_dir: str,
     output_dir: str | None = None,
     bands: Sequence[str] = ATTENTION_BANDS,
-    min_vip_level: float | None = 2,
-    min_session_length: float | None = 15,
+    min_vip_level: float | None = 2.0,
+    min_session_length: float | None = 15.0,
 ) -> DataFrame:
     """Export the scored users in the chosen risk bands who meet a minimum VIP level and session length.
 
@@ -89,15 +116,18 @@ def export_audience(
     return OutputFolder(spark, output_dir).write_csv("audience", audience)
 
 
-def _publish_risk(model: Model, table: DataFrame, output: OutputFolder) -> DataFrame:
-    if absent := [name for name in model.features if name not in table.columns]:
+def _publish_risk(
+    model: Model, table: DataFrame, output: OutputFolder, bands: Sequence[str], economics: Economics
+) -> DataFrame:
+    present = {*table.columns, *folded_flags(table, model.features)}
+    if absent := [name for name in model.features if name not in present]:
         logger.warning("The table lacks these features of the model, which count as 0: %s", ", ".join(absent))
     scores = materialize(model.predict(table))
     output.write_reports(
-        {"high_risk_users": lambda: risk.risk_list(scores, ATTENTION_BANDS)},
+        {"high_risk_users": lambda: risk.risk_list(scores, bands)},
         summaries={
             "risk_bands": lambda: risk.band_distribution(scores),
-            "value_at_risk": lambda: risk.exposure(scores),
+            "value_at_risk": lambda: risk.exposure(scores, economics=economics),
         },
     )
     return risk.risk_list(scores)

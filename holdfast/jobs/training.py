@@ -8,15 +8,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.concurrency import run_concurrently
+from holdfast.functions.economics import Economics
 from holdfast.functions.sql import literal, lookup, named
 from holdfast.models import splits
 from holdfast.models.base import Learner
+from holdfast.models.explanations import explain
 from holdfast.models.importance import ranked_importances
 from holdfast.models.package import BEST_MODEL, SESSION_MODEL, ModelPackage
-from holdfast.models.preprocessing import Preprocessor
+from holdfast.models.preprocessing import PREPROCESSOR, Preprocessor
+from holdfast.models.shapley import mean_contributions
+from holdfast.models.splits import SplitSizes
 from holdfast.models.training import BASELINES, CLASSIFIERS, TrainedModels, cross_validate, fit_default_model, measure
 from holdfast.operators import campaigns, evaluation, labels, thresholds
 from holdfast.operators.features import feature_names, first_session_matrix
+from holdfast.sources import files
 from holdfast.sources.constants import constant_table
 from holdfast.sources.outputs import OutputFolder
 from holdfast.sources.scratch import materialize
@@ -25,14 +30,16 @@ from holdfast.sources.tables import PER_MODEL, read_features, read_sessions
 logger = logging.getLogger(__name__)
 
 
-def split_users(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Split the users 65/15/20 into train, validation and test, keeping the churn rate in each.
+def split_users(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, sizes: SplitSizes = SplitSizes()
+) -> DataFrame:
+    """Split the users into train, validation and test, by default 65/15/20, keeping the churn rate in each.
 
     Writes `user_splits.parquet`, which it returns, and each split's size and churn rate to `split_sizes.csv`.
     """
     output = OutputFolder(spark, output_dir)
     users = read_features(spark, data_dir).select("user_id", "churn")
-    assigned = output.write_table("user_splits", splits.assign_splits(users))
+    assigned = output.write_table("user_splits", splits.assign_splits(users, sizes))
     output.write_summary("split_sizes", splits.split_sizes(assigned))
     return assigned
 
@@ -42,26 +49,30 @@ def train_models(
     data_dir: str,
     output_dir: str | None = None,
     classifiers: Mapping[str, Learner] = CLASSIFIERS,
+    sizes: SplitSizes = SplitSizes(),
+    folds: int = 5,
+    economics: Economics = Economics(),
 ) -> DataFrame:
     """Train and compare classifiers on the saved features, test the best one and save it.
 
     The validation users choose the model, and only the winner meets the test users. Writes the package
     `best_model`, its test predictions, metrics, threshold sweep, campaign returns and importances, the
-    five-fold `cross_validation` of the training users, and `model_results`, which it returns.
+    `cross_validation` of the training users, and `model_results`, which it returns. The package includes the
+    preprocessor that was saved with the features, if there is one.
     """
     table = read_features(spark, data_dir)
     features = feature_names(table)
-    users = materialize(splits.assign_splits(table))
+    users = materialize(splits.assign_splits(table, sizes))
     train, validation, test = _parts(users)
     fits = {
         "models": partial(TrainedModels.fit, train, features, {**BASELINES, **classifiers}),
-        "folds": partial(cross_validate, train, features, classifiers),
+        "folds": partial(cross_validate, train, features, classifiers, folds),
     }
     models, folds = run_concurrently(spark, fits).values()
 
     results, best = _compare(models, validation)
     tested = materialize(models[best].predict(test))
-    package = models.package(best, measure(tested))
+    package = models.package(best, measure(tested), _saved_preprocessor(spark, data_dir))
     output = OutputFolder(spark, output_dir)
     output.publish(BEST_MODEL, partial(package.save, spark))
     tables = {
@@ -74,16 +85,50 @@ def train_models(
         "split_sizes": lambda: splits.split_sizes(users),
         "test_metrics": lambda: _metric_table(spark, package),
         "threshold_sweep": lambda: thresholds.sweep(tested),
-        "campaign_returns": lambda: campaigns.compare_campaigns(tested),
+        "campaign_returns": lambda: campaigns.compare_campaigns(tested, economics=economics),
     }
     return output.write_reports(tables, summaries)["model_results"]
 
 
+def explain_best_model(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    classifiers: Mapping[str, Learner] = CLASSIFIERS,
+    sizes: SplitSizes = SplitSizes(),
+) -> DataFrame:
+    """Choose and save the best classifier as `train_models` does, and explain every user's score by the saved copy.
+
+    `model_output` is a forest's probability and the other models' log-odds. Writes the package `best_model`,
+    `contributions.parquet`, which it returns, and the 20 weightiest features of the test users to `top_features.csv`.
+    """
+    table = read_features(spark, data_dir)
+    users = materialize(splits.assign_splits(table, sizes))
+    train, validation, test = _parts(users)
+    models = TrainedModels.fit(train, feature_names(table), classifiers)
+    _, best = _compare(models, validation)
+    winner = models.package(best, measure(models[best].predict(test)), _saved_preprocessor(spark, data_dir))
+    output = OutputFolder(spark, output_dir)
+    package = ModelPackage.load(spark, output.publish(BEST_MODEL, partial(winner.save, spark)))
+
+    explained = explain(package.model, users, train, "split").selectExpr(
+        "user_id",
+        "feature",
+        f"{literal(package.name)} AS model_name",
+        "* EXCEPT (user_id, feature, margin)",
+        "margin AS model_output",
+    )
+    contributions = output.write_table("contributions", explained)
+    output.write_summary("top_features", mean_contributions(contributions.where("split = 'test'")))
+    return contributions
+
+
 def train_from_sessions(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
     classifiers: Mapping[str, Learner] = CLASSIFIERS,
+    sizes: SplitSizes = SplitSizes(),
 ) -> DataFrame:
     """Go from raw sessions to trained models and their test ROC-AUC in one run.
 
@@ -92,11 +137,11 @@ def train_from_sessions(
     package `session_model`, and `test_results`, which it returns.
     """
     matrix = materialize(first_session_matrix(read_sessions(spark, data_dir)))
-    users = materialize(splits.assign_splits(matrix))
+    users = materialize(splits.assign_splits(matrix, sizes))
     preprocessor = Preprocessor.fit(users.where("split = 'train'"))
-    table = materialize(preprocessor.transform(users))
+    table = materialize(preprocessor.encode(users))
     train, validation, test = _parts(table)
-    models = TrainedModels.fit(train, feature_names(table), {**BASELINES, **classifiers})
+    models = TrainedModels.fit(train, preprocessor.one_hot.feature_names(table), {**BASELINES, **classifiers})
 
     _, best = _compare(models, validation)
     tested = models.predict(test)
@@ -153,6 +198,11 @@ def in_sample_quality(spark: SparkSession, package: ModelPackage) -> DataFrame:
     return constant_table(spark, [row], users="bigint", n_features="int", **dict.fromkeys(headline, "double"))
 
 
+def _saved_preprocessor(spark: SparkSession, data_dir: str) -> Preprocessor | None:
+    path = f"{data_dir}/{PREPROCESSOR}"
+    return Preprocessor.load(spark, path) if files.exists(spark, path) else None
+
+
 def _parts(users: DataFrame) -> list[DataFrame]:
     return [users.where(F.col("split") == name) for name in ("train", "validation", "test")]
 

@@ -1,25 +1,22 @@
 """Filling gaps and turning text into numbers."""
 
-import hashlib
-import re
 from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
+from functools import cached_property, partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.functions.sql import first_match, flag, literal, named, parsed, quoted
+from holdfast.concurrency import run_concurrently
+from holdfast.functions.sql import flag, literal, named, parsed, quoted, struct
 from holdfast.operators.distributions import MEDIAN, quantiles, value_counts
-from holdfast.operators.skew import Lookup, fan_out
+from holdfast.operators.features import feature_names
+from holdfast.operators.skew import Lookup, fan_out, overall
 from holdfast.sources.scratch import materialize
 
 UNKNOWN = "unknown"
 
-# The most one-hot columns that a wide table can reasonably have. `one_hot_rows` has no such limit.
-MAX_ONE_HOT_COLUMNS = 4096
-
-_PLAIN_LEVEL = re.compile(r"[a-z0-9]+(_[a-z0-9]+)*")
+_PLAIN_LEVEL = r"\A[a-z0-9]+(_[a-z0-9]+)*\z"
 _MAX_LEVEL_LENGTH = 40
 
 
@@ -41,9 +38,9 @@ class MedianImputer:
         return table.withColumns(parsed(filled))
 
 
-def fill_unknown(table: DataFrame) -> DataFrame:
-    """Replace null text with 'unknown', which then counts as a level of its own."""
-    return table.fillna(UNKNOWN)
+def fill_unknown(table: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """Replace null text, by default in all columns, with 'unknown', which then counts as a level of its own."""
+    return table.fillna(UNKNOWN, columns)
 
 
 def _levels(table: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -51,55 +48,76 @@ def _levels(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     return table.unpivot([], list(columns), "source", "level").where("level IS NOT NULL").distinct()
 
 
-class Flag(NamedTuple):
-    """What a one-hot column stands for."""
-
-    column: str
-    level: str
-
-
 @dataclass(frozen=True)
 class OneHotEncoder:
-    """Gives each fitted level of a text column a 0/1 column. Null and unseen levels give only zeros."""
+    """Gives each fitted level of a text column a 0/1 feature. Null and unseen levels give only zeros.
+
+    The levels stay in tables, so a column can have any number of them. Only the features' short names are ever
+    collected, for a model's list of features or a file's header.
+    """
 
-    levels: dict[str, list[str]]
+    levels: dict[str, Lookup]
 
     @classmethod
     def fit(cls, table: DataFrame, columns: Sequence[str], drop_first: bool) -> "OneHotEncoder":
         """Learn the levels. `drop_first` leaves out each column's smallest, which the others imply."""
-        found = _levels(table, columns).take(MAX_ONE_HOT_COLUMNS + 1)
-        if len(found) > MAX_ONE_HOT_COLUMNS:
-            raise ValueError(
-                f"{', '.join(columns)} have over {MAX_ONE_HOT_COLUMNS} levels; use one_hot_rows or a MeanEncoder"
-            )
-        levels = {name: sorted(row.level for row in found if row.source == name) for name in columns}
-        return cls({name: known[1:] if drop_first else known for name, known in levels.items()})
-
-    def flags(self) -> dict[str, Flag]:
-        """The 0/1 columns, in order, by their `flag_name`."""
-        flags = [Flag(column, level) for column, known in self.levels.items() for level in known]
-        return {flag_name(*one): one for one in flags}
-
-    def transform(self, table: DataFrame) -> DataFrame:
-        """Replace the fitted columns with their 0/1 columns."""
-        tests = {name: flag(f"{quoted(column)} = {literal(level)}") for name, (column, level) in self.flags().items()}
-        return table.select("*", *named(**tests)).drop(*self.levels)
-
-    def active_level(self, column: str) -> str:
-        """The expression that reads the level back from an encoded table; null where all flags are 0."""
-        return first_match({f"{quoted(flag_name(column, level))} = 1": level for level in self.levels[column]})
-
 
-def flag_name(column: str, level: str) -> str:
-    """`<column>_<level>`, as a name that any Spark session and file format accepts.
+        def levels_of(column: str) -> Lookup:
+            levels = table.select(column).dropna().distinct()
+            if drop_first:
+                levels = levels.where(F.col(column) > overall(table, f"min({quoted(column)})"))
+            return Lookup(levels.select("*", *named(_feature=flag_name(column))), column)
+
+        return cls(run_concurrently(table.sparkSession, {name: partial(levels_of, name) for name in columns}))
+
+    def encode(self, table: DataFrame) -> DataFrame:
+        """Replace each fitted column with its features in folded form, a `FLAG_GROUP`, after the other columns."""
+        for column, levels in self.levels.items():
+            others = [quoted(name) for name in table.columns if name != column]
+            folded = f"nvl2(_feature, {struct(level=quoted(column), feature='_feature')}, NULL) AS {quoted(column)}"
+            table = levels.join(table, "left").selectExpr(*others, folded)
+        return table
+
+    def expand(self, table: DataFrame) -> DataFrame:
+        """Unfold a result of `encode` into a 0/1 column per feature, for other tools to read."""
+        columns = []
+        for column in table.columns:
+            is_set = f"{quoted(column)}.feature <=> "
+            tests = [f"int({is_set}{literal(name)}) AS {quoted(name)}" for name in self._flags(column)]
+            columns += tests if column in self.levels else [quoted(column)]
+        return table.selectExpr(*columns)
+
+    def feature_names(self, table: DataFrame) -> list[str]:
+        """The features of a result of `encode`, in the order that `expand` gives them."""
+        numeric = set(feature_names(table))
+        return [name for column in table.columns for name in ([column] if column in numeric else self._flags(column))]
+
+    def flag_levels(self) -> DataFrame:
+        """Each `feature`, with the `source` column and the exact `level` that it stands for."""
+        described = (
+            levels.table.select(*named(feature="_feature", source=literal(column), level=quoted(column)))
+            for column, levels in self.levels.items()
+        )
+        return reduce(DataFrame.union, described)
+
+    def _flags(self, column: str) -> list[str]:
+        return [feature for source, feature in self._names if source == column]
+
+    @cached_property
+    def _names(self) -> list[tuple[str, str]]:
+        return sorted(self.flag_levels().select("source", "feature").collect())
+
+
+def flag_name(column: str) -> str:
+    """The expression for `<column>_<level>`, as a name that any Spark session and file format accepts.
 
     Spark ignores the case of column names, so 'mobile' and 'Mobile' would collide. Levels that are not
     short lower-case words are therefore simplified, and told apart by a digest of their whole text.
     """
-    if len(level) <= _MAX_LEVEL_LENGTH and _PLAIN_LEVEL.fullmatch(level):
-        return f"{column}_{level}"
-    readable = "_".join(re.findall("[a-z0-9]+", level.lower()))[:_MAX_LEVEL_LENGTH]
-    return f"{column}_{readable}__{hashlib.sha256(level.encode()).hexdigest()[:12]}"
+    level = quoted(column)
+    is_plain = f"length({level}) <= {_MAX_LEVEL_LENGTH} AND {level} RLIKE r'{_PLAIN_LEVEL}'"
+    readable = f"left(array_join(regexp_extract_all(lower({level}), '[a-z0-9]+', 0), '_'), {_MAX_LEVEL_LENGTH})"
+    return f"{literal(f'{column}_')} || if({is_plain}, {level}, {readable} || '__' || left(sha2({level}, 256), 12))"
 
 
 def one_hot_rows(table: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -17,18 +17,18 @@ from pyspark.ml.classification import (
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 
-from holdfast.concurrency import run_concurrently
+from holdfast.concurrency import fitting_turn, run_concurrently
 from holdfast.functions.sql import add_up, array, literal, named, sigmoid
 from holdfast.models.splits import SEED
 from holdfast.models.trees import TreeModel, Trees
-from holdfast.models.vectors import feature_vector, training_set
+from holdfast.models.vectors import TrainingSet, VectorLayout, VectorLearner
 from holdfast.sources import files
 from holdfast.sources.scratch import scratch_path
 
 Member = RandomForestClassificationModel | GBTClassificationModel
 
 # MLlib ships all of a forest's trees to every task on every pass, from one thread. The trees are
-# independent, so growing them side by side in groves of this size gives the same forest much sooner.
+# independent, so they are grown in groves of this size, side by side where cores would otherwise idle.
 _GROVE_TREES = 25
 
 
@@ -49,7 +49,8 @@ class EnsembleModel(TreeModel):
         """What a leaf adds to that sum, over the columns of MLlib's saved nodes."""
 
     def score(self, table: DataFrame) -> DataFrame:
-        scored = table.select("*", feature_vector(table, self.features))
+        layout = VectorLayout.of(table, self.features)
+        scored = layout.gather(table).select("*", layout.vector()).drop("_values", "_flags")
         votes = [f"_votes_{number}" for number in range(len(self.members))]
         for member, name in zip(self.members, votes, strict=True):
             scored = member.transform(scored).withColumn(name, vector_to_array("_votes")[1]).drop("_votes")
@@ -121,7 +122,7 @@ class BoostingModel(EnsembleModel):
 
 
 @dataclass(frozen=True)
-class ForestLearner:
+class ForestLearner(VectorLearner):
     """A class-balanced random forest that tries the square root of the features at each split."""
 
     trees: int = 200
@@ -129,19 +130,19 @@ class ForestLearner:
     min_leaf_rows: int = 5
     seed: int = SEED
 
-    def fit(self, train: DataFrame, features: Sequence[str]) -> ForestModel:
+    def fit_on(self, training_set: TrainingSet) -> ForestModel:
         """Fit on the unscaled features."""
-        rows = training_set(train, features).rows
         starts = range(0, self.trees, _GROVE_TREES)
         # MLlib adds the partition number to a seed, so consecutive seeds would repeat each other's draws.
         seeds = np.random.SeedSequence(self.seed).generate_state(len(starts)).tolist()
         groves = {
-            start: partial(self._grow, rows, min(_GROVE_TREES, self.trees - start), seed)
+            start: partial(self._grow, training_set, min(_GROVE_TREES, self.trees - start), seed)
             for start, seed in zip(starts, seeds, strict=True)
         }
-        return ForestModel(list(run_concurrently(train.sparkSession, groves).values()), features)
+        members = run_concurrently(training_set.rows.sparkSession, groves).values()
+        return ForestModel(list(members), training_set.layout.features)
 
-    def _grow(self, rows: DataFrame, trees: int, seed: int) -> Member:
+    def _grow(self, training_set: TrainingSet, trees: int, seed: int) -> Member:
         grove = RandomForestClassifier(
             numTrees=trees,
             maxDepth=self.max_depth,
@@ -150,12 +151,15 @@ class ForestLearner:
             seed=seed,
             cacheNodeIds=True,
         )
-        return _fit(grove, rows)
+        return _fit(grove, training_set)
 
 
 @dataclass(frozen=True)
-class BoostingLearner:
-    """Class-balanced gradient-boosted trees. Each tree samples the rows, and each split the features."""
+class BoostingLearner(VectorLearner):
+    """Class-balanced gradient-boosted trees. Each tree samples the rows, and each split the features.
+
+    With `row_share=1.0`, every tree sees all users, and only the features are sampled.
+    """
 
     trees: int = 200
     max_depth: int = 5
@@ -164,7 +168,7 @@ class BoostingLearner:
     feature_share: float = 0.8
     seed: int = SEED
 
-    def fit(self, train: DataFrame, features: Sequence[str]) -> BoostingModel:
+    def fit_on(self, training_set: TrainingSet) -> BoostingModel:
         """Fit on the unscaled features. MLlib checkpoints its residuals, so lost executors cost few trees."""
         booster = GBTClassifier(
             maxIter=self.trees,
@@ -174,10 +178,11 @@ class BoostingLearner:
             featureSubsetStrategy=str(float(self.feature_share)),
             seed=self.seed,
         )
-        return BoostingModel([_fit(booster, training_set(train, features).rows)], features)
+        return BoostingModel([_fit(booster, training_set)], training_set.layout.features)
 
 
-def _fit(classifier: RandomForestClassifier | GBTClassifier, rows: DataFrame) -> Member:
-    """Fit on a `training_set`. The result adds only its raw prediction, as `_votes`."""
+def _fit(classifier: RandomForestClassifier | GBTClassifier, training_set: TrainingSet) -> Member:
+    """Fit when the cluster has room. The result adds only its raw prediction, as `_votes`."""
     classifier.setWeightCol("weight").setRawPredictionCol("_votes").setProbabilityCol("").setPredictionCol("")
-    return classifier.fit(rows)
+    with fitting_turn(training_set.rows.sparkSession, training_set.partitions):
+        return classifier.fit(training_set.vectors())

@@ -1,18 +1,19 @@
 """Which features a model depends on."""
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from holdfast.functions.sql import array, literal, named, quoted, struct
+from holdfast.functions.sql import array, literal, named
 from holdfast.models.base import Model
+from holdfast.models.linear import LinearModel
 from holdfast.models.splits import SEED
-from holdfast.operators.evaluation import MAX_BINS, approximate_areas, roc_auc
+from holdfast.operators.evaluation import roc_auc
 from holdfast.operators.features import model_inputs
 from holdfast.operators.ordering import shuffled_rank
 from holdfast.operators.skew import tasks_for
 from holdfast.sources.constants import constant_table
+from holdfast.sources.scratch import materialize
 
 _MIN_TASK_USERS = 1000
 
@@ -25,49 +26,61 @@ def ranked_importances(spark: SparkSession, model: Model) -> DataFrame:
 
 
 def permutation_importance(model: Model, table: DataFrame, repeats: int = 10, seed: int = SEED) -> DataFrame:
-    """Per feature: the ROC-AUC that the model loses when that feature alone is shuffled over all users.
+    """Per feature: the exact ROC-AUC that the model loses when that feature alone is shuffled over all users.
 
-    `baseline_auc` is exact. Sorting all users again for each of the hundreds of shuffles would not scale, so
-    the losses come from binned scores. Their error is held to a tenth of the shuffles' own noise of
-    1 / sqrt(users), or to 0.0001 beyond a million users.
+    Shuffling a constant or absent feature changes nothing, so those lose 0 without a trial.
     """
     users, baseline = roc_auc(model.score(table).withColumnRenamed("churn", "actual"), score="margin").first()
     if baseline is None:
         raise ValueError("Permutation importance needs both churned and retained users")
-    error = max(0.1 / math.sqrt(users), 1e-4)
-    bins = min(math.ceil(2 / error), MAX_BINS)
-
-    width = len(model.features) + 1
-    # Left to itself, Spark would size the tasks for the users before each becomes hundreds of copies.
-    tasks = tasks_for(table, users, _MIN_TASK_USERS)
-    scored = model.score(_shuffled_copies(table, model.features, repeats, seed, tasks))
-    trials = scored.selectExpr(f"repeat * {width} + shuffled AS trial", "actual", "probability", "margin")
-    areas = approximate_areas(trials, "trial", bins, roc_error=error, pr_error=1, score="margin")
-    losses = areas.selectExpr(f"mod(trial, {width}) AS shuffled", "roc_auc").selectExpr(
-        "shuffled", "max(if(shuffled = 0, roc_auc, NULL)) OVER () - roc_auc AS loss"
-    )
-    return (
-        losses.where("shuffled > 0")
-        .groupBy(*named(feature=f"element_at({array(map(literal, model.features))}, shuffled)"))
-        .agg(*named(baseline_auc=literal(baseline), importance_mean="avg(loss)", importance_std="stddev_pop(loss)"))
-    )
+    losses = {}
+    if varying := _varying(table, model.features):
+        # Left to itself, Spark would size the tasks for the users before each becomes hundreds of trials.
+        trials = _trials(model, table, varying, repeats, seed, tasks_for(table, users, _MIN_TASK_USERS))
+        areas = roc_auc(trials, ["shuffled", "repeat"], score="margin").groupBy("shuffled")
+        summary = named(mean=f"avg({literal(baseline)} - roc_auc)", std="stddev_pop(roc_auc)")
+        losses = {varying[shuffled]: loss for shuffled, *loss in areas.agg(*summary).collect()}
+    rows = [(name, baseline, *losses.get(name, (0.0, 0.0))) for name in model.features]
+    measures = dict.fromkeys(("baseline_auc", "importance_mean", "importance_std"), "double")
+    return constant_table(table.sparkSession, rows, feature="string", **measures)
 
 
-def _shuffled_copies(table: DataFrame, features: Sequence[str], repeats: int, seed: int, tasks: int) -> DataFrame:
-    """Every user once per `repeat` and `shuffled` feature, which counts from 1; 0 leaves the user as they are.
+def shuffles(table: DataFrame, repeats: int, seed: int = SEED) -> DataFrame:
+    """Per `repeat` and `user_id`: the `lender` whose value the user takes. Each repeat is a uniform permutation.
 
-    Each repeat lines the users up in a new pseudo-random order. The user at each place of a fixed line-up
-    then borrows, one feature at a time, the value of whoever stands at the same place of the new one.
+    It lines the users up in a new pseudo-random order, and pairs them with those of a fixed one. Only keys are sorted.
     """
-    users = table.select("user_id", *named(actual="churn", own=struct(**model_inputs(table, features))))
-    borrowers = shuffled_rank(users, [], ["user_id"], seed, "borrow").select("rank", "actual", "own")
-    line_ups = users.selectExpr("user_id", "own AS lent", f"explode(sequence(1, {repeats})) AS repeat")
-    lenders = shuffled_rank(line_ups, ["repeat"], ["repeat", "user_id"], seed, "lend").select("rank", "repeat", "lent")
-
-    pairs = borrowers.repartition(tasks, "rank").join(lenders.repartition(tasks, "rank"), "rank")
-    mixed = {
-        name: f"if(shuffled = {number}, lent.{quoted(name)}, own.{quoted(name)})"
-        for number, name in enumerate(features, start=1)
-    }
-    copies = pairs.selectExpr("*", f"explode(sequence(0, {len(features)})) AS shuffled")
-    return copies.select("repeat", "shuffled", "actual", *named(**mixed))
+    keys = table.select("user_id")
+    borrowers = shuffled_rank(keys, [], ["user_id"], seed, "borrow").select("rank", "user_id")
+    line_ups = keys.selectExpr("user_id AS lender", f"explode(sequence(1, {repeats})) AS repeat")
+    lenders = shuffled_rank(line_ups, ["repeat"], ["repeat", "lender"], seed, "lend")
+    return borrowers.join(lenders, "rank").select("repeat", "user_id", "lender")
+
+
+def _varying(table: DataFrame, features: Sequence[str]) -> list[str]:
+    cells = table.selectExpr(f"posexplode({array(model_inputs(table, features).values())}) AS (place, value)")
+    ranges = cells.groupBy("place").agg(*named(varies="min(value) < max(value)"))
+    return [features[row.place] for row in sorted(ranges.where("varies").collect())]
+
+
+def _trials(model: Model, table: DataFrame, varying: Sequence[str], repeats: int, seed: int, tasks: int) -> DataFrame:
+    """`(repeat, shuffled, actual, margin)` for every user, repeat and place in `varying`."""
+    is_linear = isinstance(model, LinearModel)
+    inputs = model.terms(table) if is_linear else model_inputs(table, model.features)
+    ordered = [*varying, *(name for name in inputs if name not in varying)]
+    users = table.select("user_id", *named(actual="churn", own=array(inputs[name] for name in ordered)))
+    if is_linear:
+        # The other terms are added up afresh. Subtracting one from the margin would break ties by rounding.
+        others = "aggregate(filter(own, (term, place) -> place != left_out), 0D, (sum, term) -> sum + term)"
+        users = users.selectExpr("*", f"transform(sequence(0, {len(varying) - 1}), left_out -> {others}) AS others")
+    users = materialize(users)
+
+    loans = shuffles(users, repeats, seed).join(
+        users.selectExpr("user_id AS lender", f"slice(own, 1, {len(varying)}) AS lent"), "lender"
+    )
+    pairs = loans.repartition(tasks, "user_id").join(users.repartition(tasks, "user_id"), "user_id")
+    cells = pairs.selectExpr("*", "posexplode(lent) AS (shuffled, value)")
+    if is_linear:
+        return cells.selectExpr("repeat", "shuffled", "actual", "others[shuffled] + value AS margin")
+    mixed = {name: f"if(shuffled = {place}, value, own[{place}])" for place, name in enumerate(ordered)}
+    return model.score(cells.select("repeat", "shuffled", "actual", *named(**mixed)))

@@ -1,32 +1,22 @@
-"""Logistic regression: fitted by MLlib, stored as a table of terms, and scored as a column expression."""
+"""Logistic regression: stored as a table of terms, and scored as a column expression."""
 
-import logging
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import PCA, ElementwiseProduct, VectorSlicer
-from pyspark.ml.linalg import Vectors
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.functions.sql import add_up, in_small_methods, literal, named, sigmoid
 from holdfast.models.base import Model
+from holdfast.models.newton import fit_logistic
 from holdfast.models.scaling import Scaler
-from holdfast.models.vectors import training_set
-from holdfast.operators.features import align, model_inputs
+from holdfast.models.vectors import TrainingSet, VectorLearner
+from holdfast.operators.features import align, folded_flags, look_up_flags, model_inputs
 from holdfast.sources.constants import constant_table
 
-logger = logging.getLogger(__name__)
-
 INTERCEPT = "intercept"
 
-# A direction whose variance is this small a part of the penalty can move the log-odds by about as much.
-_NEGLIGIBLE = 1e-6
-# Scaled features have a variance near 1. One as large as this comes from a value such as 999999999.
-_EXTREME_VARIANCE = 1e12
-
 
 @dataclass(frozen=True)
 class LinearModel(Model):
@@ -41,13 +31,23 @@ class LinearModel(Model):
         """The feature names, in order."""
         return list(self.weights)
 
+    def terms(self, table: DataFrame, features: Sequence[str] | None = None) -> dict[str, str]:
+        """The expression for what each feature, by default every one, adds to the log-odds."""
+        inputs = model_inputs(table, self.features if features is None else features)
+        return {
+            name: f"{literal(self.weights[name])} * {self.scaler.scaled(name, value)}" for name, value in inputs.items()
+        }
+
     def score(self, table: DataFrame) -> DataFrame:
-        terms = [
-            f"{literal(self.weights[name])} * {self.scaler.scaled(name, value)}"
-            for name, value in model_inputs(table, self.features).items()
-        ]
-        margin = in_small_methods(add_up([literal(self.intercept), *terms]))
-        return table.select("*", *named(margin=margin, probability=sigmoid("margin")))
+        # Folded flags are taken as 0, and the few that are 1 then add their slopes, so their number costs nothing.
+        slopes = {name: self.weights[name] / self.scaler.spreads[name] for name in folded_flags(table, self.features)}
+        constant = self.intercept - math.fsum(slope * self.scaler.centers[name] for name, slope in slopes.items())
+        terms = [literal(constant), *self.terms(table, [name for name in self.features if name not in slopes]).values()]
+        if slopes:
+            table = look_up_flags(table, slopes, "_slopes", "double")
+            terms.append("aggregate(_slopes, 0D, (sum, slope) -> sum + slope)")
+        scoring = named(margin=in_small_methods(add_up(terms)), probability=sigmoid("margin"))
+        return table.select("*", *scoring).drop("_slopes")
 
     def importances(self) -> dict[str, float]:
         return {name: abs(weight) for name, weight in self.weights.items()}
@@ -81,53 +81,19 @@ class LinearModel(Model):
 
 
 @dataclass(frozen=True)
-class LogisticLearner:
+class LogisticLearner(VectorLearner):
     """Minimises `c` times the class-balanced log loss plus half the squared weights of the scaled features."""
 
     fit_scaler: Callable[[DataFrame, Sequence[str]], Scaler] = Scaler.fit_robust
     c: float = 1.0
     max_iterations: int = 1000
-    tolerance: float = 1e-7
+    tolerance: float = 1e-9
 
-    def fit(self, train: DataFrame, features: Sequence[str]) -> LinearModel:
-        """Fit the scaler and the weights."""
-        rows, users = training_set(train, features)
-        scaler = self.fit_scaler(align(train, features), features)
+    def fit_on(self, training_set: TrainingSet) -> LinearModel:
+        """Fit the scaler and the weights. Raises `NotConvergedError` rather than stop short of the optimum."""
+        features = training_set.layout.features
+        scaler = self.fit_scaler(align(training_set.table, features), features)
         centers = np.array([scaler.centers[name] for name in features])
         spreads = np.array([scaler.spreads[name] for name in features])
-        penalty = 1 / (self.c * users)
-
-        # Centering only moves the intercept, which has no penalty, so it is applied after the fit.
-        scaling = ElementwiseProduct(scalingVec=Vectors.dense(1 / spreads), inputCol="features", outputCol="scaled")
-        axes, rotated = _principal_axes(scaling.transform(rows), len(features), min_variance=_NEGLIGIBLE * penalty)
-        if not axes.size:
-            return LinearModel(scaler, dict.fromkeys(features, 0.0), 0.0)
-        fitted = LogisticRegression(
-            featuresCol="coordinates",
-            weightCol="weight",
-            regParam=penalty,
-            standardization=False,
-            maxIter=self.max_iterations,
-            tol=self.tolerance,
-        ).fit(rotated)
-        weights = axes @ fitted.coefficients.toArray()
-        intercept = float(fitted.intercept + weights @ (centers / spreads))
+        intercept, weights = fit_logistic(training_set, centers, spreads, self.c, self.max_iterations, self.tolerance)
         return LinearModel(scaler, dict(zip(features, weights.tolist(), strict=True)), intercept)
-
-
-def _principal_axes(rows: DataFrame, width: int, min_variance: float) -> tuple[np.ndarray, DataFrame]:
-    """The axes along which the `scaled` features vary, as matrix columns, and the rows with their `coordinates`.
-
-    Near-collinear features, such as stake, payout and net result, cost the optimiser hundreds of passes.
-    Along their principal axes it needs few, and a rotation changes neither the loss nor the penalty. An
-    axis without variance has a best weight of 0, and is left out because it would stall the line search.
-    """
-    rotation = PCA(k=width, inputCol="scaled", outputCol="rotated").fit(rows)
-    rotated = rotation.transform(rows)
-    variances = rotated.select(Summarizer.variance(rotated["rotated"])).first()[0].toArray()
-    if variances.max() > _EXTREME_VARIANCE:
-        logger.warning("A feature has outliers so extreme that the logistic fit may stop short of its optimum")
-    kept = np.flatnonzero(variances > min_variance).tolist()
-    if kept:
-        rotated = VectorSlicer(inputCol="rotated", outputCol="coordinates", indices=kept).transform(rotated)
-    return rotation.pc.toArray()[:, kept], rotated

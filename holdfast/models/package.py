@@ -3,7 +3,7 @@
 import json
 from dataclasses import dataclass, field
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.models.base import Model
 from holdfast.models.baselines import CoinModel
@@ -25,7 +25,7 @@ _MODEL_TYPES = {kind.__name__: kind for kind in (CoinModel, LinearModel, ForestM
 class ModelPackage:
     """A named model, which includes its scaler and feature names, and the metrics that it reached.
 
-    A model that was trained straight from sessions also carries the preprocessor that made its features.
+    Unless it was trained on a feature table of unknown origin, it also carries the preprocessor that made its features.
     """
 
     name: str
@@ -33,6 +33,16 @@ class ModelPackage:
     metrics: dict[str, float | None] = field(default_factory=dict)
     preprocessor: Preprocessor | None = None
 
+    def prepare(self, matrix: DataFrame) -> DataFrame:
+        """Encode a `first_session_matrix` exactly as the model's training users were."""
+        if self.preprocessor is None:
+            raise ValueError(f"The model {self.name} was saved without its preprocessing, so it needs saved features")
+        return self.preprocessor.encode(matrix)
+
+    def score_first_sessions(self, matrix: DataFrame) -> DataFrame:
+        """`prepare` the users and score them."""
+        return self.model.score(self.prepare(matrix))
+
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the package to a new folder. The manifest goes last, so an unfinished one is never loaded."""
         self.model.save(spark, f"{path}/model")

@@ -2,13 +2,14 @@
 
 import json
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.concurrency import run_concurrently
 from holdfast.functions.sql import named
 from holdfast.models.encoding import MeanEncoder, MedianImputer, OneHotEncoder, fill_unknown
-from holdfast.operators.features import add_cycles, feature_names, tier_level
+from holdfast.operators.features import add_cycles, feature_names, flag_groups, tier_level
 from holdfast.operators.skew import Lookup
 from holdfast.schemas import FEATURE_PREFIX
 from holdfast.sources import files
@@ -16,6 +17,10 @@ from holdfast.sources import files
 # Columns with few levels get a flag per level, and those with many get their level's mean churn.
 ONE_HOT_COLUMNS = ("first_session_device", "first_session_game_type", "first_session_campaign")
 MEAN_ENCODED_COLUMNS = ("first_session_country", "first_session_payment_method")
+_TEXT_COLUMNS = [*ONE_HOT_COLUMNS, *MEAN_ENCODED_COLUMNS]
+
+# The name under which a fitted `Preprocessor` is saved beside the features that it made.
+PREPROCESSOR = "preprocessor"
 
 
 def encode_tier(matrix: DataFrame) -> DataFrame:
@@ -35,7 +40,7 @@ class Preprocessor:
     @classmethod
     def fit(cls, matrix: DataFrame) -> "Preprocessor":
         """Learn medians, levels and level means. The matrix is read several times, so materialize it."""
-        filled = fill_unknown(matrix)
+        filled = fill_unknown(matrix, _TEXT_COLUMNS)
         steps = {
             "imputer": lambda: MedianImputer.fit(filled, feature_names(filled)),
             "one_hot": lambda: OneHotEncoder.fit(filled, ONE_HOT_COLUMNS, drop_first=True),
@@ -43,31 +48,39 @@ class Preprocessor:
         }
         return cls(**run_concurrently(matrix.sparkSession, steps))
 
-    def transform(self, matrix: DataFrame) -> DataFrame:
-        """The model table of any users, labelled or not."""
+    def encode(self, matrix: DataFrame) -> DataFrame:
+        """The model table of any users, labelled or not, with the one-hot features folded."""
         return (
-            matrix.transform(fill_unknown)
+            fill_unknown(matrix, _TEXT_COLUMNS)
             .transform(self.imputer.transform)
             .transform(encode_tier)
-            .transform(self.one_hot.transform)
+            .transform(self.one_hot.encode)
             .transform(self.mean_encoder.transform)
             .transform(add_cycles)
         )
 
+    def transform(self, matrix: DataFrame) -> DataFrame:
+        """The model table with a column for every feature."""
+        return self.one_hot.expand(self.encode(matrix))
+
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the fitted values to a new folder."""
-        for name, means in self.mean_encoder.means.items():
-            means.table.write.parquet(f"{path}/{name}.parquet")
-        fitted = {"medians": self.imputer.medians, "levels": self.one_hot.levels, "churn": self.mean_encoder.overall}
+        lookups = self.one_hot.levels | self.mean_encoder.means
+        writes = {name: partial(found.table.write.parquet, f"{path}/{name}.parquet") for name, found in lookups.items()}
+        run_concurrently(spark, writes)
+        fitted = {"medians": self.imputer.medians, "churn": self.mean_encoder.overall}
         files.write_text(spark, f"{path}/fitted.json", json.dumps(fitted, indent=2))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Preprocessor":
         """Read what `save` wrote."""
         fitted = json.loads(files.read_text(spark, f"{path}/fitted.json"))
-        means = {name: Lookup(spark.read.parquet(f"{path}/{name}.parquet"), name) for name in MEAN_ENCODED_COLUMNS}
+        reads = {name: partial(Lookup, spark.read.parquet(f"{path}/{name}.parquet"), name) for name in _TEXT_COLUMNS}
+        lookups = run_concurrently(spark, reads)
         return cls(
-            MedianImputer(fitted["medians"]), OneHotEncoder(fitted["levels"]), MeanEncoder(means, fitted["churn"])
+            MedianImputer(fitted["medians"]),
+            OneHotEncoder({name: lookups[name] for name in ONE_HOT_COLUMNS}),
+            MeanEncoder({name: lookups[name] for name in MEAN_ENCODED_COLUMNS}, fitted["churn"]),
         )
 
 
@@ -80,28 +93,26 @@ class ServingPreprocessor:
 
     @classmethod
     def fit(cls, matrix: DataFrame) -> "ServingPreprocessor":
-        """Learn the median age and the levels. The matrix is read twice, so materialize it."""
+        """Learn the median age and the levels. The matrix is read several times, so materialize it."""
         steps = {
             "imputer": lambda: MedianImputer.fit(matrix, ["first_session_user_age"]),
             "one_hot": lambda: OneHotEncoder.fit(matrix, ONE_HOT_COLUMNS, drop_first=False),
         }
         return cls(**run_concurrently(matrix.sparkSession, steps))
 
-    def transform(self, matrix: DataFrame) -> DataFrame:
-        """The all-numeric table, without gaps."""
-        return matrix.transform(self.imputer.transform).fillna(0).transform(self.one_hot.transform)
+    def encode(self, matrix: DataFrame) -> DataFrame:
+        """The table without gaps, with the one-hot features folded."""
+        return matrix.transform(self.imputer.transform).fillna(0).transform(self.one_hot.encode)
 
+    def transform(self, matrix: DataFrame) -> DataFrame:
+        """The all-numeric table, with a column for every feature."""
+        return self.one_hot.expand(self.encode(matrix))
 
-def fold_flags(table: DataFrame, one_hot: OneHotEncoder) -> DataFrame:
-    """A model table with columns that do not depend on the data.
 
-    Each group of one-hot columns is replaced with a `<name>_flag` column that names the level that is set.
-    """
-    flags = one_hot.flags()
-    folded = {
-        f"{column.removeprefix(FEATURE_PREFIX)}_flag": f"string({one_hot.active_level(column)})"
-        for column in one_hot.levels
-    }
-    kept = [name for name in table.columns if name not in flags]
+def name_levels(table: DataFrame) -> DataFrame:
+    """An encoded table for people to read: each folded group becomes `<name>_flag`, the level that is set."""
+    groups = flag_groups(table)
+    levels = {f"{column.removeprefix(FEATURE_PREFIX)}_flag": f"{column}.level" for column in groups}
+    kept = [name for name in table.columns if name not in groups]
     place = kept.index("first_session_vip_tier_encoded") + 1
-    return table.select(*kept[:place], *named(**folded), *kept[place:])
+    return table.select(*kept[:place], *named(**levels), *kept[place:])

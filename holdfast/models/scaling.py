@@ -1,5 +1,6 @@
 """Putting features on a common scale."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -7,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from holdfast.functions.sql import array, finite_or_null, in_small_methods, literal, named, parsed, quoted
 from holdfast.operators.distributions import QUARTILES, quantiles, value_counts
+from holdfast.operators.features import folded_flags
 
 
 @dataclass(frozen=True)
@@ -19,21 +21,30 @@ class Scaler:
     @classmethod
     def fit_robust(cls, table: DataFrame, features: Sequence[str]) -> "Scaler":
         """By exact median and interquartile range, which long-tailed amounts do not distort."""
-        fitted = quantiles(value_counts(table, features), QUARTILES).collect()
-        return cls._of(features, {row.column_name: (row.median, row.q3 - row.q1) for row in fitted})
+        columns, ones, users = _count_flags(table, features)
+        found = quantiles(value_counts(table, columns), QUARTILES).collect() if columns else []
+        # In sorted order a flag's zeros come first, and between the last 0 and the first 1 it is interpolated.
+        found += [
+            (name, *(float(min(1, max(0, count - (1 - level) * (users - 1)))) for level in QUARTILES.values()))
+            for name, count in ones.items()
+        ]
+        return cls._of(features, {name: (median, q3 - q1) for name, q1, median, q3 in found})
 
     @classmethod
     def fit_standard(cls, table: DataFrame, features: Sequence[str]) -> "Scaler":
         """By mean and population standard deviation."""
-        values = array(finite_or_null(quoted(name)) for name in features)
+        columns, ones, users = _count_flags(table, features)
+        values = array(finite_or_null(quoted(name)) for name in columns)
         cells = table.selectExpr(f"posexplode({values}) AS (place, value)").where("value IS NOT NULL")
         # A constant is recognised by its extremes, since rounding can leave it a trace of variance.
         moments = named(
             center="if(min(value) = max(value), min(value), avg(value))",
             spread="if(min(value) = max(value), 0D, stddev_pop(value))",
         )
-        fitted = cells.groupBy("place").agg(*moments).collect()
-        return cls._of(features, {features[row.place]: (row.center, row.spread) for row in fitted})
+        found = cells.groupBy("place").agg(*moments).collect()
+        fitted = {columns[row.place]: (row.center, row.spread) for row in found}
+        flags = {name: (count / users, math.sqrt(count * (users - count)) / users) for name, count in ones.items()}
+        return cls._of(features, fitted | flags)
 
     @classmethod
     def _of(cls, features: Sequence[str], fitted: dict[str, tuple[float, float]]) -> "Scaler":
@@ -52,3 +63,14 @@ class Scaler:
         """Scale the fitted features in place. Missing and infinite values come out null."""
         scaled = {name: self.scaled(name, finite_or_null(quoted(name))) for name in self.centers}
         return table.withColumns(parsed({name: in_small_methods(value) for name, value in scaled.items()}))
+
+
+def _count_flags(table: DataFrame, features: Sequence[str]) -> tuple[list[str], dict[str, int], int]:
+    """The features that are columns, how often each folded flag among the others is 1, and in how many rows."""
+    flags = folded_flags(table, features)
+    columns = [name for name in features if name not in flags]
+    if not flags:
+        return columns, {}, 0
+    names = array(f"{quoted(group)}.feature" for group in dict.fromkeys(flags.values()))
+    set_flags = table.selectExpr(f"explode({names}) AS name")
+    return columns, dict(set_flags.dropna().groupBy("name").count().collect()), table.count()

@@ -12,21 +12,20 @@ through the tests passed, so it is tabulated per leaf and looked up for a whole
 """
 
 import math
-import sys
 from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
 from holdfast.functions.sql import array, literal, named
 from holdfast.models.trees import Node, Trees
 from holdfast.operators.features import model_inputs
 from holdfast.operators.skew import use_all_cores
+from holdfast.shipping import ship_library
 
-# The functions below travel with their tasks, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+# A task keeps the tables of as many leaves as fit into this, and works out the others again for each batch.
+_TABLE_BYTES = 128 * 1024**2
 
 # A path's tests, merged per feature number: values in (low, high] pass, as a `share` of training rows did.
 Tests = dict[int, tuple[float, float, float]]
@@ -58,45 +57,68 @@ def _credit_table(shares: np.ndarray, points: np.ndarray, weights: np.ndarray) -
     return gains * ((factors.prod(axis=0) / factors) @ weights)
 
 
-def _explain_batch(leaves: list[Leaf], values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The contributions `[feature, user]` and the ensemble's output for `values[feature, user]`."""
-    contributions, output = np.zeros_like(values), np.zeros(values.shape[1])
-    longest_path = max((len(tests) for _, tests in leaves), default=0)
-    nodes, weights = np.polynomial.legendre.leggauss(longest_path // 2 + 1)
-    for value, tests in leaves:
-        outcomes = np.zeros(values.shape[1], dtype=np.intp)
-        for bit, (feature, (low, high, _)) in enumerate(tests.items()):
-            outcomes |= ((values[feature] > low) & (values[feature] <= high)) << bit
-        output[outcomes == 2 ** len(tests) - 1] += value
-        shares = np.array([share for _, _, share in tests.values()])
-        for feature, credits in zip(tests, value * _credit_table(shares, (nodes + 1) / 2, weights / 2), strict=True):
-            contributions[feature] += credits[outcomes]
-    return contributions, output
-
-
-def shapley_values(trees: Trees, table: DataFrame, features: Sequence[str] | None = None) -> DataFrame:
-    """One row per user and feature: `feature_value`, `contribution`, `base_value` and the user's `margin`.
+class _Explainer:
+    """Explains batch after batch of users by the same leaves."""
+
+    def __init__(self, leaves: list[Leaf]):
+        self.leaves = leaves
+        longest_path = max((len(tests) for _, tests in leaves), default=0)
+        nodes, weights = np.polynomial.legendre.leggauss(longest_path // 2 + 1)
+        self._quadrature = (nodes + 1) / 2, weights / 2
+        self._tables: dict[int, np.ndarray] = {}
+        self._free_bytes = _TABLE_BYTES
+
+    def explain(self, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The contributions `[feature, user]` and the ensemble's output for `values[feature, user]`."""
+        contributions, output = np.zeros_like(values), np.zeros(values.shape[1])
+        for number, (value, tests) in enumerate(self.leaves):
+            outcomes = np.zeros(values.shape[1], dtype=np.intp)
+            for bit, (feature, (low, high, _)) in enumerate(tests.items()):
+                outcomes |= ((values[feature] > low) & (values[feature] <= high)) << bit
+            output[outcomes == 2 ** len(tests) - 1] += value
+            for feature, credits in zip(tests, self._table(number), strict=True):
+                contributions[feature] += credits[outcomes]
+        return contributions, output
+
+    def _table(self, number: int) -> np.ndarray:
+        if number in self._tables:
+            return self._tables[number]
+        value, tests = self.leaves[number]
+        table = value * _credit_table(np.array([share for _, _, share in tests.values()]), *self._quadrature)
+        if table.nbytes <= self._free_bytes:
+            self._tables[number] = table
+            self._free_bytes -= table.nbytes
+        return table
+
+
+def shapley_values(
+    trees: Trees, table: DataFrame, features: Sequence[str] | None = None, keep: Sequence[str] = ()
+) -> DataFrame:
+    """Per user and feature: the columns `keep`, `feature_value`, `contribution`, `base_value` and the user's `margin`.
 
     The base value and a user's contributions add up to the margin. `features` defaults to the tested ones.
     """
     features = list(trees.tested_features if features is None else features)
     leaves = _leaves(trees, features)
     base_value = math.fsum(value * math.prod(share for _, _, share in tests.values()) for value, tests in leaves)
+    ship_library(table.sparkSession)
     shared_leaves = table.sparkSession.sparkContext.broadcast(leaves)
 
     def explain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        explainer = _Explainer(shared_leaves.value)
         for batch in batches:
             values = batch["values"].flatten().to_numpy().reshape(batch.num_rows, len(features))
-            contributions, output = _explain_batch(shared_leaves.value, np.ascontiguousarray(values.T))
+            contributions, output = explainer.explain(np.ascontiguousarray(values.T))
             offsets = np.arange(batch.num_rows + 1, dtype=np.int32) * len(features)
             per_user = pa.ListArray.from_arrays(offsets, contributions.T.ravel())
             yield batch.append_column("contributions", per_user).append_column("margin", pa.array(output))
 
     values = f"CAST({array(model_inputs(table, features).values())} AS ARRAY<DOUBLE>)"
-    users = use_all_cores(table.select("user_id", *named(values=values)), "user_id")
+    users = use_all_cores(table.select("user_id", *keep, *named(values=values)), "user_id")
     explained = users.mapInArrow(explain, f"{users.schema.toDDL()}, contributions array<double>, margin double")
     return explained.selectExpr("*", "posexplode(contributions) AS (place, contribution)").select(
         "user_id",
+        *keep,
         *named(feature=f"string({array(map(literal, features))}[place])", feature_value="values[place]"),
         "contribution",
         *named(base_value=literal(base_value)),

@@ -4,6 +4,8 @@ Users are ranked within their class by a seeded hash of their id, and the rankin
 `randomSplit` and `sampleBy` would give inexact sizes that change with the partitioning.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 
 from holdfast.functions.sql import literal, named
@@ -14,11 +16,23 @@ from holdfast.operators.skew import overall
 SEED = 42
 
 
-def assign_splits(table: DataFrame, test: float = 0.20, validation: float = 0.15, seed: int = SEED) -> DataFrame:
+@dataclass(frozen=True)
+class SplitSizes:
+    """The shares of the users that are held out. The rest are for training."""
+
+    validation_share: float = 0.15
+    test_share: float = 0.20
+
+    def __post_init__(self):
+        if min(self.validation_share, self.test_share) < 0 or self.validation_share + self.test_share >= 1:
+            raise ValueError(f"The shares must not be negative, and must leave users to train on: {self}")
+
+
+def assign_splits(table: DataFrame, sizes: SplitSizes = SplitSizes(), seed: int = SEED) -> DataFrame:
     """Add `split`: 'test' and 'validation' for the given shares of each class, and 'train' for the rest."""
     split = f"""CASE
-        WHEN rank <= rint(rank_total * {literal(test)}) THEN 'test'
-        WHEN rank <= rint(rank_total * {literal(test + validation)}) THEN 'validation'
+        WHEN rank <= rint(rank_total * {literal(sizes.test_share)}) THEN 'test'
+        WHEN rank <= rint(rank_total * {literal(sizes.test_share + sizes.validation_share)}) THEN 'validation'
         ELSE 'train'
     END"""
     ranked = shuffled_rank(table, ["churn"], ["user_id"], seed, "split")

@@ -17,8 +17,9 @@ from holdfast.models.package import ModelPackage
 from holdfast.models.preprocessing import Preprocessor
 from holdfast.models.scaling import Scaler
 from holdfast.models.splits import SEED, assign_folds
+from holdfast.models.vectors import TrainingSet, VectorLearner
 from holdfast.operators.evaluation import classification_metrics, roc_auc
-from holdfast.operators.features import feature_names
+from holdfast.operators.features import align, feature_names
 from holdfast.sources.scratch import materialize
 
 BASELINES: Mapping[str, Learner] = {
@@ -44,8 +45,13 @@ class TrainedModels:
 
     @classmethod
     def fit(cls, train: DataFrame, features: Sequence[str], learners: Mapping[str, Learner]) -> "TrainedModels":
-        """Fit all learners side by side. The table is read many times, so it should be stored or materialized."""
-        fits = {name: partial(learner.fit, train, features) for name, learner in learners.items()}
+        """Fit all learners side by side, on one shared training set. The table should be stored or materialized."""
+        sharing = [name for name, learner in learners.items() if isinstance(learner, VectorLearner)]
+        shared = TrainingSet.of(train, features) if sharing else None
+        fits = {
+            name: partial(learner.fit_on, shared) if name in sharing else partial(learner.fit, train, features)
+            for name, learner in learners.items()
+        }
         return cls(run_concurrently(train.sparkSession, fits))
 
     def __getitem__(self, name: str) -> Model:
@@ -59,7 +65,7 @@ class TrainedModels:
 
     def predict(self, table: DataFrame) -> DataFrame:
         """Every model's predictions for the table, told apart by `model_name`."""
-        scorings = {name: partial(_tagged_predictions, self[name], table, model_name=name) for name in self.models}
+        scorings = {name: partial(_named_predictions, self[name], table, name) for name in self.models}
         return _union(run_concurrently(table.sparkSession, scorings).values())
 
 
@@ -74,14 +80,13 @@ def cross_validate(
 
     All learners get the same stratified folds, and scalers are fitted inside each fold.
     """
-    dealt = materialize(assign_folds(table.select("user_id", "churn", *features), folds, seed))
+    dealt = materialize(assign_folds(align(table, features), folds, seed))
 
-    def hold_out(name: str, fold: int) -> DataFrame:
-        model = learners[name].fit(dealt.where(F.col("fold") != fold), features)
-        return _tagged_predictions(model, dealt.where(F.col("fold") == fold), model_name=name, fold=fold)
+    def hold_out(fold: int) -> DataFrame:
+        models = TrainedModels.fit(dealt.where(F.col("fold") != fold), features, learners)
+        return models.predict(dealt.where(F.col("fold") == fold)).withColumn("fold", F.lit(fold))
 
-    # The slowest learners are listed last, and should start first.
-    runs = {(name, fold): partial(hold_out, name, fold) for name in reversed(learners) for fold in range(folds)}
+    runs = {fold: partial(hold_out, fold) for fold in range(folds)}
     areas = roc_auc(_union(run_concurrently(table.sparkSession, runs).values()), ["model_name", "fold"])
     summarised = areas.withColumnRenamed("users", "fold_users").selectExpr(
         "model_name",
@@ -100,19 +105,18 @@ def measure(predictions: DataFrame) -> dict[str, float | None]:
     return classification_metrics(predictions).first().asDict()
 
 
-def fit_default_model(table: DataFrame) -> ModelPackage:
+def fit_default_model(table: DataFrame, features: Sequence[str] | None = None) -> ModelPackage:
     """The model to use when none is stored: logistic, on all users' standardised features.
 
     Its metrics are measured on those same users, so they flatter it.
     """
-    model = LogisticLearner(fit_scaler=Scaler.fit_standard).fit(table, feature_names(table))
+    model = LogisticLearner(fit_scaler=Scaler.fit_standard).fit(table, features or feature_names(table))
     return ModelPackage("default_logistic_regression", model, measure(model.predict(table)))
 
 
-def _tagged_predictions(model: Model, table: DataFrame, **tags: str | int) -> DataFrame:
+def _named_predictions(model: Model, table: DataFrame, name: str) -> DataFrame:
     """Materialized, so that later plans need not carry a large model around."""
-    constants = named(**{name: literal(value) for name, value in tags.items()})
-    return materialize(model.predict(table).select(*constants, "*"))
+    return materialize(model.predict(table).select(*named(model_name=literal(name)), "*"))
 
 
 def _union(parts: Iterable[DataFrame]) -> DataFrame:

@@ -1,16 +1,20 @@
-"""The boundary to MLlib: feature vectors and weighted training sets."""
+"""The boundary to the solvers: feature vectors and weighted training sets. Folded one-hot flags stay sparse."""
 
 import math
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
-from typing import NamedTuple
+from dataclasses import dataclass
 
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from holdfast.functions.sql import array, lookup, named
+from holdfast.functions.sql import array, lookup, named, struct
+from holdfast.models.base import Model
 from holdfast.models.splits import class_weights
-from holdfast.operators.features import model_inputs
+from holdfast.operators.features import folded_flags, look_up_flags, model_inputs
 from holdfast.sources.scratch import materialize
 
 # A fit makes hundreds of passes, so tasks must be long enough to be worth scheduling. They start at the
@@ -18,29 +22,82 @@ from holdfast.sources.scratch import materialize
 _MIN_TASK_ROWS, _MAX_TASK_ROWS, _SMALL_TASKS = 25_000, 500_000, 64
 
 
-class TrainingSet(NamedTuple):
-    """`rows` of `(features, label, weight)`, and their number, which is also the sum of the weights."""
+@dataclass(frozen=True)
+class VectorLayout:
+    """How a table supplies `features`: those at the places `dense` as columns, and the others as folded flags."""
 
+    features: Sequence[str]
+    dense: Sequence[int]
+
+    @classmethod
+    def of(cls, table: DataFrame, features: Sequence[str]) -> "VectorLayout":
+        """The layout of the features in a table."""
+        flags = folded_flags(table, features)
+        return cls(features, [place for place, name in enumerate(features) if name not in flags])
+
+    def gather(self, table: DataFrame) -> DataFrame:
+        """Add `_values`, the dense `model_inputs`, and `_flags`, the places of the flags that are 1."""
+        dense = [self.features[place] for place in self.dense]
+        flags = {self.features[place]: place for place in sorted(set(range(len(self.features))) - set(self.dense))}
+        values = F.expr(array(model_inputs(table, dense).values())).cast("array<double>")
+        return look_up_flags(table, flags, "_flags", "int").withColumn("_values", values)
+
+    def vector(self) -> Column:
+        """The column `features`, an MLlib vector of what `gather` added."""
+        if len(self.dense) == len(self.features):
+            return array_to_vector(F.col("_values")).alias("features")
+        places = f"concat({array(map(str, self.dense))}, _flags)"
+        values = "concat(_values, array_repeat(1D, size(_flags)))"
+        cells = f"array_sort(zip_with({places}, {values}, (place, value) -> struct(place AS place, value AS value)))"
+        # SQL has no constructor for sparse vectors, but it can read their stored form.
+        stored = struct(type="0", size=str(len(self.features)), indices=f"{cells}.place", values=f"{cells}.value")
+        wrapped = F.to_json(F.struct(F.expr(stored).alias("vector")))
+        return F.from_json(wrapped, StructType().add("vector", VectorUDT()))["vector"].alias("features")
+
+
+@dataclass(frozen=True)
+class TrainingSet:
+    """The `users` of a `table`, stored once in `partitions` as `rows` of `(_values, _flags, label, weight)`.
+
+    Both classes weigh the same, and the weights add up to the number of users.
+    """
+
+    table: DataFrame
+    layout: VectorLayout
     rows: DataFrame
     users: int
+    partitions: int
 
+    @classmethod
+    def of(cls, train: DataFrame, features: Sequence[str]) -> "TrainingSet":
+        """Store the training users.
 
-def feature_vector(table: DataFrame, features: Sequence[str]) -> Column:
-    """The column `features`, an MLlib vector of the table's `model_inputs`."""
-    return array_to_vector(F.expr(array(model_inputs(table, features).values()))).alias("features")
+        MLlib draws its samples per partition and in row order. Both are fixed here by the user ids alone, so
+        that a rerun draws the same samples however the input was laid out.
+        """
+        classes = class_weights(train).collect()
+        if {row.churn for row in classes} != {0, 1}:
+            raise ValueError("Training needs both churned and retained users, and a label for everyone")
+        users = sum(row.users for row in classes)
+        partitions = max(min(math.ceil(users / _MIN_TASK_ROWS), _SMALL_TASKS), math.ceil(users / _MAX_TASK_ROWS))
+        targets = named(label="double(churn)", weight=lookup("churn", {row.churn: row.weight for row in classes}))
+        layout = VectorLayout.of(train, features)
+        gathered = layout.gather(train).select("user_id", "_values", "_flags", *targets)
+        arranged = gathered.repartition(partitions, "user_id").sortWithinPartitions("user_id").drop("user_id")
+        return cls(train, layout, materialize(arranged), users, partitions)
 
+    def vectors(self) -> DataFrame:
+        """The rows as MLlib takes them: `(features, label, weight)`."""
+        return self.rows.select(self.layout.vector(), "label", "weight")
 
-def training_set(train: DataFrame, features: Sequence[str]) -> TrainingSet:
-    """The users as vectors, weighted so that both classes count the same.
 
-    MLlib draws its samples per partition and in row order. Both are fixed here by the user ids alone, so
-    that a rerun draws the same samples however the input was laid out.
-    """
-    classes = class_weights(train).collect()
-    if {row.churn for row in classes} != {0, 1}:
-        raise ValueError("Training needs both churned and retained users, and a label for everyone")
-    users = sum(row.users for row in classes)
-    partitions = max(min(math.ceil(users / _MIN_TASK_ROWS), _SMALL_TASKS), math.ceil(users / _MAX_TASK_ROWS))
-    targets = named(label="double(churn)", weight=lookup("churn", {row.churn: row.weight for row in classes}))
-    arranged = train.repartition(partitions, "user_id").sortWithinPartitions("user_id")
-    return TrainingSet(materialize(arranged.select(feature_vector(train, features), *targets)), users)
+class VectorLearner(ABC):
+    """A learner that works on a `TrainingSet`, which several learners can share."""
+
+    def fit(self, train: DataFrame, features: Sequence[str]) -> Model:
+        """Fit on a training set of its own."""
+        return self.fit_on(TrainingSet.of(train, features))
+
+    @abstractmethod
+    def fit_on(self, training_set: TrainingSet) -> Model:
+        """Fit on a stored training set."""

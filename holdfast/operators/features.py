@@ -5,16 +5,25 @@ from collections.abc import Iterable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from holdfast.functions.sql import finite_or_zero, flag, lookup, named, on_circle, quoted, whole_days
+from holdfast.functions import history
+from holdfast.functions.sql import array, finite_or_zero, flag, lookup, named, on_circle, quoted, whole_days
 from holdfast.operators.labels import first_sessions
 from holdfast.operators.profiling import numeric_columns
 from holdfast.operators.sequences import trend_features
+from holdfast.operators.skew import largest_keys
 from holdfast.operators.users import BEHAVIOUR, ENGAGEMENT, FINANCES, describe_users
-from holdfast.schemas import FEATURE_PREFIX, TIER_LEVELS
+from holdfast.schemas import TIER_LEVELS
+from holdfast.sources.constants import constant_table
+from holdfast.sources.scratch import materialize
 
 logger = logging.getLogger(__name__)
 
+# The type of a column that holds a whole group of one-hot features, folded: the level that is set and the name of its
+# feature, or null if none is. The names start with that of the column. Models read such a table like the wide one.
+FLAG_GROUP = "struct<level:string,feature:string>"
+
 
 class Feature(NamedTuple):
     """A feature of the first session: the session column that it reads, and a formula over it."""
@@ -52,17 +61,34 @@ RAW_FEATURES = {
 }
 
 # The dashboard's features: those that it shares with the raw ones, in its own order, and then its own.
-_ALSO_SERVED = """
-    hour day_of_week weekend holiday bet_amount win_amount net_result won length games_played
-    bonus_used deposited deposit_amount withdrew user_age device game_type
-""".split()
+_ALSO_SERVED = (
+    "first_session_hour",
+    "first_session_day_of_week",
+    "first_session_weekend",
+    "first_session_holiday",
+    "first_session_bet_amount",
+    "first_session_win_amount",
+    "first_session_net_result",
+    "first_session_won",
+    "first_session_length",
+    "first_session_games_played",
+    "first_session_bonus_used",
+    "first_session_deposited",
+    "first_session_deposit_amount",
+    "first_session_withdrew",
+    "first_session_user_age",
+    "first_session_device",
+    "first_session_game_type",
+)
 SERVING_FEATURES = {
-    **{FEATURE_PREFIX + name: RAW_FEATURES[FEATURE_PREFIX + name] for name in _ALSO_SERVED},
+    **{name: RAW_FEATURES[name] for name in _ALSO_SERVED},
+    "first_session_account_age": Feature(
+        "account_created_at", f"int({whole_days('try_cast({} AS TIMESTAMP_NTZ)', 'timestamp')})"
+    ),
     "first_session_vip_tier_encoded": Feature("vip_tier", f"{lookup('{0}', TIER_LEVELS, 1)} - 1"),
     "first_session_campaign": Feature("campaign_type", "coalesce({}, 'none')"),
     "first_session_is_sports": Feature("sport_type", flag("{} IS NOT NULL")),
 }
-_AGE_SINCE_CREATION = Feature("account_created_at", whole_days("try_cast({} AS TIMESTAMP_NTZ)", "timestamp"))
 
 # Periodic columns, with the name of their sine and cosine and the length of their period.
 CYCLES = {
@@ -73,37 +99,51 @@ CYCLES = {
 }
 
 
-def _extract(sessions: DataFrame, features: Mapping[str, Feature]) -> DataFrame:
-    sources = sorted({"timestamp", *(feature.source for feature in features.values())})
+def _sources(features: Mapping[str, Feature]) -> list[str]:
+    return sorted({"timestamp", *(feature.source for feature in features.values())})
+
+
+def _extract(sessions: DataFrame, features: Mapping[str, Feature], tie_break: Sequence[str]) -> DataFrame:
     values = {name: feature.formula.format(feature.source) for name, feature in features.items()}
-    return first_sessions(sessions, sources).select("user_id", *named(**values), "churn")
+    return first_sessions(sessions, _sources(features), tie_break).select("user_id", *named(**values), "churn")
+
 
+def first_session_matrix(
+    sessions: DataFrame,
+    names: Iterable[str] = tuple(RAW_FEATURES),
+    tie_break: Sequence[str] = history.BY_SESSION_ID,
+    **extras: str,
+) -> DataFrame:
+    """Per user: the named raw features (all by default), gaps and text as they are, and `churn`.
 
-def first_session_matrix(sessions: DataFrame, names: Iterable[str] = tuple(RAW_FEATURES)) -> DataFrame:
-    """Per user: the named raw features (all by default), gaps and text as they are, and `churn`."""
-    return _extract(sessions, {name: RAW_FEATURES[name] for name in names})
+    `extras` name further columns to copy from the first session.
+    """
+    copies = {name: Feature(source) for name, source in extras.items()}
+    return _extract(sessions, {name: RAW_FEATURES[name] for name in names} | copies, tie_break)
 
 
 def full_history_matrix(sessions: DataFrame) -> DataFrame:
-    """The first-session matrix plus the behavioural, financial, engagement and trend features."""
+    """The first-session matrix plus the behavioural, financial, engagement and trend features.
+
+    The first session comes from the same aggregate as the plain measures, which also shows the largest accounts.
+    """
     logger.warning("Whole-history features reveal the label; use them for analysis, not for prediction")
-    matrix = (
-        first_session_matrix(sessions)
-        .join(describe_users(sessions, BEHAVIOUR | FINANCES | ENGAGEMENT), "user_id")
-        .join(trend_features(sessions), "user_id")
-    )
-    return matrix.selectExpr("* EXCEPT (churn)", "churn")
+    measures, first = BEHAVIOUR | FINANCES | ENGAGEMENT, history.first_row(_sources(RAW_FEATURES))
+    users = materialize(describe_users(sessions, measures | {"first": first}))
+    trends = trend_features(sessions, largest_keys(users, "user_id", "total_sessions"))
+    firsts = {name: feature.formula.format(f"first.{feature.source}") for name, feature in RAW_FEATURES.items()}
+    label = named(churn=history.churn("first", "deposit_count"))
+    return users.join(trends, "user_id").select("user_id", *named(**firsts), *measures, *trends.columns[1:], *label)
 
 
-def serving_matrix(sessions: DataFrame) -> DataFrame:
+def serving_matrix(sessions: DataFrame, tie_break: Sequence[str] = history.BY_SESSION_ID) -> DataFrame:
     """The dashboard's lighter features, for use when no feature table has been saved.
 
     They need no label means, so country and payment method are left out. Tiers count from 0, any named
     sport marks a sports session, and account age exists only if sessions have `account_created_at`.
     """
-    if _AGE_SINCE_CREATION.source in sessions.columns:
-        return _extract(sessions, SERVING_FEATURES | {"first_session_account_age": _AGE_SINCE_CREATION})
-    return _extract(sessions, SERVING_FEATURES)
+    available = {name: feature for name, feature in SERVING_FEATURES.items() if feature.source in sessions.columns}
+    return _extract(sessions, available, tie_break)
 
 
 def tier_level(tier: str) -> str:
@@ -125,13 +165,44 @@ def feature_names(table: DataFrame) -> list[str]:
     return [name for name in numeric_columns(table) if name not in ("user_id", "churn")]
 
 
+def flag_groups(table: DataFrame) -> list[str]:
+    """The columns of the type `FLAG_GROUP`."""
+    return [name for name, kind in table.dtypes if kind == FLAG_GROUP]
+
+
+def folded_flags(table: DataFrame, features: Iterable[str]) -> dict[str, str]:
+    """Those of the features that the table holds in folded form, each with the column of its group."""
+    columns, groups = set(table.columns), flag_groups(table)
+    absent = (name for name in features if name not in columns)
+    return {name: group for name in absent for group in groups if name.startswith(f"{group}_")}
+
+
+def look_up_flags(table: DataFrame, values: Mapping[str, float], name: str, kind: str) -> DataFrame:
+    """Add the array `name`, with the `values` of a user's folded flags that are 1. A model bounds their number."""
+    groups = flag_groups(table) if values else []
+    known = constant_table(table.sparkSession, values.items(), _feature="string", _value=kind) if groups else None
+    found = [f"_value_{number}" for number in range(len(groups))]
+    for group, column in zip(groups, found, strict=True):
+        is_set = F.expr(f"{quoted(group)}.feature = _feature")
+        table = table.join(F.broadcast(known.withColumnRenamed("_value", column)), is_set, "left").drop("_feature")
+    return table.withColumn(name, F.expr(f"array_compact(CAST({array(found)} AS ARRAY<{kind}>))")).drop(*found)
+
+
 def model_inputs(table: DataFrame, features: Sequence[str]) -> dict[str, str]:
     """How a model reads each feature from a table: as a double, with absent, missing and infinite values as 0."""
-    present = set(table.columns)
-    return {name: finite_or_zero(quoted(name)) if name in present else "0D" for name in features}
+    inputs = dict.fromkeys(features, "0D")
+    inputs |= {name: finite_or_zero(quoted(name)) for name in inputs.keys() & table.columns}
+    for name, group in folded_flags(table, features).items():
+        inputs[name] = lookup(f"{quoted(group)}.feature", {name: 1.0}, 0.0)
+    return inputs
 
 
 def align(table: DataFrame, features: Sequence[str]) -> DataFrame:
-    """The key, the label if there is one, and exactly the given features in their order, as `model_inputs`."""
+    """The key, the label if there is one, and exactly the given features in their order, as `model_inputs`.
+
+    Folded flags stay folded, and come last.
+    """
     identity = [name for name in ("user_id", "churn") if name in table.columns]
-    return table.select(*identity, *named(**model_inputs(table, features)))
+    flags = folded_flags(table, features)
+    dense = model_inputs(table, [name for name in features if name not in flags])
+    return table.select(*identity, *named(**dense), *dict.fromkeys(flags.values()))

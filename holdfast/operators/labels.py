@@ -69,8 +69,8 @@ def label_report(sessions: DataFrame, tie_break: Sequence[str] = history.BY_SESS
     )
 
 
-def churn_labels_within(sessions: DataFrame, days: int) -> DataFrame:
-    """Per user: the times of the first session and the first redeposit, and `churn_<days>d`.
+def with_first_redeposit(firsts: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Add `first_redeposit_time` to first sessions, which must have their `deposit_amount`.
 
     The first redeposit is the earliest timed deposit, unless the first session itself has one; then it
     is the second earliest.
@@ -84,18 +84,16 @@ def churn_labels_within(sessions: DataFrame, days: int) -> DataFrame:
         .groupBy("user_id")
         .agg(*named(earliest="min(timestamp)", second="max(if(no = 2, timestamp, NULL))"))
     )
+    redeposit = named(first_redeposit_time=f"if({history.HAS_DEPOSIT}, second, earliest)")
+    return firsts.join(deposits, "user_id", "left").select(*firsts.columns, *redeposit)
+
+
+def churn_labels_within(sessions: DataFrame, days: int) -> DataFrame:
+    """Per user: the times of the first session and the first redeposit, and `churn_<days>d`."""
     in_time = f"first_redeposit_time <= timestamp + make_dt_interval({days})"
-    return (
-        first_sessions(sessions, ["timestamp", "deposit_amount"])
-        .join(deposits, "user_id", "left")
-        .select(
-            "user_id",
-            *named(
-                first_session_time="timestamp",
-                first_redeposit_time=f"if({history.HAS_DEPOSIT}, second, earliest)",
-                **{f"churn_{days}d": f"1 - {flag(in_time)}"},
-            ),
-        )
+    users = with_first_redeposit(first_sessions(sessions, ["timestamp", "deposit_amount"]), sessions)
+    return users.selectExpr(
+        "user_id", "timestamp AS first_session_time", "first_redeposit_time", f"1 - {flag(in_time)} AS churn_{days}d"
     )
 
 

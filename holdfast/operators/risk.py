@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.economics import Economics
-from holdfast.functions.risk import ATTENTION_BANDS, RISK_BANDS, outcome_name, risk_category
+from holdfast.functions.risk import ATTENTION_BANDS, DECISION_THRESHOLD, RISK_BANDS, outcome_name, risk_category
 from holdfast.functions.sql import array, finite_or_null, literal, named, struct
 from holdfast.operators.ordering import partition_by
 
@@ -17,10 +17,16 @@ RISK_COLUMNS = {
     "retention_probability": "1 - probability",
     "risk_category": risk_category("probability"),
 }
+# How a user appears whose outcome is still open.
+ALERT_COLUMNS = {
+    "churn_probability": "probability",
+    "risk_category": risk_category("probability"),
+    "alert": f"probability > {DECISION_THRESHOLD}",
+}
 
 
-def _in_bands(bands: Sequence[str]) -> str:
-    """Written as ranges of the probability, which Parquet readers can apply."""
+def in_bands(bands: Sequence[str]) -> str:
+    """The condition for the named bands, written as ranges of the probability, which Parquet readers can apply."""
     ranges, ceiling = {}, "true"
     for band in RISK_BANDS:
         ranges[band.name] = f"(probability >= {band.floor}D AND {ceiling})"
@@ -32,7 +38,7 @@ def _in_bands(bands: Sequence[str]) -> str:
 
 def risk_list(scores: DataFrame, bands: Sequence[str] | None = None) -> DataFrame:
     """Each user's known outcome, probabilities and risk band; with `bands`, only the users in them."""
-    chosen = scores if bands is None else scores.where(_in_bands(bands))
+    chosen = scores if bands is None else scores.where(in_bands(bands))
     return chosen.select("user_id", *named(**RISK_COLUMNS))
 
 
@@ -42,7 +48,7 @@ def band_distribution(scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         struct(
             risk_category=literal(band.name),
             recommended_action=literal(band.action),
-            users=f"count_if({_in_bands([band.name])})",
+            users=f"count_if({in_bands([band.name])})",
         )
         for band in RISK_BANDS
     ]
@@ -59,7 +65,7 @@ def exposure(scores: DataFrame, by: Sequence[str] = (), economics: Economics = E
     clv, success = literal(economics.average_clv), literal(economics.success_rate)
     return scores.groupBy(*by).agg(
         *named(
-            high_risk_users=f"count_if({_in_bands(ATTENTION_BANDS)})",
+            high_risk_users=f"count_if({in_bands(ATTENTION_BANDS)})",
             value_at_risk=f"high_risk_users * {clv} * {literal(economics.high_risk_churn_rate)}",
             users_saved=f"floor(high_risk_users * {success})",
             value_saved=f"high_risk_users * {success} * {clv}",
@@ -71,7 +77,7 @@ def riskiest_users(scores: DataFrame, by: Sequence[str] = (), places: int = 100)
     """The Critical and High users with the highest probabilities, ties in `user_id` order."""
     # The rank filter is applied before the shuffle too, so each task sends only its own leaders.
     rank = f"row_number() OVER ({partition_by(by)} ORDER BY probability DESC, user_id)"
-    ranked = scores.where(_in_bands(ATTENTION_BANDS)).select("*", *named(risk_rank=rank))
+    ranked = scores.where(in_bands(ATTENTION_BANDS)).select("*", *named(risk_rank=rank))
     return ranked.where(f"risk_rank <= {places}").select(*by, "risk_rank", "user_id", *named(**RISK_COLUMNS))
 
 
@@ -95,5 +101,5 @@ def select_audience(
         if minimum is not None:
             profiles = profiles.where(F.col(column) >= minimum)
     banding = named(churn_probability="probability", risk_category=risk_category("probability"))
-    chosen = scores.where(_in_bands(bands)).join(profiles, "user_id")
+    chosen = scores.where(in_bands(bands)).join(profiles, "user_id")
     return chosen.select(*by, "user_id", *banding, "vip_level", "session_length")

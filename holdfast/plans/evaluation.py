@@ -1,14 +1,19 @@
 """Reports on how well the models in the score table predicted churn."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
+from holdfast.functions.economics import Economics
 from holdfast.operators import campaigns, distributions, evaluation, thresholds
 from holdfast.sources.tables import PER_MODEL, read_predictions, read_scores
 
 
-def model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each model's confusion counts, classification metrics and return on a bonus campaign."""
-    return campaigns.all_metrics(read_predictions(spark, data_dir), PER_MODEL)
+def model_metrics(
+    spark: SparkSession, data_dir: str, campaign: str = "bonus", economics: Economics = Economics()
+) -> DataFrame:
+    """Each model's confusion counts, classification metrics and return on a retention campaign."""
+    return campaigns.all_metrics(read_predictions(spark, data_dir), PER_MODEL, campaign, economics)
 
 
 def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,9 +51,11 @@ def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return thresholds.sweep(read_predictions(spark, data_dir), PER_MODEL)
 
 
-def optimal_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each model's best decision threshold for F1, for F2 and for Youden's J."""
-    return thresholds.best_thresholds(read_predictions(spark, data_dir), PER_MODEL).drop("tp", "fp")
+def optimal_threshold(
+    spark: SparkSession, data_dir: str, metrics: Sequence[str] = thresholds.TUNABLE_METRICS
+) -> DataFrame:
+    """Each model's best decision threshold for each of the `metrics`: F1, F2 and Youden's J."""
+    return thresholds.best_thresholds(read_predictions(spark, data_dir), PER_MODEL, metrics).drop("tp", "fp")
 
 
 def probability_histogram(spark: SparkSession, data_dir: str) -> DataFrame:

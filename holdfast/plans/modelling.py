@@ -1,5 +1,7 @@
 """Single models on the saved feature table: splitting, fitting, scoring and explaining."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.functions.sql import flag, literal, named
@@ -14,9 +16,9 @@ from holdfast.sources.scratch import materialize
 from holdfast.sources.tables import read_features
 
 
-def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every user's fold out of five, balanced by churn."""
-    return splits.assign_folds(read_features(spark, data_dir).select("user_id", "churn"))
+def stratified_folds(spark: SparkSession, data_dir: str, folds: int = 5) -> DataFrame:
+    """Every user's fold, balanced by churn."""
+    return splits.assign_folds(read_features(spark, data_dir).select("user_id", "churn"), folds)
 
 
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,10 +75,12 @@ def gradient_boosting(spark: SparkSession, data_dir: str, learner: BoostingLearn
     return _fit_and_predict(read_features(spark, data_dir), learner)
 
 
-def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each classifier's ROC-AUC and its spread over five stratified folds."""
+def cross_validate(
+    spark: SparkSession, data_dir: str, classifiers: Mapping[str, Learner] = training.CLASSIFIERS, folds: int = 5
+) -> DataFrame:
+    """Each classifier's ROC-AUC and its spread over stratified folds."""
     table = read_features(spark, data_dir)
-    return training.cross_validate(table, feature_names(table))
+    return training.cross_validate(table, feature_names(table), classifiers, folds)
 
 
 def model_importance(spark: SparkSession, data_dir: str, learner: ForestLearner = ForestLearner()) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from holdfast.functions.economics import Economics
 from holdfast.functions.risk import risk_category, rule_of_thumb
 from holdfast.functions.sql import named
 from holdfast.operators import campaigns, risk
@@ -27,9 +28,9 @@ def risk_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return risk.band_distribution(read_scores(spark, data_dir), PER_MODEL)
 
 
-def value_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+def value_at_risk(spark: SparkSession, data_dir: str, economics: Economics = Economics()) -> DataFrame:
     """The customer value at risk among each model's high-risk users, and what intervening could save."""
-    return risk.exposure(read_scores(spark, data_dir), PER_MODEL)
+    return risk.exposure(read_scores(spark, data_dir), PER_MODEL, economics)
 
 
 def top_risk_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,24 +38,26 @@ def top_risk_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return risk.riskiest_users(read_scores(spark, data_dir), PER_MODEL)
 
 
-def campaign_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def campaign_comparison(spark: SparkSession, data_dir: str, economics: Economics = Economics()) -> DataFrame:
     """The return of the four retention campaigns on each model's predicted churners."""
-    return campaigns.compare_campaigns(read_predictions(spark, data_dir), PER_MODEL)
+    return campaigns.compare_campaigns(read_predictions(spark, data_dir), PER_MODEL, economics)
 
 
-def tuned_threshold_roi(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each campaign earns at a model's F2-optimal threshold, against its default predictions."""
-    return campaigns.tuned_returns(read_predictions(spark, data_dir), PER_MODEL)
+def tuned_threshold_roi(
+    spark: SparkSession, data_dir: str, metric: str = "f2", economics: Economics = Economics()
+) -> DataFrame:
+    """What each campaign earns at a model's best threshold for `metric`, against its default predictions."""
+    return campaigns.tuned_returns(read_predictions(spark, data_dir), PER_MODEL, metric, economics)
 
 
-def intervention_value(spark: SparkSession, data_dir: str) -> DataFrame:
+def intervention_value(spark: SparkSession, data_dir: str, economics: Economics = Economics()) -> DataFrame:
     """What each campaign is expected to earn on each scored user."""
-    return campaigns.intervention_values(_valued_scores(spark, data_dir), PER_MODEL)
+    return campaigns.intervention_values(_valued_scores(spark, data_dir), PER_MODEL, economics)
 
 
-def risk_tiered_campaign_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+def risk_tiered_campaign_plan(spark: SparkSession, data_dir: str, economics: Economics = Economics()) -> DataFrame:
     """The budget of the recommended plan: email, bonus or VIP manager, by risk level."""
-    return campaigns.tiered_budget(_valued_scores(spark, data_dir), PER_MODEL)
+    return campaigns.tiered_budget(_valued_scores(spark, data_dir), PER_MODEL, economics=economics)
 
 
 def heuristic_score(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ therefore handled as a table of lines, `(file_name, line_no, line_text)`, joined
 """
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +29,7 @@ _FORMATS = {
     "date": _DAY,
     "timestamp_ntz": f"{_DAY}[ T]{_HOUR_MINUTE}:[0-5][0-9](Z|[+-]{_HOUR_MINUTE})?",
 }
+_OPTIONAL_TIME = "optional time"
 _FLAG_SPELLINGS = {"1": 1, "True": 1, "0": 0, "False": 0}
 
 # Most lines hold no quote and take the plain split. A quoted field is one or more quoted runs.
@@ -66,12 +67,18 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 class SessionExports:
-    """A table of export lines, read against the declared `columns` (name to type)."""
+    """A table of export lines, read against the declared `columns` (name to type).
 
-    def __init__(self, lines: DataFrame, columns: Mapping[str, str] = SESSION_COLUMNS):
+    `optional_times` are further columns, which hold a time or a date. They are null where they cannot be read, and
+    never cost a record its place.
+    """
+
+    def __init__(
+        self, lines: DataFrame, columns: Mapping[str, str] = SESSION_COLUMNS, optional_times: Sequence[str] = ()
+    ):
         self.lines = lines
-        self.columns = columns
-        self._names = array(map(literal, columns))
+        self.columns = {**columns, **dict.fromkeys(optional_times, _OPTIONAL_TIME)}
+        self._names = array(map(literal, self.columns))
         self._headers = Lookup(self._read_headers(), "file_name")
 
     def _read_headers(self) -> DataFrame:
@@ -119,7 +126,7 @@ class SessionExports:
         problems = {"size(fields) != width": "wrong field count"} | {
             f"{name}_text IS NOT NULL AND {name} IS NULL": f"unreadable {name}"
             for name, kind in self.columns.items()
-            if kind != "string"
+            if kind not in ("string", _OPTIONAL_TIME)
         }
         parsed = (
             body.select("*", *named(fields=_FIELDS))
@@ -146,6 +153,8 @@ def _parse(name: str, kind: str, text: str) -> str:
     """The typed value of a field, or null if its text does not follow the format."""
     if kind == "string":
         return text
+    if kind == _OPTIONAL_TIME:
+        return f"coalesce({_parse(name, 'timestamp_ntz', text)}, CAST({_parse(name, 'date', text)} AS TIMESTAMP_NTZ))"
     if name in FLAG_COLUMNS:
         return lookup(text, _FLAG_SPELLINGS)
     value = _utc_time(text) if kind == "timestamp_ntz" else f"try_cast({text} AS {kind})"

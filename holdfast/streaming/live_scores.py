@@ -2,29 +2,27 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from holdfast.functions.risk import DECISION_THRESHOLD, risk_category
-from holdfast.functions.sql import named, quoted
+from holdfast.functions.sql import named
 from holdfast.models.package import read_stored_model
+from holdfast.operators.risk import ALERT_COLUMNS
 from holdfast.sources import tables
 from holdfast.sources.outputs import OutputFolder
 from holdfast.streaming.runner import append_stream, stream_table
 
 
 def score_arriving_users(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    every: str | None = None,
+    schema: str = "",
 ) -> DataFrame:
     """Append each arriving user's score by the stored model to `user_scores`, with an alert above 50%.
 
-    The model's features make up the declared schema. Those that a file lacks are read as null, and so as 0.
+    The files are read with the declared `schema`, or else with that of the files that are there at the start. The
+    model then finds its features in it by exact name, as it does in a batch. Columns that a file lacks count as 0.
     """
-    model = read_stored_model(spark, data_dir)
-    schema = ", ".join(["user_id string", *(f"{quoted(name)} double" for name in model.features)])
-    scores = model.score(stream_table(spark, data_dir, tables.FEATURES, schema)).select(
-        "user_id",
-        *named(
-            churn_probability="probability",
-            risk_category=risk_category("probability"),
-            alert=f"probability > {DECISION_THRESHOLD}",
-        ),
-    )
+    declared = schema or tables.read_table(spark, data_dir, tables.FEATURES).schema
+    scored = read_stored_model(spark, data_dir).score(stream_table(spark, data_dir, tables.FEATURES, declared))
+    scores = scored.select("user_id", *named(**ALERT_COLUMNS))
     return append_stream(scores, OutputFolder(spark, output_dir), "user_scores", every)

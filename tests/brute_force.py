@@ -17,18 +17,31 @@ def average_precision(labels, scores):
     return np.mean([labels[scores >= score].mean() for score in scores[labels == 1]])
 
 
-def balanced_logistic_probabilities(values, labels):
-    """Newton's method on the class-balanced log loss plus half the squared weights."""
+def balanced_logistic_objective(values, labels, weights):
+    """The class-balanced log loss plus half the squared weights, of which the first is the intercept."""
+    margins = weights[0] + values @ weights[1:]
+    row_weights = len(labels) / (2 * np.bincount(labels)[labels])
+    return row_weights @ np.logaddexp(0, np.where(labels == 1, -margins, margins)) + weights[1:] @ weights[1:] / 2
+
+
+def balanced_logistic_weights(values, labels):
+    """Newton's method on `balanced_logistic_objective`."""
     design = np.column_stack([np.ones(len(values)), values])
     row_weights = len(labels) / (2 * np.bincount(labels)[labels])
     penalty = np.diag([0.0] + [1.0] * values.shape[1])
     weights = np.zeros(design.shape[1])
-    for _ in range(50):
-        probabilities = 1 / (1 + np.exp(-design @ weights))
-        gradient = design.T @ (row_weights * (probabilities - labels)) + penalty @ weights
-        curvature = design.T * (row_weights * probabilities * (1 - probabilities)) @ design + penalty
-        weights -= np.linalg.solve(curvature, gradient)
-    return probabilities
+    for _ in range(80):
+        churning, staying = (np.exp(-np.logaddexp(0, sign * design @ weights)) for sign in (-1, 1))
+        gradient = design.T @ (row_weights * np.where(labels == 1, -staying, churning)) + penalty @ weights
+        curvature = design.T * (row_weights * churning * staying) @ design + penalty
+        weights -= np.linalg.solve(curvature + 1e-13 * np.diag(curvature.diagonal()), gradient)
+    return weights
+
+
+def balanced_logistic_probabilities(values, labels):
+    """The training rows' probabilities at the optimum."""
+    weights = balanced_logistic_weights(values, labels)
+    return 1 / (1 + np.exp(-weights[0] - values @ weights[1:]))
 
 
 def expected_output(trees, known):

@@ -16,6 +16,7 @@ def spark(tmp_path_factory):
         # The tests' jobs are too short to repay the JVM's optimising compiler.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": "4",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # A zone with daylight saving time shows that no result depends on the session's.
         "spark.sql.session.timeZone": "America/New_York",
         "spark.ui.showConsoleProgress": "false",
@@ -26,16 +27,23 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+def sample_set(name):
+    """The folder of a set of sample tables. Tests that need one are skipped where there is none."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of the sample tables")
+    return f"{os.environ['TEST_DATA_DIR']}/{name}"
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     """The smallest set of sample tables."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    return sample_set("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def training_dir():
     """Sample tables with enough users to measure a model on."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return sample_set("sf0.01")
 
 
 @pytest.fixture

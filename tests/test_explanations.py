@@ -7,10 +7,10 @@ import pytest
 
 from holdfast.models import shapley
 from holdfast.models.ensembles import BoostingLearner, ForestLearner
-from holdfast.models.importance import permutation_importance
+from holdfast.models.importance import permutation_importance, shuffles
 from holdfast.models.linear import LinearModel
 from holdfast.models.scaling import Scaler
-from holdfast.models.trees import Node, Trees
+from holdfast.models.trees import Node, StoredTrees, Trees
 from holdfast.plans import modelling
 from tests import brute_force
 from tests.builders import INF, NAN, column, features_frame, frame, keyed
@@ -91,3 +91,29 @@ def test_permutation_importance_is_the_mean_loss_over_shuffles(spark, as_if_larg
         assert found[name].importance_mean == pytest.approx(np.mean(losses), abs=3 * np.std(losses) / 10**0.5)
         assert found[name].importance_std == pytest.approx(np.std(losses), rel=0.6)
     assert [found[name][1:] for name in ("x2", "absent")] == [(pytest.approx(baseline), 0, 0)] * 2
+
+
+@pytest.mark.parametrize("kind", ["linear", "trees"])
+def test_every_shuffle_is_measured_exactly_even_where_scores_tie(spark, kind):
+    rng = np.random.default_rng(7)
+    names = ["first_session_length", "first_session_won"]
+    values = np.column_stack([rng.choice([3.1, 15.7, 45.3, 60.9], 150), rng.integers(2, size=150)])
+    labels = (rng.random(150) < 0.7 - 0.4 * values[:, 1]).astype(int)
+    rows = [(str(no), int(labels[no]), *user) for no, user in enumerate(values)]
+    table = frame(spark, rows, user_id="string", churn="int", **dict.fromkeys(names, "double"))
+    trees = Trees({node[0]: Node(*node) for node in TREE_NODES})
+    scaler = Scaler(dict.fromkeys(names, 0.3), dict.fromkeys(names, 0.7))
+    model = StoredTrees(trees) if kind == "trees" else LinearModel(scaler, dict(zip(names, [-0.013, -0.9])), 0.1)
+
+    def area(inputs):
+        known = (dict.fromkeys(model.features, 0) | dict(zip(names, user)) for user in inputs)
+        by_trees = [brute_force.expected_output(trees, user) for user in known]
+        return brute_force.pairwise_auc(labels, by_trees if kind == "trees" else (inputs * [-0.013, -0.9]).sum(axis=1))
+
+    pairs = shuffles(table, repeats=10).toArrow().to_pandas().astype(int).sort_values("user_id")
+    orders = [group.lender.to_numpy() for _, group in pairs.groupby("repeat")]
+    assert all(sorted(order) == list(range(150)) for order in orders)
+    found = keyed(permutation_importance(model, table), "feature")
+    for no, name in enumerate(names):
+        losses = [area(values) - area(np.where(np.arange(2) == no, values[order], values)) for order in orders]
+        assert found[name][1:] == pytest.approx((area(values), np.mean(losses), np.std(losses)), abs=1e-9)

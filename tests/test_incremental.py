@@ -5,10 +5,11 @@ from datetime import timedelta
 import pyarrow.parquet as pq
 import pytest
 
-from holdfast.jobs import ingest
+from holdfast.jobs import ingest, scoring
 from holdfast.jobs.user_table import refresh_user_stats
 from holdfast.sources.keyed_table import KeyedTable
 from holdfast.streaming import live_scores
+from holdfast.streaming.runner import ProgressMismatchError
 from holdfast.streaming.sessions import track_churn_labels, track_daily_sessions, track_first_session_alerts
 from tests.builders import START, add_file, column, keyed, session
 from tests.comparing import assert_matches_definition
@@ -69,6 +70,29 @@ def test_arriving_users_are_scored_exactly_once(spark, tmp_path):
     assert after == before
 
 
+@pytest.mark.parametrize("lost", ["_progress", "_progress/{}/offsets", "{}"])
+@pytest.mark.parametrize(
+    ("stream", "name"), [(track_daily_sessions, "daily_sessions"), (live_scores.score_arriving_users, "user_scores")]
+)
+def test_a_stream_that_lost_its_progress_or_its_table_refuses_to_go_on(spark, tmp_path, stream, name, lost):
+    write_odd_tables(tmp_path)
+    stream(spark, str(tmp_path), str(tmp_path / "out"))
+    (tmp_path / "out" / lost.format(name)).rename(tmp_path / "elsewhere")
+    with pytest.raises(ProgressMismatchError):
+        stream(spark, str(tmp_path), str(tmp_path / "out"))
+
+
+def test_stream_and_batch_agree_on_features_that_differ_only_in_case(spark, tmp_path):
+    write_odd_tables(tmp_path)
+    terms = [("first_session_Won", 5, 0.5, 1.0, 3.0), ("first_session_VIP_tier_encoded", 6, 0.0, 1.0, 1.0)]
+    types = dict(feature="string", feature_no="int", center="double", spread="double", weight="double")
+    add_file(tmp_path / "linear_model.parquet", terms, types)
+    streamed = live_scores.score_arriving_users(spark, str(tmp_path))
+    batch = scoring.score_users(spark, str(tmp_path))
+    assert column(streamed, "churn_probability") == column(batch, "churn_probability")
+    assert_matches_definition(streamed, "score_arriving_users", str(tmp_path))
+
+
 def test_batches_add_up_to_one_computation_despite_stops_and_repeats(spark, tmp_path, monkeypatch):
     write_odd_tables(tmp_path)
     rows = pq.read_table(tmp_path / "bet_sessions.parquet").to_pylist()

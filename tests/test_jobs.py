@@ -1,6 +1,6 @@
 """Jobs from end to end, each reading what the one before it wrote."""
 
-from pathlib import Path
+import shutil
 
 import numpy as np
 import pandas as pd
@@ -8,21 +8,18 @@ import pytest
 
 from holdfast import cli
 from holdfast.jobs import diagnostics, exploration, model_tables, scoring, training
-from holdfast.models.ensembles import ForestLearner
-from holdfast.models.package import ModelPackage
-from holdfast.models.splits import assign_splits
+from holdfast.models.ensembles import BoostingLearner, ForestLearner
+from holdfast.models.linear import LogisticLearner
+from holdfast.models.package import ModelPackage, read_stored_model
+from holdfast.models.splits import SplitSizes, assign_splits
 from holdfast.operators.features import first_session_matrix
-from holdfast.sources.tables import read_sessions
+from holdfast.sources.tables import read_features, read_sessions
+from holdfast.streaming import live_scores
 from tests import brute_force
-from tests.builders import column, keyed
+from tests.builders import column, keyed, read_output
 
 SMALL_CLASSIFIERS = {"stump": ForestLearner(trees=1, max_depth=1), "forest": ForestLearner(trees=10, max_depth=4)}
-
-
-def read_output(folder, name):
-    """A CSV output as any other tool would read it."""
-    parts = Path(folder, f"{name}.csv").glob("part-*.csv")
-    return pd.concat([pd.read_csv(part) for part in parts], ignore_index=True)
+ALL_KINDS = {"logistic": LogisticLearner(), "forest": ForestLearner(10, 4), "boosted": BoostingLearner(3, 2)}
 
 
 def standardised(table):
@@ -85,6 +82,61 @@ def test_diagnostics_examine_the_saved_model_on_the_users_that_it_never_saw(spar
     assert (features[features.importance == 0].auc_loss_mean == 0).all()
     assert features.auc_loss_mean.max() > 0.005
     assert set(read_output(tmp_path, "shap_importance").feature) <= set(features[features.importance > 0].feature)
+    explained = pd.read_parquet(tmp_path / "test_contributions.parquet")
+    totals = explained.groupby("user_id").contribution.sum() + explained.base_value[0]
+    tested = read_output(workspace, "test_predictions").set_index("user_id")
+    assert totals.to_dict() == pytest.approx(tested.probability.to_dict())
+
+
+def test_training_compares_all_kinds_of_learner_with_the_callers_splits_and_folds(spark, sample_dir, tmp_path):
+    results = training.train_models(spark, sample_dir, str(tmp_path), ALL_KINDS, SplitSizes(0.2, 0.3), folds=2)
+    assert set(keyed(results, "model_name")) == {"baseline_majority", "baseline_stratified", *ALL_KINDS}
+    sizes = read_output(tmp_path, "split_sizes").set_index("split").users
+    assert (sizes / sizes.sum()).to_dict() == pytest.approx({"train": 0.5, "validation": 0.2, "test": 0.3}, abs=0.01)
+    assert len(read_output(tmp_path, "cross_validation")) == 6
+
+
+@pytest.mark.parametrize("name", ALL_KINDS)
+def test_the_saved_winner_is_explained_whatever_its_kind(spark, sample_dir, tmp_path, name):
+    explained = training.explain_best_model(spark, sample_dir, str(tmp_path), {name: ALL_KINDS[name]})
+    explained = explained.toArrow().to_pandas()
+    users = explained.groupby("user_id")
+    assert set(users.size()) == {36} and set(explained.model_name) == {name}
+    np.testing.assert_allclose(users.contribution.sum() + users.base_value.first(), users.model_output.first())
+
+    scored = ModelPackage.load(spark, f"{tmp_path}/best_model").model.score(read_features(spark, sample_dir))
+    outputs = column(scored, "probability" if name == "forest" else "margin")
+    assert users.model_output.first().to_dict() == pytest.approx(outputs)
+    train, test = (explained[explained.split == split] for split in ("train", "test"))
+    largest = test.contribution.abs().groupby(test.feature).mean().nlargest(20)
+    assert list(read_output(tmp_path, "top_features").mean_abs_contribution) == pytest.approx(list(largest))
+    if name == "logistic":
+        np.testing.assert_allclose(train.groupby("feature").contribution.mean(), 0, atol=1e-12)
+
+
+def test_with_only_a_model_saved_a_cold_start_uses_its_preprocessing(spark, training_dir, workspace, tmp_path):
+    shutil.copytree(f"{workspace}/best_model", tmp_path / "best_model")
+    cold = column(scoring.score_from_scratch(spark, training_dir, str(tmp_path)), "churn_probability")
+    assert cold == pytest.approx(column(scoring.score_users(spark, workspace), "churn_probability"))
+
+
+def test_with_only_features_saved_a_cold_start_fits_the_default_model_on_them(spark, sample_dir, tmp_path):
+    table = pd.read_parquet(f"{sample_dir}/stored_features.parquet")
+    table.to_parquet(tmp_path / "stored_features.parquet")
+    found = column(scoring.score_from_scratch(spark, "no sessions are needed", str(tmp_path)), "churn_probability")
+    optimum = brute_force.balanced_logistic_probabilities(standardised(table), table.target.to_numpy())
+    np.testing.assert_allclose(table.user_id.map(found), optimum, atol=5e-4)
+
+
+def test_a_model_without_its_preprocessing_is_not_fed_derived_features(spark, sample_dir, tmp_path):
+    ModelPackage("bare", read_stored_model(spark, sample_dir)).save(spark, f"{tmp_path}/best_model")
+    with pytest.raises(ValueError, match="without its preprocessing"):
+        scoring.score_from_scratch(spark, sample_dir, str(tmp_path))
+
+
+def test_the_scoring_stream_reads_the_engineered_features(spark, workspace):
+    streamed = column(live_scores.score_arriving_users(spark, workspace), "churn_probability")
+    assert streamed == column(scoring.score_users(spark, workspace), "churn_probability")
 
 
 def test_a_cold_start_fits_the_optimal_default_model(spark, sample_dir, tmp_path):
@@ -120,8 +172,8 @@ def test_a_reloaded_model_scores_the_same(spark, sample_dir):
 
 
 def test_training_from_sessions_learns_from_the_training_users_alone(spark, training_dir, tmp_path):
-    results = keyed(training.train_from_sessions(spark, training_dir, str(tmp_path), SMALL_CLASSIFIERS), "model_name")
-    assert results["baseline_majority"].roc_auc == 0.5 and results["forest"].roc_auc > 0.6
+    results = keyed(training.train_from_sessions(spark, training_dir, str(tmp_path), ALL_KINDS), "model_name")
+    assert results["baseline_majority"].roc_auc == 0.5 and all(results[name].roc_auc > 0.6 for name in ALL_KINDS)
 
     package = ModelPackage.load(spark, f"{tmp_path}/session_model")
     sessions = read_sessions(spark, training_dir)

@@ -1,14 +1,24 @@
 """Fitting, comparing and saving models."""
 
+import time
+from functools import partial
+from types import SimpleNamespace
+from unittest import mock
+
 import numpy as np
 import pytest
+from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 
+from holdfast import concurrency
+from holdfast.models import ensembles
 from holdfast.models.baselines import MajorityLearner, StratifiedLearner
 from holdfast.models.ensembles import BoostingLearner, ForestLearner
 from holdfast.models.linear import LogisticLearner
+from holdfast.models.newton import NotConvergedError
 from holdfast.models.package import ModelPackage, read_stored_trees
 from holdfast.models.scaling import Scaler
-from holdfast.models.training import TrainedModels, UntrainedModelError, cross_validate
+from holdfast.models.training import CLASSIFIERS, TrainedModels, UntrainedModelError, cross_validate
+from holdfast.models.vectors import TrainingSet
 from holdfast.operators.features import feature_names
 from holdfast.plans import modelling
 from holdfast.sources.tables import read_features
@@ -68,10 +78,72 @@ def test_collinear_features_do_not_stall_the_logistic_fit(spark, noise):
     np.testing.assert_allclose(probabilities(model, table), optimum, atol=5e-4)
 
 
-def test_an_extreme_outlier_is_warned_of(spark, caplog):
-    table = features_frame(spark, [(1.0,), (2.0,), (3.0,), (4.0,), (999_999_999.0,)], [0, 1, 0, 1, 1])
-    LogisticLearner().fit(table, ["x0"])
-    assert "outliers so extreme" in caplog.text
+@pytest.mark.parametrize(("outlier", "label"), [([1e11, 0], 1), ([1e11, 0], 0), ([1e12, -1e12], 1)])
+def test_an_extreme_value_does_not_keep_the_logistic_fit_from_its_optimum(spark, outlier, label):
+    rng = np.random.default_rng(6)
+    values = np.vstack([outlier, rng.normal(size=(200, 2))])
+    labels = np.append(label, values[1:] @ [1, -0.5] + rng.normal(size=200) > 0)
+    model = LogisticLearner().fit(features_frame(spark, values, labels), ["x0", "x1"])
+
+    scaled = (values - list(model.scaler.centers.values())) / list(model.scaler.spreads.values())
+    fitted = np.array([model.intercept, *model.weights.values()])
+    optimal = brute_force.balanced_logistic_weights(scaled, labels)
+    reached, minimum = (brute_force.balanced_logistic_objective(scaled, labels, at) for at in (fitted, optimal))
+    assert reached == pytest.approx(minimum, rel=1e-7)
+
+
+def test_a_logistic_fit_that_has_not_converged_raises(table):
+    with pytest.raises(NotConvergedError):
+        LogisticLearner(max_iterations=1).fit(table, FEATURES)
+
+
+def test_the_default_ensembles_reach_mllib_at_full_size(table, monkeypatch):
+    fitted = []
+    monkeypatch.setattr(ensembles, "_fit", lambda classifier, training_set: fitted.append(classifier))
+    TrainedModels.fit(table, FEATURES, {name: CLASSIFIERS[name] for name in ("random_forest", "gradient_boosting")})
+
+    def settings(kind, *names):
+        return [tuple(map(found.getOrDefault, names)) for found in fitted if isinstance(found, kind)]
+
+    groves = settings(RandomForestClassifier, "numTrees", "seed")
+    assert sum(trees for trees, _ in groves) == 200 and len(set(groves)) == len(groves)
+    forest = settings(RandomForestClassifier, "maxDepth", "minInstancesPerNode", "featureSubsetStrategy", "bootstrap")
+    assert set(forest) == {(10, 5, "sqrt", True)}
+    boosting = settings(GBTClassifier, "maxIter", "maxDepth", "stepSize", "subsamplingRate", "featureSubsetStrategy")
+    assert boosting == [(200, 5, 0.1, 0.8, "0.8")]
+
+
+def test_learners_share_one_stored_training_set_per_fold(table):
+    learners = {"forest": ForestLearner(1, 1), "boosted": BoostingLearner(1, 1), "logistic": LogisticLearner()}
+    with mock.patch.object(TrainingSet, "of", wraps=TrainingSet.of) as stored:
+        assert cross_validate(table, FEATURES, learners, folds=2).count() == 6
+    assert stored.call_count == 2
+
+
+@pytest.mark.parametrize(("tasks", "most_at_once"), [(1, 2), (1000, 1)])
+def test_the_limit_on_running_fits_holds_across_nested_pools(spark, monkeypatch, tasks, most_at_once):
+    monkeypatch.setattr(concurrency, "MAX_CONCURRENT_FITS", 2)
+    cluster = SimpleNamespace(sparkContext=SimpleNamespace(defaultParallelism=100))
+    running, seen = [], []
+
+    def fit():
+        with concurrency.fitting_turn(cluster, tasks):
+            running.append(None)
+            seen.append(len(running))
+            time.sleep(0.03)
+            running.pop()
+
+    fold = partial(concurrency.run_concurrently, spark, dict.fromkeys(range(4), fit))
+    concurrency.run_concurrently(spark, dict.fromkeys(range(4), fold))
+    assert (len(seen), max(seen)) == (16, most_at_once)
+
+
+def test_the_saved_users_are_folded_and_cross_validated(spark, sample_dir):
+    users = modelling.stratified_folds(spark, sample_dir).toArrow().to_pandas()
+    sizes = users.groupby(["churn", "fold"]).size().unstack()
+    assert users.user_id.is_unique and list(sizes) == list(range(5)) and np.ptp(sizes.to_numpy(), axis=1).max() <= 1
+    folds = modelling.cross_validate(spark, sample_dir, {"forest": ForestLearner(3, 2)})
+    assert column(folds, "fold_users", "fold") == sizes.sum().to_dict()
 
 
 def test_constant_features_alone_give_even_odds(table):

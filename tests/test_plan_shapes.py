@@ -4,7 +4,11 @@ import re
 
 import pytest
 
+from holdfast.functions.sql import in_small_methods
+from holdfast.jobs import exploration
+from holdfast.operators import ordering
 from holdfast.plans import features, retention, targeting
+from holdfast.sources import tables
 from tests.builders import physical_plan
 
 
@@ -29,3 +33,37 @@ def test_a_cohort_report_reads_only_the_columns_that_it_needs(spark, sample_dir)
 @pytest.mark.parametrize("report", [targeting.top_risk_users, retention.top_cohorts, retention.churn_label_30_days])
 def test_rank_filters_apply_before_the_shuffle(spark, sample_dir, report):
     assert re.search(r"WindowGroupLimit .* Partial", physical_plan(report(spark, sample_dir)))
+
+
+def test_running_totals_shuffle_the_rows_once_and_broadcast_only_the_offsets(spark):
+    rows = spark.range(100_000).selectExpr("id % 2 AS team", "id AS place", "2 AS amount")
+    totals = ordering.running_totals(rows, ["team"], ["place"], {"so_far": "amount"}, tasks=3)
+    found = totals.toArrow().to_pandas()
+    assert (found.so_far == found.place // 2 * 2 + 2).all() and set(found.so_far_total) == {100_000}
+
+    final_plan = physical_plan(totals).split("== Initial Plan ==")[0]
+    rows_side, offsets_side = final_plan.split("BroadcastExchange")
+    assert "Exchange" not in rows_side + offsets_side and "Sort" not in final_plan
+    assert "BuildRight" in rows_side and "place#" not in offsets_side
+
+
+def test_a_projection_in_small_methods_stays_out_of_the_whole_stage(spark):
+    assert physical_plan(spark.range(1).selectExpr("sin(id)")).startswith("*(1) Project")
+    assert physical_plan(spark.range(1).selectExpr(in_small_methods("sin(id)"))).startswith("Project")
+
+
+@pytest.mark.parametrize(
+    ("job", "most_scans"),
+    [(exploration.explore_sessions, 6), (features.feature_matrix_full, 3), (retention.churn_box_stats, 1)],
+)
+def test_the_sessions_are_not_read_again_and_again(spark, sample_dir, monkeypatch, job, most_scans):
+    sessions, rows_read = tables.read_table(spark, sample_dir, tables.SESSIONS), spark.sparkContext.accumulator(0)
+
+    def count_rows(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    monkeypatch.setattr(tables, "read_table", lambda *_: sessions.mapInArrow(count_rows, sessions.schema))
+    job(spark, sample_dir).collect()
+    assert 0 < rows_read.value <= most_scans * sessions.count()

@@ -43,20 +43,15 @@ def test_a_saved_preprocessor_applies_its_fitted_values_to_new_users(spark, prep
     assert user.first_session_country_encoded == pytest.approx(6 / 7)
 
 
-def test_flag_names_differ_wherever_levels_do():
-    levels = ["mobile", "Mobile", "mobile ", "mobile_", "café", "café", "x" * 3000, "x" * 3001]
-    names = [encoding.flag_name("device", level) for level in levels]
+def test_flag_names_differ_wherever_levels_do(spark):
+    levels = ["mobile", "Mobile", "mobile ", "mobile\n", "mobile_", "caf\u00e9", "cafe\u0301", "x" * 3000, "x" * 3001]
+    table = frame(spark, [(level,) for level in levels], device="string")
+    names = [name for (name,) in table.selectExpr(encoding.flag_name("device")).collect()]
     assert names[0] == "device_mobile"
     assert len({name.lower() for name in names}) == len(levels)
     assert all(name.isidentifier() and len(name) < 70 for name in names)
 
 
-def test_too_many_levels_for_a_wide_table_are_refused_not_cut(spark, monkeypatch):
-    monkeypatch.setattr(encoding, "MAX_ONE_HOT_COLUMNS", 2)
-    with pytest.raises(ValueError, match="one_hot_rows"):
-        encoding.OneHotEncoder.fit(frame(spark, ["a", "b", "c"], level="string"), ["level"], drop_first=False)
-
-
 def test_serving_features_cope_with_absent_and_extra_columns(spark):
     sessions = sessions_frame(spark, [session("u")]).drop("is_holiday", "withdrawal_amount")
     opened = F.lit(str(START - timedelta(days=2, hours=23)))
