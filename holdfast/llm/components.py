@@ -22,6 +22,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         moving = stage(ends.groupBy("centre").agg(*measures).where("unsettled").drop("unsettled"), "component-centres")
         if moving.isEmpty():
             return edges
-        lifted = edges.join(moving, F.expr("root = centre"), "left").selectExpr("node", "coalesce(lowest, root) AS root")
+        lifted = edges.join(moving, F.expr("root = centre"), "left")
+        lifted = lifted.selectExpr("node", "coalesce(lowest, root) AS root")
         lowest = lifted.groupBy("node").agg(F.min("root").alias("lowest"))
         edges = lifted.join(lowest, "node").selectExpr("if(root = lowest, node, root) AS node", "lowest AS root")

@@ -66,7 +66,8 @@ def link_fingerprints(fingerprints: DataFrame, max_distance: int, bucket_rows: i
     if crowded.isEmpty():
         return links
     finer_links, crowded = search(map_batches(crowded.repartition(tasks, "key", "block"), _finer_keys, _MEMBERS))
-    later = crowded.where("block > 0").selectExpr("key", "members AS later", "explode(sequence(0L, block - 1)) AS block")
+    earlier_blocks = "explode(sequence(0L, block - 1)) AS block"
+    later = crowded.where("block > 0").selectExpr("key", "members AS later", earlier_blocks)
     pairs = later.repartition(tasks, "key", "block").join(crowded.hint("merge"), ["key", "block"])
     last_links = map_batches(pairs.select(F.concat("members", "later").alias("members")), search_block_pairs, _LINKS)
     return links.union(finer_links).union(last_links)
@@ -139,7 +140,7 @@ def _whole_buckets(batches: Batches, bucket_rows: int) -> Iterator[np.ndarray]:
 
 
 def _small_bucket_roots(fingerprints: np.ndarray, bucket_ends: np.ndarray, max_distance: int) -> np.ndarray:
-    """`_bucket_roots` of many buckets at once: each row meets the next one in its bucket, then the one after, and on."""
+    """`_bucket_roots` of many buckets at once: in step k, each row meets the k-th after it in its bucket."""
     roots = np.arange(len(fingerprints))
     rows, links = np.arange(len(fingerprints)), []
     for step in range(1, _SMALL_BUCKET_ROWS):

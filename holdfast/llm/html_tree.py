@@ -34,7 +34,9 @@ _IMPLIED_ENDS = {
 # What an element says of itself: it holds the content, it is a header, or it is other furniture. A name is a word in
 # `class`, `id` or `role`, and is less trustworthy than a tag.
 CONTENT, HEADER, FURNITURE, NAMED_FURNITURE = "content", "header", "furniture", "named furniture"
-_FURNITURE_TAGS = frozenset("nav footer aside menu dialog button select label template svg canvas object audio video".split())
+_FURNITURE_TAGS = frozenset(
+    "nav footer aside menu dialog button select label template svg canvas object audio video".split()
+)
 _HEADER_NAMES = frozenset("header masthead".split())
 _FURNITURE_NAMES = frozenset(
     "nav navbar navigation menu menubar breadcrumb breadcrumbs pagination pager toolbar topbar search "
@@ -95,7 +97,7 @@ class Page:
         self._line = 0
         self._in_link = False
 
-        done = int(html.startswith("﻿"))
+        done = int(html.startswith("\ufeff"))
         while markup := _MARKUP.search(html, done):
             self._add_text(html[done : markup.start()])
             done = markup.end()

@@ -31,7 +31,7 @@ SCORE_THRESHOLD = 0.3
 
 @dataclass(frozen=True)
 class LabelTask:
-    """Learning a column of `labels`. Documents whose id's CRC-32 leaves `held_out_fold` of `folds` are kept for testing."""
+    """Learning a column of `labels`. It is hidden where the id's CRC-32 modulo `folds` is `held_out_fold`."""
 
     column: str
     fit: Callable[[DataFrame, DataFrame], TextClassifier]
@@ -71,7 +71,8 @@ def archive_pages(spark: SparkSession, data_dir: str, output_dir: str | None = N
     """Write the pages to `archive/` as WARC files, repeated payloads as revisits, and report the records read back."""
     pages = read_table(spark, data_dir, PAGES)
     path = OutputFolder(spark, output_dir).publish("archive", lambda path: warc.write_warc(pages, path))
-    digests = {"payload_bytes": F.length("payload").cast("long"), "payload_digest": warc.payload_digest(F.col("payload"))}
+    payload = F.col("payload")
+    digests = {"payload_bytes": F.length(payload).cast("long"), "payload_digest": warc.payload_digest(payload)}
     records = warc.read_warc(spark, path).withColumns(digests)
     needed = records.select("page_id", *digests, "record_type", "record_id", "refers_to_record")
     return warc.resolve_revisits(needed, *digests).select("page_id", *digests, "record_type", "refers_to")

@@ -25,9 +25,8 @@ from holdfast.sources.scratch import stage
 _PIECES = pa.schema(
     {"doc_id": pa.int64(), "piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "ids": pa.binary()}
 )
-_SLOTS = pa.schema(
-    dict.fromkeys(["slot_length", "first_rank", "end_rank", "per_sequence", "first_sequence", "first_offset"], pa.int64())
-)
+_SLOT_COLUMNS = ("slot_length", "first_rank", "end_rank", "per_sequence", "first_sequence", "first_offset")
+_SLOTS = pa.schema(dict.fromkeys(_SLOT_COLUMNS, pa.int64()))
 
 
 def pack_documents(docs: DataFrame, vocabulary: Vocabulary, end_id: int, capacity: int) -> DataFrame:
@@ -89,9 +88,8 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     pieces = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids")))
     sequences = packed.groupBy("sequence_id").agg(F.sum("length").alias("length"), pieces.alias("pieces"))
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda joined, more: F.concat(joined, more))
-    return sequences.select(
-        "sequence_id", "length", ids.alias("ids"), F.expr("pieces.doc_id AS doc_ids"), F.expr("pieces.offset AS offsets")
-    )
+    parts = [F.col("pieces.doc_id").alias("doc_ids"), F.col("pieces.offset").alias("offsets")]
+    return sequences.select("sequence_id", "length", ids.alias("ids"), *parts)
 
 
 def minimum_slack_patterns(counts: Mapping[int, int], capacity: int) -> Iterator[tuple[Counter, int]]:

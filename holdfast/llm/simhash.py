@@ -70,8 +70,8 @@ def _components(docs: DataFrame, shingle_words: int, max_distance: int) -> DataF
 
     rows = stage(map_batches(use_all_cores(keyed_texts(docs)), take_fingerprints, _FINGERPRINTS), "fingerprints")
     # Documents with equal fingerprints are one node, so that even a huge group of copies costs the search nothing.
-    grouped = rows.groupBy("fingerprint").agg(first_by_id("doc_id", "row_key").alias("first"), F.count("*").alias("size"))
-    nodes = stage(grouped, "distinct-fingerprints")
+    first, size = first_by_id("doc_id", "row_key").alias("first"), F.count("*").alias("size")
+    nodes = stage(rows.groupBy("fingerprint").agg(first, size), "distinct-fingerprints")
     roots = connected_components(link_fingerprints(use_all_cores(nodes.select("fingerprint")), max_distance))
 
     members = roots.union(roots.select("root", "root").distinct()).withColumnRenamed("node", "fingerprint")

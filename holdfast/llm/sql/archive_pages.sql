@@ -6,7 +6,8 @@ WITH payloads AS (
 SELECT page_id,
        payload_bytes,
        array_to_string(
-           ['ABCDEFGHIJKLMNOPQRSTUVWXYZ234567'[('0b' || substr(bits, place, 5))::INTEGER + 1] FOR place IN range(1, 160, 5)],
+           ['ABCDEFGHIJKLMNOPQRSTUVWXYZ234567'[('0b' || substr(bits, place, 5))::INTEGER + 1]
+               FOR place IN range(1, 160, 5)],
            ''
        ) AS payload_digest,
        if(page_id = first_id, 'response', 'revisit') AS record_type,

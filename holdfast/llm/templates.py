@@ -97,14 +97,16 @@ def _hash_subtrees(rows: DataFrame) -> DataFrame:
             )
             yield batch_of(found, _SUBTREES)
 
-    hosted = rows.select("page_key", F.lower(F.regexp_extract("url", _HOST, 1)).alias("host"), "html").where("host != ''")
+    host = F.lower(F.regexp_extract("url", _HOST, 1))
+    hosted = rows.select("page_key", host.alias("host"), "html").where("host != ''")
     return stage(map_batches(hosted, hash_subtrees, _SUBTREES), "subtrees")
 
 
 def _recurring(hashed: DataFrame, rule: TemplateRule) -> DataFrame:
     distinct_pages = hashed.dropDuplicates(["host", "content"])
-    hosts = distinct_pages.groupBy("host").agg(F.count("*").alias("host_pages")).where(f"host_pages >= {rule.min_pages}")
+    hosts = distinct_pages.groupBy("host").agg(F.count("*").alias("host_pages"))
     held = distinct_pages.select("host", F.explode(F.array_distinct("subtrees")).alias("subtree"))
     counts = held.groupBy("host", "subtree").agg(F.count("*").alias("pages")).where(f"pages >= {rule.min_pages}")
-    joined = Lookup(hosts, "host").join(stage(counts, "recurring-subtrees"))
+    sizes = Lookup(hosts.where(f"host_pages >= {rule.min_pages}"), "host")
+    joined = sizes.join(stage(counts, "recurring-subtrees"))
     return joined.withColumn("site_wide", F.col("pages") / (F.col("host_pages") + 2) >= rule.site_share)

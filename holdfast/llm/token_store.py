@@ -155,7 +155,7 @@ def read_token_store(spark: SparkSession, path: str, where: Column | str = "true
 
 def _sample(corpus: DataFrame, size: int) -> DataFrame:
     """At most `size` excerpts in one partition. The filter keeps the other rows away from the sort."""
-    drawn = corpus.select(F.xxhash64("doc_id", "text").alias("draw"), F.left("text", F.lit(_SAMPLE_CHARS)).alias("text"))
+    drawn = corpus.selectExpr("xxhash64(doc_id, text) AS draw", f"left(text, {_SAMPLE_CHARS}) AS text")
     likely = drawn.where(F.pmod("draw", F.lit(max(1, corpus.count()))) < size)
     return likely.orderBy("draw").limit(size).select("text").repartition(1)
 

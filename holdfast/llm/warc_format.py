@@ -33,7 +33,8 @@ class Record(NamedTuple):
 
 def gzip_record(headers: Mapping[str, object], block: bytes, level: int) -> bytes:
     """A record as a gzip member of its own. Headers without a value are left out."""
-    lines = [f"{name}: {value}" for name, value in {**headers, "Content-Length": len(block)}.items() if value is not None]
+    fields = {**headers, "Content-Length": len(block)}
+    lines = [f"{name}: {value}" for name, value in fields.items() if value is not None]
     head = "\r\n".join(["WARC/1.1", *lines]).encode()
     return zlib.compress(b"".join([head, _BLANK_LINE, block, _BLANK_LINE]), level, _GZIP_WINDOW)
 
