@@ -61,7 +61,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the stages to the folder's documents, and return the last one's result.
 
-    Each result is written as `<stage>.parquet`, to `output_dir` or to shared scratch space, and the next stage reads it.
+    Each result is written as `<stage>.parquet`, to `output_dir` or shared scratch space, for the next stage to read.
     """
     output = OutputFolder(spark, output_dir)
     docs = read_table(spark, sf_dir, jobs.DOCUMENTS)
