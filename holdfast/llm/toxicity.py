@@ -20,16 +20,18 @@ from holdfast.llm.classifier import FOLDS, SAMPLE_BYTES, Example, Measure, TextC
 from holdfast.llm.dictionaries import compressed_sizes, windows
 from holdfast.llm.words import combined, split_words
 
-WINDOW_WORDS = 16
-PASSAGE_WINDOWS = 16
+WINDOW_WORDS = 10
+PASSAGE_WINDOWS = 25
 # A longer text has more chances of a stray match, and gets a higher threshold. All from this length on get the same.
-LONG_TEXT_WINDOWS = 64
+LONG_TEXT_WINDOWS = 100
 
-_WORD_BYTES = 16
+_STEM_CHARS = (4, 7)
+_WORD_BYTES = 8 * (len(_STEM_CHARS) + 1)
 _COMMON_ENTRIES = 256
 _MAX_TYPICAL_ENTRIES = 8192
-# An entry is typical of a label if at least this many of its texts have it, at this multiple of the other label's rate.
-_MIN_TEXTS = 3
+# A text counts for a stem once per different word with it, but at most this often. No single text makes an entry.
+_MAX_COUNT_PER_TEXT = 3
+# An entry that is typical of a label has at least this multiple of its rate under the other label.
 _MIN_LIFT = 8
 
 # Follows every window. zstandard seeks no match in the last bytes, and does not compress at all for a small gain.
@@ -86,9 +88,9 @@ def drop_toxic(docs: DataFrame, classifier: TextClassifier, threshold: float = 0
 
 
 def _spellings(texts: Sequence[str]) -> list[np.ndarray]:
-    """Each text as it is compressed: a row per word, with the hashes of its stem and of itself."""
-    words = split_words(texts)
-    spelt = np.column_stack([~words.stems, words.codes]).astype("<u8", copy=False)
+    """Each text as it is compressed: a row per word, with the hashes of its stems and lastly of itself."""
+    words = split_words(texts, _STEM_CHARS)
+    spelt = np.column_stack([words.stems, words.codes]).astype("<u8", copy=False)
     return [spelt[first:end] for first, end in pairwise(words.bounds)]
 
 
@@ -107,7 +109,7 @@ def _train(sample: list[Example]) -> list[Measure]:
 
 
 def _count_entries(sample: list[Example]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct word and stem hashes, the texts that hold each as [fold, label, entry], and all as [fold, label].
+    """The distinct word and stem hashes, their counts as [fold, label, entry], and the texts as [fold, label].
 
     Near copies tend to share their smallest three-word hash and then count once. Otherwise, every rare word of an
     often repeated text would look typical.
@@ -115,13 +117,15 @@ def _count_entries(sample: list[Example]) -> tuple[np.ndarray, np.ndarray, np.nd
     families = {}
     for example in sample:
         (spelling,) = _spellings([example.text])
-        phrases = combined(spelling[:, 1], range(3))
+        phrases = combined(spelling[:, -1], range(3))
         family = phrases.min() if len(phrases) else example.text
-        families.setdefault((family, example.label), (example.fold, example.label, np.unique(spelling)))
-    entries = np.unique(np.concatenate([np.empty(0, np.uint64), *(held for _, _, held in families.values())]))
+        held, counts = np.unique(spelling[np.unique(spelling[:, -1], return_index=True)[1]], return_counts=True)
+        capped = np.minimum(counts, _MAX_COUNT_PER_TEXT).astype(np.int8)
+        families.setdefault((family, example.label), (example, held, capped))
+    entries = np.unique(np.concatenate([np.empty(0, np.uint64), *(held for _, held, _ in families.values())]))
     holders, texts = np.zeros((FOLDS, 2, len(entries)), np.int32), np.zeros((FOLDS, 2), np.int32)
-    for fold, label, held in families.values():
-        holders[fold, label, np.searchsorted(entries, held)] += 1
+    for (_, label, fold), held, counts in families.values():
+        holders[fold, label, np.searchsorted(entries, held)] += counts
         texts[fold, label] += 1
     return entries, holders, texts
 
@@ -135,7 +139,8 @@ def _typical(holders: np.ndarray, texts: np.ndarray, label: int) -> np.ndarray:
     if not texts.all():
         return np.empty(0, np.intp)
     own, other, both = holders[label], holders[1 - label], holders.sum(axis=0)
-    places = np.flatnonzero((own >= _MIN_TEXTS) & (own / texts[label] >= _MIN_LIFT * other / texts[1 - label]))
+    is_lifted = own / texts[label] >= _MIN_LIFT * other / texts[1 - label]
+    places = np.flatnonzero((own > _MAX_COUNT_PER_TEXT) & is_lifted)
     seen, expected = holders[:, places], np.outer(texts / texts.sum(), both[places])
     evidence = (seen * np.log(np.maximum(seen, 1) / expected)).sum(axis=0)
     rivals = np.cumsum(np.bincount(both)[::-1])[::-1][both[places]]

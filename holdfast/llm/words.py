@@ -9,8 +9,6 @@ import numpy as np
 
 from holdfast.llm.batches import offsets_of
 
-STEM_CHARS = 5
-
 _SLICE_CHARS = 1 << 16
 # Unicode has no letters or digits beyond its first four planes.
 _LETTER_PLANES_END = 0x40000
@@ -20,7 +18,7 @@ _ODD_MULTIPLIER = 0x9E3779B97F4A7C15
 class Words(NamedTuple):
     """The words of several texts, in order. Text i has those from `bounds[i]` to `bounds[i + 1]`.
 
-    `codes` are 64-bit hashes of the words, and `stems` those of their first `STEM_CHARS` characters. `starts` and
+    `codes` are 64-bit hashes of the words, and `stems` has a row per word with hashes of its beginnings. `starts` and
     `ends` count code points within the word's own text.
     """
 
@@ -31,9 +29,13 @@ class Words(NamedTuple):
     bounds: np.ndarray
 
 
-def split_words(texts: Sequence[str]) -> Words:
-    """The words of the texts, found and hashed without a Python step per word."""
-    codes, stems, starts, ends = map(np.concatenate, zip(*_scan("\n".join(texts) + "\n"), strict=True))
+def split_words(texts: Sequence[str], stem_chars: Sequence[int] = ()) -> Words:
+    """The words of the texts, found and hashed without a Python step per word.
+
+    There is a stem for each length in `stem_chars`. A word that is no longer than that shares it with no other word.
+    """
+    slices = _scan("\n".join(texts) + "\n", np.array(stem_chars, np.intp))
+    codes, stems, starts, ends = map(np.concatenate, zip(*slices, strict=True))
     text_starts = offsets_of([len(text) + 1 for text in texts])
     bounds = np.searchsorted(starts, text_starts)
     origins = np.repeat(text_starts[:-1], np.diff(bounds))
@@ -49,7 +51,7 @@ def combined(codes: np.ndarray, places: Sequence[int]) -> np.ndarray:
     return hashes
 
 
-def _scan(text: str) -> Iterator[tuple[np.ndarray, ...]]:
+def _scan(text: str, stem_chars: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
     """The codes, stems, starts and ends of the words, slice by slice. A polynomial hash is a difference of two sums."""
     powers, inverse_powers = _powers(_ODD_MULTIPLIER), _powers(pow(_ODD_MULTIPLIER, -1, 1 << 64))
     done = 0
@@ -64,10 +66,10 @@ def _scan(text: str) -> Iterator[tuple[np.ndarray, ...]]:
         starts, ends = edges[::2], edges[1::2]
         sums = np.zeros(len(letters) + 1, np.uint64)
         np.cumsum(letters * powers[: len(letters)], out=sums[1:])
-        codes, stems = (
-            _scrambled((sums[last] - sums[starts]) * inverse_powers[starts])
-            for last in (ends, np.minimum(ends, starts + STEM_CHARS))
-        )
+        codes = _scrambled((sums[ends] - sums[starts]) * inverse_powers[starts])
+        stem_ends = np.minimum(ends[:, None], starts[:, None] + stem_chars)
+        kinds = (2 * stem_chars + (stem_ends < ends[:, None])).astype(np.uint64)
+        stems = _scrambled(_scrambled((sums[stem_ends] - sums[starts, None]) * inverse_powers[starts, None]) + kinds)
         yield codes, stems, done + starts, done + ends
         done += step
 

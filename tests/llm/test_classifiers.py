@@ -38,7 +38,7 @@ def test_insults_are_found_anywhere_in_a_text_but_not_inside_other_words(spark,
 
 def test_the_toxic_dictionary_saves_bytes_in_just_the_window_with_the_insult(toxic_model):
     (savings,) = toxic_model.measure.window_savings([f"{prose(1, 47)} gronk {prose(2, 30)}"])
-    assert np.flatnonzero(savings).tolist() == [2] and savings[2] > 0
+    assert np.flatnonzero(savings).tolist() == [47 // toxicity.WINDOW_WORDS] and savings.max() > 0
 
 
 def test_junk_is_told_from_prose_in_new_words(spark):
