@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.llm.frames import first_by_id, keep_once, keyed_texts
-from holdfast.operators.skew import Lookup, use_all_cores
+from holdfast.operators.skew import Lookup
 from holdfast.sources import files
 from holdfast.sources.scratch import materialize
 
@@ -73,7 +73,7 @@ class DigestIndex:
 
     def _judge(self, docs: DataFrame) -> DataFrame:
         digest, row_no = text_digest(F.col("text")).alias("digest"), F.monotonically_increasing_id().alias("row_no")
-        rows = materialize(use_all_cores(keyed_texts(docs)).select("doc_id", "row_key", digest, row_no))
+        rows = materialize(keyed_texts(docs).select("doc_id", "row_key", digest, row_no))
         first, size = first_by_id("doc_id", "row_no").alias("first"), F.count("*").alias("size")
         groups = materialize(rows.groupBy("digest").agg(first, size))
         self.unseen(groups).select("digest", "first.doc_id").write.insertInto(self.table)
