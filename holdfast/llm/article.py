@@ -68,13 +68,14 @@ def _furniture(page: Page) -> list[bool]:
     chars = _subtree_sums(page, lambda run: len(run.text.strip()))
     link_chars = _subtree_sums(page, lambda run: len(run.text.strip()) * run.is_link)
     links = _subtree_sums(page, attrgetter("is_link"))
-    holds_main, holds_headline = (_holders(page, tag) for tag in ("main", "h1"))
+    holds_main, holds_article, holds_headline = (_holders(page, tag) for tag in ("main", "article", "h1"))
 
     def is_furniture(element: Element) -> bool:
         number = element.number
         if element.role == NAMED_FURNITURE:
             # Some sites wrap the whole page in a form, or in a container that is named after its sidebar.
-            return not (number in holds_main or (number in holds_headline and 2 * chars[number] > chars[0]))
+            is_bulk = number in holds_article or 2 * (chars[number] - link_chars[number]) > chars[0] - link_chars[0]
+            return not (number in holds_main or (number in holds_headline and is_bulk))
         is_menu = links[number] >= _MENU_LINKS and link_chars[number] >= _MENU_SHARE * chars[number]
         is_list = element.tag in ("ul", "ol", "div", "section", "td") and number not in holds_headline
         return element.role == FURNITURE or (is_menu and is_list)

@@ -71,6 +71,7 @@ def test_an_article_that_is_republished_amid_changing_furniture_is_not_template(
         ("<div><a href=1>Home</a> | <a href=2>News</a> | <a href=3>Jobs</a></div><p>Text", "Text"),
         ("<div><section><h1>a</h1><p>b</section><section><h2>c</h2><p>d</section></div>", "a\nb\nc\nd"),
         ("<article><h1>a</h1></article><div class=comments><article><p>a much longer reply</article></div>", "a"),
+        ("<article class=comments-open><h1>a</h1><p>b</article><footer>a much longer footer", "a\nb"),
         ("<nav>Only a menu</nav>", ""),
     ],
 )
