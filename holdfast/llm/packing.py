@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from holdfast.llm.batches import Batches, batch_of, map_batches, offsets_of, sliced
 from holdfast.llm.frames import texts
 from holdfast.llm.tokenizing import ENCODE_BYTES, ID_TYPE, Vocabulary
-from holdfast.operators.ordering import shuffled_rank
+from holdfast.operators.ordering import running_totals
 from holdfast.operators.skew import use_all_cores
 from holdfast.sources.scratch import stage
 
@@ -74,7 +74,7 @@ def place_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
         raise ValueError(f"{counts[None]} pieces do not have a length from 1 to {capacity}")
 
     slots = pieces.sparkSession.createDataFrame(pa.table(batch_of(_slots(counts, capacity), _SLOTS)))
-    ranked = shuffled_rank(stored, ["length"], ["content"], seed=0, purpose="packing")
+    ranked = running_totals(stored, ["length"], ["content"], {"rank": "1"}, _rank_block(stored, counts))
     placed = ranked.join(F.broadcast(slots), F.expr("length = slot_length AND rank >= first_rank AND rank < end_rank"))
     return placed.selectExpr(
         "row.*",
@@ -137,6 +137,13 @@ def fullest_subset(lengths: Iterable[int], room: int) -> list[int]:
     return chosen[::-1]
 
 
+def _rank_block(stored: DataFrame, counts: Mapping[int, int]) -> str:
+    """Leading bits of the content hash: enough to cut the commonest length into quarters of an average task."""
+    tasks = int(stored.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    blocks = 4 * tasks * max(counts.values(), default=0) // max(1, sum(counts.values()))
+    return f"shiftright(content, {64 - max(1, blocks.bit_length())})"
+
+
 def _slots(counts: Mapping[int, int], capacity: int) -> Iterator[tuple[int, ...]]:
     """Rows of `_SLOTS`: which ranks among the pieces of a length go to which run of sequences, and where in them."""
     placed, sequence = Counter(), 0
