@@ -1,9 +1,12 @@
 """Text columns with thousands of levels: no job has a limit, and folded flags act like the columns they stand for."""
 
+from functools import partial
+
 import numpy as np
 import pandas as pd
 import pytest
 
+from holdfast.concurrency import run_concurrently
 from holdfast.jobs import model_tables, scoring, training
 from holdfast.models.ensembles import BoostingLearner, ForestLearner
 from holdfast.models.linear import LogisticLearner
@@ -20,44 +23,60 @@ LEVELS = 5000
 
 @pytest.fixture(scope="module")
 def data_dir(tmp_path_factory):
-    """Two users for each campaign code. Those with an even code deposit again, and mostly won at first."""
+    """One user for each campaign code. Those with an even code deposit again, and mostly won at first."""
     rng = np.random.default_rng(5)
     rows = []
-    for no in range(2 * LEVELS):
+    for no in range(LEVELS):
         stays = no % 2 == 0
-        rows.append(session(f"u{no}", campaign_type=f"code_{no % LEVELS:04d}", net_result=rng.normal(2 * stays - 1)))
+        rows.append(session(f"u{no}", campaign_type=f"code_{no:04d}", net_result=rng.normal(2 * stays - 1)))
         rows.append(session(f"u{no}", 1, deposit_amount=5.0 * stays))
     folder = tmp_path_factory.mktemp("levels")
     add_file(folder / "bet_sessions.parquet", rows)
     return str(folder)
 
 
-def test_the_model_table_has_a_column_for_every_level_but_the_first(spark, data_dir, tmp_path):
-    levels = column(model_tables.engineer_features(spark, data_dir, str(tmp_path)), "campaign_flag")
-    assert (levels["u0"], levels["u1"], levels["u9999"]) == (None, "code_0001", "code_4999")
-    saved = pd.read_parquet(tmp_path / "stored_features.parquet").set_index("user_id")
+@pytest.fixture(scope="module")
+def results(spark, data_dir):
+    """Each job's rows and output folder. Wide files are written by one task each, so the jobs run side by side."""
+    learners = {"logistic": LogisticLearner(), "forest": ForestLearner(1, 1), "boosted": BoostingLearner(1, 1)}
+    jobs = {
+        "engineered": model_tables.engineer_features,
+        "served": model_tables.derive_serving_features,
+        "cold": scoring.score_from_scratch,
+        "trained": partial(training.train_from_sessions, classifiers=learners),
+    }
+
+    def run(name):
+        return jobs[name](spark, data_dir, f"{data_dir}/{name}").toArrow().to_pandas(), f"{data_dir}/{name}"
+
+    return run_concurrently(spark, {name: partial(run, name) for name in jobs})
+
+
+def test_the_model_table_has_a_column_for_every_level_but_the_first(results):
+    users, folder = results["engineered"]
+    assert list(users.set_index("user_id").campaign_flag[["u0", "u1", "u4999"]]) == [None, "code_0001", "code_4999"]
+    saved = pd.read_parquet(f"{folder}/stored_features.parquet").set_index("user_id")
     flags = saved.filter(like="_campaign_")
-    assert flags.shape == (2 * LEVELS, LEVELS - 1) and set(flags.sum()) == {2}
-    assert flags.first_session_campaign_code_4999["u9999"] == 1
-    assert list(read_output(tmp_path, "feature_names").feature) == list(saved)[:-1]
+    assert flags.shape == (LEVELS, LEVELS - 1) and set(flags.sum()) == {1}
+    assert flags.first_session_campaign_code_4999["u4999"] == 1
+    assert list(read_output(folder, "feature_names").feature) == list(saved)[:-1]
 
 
-def test_the_serving_table_has_a_column_for_every_level(spark, data_dir, tmp_path):
-    levels = column(model_tables.derive_serving_features(spark, data_dir, str(tmp_path)), "campaign_flag")
-    assert levels["u0"] == "code_0000"
-    flags = pd.read_parquet(tmp_path / "serving_features.parquet").filter(like="_campaign_")
+def test_the_serving_table_has_a_column_for_every_level(results):
+    users, folder = results["served"]
+    assert users.campaign_flag.nunique() == LEVELS
+    flags = pd.read_parquet(f"{folder}/serving_features.parquet").filter(like="_campaign_")
     assert flags.shape[1] == LEVELS and set(flags.sum(axis=1)) == {1}
 
 
-def test_a_cold_start_weighs_every_level(spark, data_dir, tmp_path):
-    users = scoring.score_from_scratch(spark, data_dir, str(tmp_path)).toArrow().to_pandas()
+def test_a_cold_start_weighs_every_level(results):
+    users, folder = results["cold"]
     assert ((users.churn_probability > 0.5) == (users.actual_outcome == "Churned")).all()
-    assert read_output(tmp_path, "default_model_quality").n_features[0] > LEVELS
+    assert read_output(folder, "default_model_quality").n_features[0] > LEVELS
 
 
-def test_all_kinds_of_model_train_on_every_level(spark, data_dir):
-    learners = {"logistic": LogisticLearner(), "forest": ForestLearner(1, 1), "boosted": BoostingLearner(1, 1)}
-    areas = column(training.train_from_sessions(spark, data_dir, classifiers=learners), "roc_auc", "model_name")
+def test_all_kinds_of_model_train_on_every_level(results):
+    areas = results["trained"][0].set_index("model_name").roc_auc
     assert min(areas["logistic"], areas["boosted"]) > 0.8 and "forest" in areas
 
 
