@@ -96,19 +96,32 @@ def _find_article(page: Page, weights: list[float], own_kinds: Counter) -> Eleme
     if marked and ((headline and marked.holds(headline)) or weight(marked) >= _MIN_MARKED_SHARE * weight(whole)):
         return marked
     if headline and weight(headline) >= 1:
-        element, needed = headline, weight(headline) + _MIN_MARKED_SHARE * (weight(whole) - weight(headline))
+        element, needed = headline.parent, weight(headline) + _MIN_MARKED_SHARE * (weight(whole) - weight(headline))
     else:
-        blocks = (element for element in page.elements if element.end == element.number + 1)
-        element, needed = max(blocks, key=weight), _MIN_UNMARKED_SHARE * weight(whole)
-    element = element.parent or element
+        element, needed = _around_longest_block(page, weights), _MIN_UNMARKED_SHARE * weight(whole)
     while element.parent and element.role != CONTENT:
         is_part = own_kinds[_kind(element)] > 1 and (element.classes or element.tag == "section")
-        if weight(element) >= needed and not is_part and (element.tag not in PROSE or element.tag == "td"):
+        if weight(element) >= needed and not is_part and _is_container(element):
             break
         element = element.parent
     return element
 
 
+def _around_longest_block(page: Page, weights: list[float]) -> Element:
+    """The parent of the element with the most text of its own, or that element if `<br>` parts it into blocks."""
+    own = list(weights)
+    for element in page.elements[1:]:
+        own[element.parent.number] -= weights[element.number]
+    longest = max(page.elements, key=lambda element: own[element.number])
+    lines = {run.line for run in page.runs if run.element is longest and run.text.strip()}
+    return longest if not longest.parent or (len(lines) > 1 and _is_container(longest)) else longest.parent
+
+
+def _is_container(element: Element) -> bool:
+    """Table cells count, since old sites lay out whole pages with them."""
+    return element.tag not in PROSE or element.tag == "td"
+
+
 def _kind(element: Element) -> tuple:
     return element.parent, element.tag, element.classes
 

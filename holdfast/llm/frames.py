@@ -48,9 +48,9 @@ def drop_keys(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     return _thin_out(docs, dropped.select("row_key", F.lit(False).alias("one_stays")).distinct())
 
 
-def keep_once(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """One row of `docs` for each `row_key` that is `kept`. `verdicts` has a row for every row of `docs`."""
-    keys = verdicts.groupBy("row_key").agg(F.max("kept").alias("one_stays"), F.count("*").alias("repeats"))
+def keep_once(docs: DataFrame, decisions: DataFrame) -> DataFrame:
+    """One row of `docs` for each `row_key` that is `kept`. `decisions` has a row for every row of `docs`."""
+    keys = decisions.groupBy("row_key").agg(F.max("kept").alias("one_stays"), F.count("*").alias("repeats"))
     return _thin_out(docs, keys.where("NOT one_stays OR repeats > 1").drop("repeats"))
 
 

@@ -6,7 +6,7 @@ from holdfast.llm.exact_dedup import DigestIndex
 from tests.builders import column, physical_plan
 from tests.llm.corpora import docs_frame, rows_of
 
-VERDICT = ("doc_id", "keep_id", "group_size", "kept")
+DECISION = ("doc_id", "keep_id", "group_size", "kept")
 
 
 def test_only_runs_of_ascii_white_space_are_evened_out(spark, tmp_path):
@@ -25,17 +25,17 @@ def test_later_batches_are_held_against_earlier_ones_and_can_be_repeated(spark,
     batch = docs_frame(spark, [(1, "old"), (2, "resent"), (3, "new"), (4, "new"), (51, "resent"), (6, "hot")])
     expected = [(1, 50, 1, False), (2, 51, 2, False), (3, 3, 2, True), (4, 3, 2, False)]
     expected += [(51, 51, 2, True), (6, 100, 1, False)]
-    assert rows_of(index.add(batch), *VERDICT) == expected
+    assert rows_of(index.add(batch), *DECISION) == expected
     assert rows_of(index.drop_duplicates(batch)) == [(3, "new"), (51, "resent")]
     assert index.buckets == 3 and sorted(row.keep_id for row in index.entries().collect()) == [3, 50, 51, 100]
 
 
 def test_the_index_is_sorted_in_buckets_and_merged_without_a_shuffle_or_python(spark, tmp_path):
     index = DigestIndex(spark, str(tmp_path), buckets=3)
-    verdicts = index.add(docs_frame(spark, [(no, str(no)) for no in range(100)]))
+    decisions = index.add(docs_frame(spark, [(no, str(no)) for no in range(100)]))
     files = [[row.digest for row in spark.read.parquet(str(path)).collect()] for path in tmp_path.glob("part-*")]
     assert len(files) == 3 and all(digests == sorted(digests) for digests in files)
 
     plan = physical_plan(index.unseen(spark.range(9).selectExpr("unhex(sha2(string(id), 256)) AS digest")))
     assert re.search("SortMergeJoin .* LeftAnti", plan) and "Bucketed: true" in plan and plan.count("Exchange") == 1
-    assert not re.search("Python|Pandas|Arrow", physical_plan(verdicts))
+    assert not re.search("Python|Pandas|Arrow", physical_plan(decisions))

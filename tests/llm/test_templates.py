@@ -72,6 +72,7 @@ def test_an_article_that_is_republished_amid_changing_furniture_is_not_template(
         ("<div><section><h1>a</h1><p>b</section><section><h2>c</h2><p>d</section></div>", "a\nb\nc\nd"),
         ("<article><h1>a</h1></article><div class=comments><article><p>a much longer reply</article></div>", "a"),
         ("<article class=comments-open><h1>a</h1><p>b</article><footer>a much longer footer", "a\nb"),
+        ("<table><tr><td>Aside<td>First block<br><br>Second block</table>", "First block\nSecond block"),
         ("<nav>Only a menu</nav>", ""),
     ],
 )
