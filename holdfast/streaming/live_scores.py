@@ -1,28 +1,40 @@
 """Scoring users as their feature rows arrive."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from holdfast.functions.sql import named
 from holdfast.models.package import read_stored_model
 from holdfast.operators.risk import ALERT_COLUMNS
-from holdfast.sources import tables
+from holdfast.sources import files, tables
 from holdfast.sources.outputs import OutputFolder
 from holdfast.streaming.runner import append_stream, stream_table
 
 
 def score_arriving_users(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    every: str | None = None,
-    schema: str = "",
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Append each arriving user's score by the stored model to `user_scores`, with an alert above 50%.
 
-    The files are read with the declared `schema`, or else with that of the files that are there at the start. The
-    model then finds its features in it by exact name, as it does in a batch. Columns that a file lacks count as 0.
+    The model finds its features by exact name, as it does in a batch. Those that a file lacks count as 0.
     """
-    declared = schema or tables.read_table(spark, data_dir, tables.FEATURES).schema
-    scored = read_stored_model(spark, data_dir).score(stream_table(spark, data_dir, tables.FEATURES, declared))
-    scores = scored.select("user_id", *named(**ALERT_COLUMNS))
+    model = read_stored_model(spark, data_dir)
+    arriving = stream_table(spark, data_dir, tables.FEATURES, _declared_schema(spark, data_dir, model.features))
+    scores = model.score(arriving).select("user_id", *named(**ALERT_COLUMNS))
     return append_stream(scores, OutputFolder(spark, output_dir), "user_scores", every)
+
+
+def _declared_schema(spark: SparkSession, data_dir: str, features: Sequence[str]) -> StructType:
+    """The feature table's own columns, if it has files yet, and the model's other features, which later ones may bring.
+
+    Parquet columns are read regardless of case, so a name that could catch another column's values is left out.
+    """
+    names = files.list_names(spark, tables.table_path(data_dir, tables.FEATURES))
+    own = [StructField("user_id", StringType())]
+    if any(not name.startswith(("_", ".")) for name in names):
+        own = tables.read_table(spark, data_dir, tables.FEATURES).schema.fields
+    taken = {field.name.lower() for field in own}
+    expected = [StructField(name, DoubleType()) for name in features if name == name.lower() and name not in taken]
+    return StructType([*own, *expected])

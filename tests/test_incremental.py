@@ -82,6 +82,13 @@ def test_a_stream_that_lost_its_progress_or_its_table_refuses_to_go_on(spark, tm
         stream(spark, str(tmp_path), str(tmp_path / "out"))
 
 
+def test_the_scoring_stream_can_start_before_any_user_has_arrived(spark, tmp_path):
+    write_odd_tables(tmp_path)
+    (tmp_path / "stored_features.parquet").rename(tmp_path / "on their way")
+    (tmp_path / "stored_features.parquet").mkdir()
+    assert live_scores.score_arriving_users(spark, str(tmp_path)).isEmpty()
+
+
 def test_stream_and_batch_agree_on_features_that_differ_only_in_case(spark, tmp_path):
     write_odd_tables(tmp_path)
     terms = [("first_session_Won", 5, 0.5, 1.0, 3.0), ("first_session_VIP_tier_encoded", 6, 0.0, 1.0, 1.0)]
