@@ -4,4 +4,4 @@ From a table of betting sessions it finds the users who never deposit again afte
 session, describes them, predicts them and prices the campaigns that could keep them.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
