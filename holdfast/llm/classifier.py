@@ -29,7 +29,7 @@ Measure = Callable[[Sequence[str]], np.ndarray]
 
 _MEASURED = pa.schema({"label": pa.int32(), "values": pa.list_(pa.float64())})
 # Measures are counted in bins of this many decimals, so the counts are few however many texts there are.
-_BIN_DIGITS = 3
+_BIN_DIGITS = 2
 _NEWTON_STEPS = 100
 
 

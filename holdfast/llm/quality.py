@@ -28,6 +28,8 @@ _LEVEL = 3
 _STRETCH_BYTES = 1 << 18
 # Added to the size that a difference is divided by, so that a few bytes of a tiny text weigh little.
 _PRIOR_BYTES = 64
+# Differences are squashed from about this size on. Otherwise blatant junk would flatten the calibration curve.
+_CLEAR_DIFFERENCE = 0.05
 
 # No dictionary could hold every word that might be stuttered, so a word that repeats the one before it becomes a
 # ditto mark of control characters. The marks take turns, so that only a dictionary that knows them shortens a run.
@@ -41,7 +43,7 @@ _CHARACTER_CLASSES = bytes.maketrans(
 
 @dataclass(frozen=True)
 class SizeDifference:
-    """The measure (bad - good) / (bad + good) of a text's compressed sizes, averaged over the views: from -1 to 1.
+    """Measures (bad - good) / (bad + good) of a text's compressed sizes in each view, on a scale from -1 to 1.
 
     `dictionaries` has a (bad, good) pair for each view. An empty text measures 0.
     """
@@ -56,7 +58,7 @@ class SizeDifference:
                 for view, parts in enumerate(_views(stretch)):
                     totals[view] += [compressed_sizes(compressor, parts).sum() for compressor in compressors[view]]
         bad, good = sizes[:, :, 0], sizes[:, :, 1]
-        return ((bad - good) / (bad + good + _PRIOR_BYTES)).mean(axis=1, keepdims=True)
+        return np.tanh((bad - good) / (bad + good + _PRIOR_BYTES) / _CLEAR_DIFFERENCE)
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, sample_bytes: int = SAMPLE_BYTES) -> TextClassifier:
