@@ -29,7 +29,7 @@ def engineer_features(spark: SparkSession, data_dir: str, output_dir: str | None
     """
     matrix = materialize(first_session_matrix(tables.read_sessions(spark, data_dir)))
     preprocessor = Preprocessor.fit(matrix)
-    table = preprocessor.encode(matrix).selectExpr("* EXCEPT (churn)", "churn")
+    table = materialize(preprocessor.encode(matrix).selectExpr("* EXCEPT (churn)", "churn"))
     wide, features = preprocessor.one_hot.expand(table), preprocessor.one_hot.feature_names(table)
     output = OutputFolder(spark, output_dir)
     writes = [
@@ -64,8 +64,9 @@ def serve_features_from_exports(spark: SparkSession, data_dir: str, output_dir:
 def _serve(matrix: DataFrame, output: OutputFolder) -> DataFrame:
     matrix = materialize(matrix)
     preprocessor = ServingPreprocessor.fit(matrix)
-    output.write_table("serving_features", preprocessor.transform(matrix))
-    return name_levels(preprocessor.encode(matrix))
+    table = materialize(preprocessor.encode(matrix))
+    output.write_table("serving_features", preprocessor.one_hot.expand(table))
+    return name_levels(table)
 
 
 def _manifest(spark: SparkSession, features: list[str], one_hot: OneHotEncoder) -> DataFrame:
