@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from holdfast.shipping import ship_library
@@ -16,10 +16,22 @@ Batches = Iterator[pa.RecordBatch]
 
 MEGABYTE = 1 << 20
 
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 7 * MEGABYTE
+
+
+def prepare_workers(spark: SparkSession) -> None:
+    """Ship the library to the Python workers, and keep their batches small unless the session has chosen a size.
+
+    A batch of texts is copied several times on its way to Python, all outside the heap. No result depends on its size.
+    """
+    ship_library(spark)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: pa.Schema) -> DataFrame:
     """`mapInArrow` for a function of this library that yields batches of `schema`."""
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     return rows.mapInArrow(function, from_arrow_schema(schema))
 
 

@@ -15,10 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.sql import named
-from holdfast.llm.batches import MEGABYTE, Batches, map_batches, sliced, slices_of
+from holdfast.llm.batches import MEGABYTE, Batches, map_batches, prepare_workers, sliced, slices_of
 from holdfast.llm.frames import filter_by_text, pick, texts
 from holdfast.operators.skew import Lookup, use_all_cores
-from holdfast.shipping import ship_library
 from holdfast.sources.scratch import stage
 
 FOLDS = 5
@@ -59,12 +58,12 @@ class TextClassifier:
 
     def score(self, docs: DataFrame) -> DataFrame:
         """One row per row of `docs`: `doc_id` and `score`. Empty texts are scored too, and equal texts alike."""
-        ship_library(docs.sparkSession)
+        prepare_workers(docs.sparkSession)
         return use_all_cores(texts(docs)).select("doc_id", self._score(F.col("text")).alias("score"))
 
     def filter(self, docs: DataFrame, keeps: Callable[[Column], Column]) -> DataFrame:
         """The rows of `docs` whose score meets a condition, found in one pass without a join."""
-        ship_library(docs.sparkSession)
+        prepare_workers(docs.sparkSession)
         return filter_by_text(use_all_cores(docs), lambda text: keeps(self._score(text)))
 
     def _score(self, text: Column) -> Column:
