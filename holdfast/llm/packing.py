@@ -138,9 +138,10 @@ def fullest_subset(lengths: Iterable[int], room: int) -> list[int]:
 
 
 def _rank_block(stored: DataFrame, counts: Mapping[int, int]) -> str:
-    """Leading bits of the content hash: enough to cut the commonest length into quarters of an average task."""
+    """Leading bits of the content hash: enough to cut any length's rows and tokens into eighths of an average task."""
     tasks = int(stored.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    blocks = 4 * tasks * max(counts.values(), default=0) // max(1, sum(counts.values()))
+    tokens = [length * count for length, count in counts.items()]
+    blocks = max(8 * tasks * max(amounts, default=0) // max(1, sum(amounts)) for amounts in (counts.values(), tokens))
     return f"shiftright(content, {64 - max(1, blocks.bit_length())})"
 
 
