@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from holdfast.functions.sql import named
 from holdfast.llm.batches import MEGABYTE, Batches, map_batches, prepare_workers, sliced, slices_of
 from holdfast.llm.frames import filter_by_text, pick, texts
-from holdfast.operators.skew import Lookup, use_all_cores
+from holdfast.llm.sparse_lookup import SparseLookup
+from holdfast.operators.skew import use_all_cores
 from holdfast.sources.scratch import stage
 
 FOLDS = 5
@@ -85,7 +86,7 @@ def fit_classifier(
     If only one label occurs, it is every text's score; if none does, `default_label` is.
     """
     marks = pick(labels, "doc_id", "label").dropna().groupBy(F.col("doc_id").cast("long").alias("doc_id"))
-    labelled = Lookup(marks.agg(F.expr("max(int(boolean(label))) AS label")), "doc_id").join(texts(docs))
+    labelled = SparseLookup(marks.agg(F.expr("max(int(boolean(label))) AS label")), "doc_id").join(texts(docs))
     examples = stage(labelled.selectExpr("text", "label", f"int(pmod(xxhash64(text), {FOLDS})) AS fold"), "labelled")
     *blind_measures, measure = train(_sample(examples, sample_bytes))
 

@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.operators.skew import Lookup
+from holdfast.llm.sparse_lookup import SparseLookup
 
 
 def pick(rows: DataFrame, *names: str) -> DataFrame:
@@ -55,10 +55,10 @@ def keep_once(docs: DataFrame, decisions: DataFrame) -> DataFrame:
 
 
 def _thin_out(docs: DataFrame, exceptions: DataFrame) -> DataFrame:
-    """Only the exceptions are joined, so the texts are not shuffled while those fit a broadcast."""
+    """Only the exceptions are joined, so the other texts are not shuffled unless there are very many exceptions."""
     numbered = _numbered(docs)
     doc_id, text = (numbered[docs.columns.index(name)] for name in ("doc_id", "text"))
-    lookup = Lookup(exceptions, "row_key")
+    lookup = SparseLookup(exceptions, "row_key")
     marked = lookup.join(numbered.withColumn("row_key", _row_key(doc_id.cast("long"), whole_text(text))), "left")
     kept = marked.where("one_stays IS NULL").select(*numbered.columns)
     if not lookup.table.where("one_stays").isEmpty():

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from holdfast.llm.batches import MEGABYTE, Batches, batch_of, map_batches, rows_of, sliced, task_file_system
 from holdfast.llm.frames import first_by_id, pick, whole_text
+from holdfast.llm.sparse_lookup import SparseLookup
 from holdfast.llm.warc_format import Archive, Record, gzip_record
 from holdfast.operators.skew import Lookup, use_all_cores
 from holdfast.sources import files
@@ -90,7 +91,7 @@ def write_warc(
     rows = rows.withColumn("sha1", F.sha1("payload"))
     groups = rows.where(F.length("payload") >= revisit_min_bytes).groupBy("sha1")
     repeated = groups.agg(first_by_id("page_id", "url").alias("original"), F.count("*").alias("size")).where("size > 1")
-    marked = Lookup(repeated.drop("size"), "sha1").join(rows, "left")
+    marked = SparseLookup(repeated.drop("size"), "sha1").join(rows, "left")
     records = marked.select("page_id", "url", "payload", _base32(F.col("sha1")).alias("digest"), "original")
     map_batches(records, write_archive, pa.schema({"file": pa.string()})).write.format("noop").mode("append").save()
     files.write_text(spark, f"{path}/_SUCCESS", "")
