@@ -40,7 +40,8 @@ class Lookup:
     """A table with one row per `key`, to be joined to a much larger and possibly skewed one.
 
     It is computed once and measured. If it is small it is broadcast. If not, only the entries of hot
-    keys are, and the other keys take a shuffle join, which they spread evenly.
+    keys are, and the other keys take a shuffle join, which they spread evenly. Parting the two costs a
+    further scan of the rows, which is saved where neither a key nor null is hot.
     """
 
     def __init__(self, table: DataFrame, key: str):
@@ -52,9 +53,14 @@ class Lookup:
         """Add the table's columns to the rows, by an `inner` or a `left` join."""
         if self.is_small:
             return rows.join(F.broadcast(self.table), self.key, how)
-        is_hot = F.col(self.key).isNull() | F.col(self.key).isin(hot_keys(rows, self.key))
+        # Without the hint, Spark could still broadcast either side on a mere estimate of its size.
+        merged = self.table.hint("merge")
+        crowded = largest_keys(rows.groupBy(self.key).agg(F.count("*").alias("_rows")), self.key, "_rows")
+        if not crowded:
+            return rows.join(merged, self.key, how)
+        is_hot = F.col(self.key).isNull() | F.col(self.key).isin([key for key in crowded if key is not None])
         hot = rows.where(is_hot).join(F.broadcast(self.table.where(is_hot)), self.key, how)
-        return hot.unionByName(rows.where(~is_hot).join(self.table, self.key, how))
+        return hot.unionByName(rows.where(~is_hot).join(merged, self.key, how))
 
 
 def fan_out(rows: DataFrame, table: DataFrame, key: str, spread_by: str) -> DataFrame:

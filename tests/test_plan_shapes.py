@@ -6,10 +6,10 @@ import pytest
 
 from holdfast.functions.sql import in_small_methods
 from holdfast.jobs import exploration
-from holdfast.operators import ordering
+from holdfast.operators import ordering, skew
 from holdfast.plans import features, retention, targeting
 from holdfast.sources import tables
-from tests.builders import physical_plan
+from tests.builders import keyed, physical_plan
 
 
 def shuffle_keys(plan):
@@ -47,6 +47,24 @@ def test_running_totals_shuffle_the_rows_once_and_broadcast_only_the_offsets(spa
     assert "BuildRight" in rows_side and "place#" not in offsets_side
 
 
+@pytest.mark.parametrize(
+    ("key", "scans"),
+    [("nullif(id, 0)", 1), ("if(id < 20, NULL, id)", 2), ("if(id < 20, 7, nullif(id, 30))", 2)],
+    ids=["even", "many nulls", "hot key"],
+)
+def test_a_large_lookup_parts_the_rows_only_where_they_are_skewed(spark, as_if_large, key, scans):
+    rows = spark.range(60).selectExpr(f"{key} AS key", "id")
+    table = spark.range(40).selectExpr("id AS key", "-id AS mark")
+    joined = skew.Lookup(table, "key").join(rows, "left")
+    assert physical_plan(joined).count("Range (0, 60") == scans
+    assert keyed(joined, "id") == keyed(rows.join(table, "key", "left"), "id")
+
+
+def test_a_lookup_that_was_measured_as_large_is_not_broadcast_on_an_estimate(spark, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 0)
+    assert "Broadcast" not in physical_plan(skew.Lookup(spark.range(5), "id").join(spark.range(9)))
+
+
 def test_a_projection_in_small_methods_stays_out_of_the_whole_stage(spark):
     assert physical_plan(spark.range(1).selectExpr("sin(id)")).startswith("*(1) Project")
     assert physical_plan(spark.range(1).selectExpr(in_small_methods("sin(id)"))).startswith("Project")
