@@ -3,10 +3,15 @@
 What a site's pages have in common is its template. Every subtree of every page is hashed, Spark counts the pages of
 each host that have each hash, and the pages are then read again with the subtrees that recur marked for deletion.
 Only hashes are shuffled to count, and they spread evenly however large one host is.
+
+Templates are far fewer than pages. Up to `MAX_SHARED_SUBTREES`, their hashes are sent to the tasks that read the pages,
+and no html moves. Beyond that, each page's marks are joined to it. Both ways give the same texts.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +24,9 @@ from holdfast.llm.html_tree import Page
 from holdfast.operators.skew import Lookup, use_all_cores
 from holdfast.sources.scratch import stage
 
+# A hash and its flag take 9 bytes, so this bounds the broadcast to 32 MB.
+MAX_SHARED_SUBTREES = 32 * MEGABYTE // 9
+
 _HOST = r"^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:\s]*)"
 _BATCH_BYTES = 4 * MEGABYTE
 
@@ -55,20 +63,10 @@ def extract_main_text(pages: DataFrame, rule: TemplateRule = TemplateRule()) ->
     """
     rows = _keyed_pages(pages)
     hashed = _hash_subtrees(rows)
-    occurrences = hashed.selectExpr("page_key", "inline(arrays_zip(elements, subtrees)) AS (element, subtree)")
-    marked = Lookup(_recurring(hashed, rule).select("subtree", "site_wide"), "subtree").join(occurrences)
-    marks = named(recurring="collect_set(element)", site_wide="collect_set(if(site_wide, element, NULL))")
-
-    def extract(batches: Batches) -> Batches:
-        for batch in sliced(batches, "html", _BATCH_BYTES):
-            found = (
-                (page_id, url, article_text(Page(html), set(recurring or ()), set(wide or ())), len(recurring or ()))
-                for page_id, url, html, recurring, wide in rows_of(batch)
-            )
-            yield batch_of(found, _TEXTS)
-
-    joined = Lookup(marked.groupBy("page_key").agg(*marks), "page_key").join(rows, "left")
-    return map_batches(joined.select("page_id", "url", "html", "recurring", "site_wide"), extract, _TEXTS)
+    recurring = _recurring(hashed, rule).select("subtree", "site_wide")
+    if recurring.count() <= MAX_SHARED_SUBTREES:
+        return _extract_in_place(rows, recurring)
+    return _extract_after_join(rows, hashed, recurring)
 
 
 def site_templates(pages: DataFrame, rule: TemplateRule = TemplateRule()) -> DataFrame:
@@ -77,9 +75,11 @@ def site_templates(pages: DataFrame, rule: TemplateRule = TemplateRule()) -> Dat
 
 
 def _keyed_pages(pages: DataFrame) -> DataFrame:
+    url = F.make_valid_utf8(F.col("url").cast("string"))
     return use_all_cores(pick(pages, "page_id", "url", "html")).select(
         F.col("page_id").cast("long"),
-        F.make_valid_utf8(F.col("url").cast("string")).alias("url"),
+        url.alias("url"),
+        F.lower(F.regexp_extract(url, _HOST, 1)).alias("host"),
         whole_text(F.col("html")).alias("html"),
         F.concat_ws(":", "page_id", F.xxhash64("url"), F.xxhash64("html")).alias("page_key"),
     )
@@ -97,8 +97,7 @@ def _hash_subtrees(rows: DataFrame) -> DataFrame:
             )
             yield batch_of(found, _SUBTREES)
 
-    host = F.lower(F.regexp_extract("url", _HOST, 1))
-    hosted = rows.select("page_key", host.alias("host"), "html").where("host != ''")
+    hosted = rows.select("page_key", "host", "html").where("host != ''")
     return stage(map_batches(hosted, hash_subtrees, _SUBTREES), "subtrees")
 
 
@@ -110,3 +109,45 @@ def _recurring(hashed: DataFrame, rule: TemplateRule) -> DataFrame:
     sizes = Lookup(hosts.where(f"host_pages >= {rule.min_pages}"), "host")
     joined = sizes.join(stage(counts, "recurring-subtrees"))
     return joined.withColumn("site_wide", F.col("pages") / (F.col("host_pages") + 2) >= rule.site_share)
+
+
+def _extract_in_place(rows: DataFrame, recurring: DataFrame) -> DataFrame:
+    """Tasks hash each page again, and look its subtrees up among the sorted hashes that recur."""
+    table = recurring.toArrow().sort_by("subtree")
+    shared = rows.sparkSession.sparkContext.broadcast([column.to_numpy() for column in table.columns])
+
+    def article(host: str | None, html: str) -> tuple[str, int]:
+        (known, is_site_wide), page = shared.value, Page(html)
+        hashes = page.subtree_hashes(host) if host and len(known) else {}
+        elements, subtrees = np.fromiter(hashes, np.int64), np.fromiter(hashes.values(), np.int64)
+        places = np.minimum(known.searchsorted(subtrees), len(known) - 1)
+        recurs = known[places] == subtrees
+        return _article(page, elements[recurs].tolist(), elements[recurs & is_site_wide[places]].tolist())
+
+    def extract(batches: Batches) -> Batches:
+        for batch in sliced(batches, "html", _BATCH_BYTES):
+            yield batch_of(((*key, *article(host, html)) for *key, host, html in rows_of(batch)), _TEXTS)
+
+    return map_batches(rows.select("page_id", "url", "host", "html"), extract, _TEXTS)
+
+
+def _extract_after_join(rows: DataFrame, hashed: DataFrame, recurring: DataFrame) -> DataFrame:
+    """Spark gathers the numbers of each page's recurring elements, and brings them together with its html."""
+    occurrences = hashed.selectExpr("page_key", "inline(arrays_zip(elements, subtrees)) AS (element, subtree)")
+    marked = Lookup(recurring, "subtree").join(occurrences)
+    marks = named(recurring="collect_set(element)", site_wide="collect_set(if(site_wide, element, NULL))")
+
+    def extract(batches: Batches) -> Batches:
+        for batch in sliced(batches, "html", _BATCH_BYTES):
+            found = (
+                (*key, *_article(Page(html), elements or (), site_wide or ()))
+                for *key, html, elements, site_wide in rows_of(batch)
+            )
+            yield batch_of(found, _TEXTS)
+
+    joined = Lookup(marked.groupBy("page_key").agg(*marks), "page_key").join(rows, "left")
+    return map_batches(joined.select("page_id", "url", "html", "recurring", "site_wide"), extract, _TEXTS)
+
+
+def _article(page: Page, recurring: Sequence[int], site_wide: Sequence[int]) -> tuple[str, int]:
+    return article_text(page, set(recurring), set(site_wide)), len(recurring)

@@ -1,11 +1,14 @@
 """Main-text extraction from made-up sites."""
 
+from collections import Counter
+
 import pytest
 
 from holdfast.llm import templates
 from holdfast.llm.article import article_text
 from holdfast.llm.html_tree import Page
-from tests.builders import column
+from holdfast.sources.scratch import materialize
+from tests.builders import column, physical_plan
 from tests.llm.corpora import pages_frame, prose
 
 LICENCE = "Shared under a made-up licence."
@@ -31,12 +34,27 @@ def site(host, layout, pages):
         yield f"https://{host.upper() if no % 2 else host}:443/{no}", html, "\n".join([title, *lines])
 
 
-def test_what_recurs_on_a_host_goes_even_if_the_markup_gives_no_hint(spark, as_if_large):
+@pytest.mark.parametrize("max_shared", [templates.MAX_SHARED_SUBTREES, 0], ids=["in place", "joined"])
+def test_what_recurs_on_a_host_goes_even_if_the_markup_gives_no_hint(spark, as_if_large, monkeypatch, max_shared):
+    monkeypatch.setattr(templates, "MAX_SHARED_SUBTREES", max_shared)
     pages = [page for no, layout in enumerate(LAYOUTS) for page in site(f"site{no}.example", layout, 15)]
     found = templates.extract_main_text(pages_frame(spark, [(no, *page[:2]) for no, page in enumerate(pages)]))
     assert column(found, "text", "url") == {url: text for url, _, text in pages}
 
 
+def test_shared_templates_move_no_page_and_give_the_same_rows_as_a_join(spark, monkeypatch):
+    rows = [(no, *page[:2]) for no, page in enumerate(site("site.example", LAYOUTS[0], 9))]
+    _, url, html = rows[0]
+    rows += [rows[0], (None, url, html), (20, None, html), (21, "", html), (22, url, None), (23, "//b.example", html)]
+    pages = pages_frame(spark, rows).repartition(spark.sparkContext.defaultParallelism)
+    in_place = templates.extract_main_text(materialize(pages))
+    assert "Exchange" not in physical_plan(in_place)
+
+    monkeypatch.setattr(templates, "MAX_SHARED_SUBTREES", 0)
+    found = Counter(in_place.collect())
+    assert found == Counter(templates.extract_main_text(pages).collect()) and found.total() == len(rows)
+
+
 def test_subtrees_are_counted_per_host_and_copies_of_a_page_count_once(spark):
     rows = [(f"http://a.example/{no}", f"<p>{PLEA}<p>Text {no}") for no in range(3)]
     rows += [(f"http://b.example/{no}", f"<p>{PLEA}<p>Mirrored") for no in range(9)] + [(None, f"<p>{PLEA}")]
