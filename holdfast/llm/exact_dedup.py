@@ -80,8 +80,7 @@ class DigestIndex:
 
         # Most texts are unique and new. Their rows need no entry in the lookup.
         resolved = self._merge_join(groups, "inner").where("size > 1 OR NOT keep_id <=> first.doc_id")
-        joined = Lookup(resolved, "digest").join(rows, "left")
-        return self._with_one_keeper(joined).selectExpr(
+        return self._keepers(resolved, rows).join(rows, "left").selectExpr(
             "doc_id",
             "if(size IS NULL, doc_id, keep_id) AS keep_id",
             "coalesce(size, 1L) AS group_size",
@@ -91,10 +90,21 @@ class DigestIndex:
         )
 
     @staticmethod
-    def _with_one_keeper(joined: DataFrame) -> DataFrame:
-        """Add `keeper_row`: the first row of each group that has the id which stays, if the batch has such a row."""
-        claims = joined.where("size IS NOT NULL AND doc_id <=> keep_id")
-        return Lookup(claims.groupBy("digest").agg(F.min("row_no").alias("keeper_row")), "digest").join(joined, "left")
+    def _keepers(groups: DataFrame, rows: DataFrame) -> Lookup:
+        """By digest: `keep_id`, `size` and `keeper_row`, the first row with the id that stays if the batch has one.
+
+        That is the group's first row, unless an earlier batch chose another id. Only then are the rows searched.
+        """
+        first_row = "if(keep_id <=> first.doc_id, first.row_no, NULL) AS keeper_row"
+        keepers = Lookup(groups.selectExpr("digest", "keep_id", "size", first_row), "digest")
+        unsettled = keepers.table.where("keeper_row IS NULL AND size > 1").select("digest", "keep_id")
+        if unsettled.isEmpty():
+            return keepers
+        claims = Lookup(unsettled, "digest").join(rows).where("doc_id <=> keep_id")
+        resent = claims.groupBy("digest").agg(F.min("row_no").alias("resent_row"))
+        settled = keepers.table.join(resent.hint("merge"), "digest", "left")
+        keeper_row = "coalesce(keeper_row, resent_row) AS keeper_row"
+        return Lookup(settled.selectExpr("digest", "keep_id", "size", keeper_row), "digest")
 
     def _merge_join(self, digests: DataFrame, how: str) -> DataFrame:
         return digests.repartition(self.buckets, "digest").join(self.entries().hint("merge"), "digest", how)

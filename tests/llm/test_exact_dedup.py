@@ -1,6 +1,7 @@
 """The persistent digest index."""
 
 import re
+from collections import Counter
 
 from holdfast.llm.exact_dedup import DigestIndex
 from tests.builders import column, physical_plan
@@ -30,6 +31,15 @@ def test_later_batches_are_held_against_earlier_ones_and_can_be_repeated(spark,
     assert index.buckets == 3 and sorted(row.keep_id for row in index.entries().collect()) == [3, 50, 51, 100]
 
 
+def test_one_of_repeated_rows_stays_whether_it_is_new_or_resent_behind_a_smaller_id(spark, tmp_path):
+    index = DigestIndex(spark, str(tmp_path))
+    fresh = index.add(docs_frame(spark, [(9, "a"), (9, "a"), (None, "b"), (None, "b")]))
+    assert physical_plan(fresh).count("Join") == 1
+    later = index.add(docs_frame(spark, [(1, "a"), (9, "a"), (9, "a"), (2, "b"), (None, "b"), (None, "b")]))
+    for decisions in (fresh, later):
+        assert Counter(row.doc_id for row in decisions.collect() if row.kept) == {9: 1, None: 1}
+
+
 def test_the_index_is_sorted_in_buckets_and_merged_without_a_shuffle_or_python(spark, tmp_path):
     index = DigestIndex(spark, str(tmp_path), buckets=3)
     decisions = index.add(docs_frame(spark, [(no, str(no)) for no in range(100)]))
