@@ -54,7 +54,7 @@ def shuffles(table: DataFrame, repeats: int, seed: int = SEED) -> DataFrame:
     borrowers = shuffled_rank(keys, [], ["user_id"], seed, "borrow").select("rank", "user_id")
     line_ups = keys.selectExpr("user_id AS lender", f"explode(sequence(1, {repeats})) AS repeat")
     lenders = shuffled_rank(line_ups, ["repeat"], ["repeat", "lender"], seed, "lend")
-    return borrowers.join(lenders, "rank").select("repeat", "user_id", "lender")
+    return borrowers.join(lenders.hint("merge"), "rank").select("repeat", "user_id", "lender")
 
 
 def _varying(table: DataFrame, features: Sequence[str]) -> list[str]:
@@ -75,10 +75,10 @@ def _trials(model: Model, table: DataFrame, varying: Sequence[str], repeats: int
         users = users.selectExpr("*", f"transform(sequence(0, {len(varying) - 1}), left_out -> {others}) AS others")
     users = materialize(users)
 
-    loans = shuffles(users, repeats, seed).join(
-        users.selectExpr("user_id AS lender", f"slice(own, 1, {len(varying)}) AS lent"), "lender"
-    )
-    pairs = loans.repartition(tasks, "user_id").join(users.repartition(tasks, "user_id"), "user_id")
+    # Spark takes an array for a single value when it estimates sizes, and without the hints would broadcast all users.
+    lenders = users.selectExpr("user_id AS lender", f"slice(own, 1, {len(varying)}) AS lent")
+    loans = shuffles(users, repeats, seed).join(lenders.hint("merge"), "lender")
+    pairs = loans.repartition(tasks, "user_id").join(users.repartition(tasks, "user_id").hint("merge"), "user_id")
     cells = pairs.selectExpr("*", "posexplode(lent) AS (shuffled, value)")
     if is_linear:
         return cells.selectExpr("repeat", "shuffled", "actual", "others[shuffled] + value AS margin")
