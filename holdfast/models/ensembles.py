@@ -1,6 +1,11 @@
-"""Random forests and gradient-boosted trees, fitted by MLlib."""
+"""Random forests and gradient-boosted trees.
+
+MLlib fits a training set of one partition. Its cost per user is too high for larger ones, whose trees are grown by
+the same rules from histograms of binned blocks. The two ways draw different random samples.
+"""
 
 import json
+import math
 from abc import abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -19,6 +24,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.concurrency import fitting_turn, run_concurrently
 from holdfast.functions.sql import add_up, array, literal, named, sigmoid
+from holdfast.models.binned_trees import BinnedBoosting, BinnedForest
+from holdfast.models.boosting import boost
+from holdfast.models.forest import grow_forest
 from holdfast.models.splits import SEED
 from holdfast.models.trees import TreeModel, Trees
 from holdfast.models.vectors import TrainingSet, VectorLayout, VectorLearner
@@ -130,8 +138,11 @@ class ForestLearner(VectorLearner):
     min_leaf_rows: int = 5
     seed: int = SEED
 
-    def fit_on(self, training_set: TrainingSet) -> ForestModel:
+    def fit_on(self, training_set: TrainingSet) -> ForestModel | BinnedForest:
         """Fit on the unscaled features."""
+        if training_set.partitions > 1:
+            tried = math.ceil(math.sqrt(len(training_set.layout.features)))
+            return grow_forest(training_set, self.trees, self.max_depth, self.min_leaf_rows, tried, self.seed)
         starts = range(0, self.trees, _GROVE_TREES)
         # MLlib adds the partition number to a seed, so consecutive seeds would repeat each other's draws.
         seeds = np.random.SeedSequence(self.seed).generate_state(len(starts)).tolist()
@@ -168,8 +179,11 @@ class BoostingLearner(VectorLearner):
     feature_share: float = 0.8
     seed: int = SEED
 
-    def fit_on(self, training_set: TrainingSet) -> BoostingModel:
-        """Fit on the unscaled features. MLlib checkpoints its residuals, so lost executors cost few trees."""
+    def fit_on(self, training_set: TrainingSet) -> BoostingModel | BinnedBoosting:
+        """Fit on the unscaled features. The users' margins are checkpointed, so lost executors cost few trees."""
+        if training_set.partitions > 1:
+            tried = math.ceil(self.feature_share * len(training_set.layout.features))
+            return boost(training_set, self.trees, self.max_depth, self.learning_rate, self.row_share, tried, self.seed)
         booster = GBTClassifier(
             maxIter=self.trees,
             maxDepth=self.max_depth,

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.models.base import Model
 from holdfast.models.baselines import CoinModel
+from holdfast.models.binned_trees import BinnedBoosting, BinnedForest
 from holdfast.models.ensembles import BoostingModel, ForestModel
 from holdfast.models.linear import LinearModel
 from holdfast.models.preprocessing import Preprocessor
@@ -18,7 +19,10 @@ BEST_MODEL = "best_model"
 SESSION_MODEL = "session_model"
 
 _MANIFEST = "package.json"
-_MODEL_TYPES = {kind.__name__: kind for kind in (CoinModel, LinearModel, ForestModel, BoostingModel, StoredTrees)}
+_MODEL_TYPES = {
+    kind.__name__: kind
+    for kind in (CoinModel, LinearModel, ForestModel, BoostingModel, BinnedForest, BinnedBoosting, StoredTrees)
+}
 
 
 @dataclass(frozen=True)

@@ -17,9 +17,9 @@ from holdfast.models.splits import class_weights
 from holdfast.operators.features import folded_flags, look_up_flags, model_inputs
 from holdfast.sources.scratch import materialize
 
-# A fit makes hundreds of passes, so tasks must be long enough to be worth scheduling. They start at the
-# lower size, and grow to the upper one once there are `_SMALL_TASKS` of them.
-_MIN_TASK_ROWS, _MAX_TASK_ROWS, _SMALL_TASKS = 25_000, 500_000, 64
+# A fit makes hundreds of passes, so tasks must be long enough to be worth scheduling. From the lower size on,
+# their length and their number grow alike, until they reach the upper size.
+_MIN_TASK_ROWS, _MAX_TASK_ROWS = 25_000, 1_000_000
 
 
 @dataclass(frozen=True)
@@ -67,24 +67,26 @@ class TrainingSet:
     rows: DataFrame
     users: int
     partitions: int
+    label_weights: tuple[float, float]
 
     @classmethod
     def of(cls, train: DataFrame, features: Sequence[str]) -> "TrainingSet":
         """Store the training users.
 
-        MLlib draws its samples per partition and in row order. Both are fixed here by the user ids alone, so
+        Ensembles draw their samples per partition and in row order. Both are fixed here by the user ids alone, so
         that a rerun draws the same samples however the input was laid out.
         """
         classes = class_weights(train).collect()
         if {row.churn for row in classes} != {0, 1}:
             raise ValueError("Training needs both churned and retained users, and a label for everyone")
         users = sum(row.users for row in classes)
-        partitions = max(min(math.ceil(users / _MIN_TASK_ROWS), _SMALL_TASKS), math.ceil(users / _MAX_TASK_ROWS))
-        targets = named(label="double(churn)", weight=lookup("churn", {row.churn: row.weight for row in classes}))
+        partitions = math.ceil(max(math.sqrt(users / _MIN_TASK_ROWS), users / _MAX_TASK_ROWS))
+        weights = {row.churn: row.weight for row in classes}
+        targets = named(label="double(churn)", weight=lookup("churn", weights))
         layout = VectorLayout.of(train, features)
         gathered = layout.gather(train).select("user_id", "_values", "_flags", *targets)
         arranged = gathered.repartition(partitions, "user_id").sortWithinPartitions("user_id").drop("user_id")
-        return cls(train, layout, materialize(arranged), users, partitions)
+        return cls(train, layout, materialize(arranged), users, partitions, (weights[0], weights[1]))
 
     def vectors(self) -> DataFrame:
         """The rows as MLlib takes them: `(features, label, weight)`."""

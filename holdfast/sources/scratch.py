@@ -6,6 +6,7 @@ import tempfile
 import threading
 import uuid
 
+from pyspark import RDD
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -32,6 +33,14 @@ def stage(rows: DataFrame, purpose: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def release(rows: RDD) -> None:
+    """Drop the cached copy of an RDD that nothing will read again, and the checkpoint that was written for it."""
+    rows.unpersist()
+    if written := rows.getCheckpointFile():
+        path = rows.context._jvm.org.apache.hadoop.fs.Path(written)
+        path.getFileSystem(rows.context._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A path in shared storage that nothing has used yet."""
     return f"{checkpoint_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
