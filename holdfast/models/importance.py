@@ -1,9 +1,14 @@
 """Which features a model depends on."""
 
+import math
+import statistics
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from holdfast.functions.batches import as_matrix
 from holdfast.functions.sql import array, literal, named
 from holdfast.models.base import Model
 from holdfast.models.linear import LinearModel
@@ -12,10 +17,15 @@ from holdfast.operators.evaluation import roc_auc
 from holdfast.operators.features import model_inputs
 from holdfast.operators.ordering import shuffled_rank
 from holdfast.operators.skew import tasks_for
+from holdfast.operators.trials import listed_scores, score_edges, trial_areas
 from holdfast.sources.constants import constant_table
 from holdfast.sources.scratch import materialize
 
-_MIN_TASK_USERS = 1000
+_MIN_TASK_USERS = 5000
+# Repeats are tried together up to this many scores. The next ones start when their shuffle files are released.
+_PASS_SCORES = 200_000_000
+# A trial's scores are compared in ranges of about this many users. So many users per range help to place its edges.
+_RANGE_USERS, _EDGE_USERS = 250_000, 200
 
 
 def ranked_importances(spark: SparkSession, model: Model) -> DataFrame:
@@ -35,11 +45,8 @@ def permutation_importance(model: Model, table: DataFrame, repeats: int = 10, se
         raise ValueError("Permutation importance needs both churned and retained users")
     losses = {}
     if varying := _varying(table, model.features):
-        # Left to itself, Spark would size the tasks for the users before each becomes hundreds of trials.
-        trials = _trials(model, table, varying, repeats, seed, tasks_for(table, users, _MIN_TASK_USERS))
-        areas = roc_auc(trials, ["shuffled", "repeat"], score="margin").groupBy("shuffled")
-        summary = named(mean=f"avg({literal(baseline)} - roc_auc)", std="stddev_pop(roc_auc)")
-        losses = {varying[shuffled]: loss for shuffled, *loss in areas.agg(*summary).collect()}
+        for name, areas in _shuffled_areas(model, table, users, varying, repeats, seed).items():
+            losses[name] = statistics.fmean(baseline - area for area in areas), statistics.pstdev(areas)
     rows = [(name, baseline, *losses.get(name, (0.0, 0.0))) for name in model.features]
     measures = dict.fromkeys(("baseline_auc", "importance_mean", "importance_std"), "double")
     return constant_table(table.sparkSession, rows, feature="string", **measures)
@@ -63,24 +70,57 @@ def _varying(table: DataFrame, features: Sequence[str]) -> list[str]:
     return [features[row.place] for row in sorted(ranges.where("varies").collect())]
 
 
-def _trials(model: Model, table: DataFrame, varying: Sequence[str], repeats: int, seed: int, tasks: int) -> DataFrame:
-    """`(repeat, shuffled, actual, margin)` for every user, repeat and place in `varying`."""
+def _shuffled_areas(
+    model: Model, table: DataFrame, count: int, varying: Sequence[str], repeats: int, seed: int
+) -> dict[str, list[float]]:
+    """Per feature in `varying`: the ROC-AUC of the `count` users after each of its shuffles."""
     is_linear = isinstance(model, LinearModel)
+    scores_of = _linear_scores if is_linear else listed_scores
     inputs = model.terms(table) if is_linear else model_inputs(table, model.features)
-    ordered = [*varying, *(name for name in inputs if name not in varying)]
-    users = table.select("user_id", *named(actual="churn", own=array(inputs[name] for name in ordered)))
-    if is_linear:
-        # The other terms are added up afresh. Subtracting one from the margin would break ties by rounding.
-        others = "aggregate(filter(own, (term, place) -> place != left_out), 0D, (sum, term) -> sum + term)"
-        users = users.selectExpr("*", f"transform(sequence(0, {len(varying) - 1}), left_out -> {others}) AS others")
-    users = materialize(users)
-
-    # Spark takes an array for a single value when it estimates sizes, and without the hints would broadcast all users.
-    lenders = users.selectExpr("user_id AS lender", f"slice(own, 1, {len(varying)}) AS lent")
-    loans = shuffles(users, repeats, seed).join(lenders.hint("merge"), "lender")
-    pairs = loans.repartition(tasks, "user_id").join(users.repartition(tasks, "user_id").hint("merge"), "user_id")
+    ordered, width = [*varying, *(name for name in inputs if name not in varying)], len(varying)
+    users = materialize(table.select("user_id", *named(actual="churn", own=array(inputs[name] for name in ordered))))
+
+    def trials(among: DataFrame, first: int, last: int, tasks: int) -> DataFrame:
+        # Spark takes an array for one value when it estimates sizes, and without the hints would broadcast all users.
+        lenders = among.selectExpr("user_id AS lender", f"slice(own, 1, {width}) AS lent")
+        loans = shuffles(among, last, seed).where(f"repeat >= {first}").join(lenders.hint("merge"), "lender")
+        pairs = loans.repartition(tasks, "user_id").join(among.repartition(tasks, "user_id").hint("merge"), "user_id")
+        numbered = pairs.selectExpr(f"(repeat - 1) * {width} AS first_trial", "actual", "own", "lent")
+        return numbered if is_linear else _scores(model, numbered, ordered)
+
+    edges = {}
+    if (parts := math.ceil(count / _RANGE_USERS)) > 1:
+        few = materialize(users.sample(min(1.0, parts * _EDGE_USERS / count), seed))
+        for place, found in score_edges(trials(few, 1, 1, parts), parts, scores_of).items():
+            edges |= dict.fromkeys(range(place, repeats * width, width), found)
+
+    # Left to itself, Spark would size the tasks for the users before each becomes hundreds of trials.
+    tasks, together = tasks_for(table, count, _MIN_TASK_USERS), max(1, _PASS_SCORES // (count * width))
+    areas = {}
+    for done in range(0, repeats, together):
+        measured = trial_areas(trials(users, done + 1, min(done + together, repeats), tasks), edges, scores_of).rdd
+        areas |= measured.collectAsMap()
+        measured.cleanShuffleDependencies(blocking=True)
+    return {name: [areas[repeat * width + place] for repeat in range(repeats)] for place, name in enumerate(varying)}
+
+
+def _scores(model: Model, pairs: DataFrame, features: Sequence[str]) -> DataFrame:
+    """`(first_trial, actual, scores)`: the margins when each `lent` value in turn replaces the user's `own`."""
     cells = pairs.selectExpr("*", "posexplode(lent) AS (shuffled, value)")
-    if is_linear:
-        return cells.selectExpr("repeat", "shuffled", "actual", "others[shuffled] + value AS margin")
-    mixed = {name: f"if(shuffled = {place}, value, own[{place}])" for place, name in enumerate(ordered)}
-    return model.score(cells.select("repeat", "shuffled", "actual", *named(**mixed)))
+    mixed = {name: f"if(shuffled = {place}, value, own[{place}])" for place, name in enumerate(features)}
+    scored = model.score(cells.select("first_trial", "shuffled", "actual", *named(**mixed)))
+    return scored.selectExpr("first_trial + shuffled AS first_trial", "actual", "array(double(margin)) AS scores")
+
+
+def _linear_scores(pairs: pa.RecordBatch) -> np.ndarray:
+    """The margins of `_scores` as `[row, place]`, where the values are the terms of a sum."""
+    lent = as_matrix(pairs["lent"])
+    # The other terms are added up afresh. Subtracting one from the margin would break ties by rounding.
+    own, so_far, margins = np.ascontiguousarray(as_matrix(pairs["own"]).T), np.zeros(len(lent)), []
+    for place, value in enumerate(lent.T):
+        others = so_far.copy()
+        for terms in own[place + 1 :]:
+            others += terms
+        margins.append(others + value)
+        so_far += own[place]
+    return np.array(margins).T
