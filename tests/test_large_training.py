@@ -31,3 +31,8 @@ def test_the_saved_winner_repeats_its_test_predictions(spark, training_dir, tmp_
     tested = read_output(str(tmp_path), "test_predictions")
     again = column(read_stored_model(spark, str(tmp_path)).predict(read_features(spark, training_dir)), "probability")
     np.testing.assert_allclose(tested.user_id.map(again), tested.probability)
+
+
+def test_sessions_become_models_that_beat_chance(spark, training_dir):
+    areas = column(training.train_from_sessions(spark, training_dir, None, ENSEMBLES), "roc_auc", "model_name")
+    assert min(areas["forest"], areas["boosted"]) > 0.55
