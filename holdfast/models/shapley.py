@@ -8,28 +8,40 @@ a product is
     value * (passed - share) * integral over t in [0, 1] of prod_others (share + t * (passed - share))
 
 and Gauss-Legendre quadrature integrates that polynomial exactly. The result depends on the user only
-through the tests passed, so it is tabulated per leaf and looked up for a whole batch of users at once.
+through the tests passed, so it is tabulated and looked up for a whole batch of users at once. Neighbouring
+leaves share most of their tests, and so they share one table.
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from holdfast.functions.batches import rebatched
 from holdfast.functions.sql import array, literal, named
+from holdfast.models.bins import pick
 from holdfast.models.trees import Node, Trees
 from holdfast.operators.features import model_inputs
 from holdfast.operators.skew import use_all_cores
 from holdfast.shipping import ship_library
 
-# A task keeps the tables of as many leaves as fit into this, and works out the others again for each batch.
+# A task keeps the tables of as many groups as fit into this, and works out the others again for each batch.
 _TABLE_BYTES = 128 * 1024**2
+_BATCH_USERS = 32_768
+# Enough for the eight leaves below a node at depth 2 in a tree of depth 5.
+_GROUP_QUESTIONS = 9
+# The row of the ensemble's output, after those of the features.
+_OUTPUT = -1
 
 # A path's tests, merged per feature number: values in (low, high] pass, as a `share` of training rows did.
 Tests = dict[int, tuple[float, float, float]]
 Leaf = tuple[float, Tests]
+# Whether the value of the feature with this number is in (low, high].
+Question = tuple[int, float, float]
+Group = tuple[list[Question], list[Leaf]]
 
 
 def _leaves(trees: Trees, features: Sequence[str]) -> list[Leaf]:
@@ -57,37 +69,73 @@ def _credit_table(shares: np.ndarray, points: np.ndarray, weights: np.ndarray) -
     return gains * ((factors.prod(axis=0) / factors) @ weights)
 
 
+def _groups(leaves: Sequence[Leaf]) -> list[Group]:
+    """Runs of neighbouring leaves that a few questions decide. A leaf on its own asks just its tests."""
+    runs: list[tuple[set[Question], list[Leaf]]] = []
+    for leaf in leaves:
+        bounds = ((feature, bound) for feature, (low, high, _) in leaf[1].items() for bound in (low, high))
+        asked = {(feature, -math.inf, bound) for feature, bound in bounds if not math.isinf(bound)}
+        if runs and len(runs[-1][0] | asked) <= _GROUP_QUESTIONS:
+            runs[-1][0].update(asked)
+            runs[-1][1].append(leaf)
+        else:
+            runs.append((asked, [leaf]))
+    return [
+        (sorted(asked) if len(run) > 1 else [(feature, *test[:2]) for feature, test in run[0][1].items()], run)
+        for asked, run in runs
+    ]
+
+
 class _Explainer:
-    """Explains batch after batch of users by the same leaves."""
+    """Explains batch after batch of users by the same groups of leaves."""
 
-    def __init__(self, leaves: list[Leaf]):
-        self.leaves = leaves
-        longest_path = max((len(tests) for _, tests in leaves), default=0)
+    def __init__(self, groups: list[Group]):
+        self.groups = groups
+        longest_path = max((len(tests) for _, leaves in groups for _, tests in leaves), default=0)
         nodes, weights = np.polynomial.legendre.leggauss(longest_path // 2 + 1)
         self._quadrature = (nodes + 1) / 2, weights / 2
-        self._tables: dict[int, np.ndarray] = {}
+        self._tables: dict[int, dict[int, np.ndarray]] = {}
         self._free_bytes = _TABLE_BYTES
 
     def explain(self, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The contributions `[feature, user]` and the ensemble's output for `values[feature, user]`."""
-        contributions, output = np.zeros_like(values), np.zeros(values.shape[1])
-        for number, (value, tests) in enumerate(self.leaves):
-            outcomes = np.zeros(values.shape[1], dtype=np.intp)
-            for bit, (feature, (low, high, _)) in enumerate(tests.items()):
-                outcomes |= ((values[feature] > low) & (values[feature] <= high)) << bit
-            output[outcomes == 2 ** len(tests) - 1] += value
-            for feature, credits in zip(tests, self._table(number), strict=True):
-                contributions[feature] += credits[outcomes]
-        return contributions, output
-
-    def _table(self, number: int) -> np.ndarray:
+        totals = np.zeros((len(values) + 1, values.shape[1]))
+        for number, (questions, _) in enumerate(self.groups):
+            answers = np.zeros(values.shape[1], np.min_scalar_type(2 ** len(questions) - 1))
+            for feature, low, high in reversed(questions):
+                is_within = values[feature] <= high
+                answers += answers
+                answers += is_within if low == -math.inf else is_within & (values[feature] > low)
+            answers = answers.astype(np.intp)
+            for row, amounts in self._table(number).items():
+                totals[row] += pick(amounts, answers)
+        return totals[:_OUTPUT], totals[_OUTPUT]
+
+    def _table(self, number: int) -> dict[int, np.ndarray]:
+        """What a group adds to each of its features and to the output. Bit k of a place answers question k."""
         if number in self._tables:
             return self._tables[number]
-        value, tests = self.leaves[number]
-        table = value * _credit_table(np.array([share for _, _, share in tests.values()]), *self._quadrature)
-        if table.nbytes <= self._free_bytes:
+        questions, leaves = self.groups[number]
+        cases = np.arange(2 ** len(questions))
+        answers = {question: cases >> bit & 1 for bit, question in enumerate(questions)}
+
+        def is_at_most(feature: int, bound: float) -> np.ndarray | int:
+            return int(bound > 0) if math.isinf(bound) else answers[feature, -math.inf, bound]
+
+        table = defaultdict(lambda: np.zeros(len(cases)))
+        for value, tests in leaves:
+            outcomes = cases
+            if len(leaves) > 1:
+                outcomes = np.zeros_like(cases)
+                for bit, (feature, (low, high, _)) in enumerate(tests.items()):
+                    outcomes |= (is_at_most(feature, high) > is_at_most(feature, low)) << bit
+            credits = value * _credit_table(np.array([share for _, _, share in tests.values()]), *self._quadrature)
+            table[_OUTPUT] += value * (outcomes == 2 ** len(tests) - 1)
+            for feature, own in zip(tests, credits, strict=True):
+                table[feature] += own[outcomes]
+        if (size := sum(amounts.nbytes for amounts in table.values())) <= self._free_bytes:
             self._tables[number] = table
-            self._free_bytes -= table.nbytes
+            self._free_bytes -= size
         return table
 
 
@@ -102,11 +150,11 @@ def shapley_values(
     leaves = _leaves(trees, features)
     base_value = math.fsum(value * math.prod(share for _, _, share in tests.values()) for value, tests in leaves)
     ship_library(table.sparkSession)
-    shared_leaves = table.sparkSession.sparkContext.broadcast(leaves)
+    shared_groups = table.sparkSession.sparkContext.broadcast(_groups(leaves))
 
     def explain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        explainer = _Explainer(shared_leaves.value)
-        for batch in batches:
+        explainer = _Explainer(shared_groups.value)
+        for batch in rebatched(batches, _BATCH_USERS):
             values = batch["values"].flatten().to_numpy().reshape(batch.num_rows, len(features))
             contributions, output = explainer.explain(np.ascontiguousarray(values.T))
             offsets = np.arange(batch.num_rows + 1, dtype=np.int32) * len(features)

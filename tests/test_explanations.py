@@ -49,6 +49,20 @@ def test_fitted_ensembles_are_explained_down_to_their_own_margin(spark, learner)
     assert_exact_shapley_values(trees, explained[explained.user_id < "u00010"])
 
 
+@pytest.mark.parametrize(("questions", "most_tables"), [(0, 32), (shapley._GROUP_QUESTIONS, 4)])
+def test_neighbouring_leaves_share_a_table_and_stay_exact(spark, monkeypatch, questions, most_tables):
+    monkeypatch.setattr(shapley, "_GROUP_QUESTIONS", questions)
+    rng = np.random.default_rng(13)
+    nodes = {no: Node(no, 0, True, "", 0.0, no, no, int(rng.integers(1, 9)), rng.normal()) for no in range(32, 64)}
+    for no in range(31, 0, -1):
+        cover = nodes[2 * no].cover + nodes[2 * no + 1].cover
+        nodes[no] = Node(no, 0, False, f"x{rng.integers(4)}", rng.normal(), 2 * no, 2 * no + 1, cover, 0.0)
+    trees = Trees(nodes)
+    assert len(shapley._groups(shapley._leaves(trees, trees.tested_features))) <= most_tables
+    table = features_frame(spark, rng.normal(size=(30, 4)), [0] * 30)
+    assert_exact_shapley_values(trees, shapley.shapley_values(trees, table).toArrow().to_pandas())
+
+
 def test_the_stored_trees_contributions_add_up_to_their_scores(spark, sample_dir):
     explained = modelling.shap_values(spark, sample_dir).toArrow().to_pandas()
     totals = explained.groupby("user_id").contribution.sum() + explained.base_value[0]
