@@ -36,3 +36,10 @@ def test_the_saved_winner_repeats_its_test_predictions(spark, training_dir, tmp_
 def test_sessions_become_models_that_beat_chance(spark, training_dir):
     areas = column(training.train_from_sessions(spark, training_dir, None, ENSEMBLES), "roc_auc", "model_name")
     assert min(areas["forest"], areas["boosted"]) > 0.55
+
+
+def test_the_loaded_winner_is_explained_down_to_its_output(spark, training_dir):
+    explained = training.explain_best_model(spark, training_dir, None, ENSEMBLES).toArrow().to_pandas()
+    users = explained.groupby("user_id")
+    assert set(users.size()) == {36} and len(users) == read_features(spark, training_dir).count()
+    np.testing.assert_allclose(users.contribution.sum() + users.base_value.first(), users.model_output.first())
