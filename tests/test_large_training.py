@@ -43,3 +43,10 @@ def test_the_loaded_winner_is_explained_down_to_its_output(spark, training_dir):
     users = explained.groupby("user_id")
     assert set(users.size()) == {36} and len(users) == read_features(spark, training_dir).count()
     np.testing.assert_allclose(users.contribution.sum() + users.base_value.first(), users.model_output.first())
+
+
+def test_boosting_scores_every_user_and_beats_chance_on_those_held_out(spark, training_dir):
+    users = modelling.gradient_boosting(spark, training_dir, BoostingLearner(8, 3)).toArrow().to_pandas()
+    held_out = users[users.split == "test"]
+    assert brute_force.pairwise_auc(held_out.actual, held_out.probability) > 0.62
+    assert users.user_id.is_unique and len(users) == read_features(spark, training_dir).count()
