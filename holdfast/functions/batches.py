@@ -18,6 +18,23 @@ def rebatched(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Recor
         yield from held.combine_chunks().to_batches()
 
 
+def packed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each batch, compressed, as one row with the binary column `batch`. Spark moves it without looking inside."""
+    options = pa.ipc.IpcWriteOptions(compression="lz4", use_threads=False)
+    for batch in batches:
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, batch.schema, options=options) as stream:
+            stream.write_batch(batch)
+        yield pa.record_batch([[sink.getvalue().to_pybytes()]], ["batch"])
+
+
+def unpacked(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches that were `packed`."""
+    for batch in batches:
+        for cell in batch["batch"]:
+            yield from pa.ipc.open_stream(cell.as_py(), options=pa.ipc.IpcReadOptions(use_threads=False))
+
+
 def as_matrix(lists: pa.Array) -> np.ndarray:
     """`[row, place]` of one or more lists of the same length."""
     values = lists.flatten().to_numpy(zero_copy_only=False)

@@ -14,7 +14,6 @@ from pyspark.sql import Row
 from holdfast.concurrency import fitting_turn
 from holdfast.functions.batches import as_matrix, rebatched
 from holdfast.models.vectors import TrainingSet
-from holdfast.shipping import ship_library
 from holdfast.sources.scratch import release
 
 # As many bins per feature as MLlib uses.
@@ -129,8 +128,7 @@ def find_thresholds(training_set: TrainingSet) -> list[list[float]]:
         cuts = _even_cuts(*_summary(ordered["value"].to_numpy(), ordered["weight"].to_numpy()))
         return pa.table({"place": summaries["place"][:1], "cuts": pa.array([cuts], pa.list_(pa.float64()))})
 
-    ship_library(training_set.rows.sparkSession)
-    summarised = training_set.rows.mapInArrow(summarise, "place bigint, value double, weight double")
+    summarised = training_set.map_batches(summarise, "place bigint, value double, weight double")
     found = dict(summarised.groupBy("place").applyInArrow(choose, "place bigint, cuts array<double>").collect())
     return [found.get(place, [0.5]) for place in range(len(training_set.layout.features))]
 
@@ -188,7 +186,7 @@ def binned_blocks(training_set: TrainingSet, thresholds: Sequence[Sequence[float
             yield Block((partition, number), codes, np.frombuffer(row.labels, np.uint8))
 
     with fitting_turn(training_set.rows.sparkSession, training_set.partitions // _FITS_PER_CORE):
-        blocks = training_set.rows.mapInArrow(pack, "bins binary, labels binary").rdd.mapPartitionsWithIndex(unpack)
+        blocks = training_set.map_batches(pack, "bins binary, labels binary").rdd.mapPartitionsWithIndex(unpack)
         blocks.persist(StorageLevel.MEMORY_AND_DISK).checkpoint()
         try:
             yield blocks

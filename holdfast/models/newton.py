@@ -13,7 +13,6 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from holdfast.models.vectors import TrainingSet
-from holdfast.shipping import ship_library
 
 # In the sums, the column that holds the gradient. The loss is in the row of the same number.
 _GRADIENT = -1
@@ -75,8 +74,7 @@ def _expand(
             for cells in _batch_sums(batch, dense, centers, spreads, point):
                 yield pa.record_batch([part.ravel() for part in np.broadcast_arrays(*cells)], ["row", "col", "sum"])
 
-    ship_library(training_set.rows.sparkSession)
-    cells = training_set.rows.mapInArrow(take_sums, "row bigint, col bigint, sum double")
+    cells = training_set.map_batches(take_sums, "row bigint, col bigint, sum double")
     summed = cells.groupBy("row", "col").agg(F.sum("sum")).toArrow()
     ordered = summed.sort_by([("row", "ascending"), ("col", "ascending")])
     rows, columns, sums = (column.to_numpy() for column in ordered.columns)
@@ -113,7 +111,7 @@ def _batch_sums(
     yield _GRADIENT, _GRADIENT, np.array([weights @ losses])
     yield dense, _GRADIENT, slopes @ inputs
     first, second = np.tril_indices(len(dense))
-    yield dense[first], dense[second], np.einsum("ui,uj->ij", inputs * bends[:, None], inputs)[first, second]
+    yield dense[first], dense[second], ((inputs.T * bends) @ inputs)[first, second]
     if not len(flags):
         return
     present, numbers = np.unique(flags, return_inverse=True)

@@ -2,19 +2,22 @@
 
 import math
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from holdfast.functions.batches import packed, unpacked
 from holdfast.functions.sql import array, lookup, named, struct
 from holdfast.models.base import Model
 from holdfast.models.splits import class_weights
 from holdfast.operators.features import folded_flags, look_up_flags, model_inputs
+from holdfast.shipping import ship_library
 from holdfast.sources.scratch import materialize
 
 # A fit makes hundreds of passes, so tasks must be long enough to be worth scheduling. From the lower size on,
@@ -59,7 +62,8 @@ class VectorLayout:
 class TrainingSet:
     """The `users` of a `table`, stored once in `partitions` as `rows` of `(_values, _flags, label, weight)`.
 
-    Both classes weigh the same, and the weights add up to the number of users.
+    Both classes weigh the same, and the weights add up to the number of users. A set of several partitions is stored
+    as packed Arrow `batches`, since turning its rows into batches would take most of the time of every pass.
     """
 
     table: DataFrame
@@ -68,6 +72,7 @@ class TrainingSet:
     users: int
     partitions: int
     label_weights: tuple[float, float]
+    batches: DataFrame | None = None
 
     @classmethod
     def of(cls, train: DataFrame, features: Sequence[str]) -> "TrainingSet":
@@ -86,7 +91,20 @@ class TrainingSet:
         layout = VectorLayout.of(train, features)
         gathered = layout.gather(train).select("user_id", "_values", "_flags", *targets)
         arranged = gathered.repartition(partitions, "user_id").sortWithinPartitions("user_id").drop("user_id")
-        return cls(train, layout, materialize(arranged), users, partitions, (weights[0], weights[1]))
+        if partitions == 1:
+            return cls(train, layout, materialize(arranged), users, partitions, (weights[0], weights[1]))
+        ship_library(train.sparkSession)
+        batches = materialize(arranged.mapInArrow(packed, "batch binary"))
+        return cls(train, layout, arranged, users, partitions, (weights[0], weights[1]), batches)
+
+    def map_batches(
+        self, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str
+    ) -> DataFrame:
+        """`rows.mapInArrow`, from whichever form is stored."""
+        ship_library(self.rows.sparkSession)
+        if self.batches is None:
+            return self.rows.mapInArrow(function, schema)
+        return self.batches.mapInArrow(lambda batches: function(unpacked(batches)), schema)
 
     def vectors(self) -> DataFrame:
         """The rows as MLlib takes them: `(features, label, weight)`."""
