@@ -172,6 +172,7 @@ class BoostingLearner(VectorLearner):
     With `row_share=1.0`, every tree sees all users, and only the features are sampled.
     """
 
+    has_short_passes = True
     trees: int = 200
     max_depth: int = 5
     learning_rate: float = 0.1

@@ -45,14 +45,20 @@ class TrainedModels:
 
     @classmethod
     def fit(cls, train: DataFrame, features: Sequence[str], learners: Mapping[str, Learner]) -> "TrainedModels":
-        """Fit all learners side by side, on one shared training set. The table should be stored or materialized."""
+        """Fit all learners side by side, on one shared training set. The table should be stored or materialized.
+
+        On a set of several partitions, fits of short passes go first. Beside the others, they would cache their users
+        on whichever executors had cores to spare, and then make all their passes on those few.
+        """
         sharing = [name for name, learner in learners.items() if isinstance(learner, VectorLearner)]
         shared = TrainingSet.of(train, features) if sharing else None
         fits = {
             name: partial(learner.fit_on, shared) if name in sharing else partial(learner.fit, train, features)
             for name, learner in learners.items()
         }
-        return cls(run_concurrently(train.sparkSession, fits))
+        early = {name: fits.pop(name) for name in sharing if shared.partitions > 1 and learners[name].has_short_passes}
+        fitted = run_concurrently(train.sparkSession, early) | run_concurrently(train.sparkSession, fits)
+        return cls({name: fitted[name] for name in learners})
 
     def __getitem__(self, name: str) -> Model:
         if name not in self.models:
@@ -64,7 +70,8 @@ class TrainedModels:
         return ModelPackage(name, self[name], metrics, preprocessor)
 
     def predict(self, table: DataFrame) -> DataFrame:
-        """Every model's predictions for the table, told apart by `model_name`."""
+        """Every model's predictions for the table, told apart by `model_name`. The table is computed only once."""
+        table = materialize(table) if len(self.models) > 1 else table
         scorings = {name: partial(_named_predictions, self[name], table, name) for name in self.models}
         return _union(run_concurrently(table.sparkSession, scorings).values())
 

@@ -4,6 +4,7 @@ import math
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from typing import ClassVar
 
 import pyarrow as pa
 from pyspark.ml.functions import array_to_vector
@@ -114,6 +115,9 @@ class TrainingSet:
 class VectorLearner(ABC):
     """A learner that works on a `TrainingSet`, which several learners can share."""
 
+    # Whether a fit is a long chain of short passes, each of which would queue behind the long tasks of other fits.
+    has_short_passes: ClassVar[bool] = False
+
     def fit(self, train: DataFrame, features: Sequence[str]) -> Model:
         """Fit on a training set of its own."""
         return self.fit_on(TrainingSet.of(train, features))
