@@ -15,6 +15,7 @@ leaves share most of their tests, and so they share one table.
 import math
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -30,9 +31,14 @@ from holdfast.shipping import ship_library
 
 # A task keeps the tables of as many groups as fit into this, and works out the others again for each batch.
 _TABLE_BYTES = 128 * 1024**2
-_BATCH_USERS = 32_768
+_BATCH_USERS = 131_072
+_RETURNED_USERS = 16_384
+# Trees ask the same few questions over and over, so a batch's answers to this many are kept.
+_KEPT_ANSWERS = 400
 # Enough for the eight leaves below a node at depth 2 in a tree of depth 5.
 _GROUP_QUESTIONS = 9
+# Longer paths would use those up alone, so each further feature on the longest adds a question, up to this many.
+_SHORT_PATH, _MORE_QUESTIONS = 5, 4
 # The row of the ensemble's output, after those of the features.
 _OUTPUT = -1
 
@@ -65,17 +71,24 @@ def _credit_table(shares: np.ndarray, points: np.ndarray, weights: np.ndarray) -
     """`[feature, outcome]`: the Shapley values of a leaf worth 1. Bit k of an outcome says that test k passed."""
     passed = (np.arange(2 ** len(shares)) >> np.arange(len(shares))[:, None]) & 1
     gains = passed - shares[:, None]
-    factors = shares[:, None, None] + gains[:, :, None] * points
-    return gains * ((factors.prod(axis=0) / factors) @ weights)
+    # `[test, failed or passed, point]`. A test has just these two factors, so the products are built up by doubling.
+    factors = shares[:, None, None] + (np.arange(2) - shares[:, None])[:, :, None] * points
+    products = weights[None]
+    for pair in factors:
+        products = (pair[:, None] * products).reshape(-1, len(points))
+    others = (1 / factors) @ products.T
+    return gains * np.where(passed, others[:, 1], others[:, 0])
 
 
 def _groups(leaves: Sequence[Leaf]) -> list[Group]:
     """Runs of neighbouring leaves that a few questions decide. A leaf on its own asks just its tests."""
     runs: list[tuple[set[Question], list[Leaf]]] = []
+    longest_path = max((len(tests) for _, tests in leaves), default=0)
+    most = _GROUP_QUESTIONS + min(max(longest_path - _SHORT_PATH, 0), _MORE_QUESTIONS)
     for leaf in leaves:
         bounds = ((feature, bound) for feature, (low, high, _) in leaf[1].items() for bound in (low, high))
         asked = {(feature, -math.inf, bound) for feature, bound in bounds if not math.isinf(bound)}
-        if runs and len(runs[-1][0] | asked) <= _GROUP_QUESTIONS:
+        if runs and len(runs[-1][0] | asked) <= most:
             runs[-1][0].update(asked)
             runs[-1][1].append(leaf)
         else:
@@ -99,13 +112,18 @@ class _Explainer:
 
     def explain(self, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The contributions `[feature, user]` and the ensemble's output for `values[feature, user]`."""
+
+        @lru_cache(_KEPT_ANSWERS)
+        def is_at_most(feature: int, bound: float) -> np.ndarray:
+            return values[feature] <= bound
+
         totals = np.zeros((len(values) + 1, values.shape[1]))
         for number, (questions, _) in enumerate(self.groups):
             answers = np.zeros(values.shape[1], np.min_scalar_type(2 ** len(questions) - 1))
             for feature, low, high in reversed(questions):
-                is_within = values[feature] <= high
+                is_within = is_at_most(feature, high)
                 answers += answers
-                answers += is_within if low == -math.inf else is_within & (values[feature] > low)
+                answers += (is_within if low == -math.inf else is_within > is_at_most(feature, low)).view(np.uint8)
             answers = answers.astype(np.intp)
             for row, amounts in self._table(number).items():
                 totals[row] += pick(amounts, answers)
@@ -116,7 +134,7 @@ class _Explainer:
         if number in self._tables:
             return self._tables[number]
         questions, leaves = self.groups[number]
-        cases = np.arange(2 ** len(questions))
+        cases = np.arange(2 ** len(questions), dtype=np.min_scalar_type(2 ** len(questions) - 1))
         answers = {question: cases >> bit & 1 for bit, question in enumerate(questions)}
 
         def is_at_most(feature: int, bound: float) -> np.ndarray | int:
@@ -127,12 +145,14 @@ class _Explainer:
             outcomes = cases
             if len(leaves) > 1:
                 outcomes = np.zeros_like(cases)
-                for bit, (feature, (low, high, _)) in enumerate(tests.items()):
-                    outcomes |= (is_at_most(feature, high) > is_at_most(feature, low)) << bit
+                for feature, (low, high, _) in reversed(tests.items()):
+                    outcomes += outcomes
+                    outcomes += is_at_most(feature, high) > is_at_most(feature, low)
             credits = value * _credit_table(np.array([share for _, _, share in tests.values()]), *self._quadrature)
-            table[_OUTPUT] += value * (outcomes == 2 ** len(tests) - 1)
+            table[_OUTPUT][outcomes == 2 ** len(tests) - 1] += value
+            outcomes = outcomes.astype(np.intp)
             for feature, own in zip(tests, credits, strict=True):
-                table[feature] += own[outcomes]
+                table[feature] += pick(own, outcomes)
         if (size := sum(amounts.nbytes for amounts in table.values())) <= self._free_bytes:
             self._tables[number] = table
             self._free_bytes -= size
@@ -157,9 +177,12 @@ def shapley_values(
         for batch in rebatched(batches, _BATCH_USERS):
             values = batch["values"].flatten().to_numpy().reshape(batch.num_rows, len(features))
             contributions, output = explainer.explain(np.ascontiguousarray(values.T))
-            offsets = np.arange(batch.num_rows + 1, dtype=np.int32) * len(features)
-            per_user = pa.ListArray.from_arrays(offsets, contributions.T.ravel())
-            yield batch.append_column("contributions", per_user).append_column("margin", pa.array(output))
+            for start in range(0, batch.num_rows, _RETURNED_USERS):
+                part = slice(start, start + _RETURNED_USERS)
+                offsets = np.arange(len(output[part]) + 1, dtype=np.int32) * len(features)
+                per_user = pa.ListArray.from_arrays(offsets, contributions[:, part].T.ravel())
+                extended = batch[part].append_column("contributions", per_user)
+                yield extended.append_column("margin", pa.array(output[part]))
 
     values = f"CAST({array(model_inputs(table, features).values())} AS ARRAY<DOUBLE>)"
     users = use_all_cores(table.select("user_id", *keep, *named(values=values)), "user_id")

@@ -131,3 +131,21 @@ def test_every_shuffle_is_measured_exactly_even_where_scores_tie(spark, kind):
     for no, name in enumerate(names):
         losses = [area(values) - area(np.where(np.arange(2) == no, values[order], values)) for order in orders]
         assert found[name][1:] == pytest.approx((area(values), np.mean(losses), np.std(losses)), abs=1e-9)
+
+
+def test_leaves_on_long_paths_share_tables_and_keep_their_values(spark):
+    rng = np.random.default_rng(14)
+    nodes = {no: Node(no, 0, True, "", 0.0, no, no, int(rng.integers(1, 9)), rng.normal()) for no in range(1024, 2048)}
+    for no in range(1023, 0, -1):
+        cover = nodes[2 * no].cover + nodes[2 * no + 1].cover
+        nodes[no] = Node(no, 0, False, f"x{no.bit_length() - 1}", rng.normal(), 2 * no, 2 * no + 1, cover, 0.0)
+    trees, values = Trees(nodes), rng.normal(size=(20, 10))
+    leaves = shapley._leaves(trees, trees.tested_features)
+    assert len(shapley._groups(leaves)) <= len(leaves) / 4
+
+    explained = shapley.shapley_values(trees, features_frame(spark, values, [0] * 20)).toArrow().to_pandas()
+    found = explained.pivot(index="feature", columns="user_id", values="contribution")
+    alone = [([(feature, *test[:2]) for feature, test in leaf[1].items()], [leaf]) for leaf in leaves]
+    np.testing.assert_allclose(found, shapley._Explainer(alone).explain(values.T)[0], rtol=0, atol=1e-12)
+    outputs = [brute_force.expected_output(trees, dict(zip(found.index, user, strict=True))) for user in values]
+    np.testing.assert_allclose(found.sum() + explained.base_value[0], outputs, rtol=0, atol=1e-12)
