@@ -19,6 +19,9 @@ from holdfast.sources import files
 
 # Means that are closer than this differ by rounding alone.
 _ROUNDING = 1e-13
+# Down to this depth, putting every node's test to all users takes less time than looking up each user's own test.
+# Where only a sample of the users is wanted, that holds for one level less.
+_SWEPT_DEPTH = 5
 
 
 class BinnedTree(NamedTuple):
@@ -42,14 +45,30 @@ class BinnedTree(NamedTuple):
         """A tree that has seen no users yet."""
         return cls(*(np.array([start]) for start in (0, BINS, 0, 0.0, 0, 0.0)), depth=0, open_nodes=1)
 
-    def reach(self, bundles: Bundles, codes: np.ndarray, users: np.ndarray) -> np.ndarray:
-        """The nodes at which the `users`, columns of `codes`, end up."""
-        if not self.depth:
-            return np.zeros(len(users), np.intp)
+    def sweep(self, bundles: Bundles, codes: np.ndarray, levels: int, node: int = 0) -> np.ndarray | np.uint8:
+        """Where all users, the columns of `codes`, stand a few `levels` below a node. One number if that is a leaf."""
+        left = self.left.item(node)
+        if left == node or not levels:
+            return np.uint8(node)
+        lefts, rights = (self.sweep(bundles, codes, levels - 1, child) for child in (left, left + 1))
+        nodes = bundles.exceeds(codes, self.feature.item(node), self.cut.item(node)).view(np.uint8)
+        nodes *= lefts ^ rights
+        nodes ^= lefts
+        return nodes
+
+    def reach(self, bundles: Bundles, codes: np.ndarray, users: np.ndarray | None = None) -> np.ndarray:
+        """The nodes at which the `users`, columns of `codes` and by default all of them, end up."""
+        if not self.left[0]:
+            return np.zeros(codes.shape[1] if users is None else len(users), np.intp)
+        swept = _SWEPT_DEPTH if users is None else _SWEPT_DEPTH - 1
+        nodes = self.sweep(bundles, codes, swept)
+        nodes = (nodes if users is None else pick(nodes, users)).astype(np.intp)
+        if self.depth <= swept:
+            return nodes
+        users = np.arange(len(nodes)) if users is None else users
         steps = self.left[:, None] + (bundles.bin_of[self.feature] > self.cut.astype(np.uint8)[:, None])
         starts = bundles.bundle_of[self.feature] * codes.shape[1]
-        nodes = pick(steps, pick(codes[bundles.bundle_of[self.feature[0]]], users))
-        for _ in range(1, self.depth):
+        for _ in range(swept, self.depth):
             places = pick(starts, nodes)
             places += users
             nodes *= bundles.width
@@ -117,8 +136,7 @@ class BinnedEnsemble(TreeModel):
 
         def add_trees(values: pa.Array, flags: pa.Array) -> pa.Array:
             bins, bundles = to_bins(values, flags, layout.dense, thresholds), bundles_of(bin_counts(thresholds))
-            users = np.arange(len(values))
-            return pa.array(sum(pick(tree.value, tree.reach(bundles, bins, users)) for tree in shared_trees.value))
+            return pa.array(sum(pick(tree.value, tree.reach(bundles, bins)) for tree in shared_trees.value))
 
         scored = layout.gather(table).withColumn("margin", F.arrow_udf(add_trees, "double")("_values", "_flags"))
         return scored.select("*", *named(probability=self.probability)).drop("_values", "_flags")

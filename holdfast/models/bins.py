@@ -9,6 +9,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import RDD, StorageLevel
+from pyspark.serializers import BatchedSerializer, CPickleSerializer
 from pyspark.sql import Row
 
 from holdfast.concurrency import fitting_turn
@@ -32,7 +33,6 @@ class Block(NamedTuple):
     key: tuple[int, int]
     codes: np.ndarray
     labels: np.ndarray
-    margins: np.ndarray | None = None
 
     def generator(self, seed: int, tree_no: int) -> np.random.Generator:
         """The source of a tree's draws for these users. Every pass and every retry gets the same numbers."""
@@ -67,6 +67,7 @@ class Bundles:
     def __init__(self, sizes: Sequence[int], width: int):
         self.sizes, self.width = sizes, width
         self.bundle_of, self.strides = np.arange(len(sizes)), np.ones(len(sizes), np.uint16)
+        spans = sizes
         if width > BINS:
             spans = []
             for feature in np.argsort(sizes, kind="stable")[::-1]:
@@ -75,7 +76,9 @@ class Bundles:
                     spans.append(1)
                 self.bundle_of[feature], self.strides[feature] = bundle, spans[bundle]
                 spans[bundle] *= sizes[feature]
-        self.count = self.bundle_of.max() + 1
+            # A bundle's largest feature, which trees test most, becomes its leading digit.
+            self.strides = (np.array(spans)[self.bundle_of] // self.strides // sizes).astype(np.uint16)
+        self.count, self._spans = len(spans), spans
         self.bin_of = (np.arange(width) // self.strides[:, None] % np.array(sizes)[:, None]).astype(np.uint8)
 
     def encode(self, bins: np.ndarray) -> np.ndarray:
@@ -85,6 +88,15 @@ class Bundles:
             codes[bundle] += stride * column
         return codes
 
+    def exceeds(self, codes: np.ndarray, feature: int, cut: int) -> np.ndarray:
+        """Per column of `codes[bundle, user]`: whether the feature's bin is above the cut."""
+        bundle, stride = self.bundle_of.item(feature), self.strides.item(feature)
+        digits, span = codes[bundle], stride * self.sizes[feature]
+        if span < self._spans[bundle]:
+            # NumPy divides many numbers at once, but takes remainders one by one.
+            digits = digits - digits // span * span
+        return digits >= (cut + 1) * stride
+
     def left_sums(self, per_code: np.ndarray) -> np.ndarray:
         """From sums `[bundle, row, code]`, the sums `[row, cell]` up to each bin of each feature."""
         return np.hstack([per_code[bundle] @ left for bundle, left in zip(self.bundle_of, self._is_left, strict=True)])
@@ -169,6 +181,11 @@ def to_bins(
     return bins
 
 
+def keep(per_block: RDD) -> RDD:
+    """Cache one item per block, in a form that tasks get without a further copy and that `zip` need not rewrite."""
+    return per_block._reserialize(BatchedSerializer(CPickleSerializer(), 1)).persist(StorageLevel.MEMORY_AND_DISK_DESER)
+
+
 @contextmanager
 def binned_blocks(training_set: TrainingSet, thresholds: Sequence[Sequence[float]], width: int) -> Iterator[RDD]:
     """Wait until the cluster has room for a fit, and keep all training users as `Block`s for as long as it lasts."""
@@ -186,9 +203,11 @@ def binned_blocks(training_set: TrainingSet, thresholds: Sequence[Sequence[float
             yield Block((partition, number), codes, np.frombuffer(row.labels, np.uint8))
 
     with fitting_turn(training_set.rows.sparkSession, training_set.partitions // _FITS_PER_CORE):
-        blocks = training_set.map_batches(pack, "bins binary, labels binary").rdd.mapPartitionsWithIndex(unpack)
-        blocks.persist(StorageLevel.MEMORY_AND_DISK).checkpoint()
+        packed = training_set.map_batches(pack, "bins binary, labels binary")
+        blocks = keep(packed.rdd.mapPartitionsWithIndex(unpack))
+        blocks.checkpoint()
         try:
+            blocks.count()
             yield blocks
         finally:
             release(blocks)

@@ -2,6 +2,8 @@
 
 Each level of a tree takes one pass. It counts only the smaller child of each split, since the other is what that
 leaves of the parent. All sums are integers, so they are exact and do not depend on the order of the tasks.
+
+The blocks are cached once and stay on their executors. Only the users' margins and draws are stored anew per tree.
 """
 
 import math
@@ -10,19 +12,33 @@ from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
-from pyspark import RDD, StorageLevel
+from pyspark import RDD
 
 from holdfast.models.binned_trees import BinnedBoosting, BinnedTree
-from holdfast.models.bins import Block, bin_counts, binned_blocks, bundles_of, expect_short_tasks, find_thresholds, pick
+from holdfast.models.bins import (
+    Block,
+    bin_counts,
+    binned_blocks,
+    bundles_of,
+    expect_short_tasks,
+    find_thresholds,
+    keep,
+    pick,
+)
 from holdfast.models.vectors import TrainingSet
 from holdfast.sources.scratch import release
 
-_CODE_WIDTH = 1024
+# A code fits into a byte, and a level's histograms into the processor's cache.
+_CODE_WIDTH = 256
 _RESIDUAL_UNIT = 2.0**-30
 _TREES_PER_CHECKPOINT = 10
 # No task, nor the caller, adds up more histograms than this.
 _FAN_IN = 64
 
+# Per user of a block: the margin so far, and whether the next tree gets to see them.
+Standing = tuple[np.ndarray, np.ndarray]
+Scored = tuple[Block, Standing]
+
 
 def boost(
     training_set: TrainingSet, trees: int, max_depth: int, rate: float, row_share: float, tried: int, seed: int
@@ -32,18 +48,18 @@ def boost(
     if not (trees > 0 and max_depth >= 0 and 0 < rate <= 1 and 0 < row_share <= 1 and 0 < tried <= len(features)):
         raise ValueError("Boosting needs trees, a depth of 0 or more, and a rate and shares above 0 and at most 1")
     thresholds, fitted = find_thresholds(training_set), []
-    sizes = bin_counts(thresholds)
+    draws = [_Draw(bin_counts(thresholds), row_share, tried, seed, number) for number in range(trees)]
     with binned_blocks(training_set, thresholds, _CODE_WIDTH) as blocks:
-        held = [blocks]
+        held = [keep(blocks.map(partial(_start, draws[0])))]
+        scored = blocks.zip(held[-1])
         try:
-            for number in range(trees):
+            for number, draw in enumerate(draws):
                 if fitted:
-                    held.append(held[-1].mapPartitions(partial(_add_tree, sizes, fitted[-1])))
-                    held[-1].persist(StorageLevel.MEMORY_AND_DISK)
+                    held.append(keep(scored.mapPartitions(partial(_add_tree, draw, fitted[-1]))))
+                    scored = blocks.zip(held[-1])
                     if number % _TREES_PER_CHECKPOINT == 0:
                         held[-1].checkpoint()
-                this_tree = _Draw(sizes, row_share, tried, seed, number)
-                tree = _grow(held[-1], this_tree, max_depth, training_set.label_weights)
+                tree = _grow(scored, draw, max_depth, training_set.label_weights)
                 # MLlib's steps, in log-odds: the first tree fits the labels in full, and the others the gradient.
                 fitted.append(tree._replace(value=tree.value * (8 * rate if fitted else 4)))
                 if number % _TREES_PER_CHECKPOINT == 0:
@@ -67,6 +83,10 @@ class _Draw:
     seed: int
     tree_no: int
 
+    def sees(self, block: Block) -> np.ndarray:
+        """Per user of the block: whether they are drawn."""
+        return block.generator(self.seed, self.tree_no).random(len(block.labels), np.float32) < self.row_share
+
 
 def _grow(blocks: RDD, draw: _Draw, max_depth: int, weights: Sequence[float]) -> BinnedTree:
     """One tree, whose values are weighted mean residuals."""
@@ -91,36 +111,41 @@ def _grow(blocks: RDD, draw: _Draw, max_depth: int, weights: Sequence[float]) ->
         level[:, :, smaller ^ 1] -= level[:, :, smaller]
 
 
-def _histograms(draw: _Draw, tree: BinnedTree, nodes: np.ndarray, blocks: Iterable[Block]) -> Iterator[np.ndarray]:
+def _histograms(draw: _Draw, tree: BinnedTree, nodes: np.ndarray, blocks: Iterable[Scored]) -> Iterator[np.ndarray]:
     """`[users or residuals, label, node, cell]` of a task's drawn users at the `nodes`, as `Bundles.left_sums`."""
     expect_short_tasks()
     bundles, per_label = bundles_of(draw.sizes, _CODE_WIDTH), len(nodes) * _CODE_WIDTH
     node_starts = np.full(len(tree.left), -1)
     node_starts[nodes] = np.arange(0, per_label, _CODE_WIDTH)
     per_code = np.zeros((bundles.count, 2, 2 * per_label))
-    for block in blocks:
-        chances = block.generator(draw.seed, draw.tree_no).random(len(block.labels), np.float32)
-        users = np.flatnonzero(chances < draw.row_share)
-        starts = pick(node_starts, tree.reach(bundles, block.codes, users))
-        wanted = np.flatnonzero(starts >= 0)
-        users, starts = pick(users, wanted), pick(starts, wanted)
-        labels = pick(block.labels, users)
+    for block, (margins, is_drawn) in blocks:
+        starts = pick(node_starts, tree.reach(bundles, block.codes))
+        users = np.flatnonzero(is_drawn & (starts >= 0))
+        labels, starts = pick(block.labels, users), pick(starts, users)
         starts += labels * np.intp(per_label)
-        expected = 0.5 if block.margins is None else 0.5 + 0.5 * np.tanh(0.5 * pick(block.margins, users))
-        residuals = np.rint((labels - expected) * (1 / _RESIDUAL_UNIT))
-        for codes, (counts, sums) in zip(block.codes, per_code, strict=True):
-            places = starts + pick(codes, users)
-            counts += np.bincount(places, minlength=len(counts))
-            sums += np.bincount(places, residuals, len(sums))
+        expected = 0.5 + 0.5 * np.tanh(0.5 * pick(margins, users))
+        residuals = np.rint((labels - expected) * (1 / _RESIDUAL_UNIT)).astype(np.int64)
+        # The low bits count a block's users and the others sum their residuals, so that one addition does both.
+        count_bits = len(users).bit_length()
+        amounts, both = residuals << count_bits | 1, np.zeros((bundles.count, 2 * per_label), np.int64)
+        for codes, cells in zip(block.codes, both, strict=True):
+            np.add.at(cells, starts + pick(codes, users), amounts)
+        per_code[:, 0] += both & (2**count_bits - 1)
+        per_code[:, 1] += both >> count_bits
     summed = bundles.left_sums(per_code.reshape(bundles.count, -1, _CODE_WIDTH))
     yield summed.astype(np.int64).reshape(2, 2, len(nodes), -1)
 
 
-def _add_tree(sizes: tuple[int, ...], tree: BinnedTree, blocks: Iterable[Block]) -> list[Block]:
-    """A task's blocks, with the tree's values added to their margins."""
+def _start(first: _Draw, block: Block) -> Standing:
+    """A block's standing before the first tree."""
+    return np.zeros(len(block.labels)), first.sees(block)
 
-    def add(block: Block) -> Block:
-        values = pick(tree.value, tree.reach(bundles_of(sizes, _CODE_WIDTH), block.codes, np.arange(len(block.labels))))
-        return block._replace(margins=values if block.margins is None else block.margins + values)
 
-    return [add(block) for block in blocks]
+def _add_tree(following: _Draw, tree: BinnedTree, blocks: Iterable[Scored]) -> list[Standing]:
+    """The standing of a task's blocks, once the tree's values are added to their margins."""
+    expect_short_tasks()
+    bundles = bundles_of(following.sizes, _CODE_WIDTH)
+    return [
+        (margins + pick(tree.value, tree.reach(bundles, block.codes)), following.sees(block))
+        for block, (margins, _) in blocks
+    ]

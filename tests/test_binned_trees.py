@@ -1,5 +1,6 @@
 """Ensembles of training sets with several partitions, against MLlib's."""
 
+import pickle
 from dataclasses import replace
 from pathlib import Path
 from unittest import mock
@@ -7,9 +8,10 @@ from urllib.parse import urlparse
 
 import numpy as np
 import pytest
+from pyspark import RDD
 from pyspark.ml.classification import RandomForestClassifier
 
-from holdfast.models import bins, ensembles, forest, vectors
+from holdfast.models import bins, boosting, ensembles, forest, vectors
 from holdfast.models.binned_trees import BinnedBoosting, BinnedForest, BinnedTree
 from holdfast.models.encoding import OneHotEncoder
 from holdfast.models.ensembles import BoostingLearner, ForestLearner, ForestModel
@@ -123,3 +125,32 @@ def test_draws_are_independent_between_trees_blocks_and_nodes():
     np.testing.assert_allclose(np.cov(copies), np.eye(6), atol=0.03)
     candidates = BinnedTree.root()._replace(open_nodes=3000).candidates(36, 6, 42, 0)
     assert (np.diff(candidates) > 0).all() and np.bincount(candidates.ravel()) == pytest.approx([500] * 36, abs=80)
+
+
+def test_boosting_caches_the_features_once_and_a_few_bytes_per_user_and_tree(spark, monkeypatch):
+    values = np.random.default_rng(15).normal(size=(1500, 16))
+    wide = spread_set(features_frame(spark, values, values[:, 0] > 0), [f"x{no}" for no in range(16)])
+    persist, bytes_per_user = RDD.persist, []
+
+    def measure(rows, level):
+        bytes_per_user.append(len(pickle.dumps(rows.map(lambda item: item).collect())) / wide.users)
+        return persist(rows, level)
+
+    monkeypatch.setattr(RDD, "persist", measure)
+    BoostingLearner(3, 1).fit_on(wide)
+    assert bytes_per_user[0] > 16 and max(bytes_per_user[1:]) < 10
+
+
+@pytest.mark.parametrize("width", [bins.BINS, boosting._CODE_WIDTH])
+def test_users_reach_the_node_that_following_the_tests_gives(width):
+    rng, sizes = np.random.default_rng(16), (32, 8, 2, 1, 16, 16, 5, 29)
+    values, bundles = rng.integers(sizes, size=(200, len(sizes))).T.astype(np.uint8), bins.bundles_of(sizes, width)
+    tree, expected, everyone = BinnedTree.root(), np.zeros(200, int), np.arange(200)
+    for _ in range(9):
+        assert (tree.reach(bundles, bundles.encode(values)) == expected).all()
+        assert (tree.reach(bundles, bundles.encode(values), everyone[::3]) == expected[::3]).all()
+        candidates = tree.candidates(len(sizes), 2, 42, 0)
+        counts = np.stack([np.arange(bins.BINS) < np.take(sizes, candidates)[..., None]] * 2)
+        tree = tree.deepened(candidates, counts.cumsum(-1), (counts * rng.random(counts.shape)).cumsum(-1), (1, 1), 1)
+        expected = tree.left[expected] + (values[tree.feature[expected], everyone] > tree.cut[expected])
+    assert tree.depth == 9
