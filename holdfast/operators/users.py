behavioral_features: count common values in the user's own row

Symptom: 0.07 GB of sessions caused 150 MB of shuffle writes and 150 MB of shuffle reads.
Evidence: Favourites and varieties expanded 1.6 million sessions into 3.3 million rows per user and value, which were shuffled twice (68 and 35 MB) and joined to the other measures (47 MB).
Fix: A narrow scan finds up to 64 common values, which become counters in the one aggregate per user. Any other values are still counted in rows and joined, so results stay the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 474 -> 372 s, shuffle 1.53 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.33 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 638 -> 218 MB; at 6 GB of input CPU 1677 -> 927 s, shuffle 10.17 -> 3.82 GB, spill 0.00 -> 0.00 GB, read 1.91 -> 2.00 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 772 -> 386 MB; with hot keys, at 1 GB of input CPU 423 -> 358 s, shuffle 1.37 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.33 GB, longest task 13 -> 15 s, peak JVM execution memory of a task 537 -> 210 MB.

@@ -8,11 +8,27 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from holdfast.functions import history
-from holdfast.functions.sql import named, share, total
+from holdfast.functions.sql import add_up, array, flag, named, parsed, share, total
 from holdfast.operators.labels import per_user, with_user
 
+# Bounds the width of a user's row. With many more, an aggregate would pass the 100 fields that Spark compiles.
+MAX_PIVOTED_VALUES = 64
+# Where not all values fit, one with less than this part of the commonest one's sessions is not worth a column.
+_MIN_RELATIVE_FREQUENCY = 0.01
+
+
+@dataclass(frozen=True)
+class PivotedValue:
+    """A constant `value` that `column` has in so many `sessions`. A user's own number of them is in `counter`."""
+
+    column: str
+    value: str
+    sessions: int
+    counter: str
+
 
 @dataclass(frozen=True)
 class Favourite:
@@ -23,8 +39,17 @@ class Favourite:
 
     def over_counts(self) -> str:
         """The aggregate over the user's rows of `(column, count)`."""
-        best = f"min(if({self.column} IS NULL, NULL, struct(-count, {self.column})))"
-        return f"coalesce({best}.{self.column}, {self.default})"
+        return f"min(if({self.column} IS NULL, NULL, struct(-count AS rank, {self.column} AS value)))"
+
+    def result(self, aggregated: str, pivoted: Sequence[PivotedValue]) -> str:
+        """The measure, from what `over_counts` has `aggregated` and from the counters of the pivoted values."""
+        own = [each for each in pivoted if each.column == self.column]
+        if not own:
+            return f"coalesce({aggregated}.value, {self.default})"
+        ranks = array([f"coalesce({aggregated}.rank, 0)", *(f"-{each.counter}" for each in own)])
+        values = array([f"{aggregated}.value", *(each.value for each in own)])
+        # For a user without values every rank is 0, and null wins the tie.
+        return f"coalesce(array_min(arrays_zip({ranks}, {values})).`1`, {self.default})"
 
 
 @dataclass(frozen=True)
@@ -37,6 +62,11 @@ class Variety:
         """The aggregate over the user's rows of `(column, count)`."""
         return f"count({self.column})"
 
+    def result(self, aggregated: str, pivoted: Sequence[PivotedValue]) -> str:
+        """The measure, from what `over_counts` has `aggregated` and from the counters of the pivoted values."""
+        seen = [flag(f"{each.counter} > 0") for each in pivoted if each.column == self.column]
+        return add_up([f"coalesce({aggregated}, 0)", *seen])
+
 
 # A measure is an aggregate over a user's sessions, or one of the two above.
 Measures = Mapping[str, str | Favourite | Variety]
@@ -140,22 +170,61 @@ ENGAGEMENT: Measures = {
 }
 
 
-def describe_users(sessions: DataFrame, measures: Measures) -> DataFrame:
+def describe_users(sessions: DataFrame, measures: Measures, pivot: bool = False) -> DataFrame:
     """One row per user with the given measures. Families can be merged with `|` to share their passes.
 
     Plain measures take one aggregate. Favourites and varieties are read off the counts per user and
     value, because Spark's `mode` and `collect_set` hold all of a user's values in memory. Both parts end
     up partitioned by user, so joining them adds no shuffle.
+
+    Those counts are a row each, and are shuffled twice. With `pivot`, a scan first finds the commonest values,
+    which are then counted in columns of the plain aggregate instead. That repays the scan where several
+    columns are counted. The result is the same.
     """
     plain = {name: measure for name, measure in measures.items() if isinstance(measure, str)}
     counted = {name: measure for name, measure in measures.items() if name not in plain}
     if not counted:
         return per_user(sessions).agg(*named(**plain))
-    counts = _count_values(sessions, sorted({measure.column for measure in counted.values()}))
+    columns = sorted({measure.column for measure in counted.values()})
+    pivoted, rest = _split_values(sessions, columns) if pivot else ([], sessions)
+    counts = _count_values(rest, columns)
+    if pivoted:
+        plain |= {each.counter: f"count(*) FILTER (WHERE {each.column} = {each.value})" for each in pivoted}
+        counts = counts.where(" OR ".join(f"{column} IS NOT NULL" for column in columns))
     users = counts.groupBy("user_id").agg(*named(**{name: m.over_counts() for name, m in counted.items()}))
     if plain:
-        users = describe_users(sessions, plain).join(users, "user_id")
-    return users.selectExpr("user_id", *measures)
+        users = describe_users(sessions, plain).join(users, "user_id", "left")
+    results = {name: measure.result(name, pivoted) for name, measure in counted.items()}
+    return users.withColumns(parsed(results)).selectExpr("user_id", *measures)
+
+
+def _split_values(sessions: DataFrame, columns: Sequence[str]) -> tuple[list[PivotedValue], DataFrame]:
+    """The values to pivot, and the sessions with null in their place.
+
+    If no other value occurs, no session is left, and Spark drops their scan, their shuffles and the join.
+    """
+    found = _commonest_values(sessions, columns, MAX_PIVOTED_VALUES + 1)
+    if 0 < len(found) <= MAX_PIVOTED_VALUES:
+        return found, sessions.where("false")
+    common = [each for each in found if each.sessions >= _MIN_RELATIVE_FREQUENCY * found[0].sessions]
+    pivoted, others = common[:MAX_PIVOTED_VALUES], {}
+    for column in columns:
+        if values := [each.value for each in pivoted if each.column == column]:
+            others[column] = f"if({column} IN ({', '.join(values)}), NULL, {column})"
+    return pivoted, sessions.withColumns(parsed(others))
+
+
+def _commonest_values(sessions: DataFrame, columns: Sequence[str], limit: int) -> list[PivotedValue]:
+    """The non-null values that most sessions have, of all the columns together."""
+    totals = with_user(sessions).groupingSets([[column] for column in columns], *columns).count()
+    # As bytes, even text that is not valid UTF-8 passes through Python unchanged.
+    spelled = totals.selectExpr("count", *(f"binary(string({column})) AS {column}" for column in columns))
+    values = spelled.unpivot("count", list(columns), "column", "value").where("value IS NOT NULL")
+    commonest, kinds = values.orderBy(F.desc("count"), "column", "value").take(limit), dict(sessions.dtypes)
+    return [
+        PivotedValue(column, f"CAST(string(X'{value.hex()}') AS {kinds[column]})", count, f"_count_{number}")
+        for number, (count, column, value) in enumerate(commonest)
+    ]
 
 
 def _count_values(sessions: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -24,7 +24,7 @@ def feature_matrix_full(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def behavioral_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's activity, intensity, gaps, timing and variety."""
-    return describe_users(read_sessions(spark, data_dir), BEHAVIOUR)
+    return describe_users(read_sessions(spark, data_dir), BEHAVIOUR, pivot=True)
 
 
 def financial_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from holdfast.jobs import exploration
 from holdfast.operators import ordering, skew
 from holdfast.plans import features, retention, targeting
 from holdfast.sources import tables
-from tests.builders import keyed, physical_plan
+from tests.builders import add_file, history, keyed, physical_plan
 
 
 def shuffle_keys(plan):
@@ -24,6 +24,15 @@ def test_users_are_reduced_before_their_only_shuffle(spark, sample_dir, report):
     assert "Window" not in plan and "Join" not in plan
 
 
+@pytest.mark.parametrize("report", [features.behavioral_features])
+def test_favourites_and_varieties_share_the_shuffle_of_the_plain_measures(spark, tmp_path, report):
+    add_file(tables.table_path(tmp_path, tables.SESSIONS), history("u", hour=[3, 9], game_type=["poker", None]))
+    plan = physical_plan(report(spark, str(tmp_path)))
+    assert shuffle_keys(plan) == ["user_id"]
+    assert "partial_" in plan.split("Exchange")[1]
+    assert not re.search("Expand|Join|Sort|ObjectHashAggregate", plan)
+
+
 def test_a_cohort_report_reads_only_the_columns_that_it_needs(spark, sample_dir):
     scan = re.search(r"FileScan parquet \[(.*?)\].*", physical_plan(retention.churn_by_campaign(spark, sample_dir)))
     assert re.findall(r"(\w+)#", scan[1]) == ["user_id", "session_id", "timestamp", "campaign_type", "deposit_amount"]

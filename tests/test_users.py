@@ -6,8 +6,8 @@ import pytest
 
 from holdfast.operators import sequences
 from holdfast.operators.features import full_history_matrix
-from holdfast.operators.users import USER_STATS, describe_users
-from tests.builders import column, history, keyed, session, sessions_frame
+from holdfast.operators.users import BEHAVIOUR, USER_STATS, Favourite, Variety, describe_users
+from tests.builders import column, history, keyed, physical_plan, session, sessions_frame
 
 HISTORIES = [
     *history("single", bet_amount=[5.0], session_length_minutes=[10.0]),
@@ -23,6 +23,17 @@ HISTORIES = [
     session("overnight", timestamp=datetime(2024, 5, 2, 1)),
 ]
 
+# Made up for the test, stray spellings included.
+ODD_HISTORIES = [
+    *history(None, hour=[5], game_type=["bingo"]),
+    session("blank", None),
+    *history("tied", hour=[10, 9, -1, 10, 9], day_of_week=[6, 0, None, None, None]),
+    *history("copied", hour=[23], game_type=["poker"]) * 2,
+    session("copied", hour=4, game_type="roulette"),
+    *history("strays", device_type=["mobile", "Mobile", "mobile ", "it's a \\ ${tv}", "\u00e9", "e\u0301"]),
+    *history("shared", hour=[*range(30), 29], game_type=["poker"] * 31),
+]
+
 
 @pytest.fixture(scope="module")
 def users(spark):
@@ -61,3 +72,43 @@ def test_user_statistics_skip_nulls_when_taking_first_and_last_values(spark):
 def test_a_hot_user_must_still_reach_the_minimum(spark, as_if_large):
     sessions = sessions_frame(spark, history("hot", hour=[1] * 15) + history("hotter", hour=[1] * 20))
     assert column(sequences.keep_frequent_users(sessions, 20).groupBy("user_id").count(), "count") == {"hotter": 20}
+
+
+@pytest.mark.parametrize("most_values", [0, 1, 5, 64])
+def test_behaviour_is_the_same_however_many_values_are_pivoted(spark, monkeypatch, most_values):
+    monkeypatch.setattr("holdfast.operators.users.MAX_PIVOTED_VALUES", most_values)
+    sessions = sessions_frame(spark, ODD_HISTORIES)
+    found = keyed(describe_users(sessions, BEHAVIOUR, pivot=True))
+    assert found == keyed(describe_users(sessions, BEHAVIOUR))
+    names = ("preferred_hour", "preferred_day", "game_type_diversity", "device_diversity")
+    assert {user: [row[name] for name in names] for user, row in found.items()} == {
+        "blank": [None, None, 0, 0],
+        "tied": [9, 0, 0, 0],
+        "copied": [23, None, 2, 0],
+        "strays": [None, None, 0, 6],
+        "shared": [29, None, 1, 0],
+    }
+
+
+def test_thousands_of_rare_values_all_count_without_widening_the_rows(spark):
+    games = ["poker"] * 500 + [f"game {no:04d}" for no in range(3000)]
+    rows = history("shared", game_type=games) + history("other", game_type=["poker", "game 0007"])
+    measures = {"favourite": Favourite("game_type"), "variety": Variety("game_type")}
+    described = describe_users(sessions_frame(spark, rows), measures, pivot=True)
+    assert physical_plan(described).count("FILTER (WHERE") == 1
+    assert sorted(described.collect()) == [("other", "game 0007", 2), ("shared", "poker", 3001)]
+
+
+@pytest.mark.parametrize(("rows", "expected"), [([], []), ([session("blank")], [("blank", None, 0)])])
+def test_pivoting_keeps_the_users_where_there_are_no_values(spark, rows, expected):
+    measures = {"favourite": Favourite("hour"), "variety": Variety("game_type")}
+    assert describe_users(sessions_frame(spark, rows), measures, pivot=True).collect() == expected
+
+
+def test_dates_and_invalid_text_are_pivoted_unchanged(spark):
+    # The device names are deliberately corrupted for the test.
+    rows = sessions_frame(spark, history("u", device_type=["FF", "FE", "FF"]))
+    sessions = rows.selectExpr("user_id", "date", "string(unhex(device_type)) AS device_type")
+    measures = {"dates": Variety("date"), "devices": Variety("device_type"), "device": Favourite("device_type")}
+    user = describe_users(sessions, measures, pivot=True)
+    assert user.selectExpr("dates", "devices", "hex(device)").collect() == [(3, 2, "FF")]
