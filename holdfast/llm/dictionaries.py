@@ -9,6 +9,9 @@ import zstandard
 _SEGMENT_BYTES = 128
 _SUBSTRING_BYTES = 8
 
+# Not every backend of zstandard can compress a list of parts in one call.
+_HAS_BULK_CALL = "multi_compress_to_buffer" in zstandard.backend_features
+
 
 def train_dictionary(samples: list[bytes], max_bytes: int) -> bytes:
     """A dictionary for data like the samples. Where they are too few to train on, they are the dictionary."""
@@ -25,6 +28,13 @@ def windows(content: bytes, size: int) -> list[bytes]:
     return [content[first : first + size] for first in range(0, len(content), size)]
 
 
-def compressed_sizes(compressor: zstandard.ZstdCompressor, parts: Sequence[bytes]) -> np.ndarray:
-    """The size of each part when it is compressed on its own."""
-    return np.fromiter(map(len, map(compressor.compress, parts)), np.int64, len(parts))
+def compressed_sizes(compressor: zstandard.ZstdCompressor, parts: Sequence[bytes], bulk: bool = False) -> np.ndarray:
+    """The size of each part when it is compressed on its own.
+
+    `bulk` gives the same sizes. It saves a call per part but loads the dictionary anew, so it suits thousands of parts.
+    """
+    if bulk and _HAS_BULK_CALL and any(parts):
+        frames = compressor.multi_compress_to_buffer(list(parts), threads=0)
+    else:
+        frames = map(compressor.compress, parts)
+    return np.fromiter(map(len, frames), np.int64, len(parts))

@@ -5,12 +5,14 @@ The *outline* keeps only case, digits, punctuation and layout, and so recognises
 Windows are compressed one by one, so that a long text cannot serve as its own dictionary.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import cycle
+from itertools import chain, compress
 from string import ascii_lowercase, ascii_uppercase, digits
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
 
@@ -26,6 +28,8 @@ _DICTIONARY_BYTES = (32 * 1024, 8 * 1024)
 
 _LEVEL = 3
 _STRETCH_BYTES = 1 << 18
+# About so much text is viewed and compressed at once. No result depends on it.
+_SLICE_BYTES = 1 << 19
 # Added to the size that a difference is divided by, so that a few bytes of a tiny text weigh little.
 _PRIOR_BYTES = 64
 # Differences are squashed from about this size on. Otherwise blatant junk would flatten the calibration curve.
@@ -53,10 +57,13 @@ class SizeDifference:
     def __call__(self, texts: Sequence[str]) -> np.ndarray:
         compressors = [[_compressor(dictionary) for dictionary in pair] for pair in self.dictionaries]
         sizes = np.zeros((len(texts), len(compressors), 2))
-        for totals, text in zip(sizes, texts, strict=True):
-            for stretch in windows(text.encode(), _STRETCH_BYTES):
-                for view, parts in enumerate(_views(stretch)):
-                    totals[view] += [compressed_sizes(compressor, parts).sum() for compressor in compressors[view]]
+        for text_of_stretch, stretches in _slices(texts):
+            for view, per_stretch in enumerate(_views(stretches)):
+                parts = list(chain.from_iterable(per_stretch))
+                text_of_part = np.repeat(text_of_stretch, list(map(len, per_stretch)))
+                for label, compressor in enumerate(compressors[view]):
+                    part_sizes = compressed_sizes(compressor, parts, bulk=True)
+                    sizes[:, view, label] += np.bincount(text_of_part, part_sizes, len(texts))
         bad, good = sizes[:, :, 0], sizes[:, :, 1]
         return np.tanh((bad - good) / (bad + good + _PRIOR_BYTES) / _CLEAR_DIFFERENCE)
 
@@ -76,10 +83,10 @@ def drop_low_quality(docs: DataFrame, classifier: TextClassifier, threshold: flo
 
 
 def _train(sample: list[Example]) -> list[Measure]:
-    viewed = [(example, _views(example.text.encode())) for example in sample]
+    views = _views([example.text.encode() for example in sample])
 
     def dictionary(view: int, label: int, left_out: int | None) -> bytes:
-        chosen = (views[view] for example, views in viewed if example.label == label and example.fold != left_out)
+        chosen = compress(views[view], (example.label == label and example.fold != left_out for example in sample))
         return train_dictionary([part for parts in chosen for part in parts], _DICTIONARY_BYTES[view])
 
     return [
@@ -88,16 +95,50 @@ def _train(sample: list[Example]) -> list[Measure]:
     ]
 
 
-def _views(text: bytes) -> list[list[bytes]]:
-    """The windows of the wording and of the outline."""
-    words = text.split(b" ")
-    neighbours = zip([None, *words], words, cycle(_DITTO_MARKS))
-    wording = b" ".join([mark if word and word == before else word for before, word, mark in neighbours])
+def _slices(texts: Sequence[str]) -> Iterator[tuple[list[int], list[bytes]]]:
+    """The texts' stretches in slices of about `_SLICE_BYTES`, after the number of each one's text."""
+    numbers, stretches, size = [], [], 0
+    for number, text in enumerate(texts):
+        for stretch in windows(text.encode(), _STRETCH_BYTES):
+            numbers.append(number)
+            stretches.append(stretch)
+            size += len(stretch)
+            if size >= _SLICE_BYTES:
+                yield numbers, stretches
+                numbers, stretches, size = [], [], 0
+    if stretches:
+        yield numbers, stretches
+
+
+def _views(texts: Sequence[bytes]) -> list[list[list[bytes]]]:
+    """For the wording and for the outline: the windows of each text."""
+    wordings = _wordings(texts)
+    views = zip((wordings, map(_outline, wordings)), _WINDOW_BYTES, strict=True)
+    return [[windows(content, size) for content in view] for view, size in views]
+
+
+def _wordings(texts: Sequence[bytes]) -> list[bytes]:
+    """The texts with ditto marks. The words stay in Arrow, since a Python object for each would be costly."""
+    split = pc.split_pattern(pa.array(texts, pa.large_binary()), b" ")
+    words, starts = split.flatten(), split.offsets.to_numpy()
+    before, word = words[:-1], words[1:]
+    repeats = 1 + np.flatnonzero(pc.and_(pc.equal(word, before), pc.greater(pc.binary_length(word), 0)))
+    places = repeats - starts[np.searchsorted(starts, repeats, "right") - 1]
+    # The first word of a text does not repeat the last one of the text before it.
+    is_ditto = np.zeros(len(words), bool)
+    is_ditto[repeats] = places > 0
+    marks = pa.array(_DITTO_MARKS, words.type).take(places[places > 0] % len(_DITTO_MARKS))
+    marked = pa.ListArray.from_arrays(split.offsets, pc.replace_with_mask(words, is_ditto, marks))
+    return pc.binary_join(marked, pa.scalar(b" ", words.type)).to_pylist()
+
+
+def _outline(wording: bytes) -> bytes:
+    """The class of each character, with each run of small letters shortened to one."""
     classes = np.frombuffer(wording.translate(_CHARACTER_CLASSES), np.uint8)
-    continues_word = np.zeros(len(classes), bool)
-    continues_word[1:] = (classes[1:] == ord("a")) & (classes[:-1] == ord("a"))
-    outline = classes[~continues_word].tobytes()
-    return [windows(view, size) for view, size in zip((wording, outline), _WINDOW_BYTES, strict=True)]
+    is_other = classes != ord("a")
+    kept = np.ones(len(classes), bool)
+    kept[1:] = is_other[1:] | is_other[:-1]
+    return classes.compress(kept).tobytes()
 
 
 def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:

@@ -1,12 +1,15 @@
 """The compression classifiers, by their accuracy on documents that they have not seen."""
 
+import re
 import zlib
+from itertools import cycle
+from unittest import mock
 
 import numpy as np
 import pandas as pd
 import pytest
 
-from holdfast.llm import classifier, jobs, quality, toxicity
+from holdfast.llm import classifier, dictionaries, jobs, quality, toxicity
 from tests.brute_force import pairwise_auc
 from tests.builders import column, frame
 from tests.llm.corpora import docs_frame, insulting, prose
@@ -23,6 +26,28 @@ def junk(seed):
     return " ".join(styles[seed % 3])
 
 
+def size_difference(measure, text):
+    """The quality measure of one text, worked out word by word and window by window."""
+    sizes = np.zeros((2, 2))
+    for stretch in dictionaries.windows(text.encode(), quality._STRETCH_BYTES):
+        words = stretch.split(b" ")
+        neighbours = zip([None, *words], words, cycle(quality._DITTO_MARKS))
+        wording = b" ".join(mark if word and word == before else word for before, word, mark in neighbours)
+        outline = re.sub(b"a+", b"a", wording.translate(quality._CHARACTER_CLASSES))
+        for view, content in enumerate([wording, outline]):
+            parts = dictionaries.windows(content, quality._WINDOW_BYTES[view])
+            for label, compressor in enumerate(map(quality._compressor, measure.dictionaries[view])):
+                sizes[label, view] += sum(len(compressor.compress(part)) for part in parts)
+    bad, good = sizes
+    return np.tanh((bad - good) / (bad + good + quality._PRIOR_BYTES) / quality._CLEAR_DIFFERENCE).tolist()
+
+
+@pytest.fixture(scope="module")
+def quality_measure():
+    sample = [classifier.Example(prose(no) if no % 2 else junk(no), no % 2, no % classifier.FOLDS) for no in range(200)]
+    return quality._train(sample)[-1]
+
+
 @pytest.fixture(scope="module")
 def toxic_model(spark):
     docs = docs_frame(spark, [(no, insulting(no) if no < 40 else prose(no)) for no in range(240)])
@@ -48,6 +73,24 @@ def test_junk_is_told_from_prose_in_new_words(spark):
     assert set(kept) == {no for no in range(300, 400) if no % 4}
 
 
+@pytest.mark.parametrize("bulk", [True, False])
+def test_the_quality_of_a_text_does_not_depend_on_its_batch(quality_measure, monkeypatch, bulk):
+    monkeypatch.setattr(dictionaries, "_HAS_BULK_CALL", bulk and dictionaries._HAS_BULK_CALL)
+    # Made up for the test: stutters within and across texts, bare spaces, and texts of several stretches.
+    odd = ["", "so so", "so", "so so so", "", "   ", "a  a a ", " a\na a\0 a\0", "\u00e9 " * 100_000, "x" * 600_000]
+    batch = [*odd, *map(junk, range(6)), prose(1), prose(1), ""]
+    assert quality_measure(batch).tolist() == [size_difference(quality_measure, text) for text in batch]
+    assert quality_measure([]).shape == (0, 2) and quality_measure([""]).tolist() == [[0, 0]]
+
+
+def test_short_texts_are_compressed_together_and_long_ones_in_bounded_slices(quality_measure):
+    with mock.patch.object(quality, "compressed_sizes", wraps=dictionaries.compressed_sizes) as measured:
+        quality_measure([prose(no) for no in range(100)])
+        assert measured.call_count == 4
+        quality_measure([prose(1) * 5000])
+    assert max(sum(map(len, call.args[1])) for call in measured.call_args_list) < 1 << 20
+
+
 @pytest.mark.parametrize(
     ("fit", "labels", "score"),
     [
