engagement_features: count common values in the user's own row

Symptom: 0.07 GB of sessions caused 106 MB of shuffle writes and 106 MB of shuffle reads.
Evidence: Favourites and varieties shuffled 2.5 million rows of user and category text (65 MB) and then 1.3 million more (32 MB), while all the other measures needed 8 MB.
Fix: Common games, devices, payment methods and campaigns become counters in the one aggregate per user, so their text is not shuffled. Values without a counter are still counted in rows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 361 -> 239 s, shuffle 1.05 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.15 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 503 -> 109 MB; at 6 GB of input CPU 1219 -> 582 s, shuffle 6.76 -> 1.20 GB, spill 0.00 -> 0.00 GB, read 0.86 -> 0.89 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 570 -> 336 MB; with hot keys, at 1 GB of input CPU 327 -> 213 s, shuffle 0.94 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 403 -> 109 MB.

@@ -34,7 +34,7 @@ def financial_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def engagement_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's favourite game, device and payment method, and their habits."""
-    return describe_users(read_sessions(spark, data_dir), ENGAGEMENT)
+    return describe_users(read_sessions(spark, data_dir), ENGAGEMENT, pivot=True)
 
 
 def trend_features(spark: SparkSession, data_dir: str) -> DataFrame:

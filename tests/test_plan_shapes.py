@@ -24,7 +24,7 @@ def test_users_are_reduced_before_their_only_shuffle(spark, sample_dir, report):
     assert "Window" not in plan and "Join" not in plan
 
 
-@pytest.mark.parametrize("report", [features.behavioral_features])
+@pytest.mark.parametrize("report", [features.behavioral_features, features.engagement_features])
 def test_favourites_and_varieties_share_the_shuffle_of_the_plain_measures(spark, tmp_path, report):
     add_file(tables.table_path(tmp_path, tables.SESSIONS), history("u", hour=[3, 9], game_type=["poker", None]))
     plan = physical_plan(report(spark, str(tmp_path)))

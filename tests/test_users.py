@@ -6,7 +6,7 @@ import pytest
 
 from holdfast.operators import sequences
 from holdfast.operators.features import full_history_matrix
-from holdfast.operators.users import BEHAVIOUR, USER_STATS, Favourite, Variety, describe_users
+from holdfast.operators.users import BEHAVIOUR, ENGAGEMENT, USER_STATS, Favourite, Variety, describe_users
 from tests.builders import column, history, keyed, physical_plan, session, sessions_frame
 
 HISTORIES = [
@@ -90,6 +90,20 @@ def test_behaviour_is_the_same_however_many_values_are_pivoted(spark, monkeypatc
     }
 
 
+@pytest.mark.parametrize("most_values", [1, 3, 64])
+def test_engagement_is_the_same_however_many_values_are_pivoted(spark, monkeypatch, most_values):
+    monkeypatch.setattr("holdfast.operators.users.MAX_PIVOTED_VALUES", most_values)
+    # Made up for the test. The two methods that tie sort the other way round in UTF-16.
+    methods = ["\U0001f4b3", "\uff04", "\U0001f4b3", "\uff04", "crypto"]
+    payer = history("payer", payment_method=methods, campaign_type=["none", "None", None, None, "none"])
+    sessions = sessions_frame(spark, ODD_HISTORIES + payer)
+    found = keyed(describe_users(sessions, ENGAGEMENT, pivot=True))
+    assert found == keyed(describe_users(sessions, ENGAGEMENT))
+    assert found["blank"][1:] == ("unknown", "unknown", "unknown", 0, 0, 0, 0, 0, 0)
+    assert found["payer"][1:] == ("unknown", "unknown", "\uff04", 0, 0, 0, 1, 3, 2)
+    assert (found["copied"].favorite_game_type, found["strays"].primary_device) == ("poker", "Mobile")
+
+
 def test_thousands_of_rare_values_all_count_without_widening_the_rows(spark):
     games = ["poker"] * 500 + [f"game {no:04d}" for no in range(3000)]
     rows = history("shared", game_type=games) + history("other", game_type=["poker", "game 0007"])
