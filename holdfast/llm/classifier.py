@@ -27,6 +27,7 @@ EXCERPT_CHARS = 50_000
 
 Measure = Callable[[Sequence[str]], np.ndarray]
 
+_SCORES = pa.schema({"doc_id": pa.int64(), "score": pa.float64()})
 _MEASURED = pa.schema({"label": pa.int32(), "values": pa.list_(pa.float64())})
 # Measures are counted in bins of this many decimals, so the counts are few however many texts there are.
 _BIN_DIGITS = 2
@@ -59,21 +60,24 @@ class TextClassifier:
 
     def score(self, docs: DataFrame) -> DataFrame:
         """One row per row of `docs`: `doc_id` and `score`. Empty texts are scored too, and equal texts alike."""
-        prepare_workers(docs.sparkSession)
-        return use_all_cores(texts(docs)).select("doc_id", self._score(F.col("text")).alias("score"))
+
+        def score_batches(batches: Batches) -> Batches:
+            for batch in batches:
+                yield pa.record_batch([batch["doc_id"], self._score(batch["text"])], schema=_SCORES)
+
+        # With a scalar UDF, Spark would queue a copy of every text until its score came back.
+        return map_batches(use_all_cores(texts(docs)), score_batches, _SCORES)
 
     def filter(self, docs: DataFrame, keeps: Callable[[Column], Column]) -> DataFrame:
         """The rows of `docs` whose score meets a condition, found in one pass without a join."""
         prepare_workers(docs.sparkSession)
-        return filter_by_text(use_all_cores(docs), lambda text: keeps(self._score(text)))
-
-    def _score(self, text: Column) -> Column:
-        def score_texts(values: pa.Array) -> pa.Array:
-            parts = (values.slice(*part).to_pylist() for part in slices_of(values, MEGABYTE))
-            return pa.array(np.concatenate([[], *map(self.probabilities, parts)]))
-
         # Declared so, a filter on the score is not pushed below the step that spreads the rows over the cores.
-        return F.arrow_udf(score_texts, "double").asNondeterministic()(text)
+        score = F.arrow_udf(self._score, "double").asNondeterministic()
+        return filter_by_text(use_all_cores(docs), lambda text: keeps(score(text)))
+
+    def _score(self, values: pa.Array) -> pa.Array:
+        parts = (values.slice(*part).to_pylist() for part in slices_of(values, MEGABYTE))
+        return pa.array(np.concatenate([[], *map(self.probabilities, parts)]))
 
 
 def fit_classifier(

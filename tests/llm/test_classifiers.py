@@ -2,6 +2,7 @@
 
 import re
 import zlib
+from collections import Counter
 from itertools import cycle
 from unittest import mock
 
@@ -11,7 +12,7 @@ import pytest
 
 from holdfast.llm import classifier, dictionaries, jobs, quality, toxicity
 from tests.brute_force import pairwise_auc
-from tests.builders import column, frame
+from tests.builders import column, frame, physical_plan
 from tests.llm.corpora import docs_frame, insulting, prose
 
 
@@ -61,6 +62,17 @@ def test_insults_are_found_anywhere_in_a_text_but_not_inside_other_words(spark,
     assert set(column(toxicity.drop_toxic(docs, toxic_model), "text", "doc_id")) == set(range(len(clean)))
 
 
+def test_every_row_is_scored_without_its_text_being_queued(spark, toxic_model):
+    # Made up for the test: null and repeated ids, copies, and texts that are null or empty.
+    rows = [(1, prose(1)), (1, prose(1)), (1, insulting(2)), (None, prose(3)), (4, None), (5, "")]
+    docs = docs_frame(spark, rows)
+    scores = toxic_model.score(docs)
+    expected = [(doc_id, toxic_model.probabilities([text or ""])[0]) for doc_id, text in rows]
+    assert Counter(map(tuple, scores.collect())) == Counter(expected)
+    assert toxic_model.score(docs.limit(0)).collect() == []
+    assert "EvalPython" not in physical_plan(scores)
+
+
 def test_the_toxic_dictionary_saves_bytes_in_just_the_window_with_the_insult(toxic_model):
     (savings,) = toxic_model.measure.window_savings([f"{prose(1, 47)} gronk {prose(2, 30)}"])
     assert np.flatnonzero(savings).tolist() == [47 // toxicity.WINDOW_WORDS] and savings.max() > 0
